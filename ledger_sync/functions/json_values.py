@@ -21,6 +21,33 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _MAYBE_WIDE_NUMBER = r"\d(?:[eE][+-]?\d++(?![a-z\"])|[\d.]{38})"
 _UP_TO_WIDE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?+[\d.]{1,38}+(?![\d.eE]))*+)'
 
+# The rules for single values are SQL lambdas: a wide table loops over them instead of repeating them per field.
+_SCALAR_TEXT = f"""value -> CASE
+    WHEN is_variant_null(value) THEN NULL
+    WHEN left(schema_of_variant(value), 3) IN ('STR', 'BIG', 'DEC', 'BOO') THEN try_cast(value AS string)
+    WHEN schema_of_variant(value) = 'DOUBLE' THEN '{WIDE_MARK}' END"""
+
+# A marked number is padded with zeros on both sides, so that its point can simply be put in place.
+_PADDED_NUMBER = f"""named_struct(
+    'sign', if(text LIKE '_-%', '-', ''),
+    'digits', repeat('0', {FIELD_WIDTH}) || regexp_replace(text, '[eE].*|[^0-9]', '') || repeat('0', {FIELD_WIDTH}),
+    'point', {FIELD_WIDTH} + length(regexp_substr(text, '[0-9]+'))
+        + try_cast(nvl(regexp_substr(text, '(?<=[eE]).+'), '0') AS smallint))"""
+_PLAIN_DIGITS = """n -> CASE
+    WHEN n.digits NOT RLIKE '[1-9]' THEN '0'
+    WHEN n.point > 0 AND n.point <= length(n.digits)
+    THEN n.sign || regexp_replace(overlay(n.digits, '.', n.point + 1, 0), '^0+(?=[0-9])|[.]?0*+$', '') END"""
+_UNMARKED_TEXT = f"""text -> if(startswith(text, '{WIDE_MARK}') AND text RLIKE r'^.{_NUMBER}$',
+    transform(array({_PADDED_NUMBER}), {_PLAIN_DIGITS})[0], text)"""
+
+_FITTING_TEXT = f"""text ->
+    if(text != '' AND (octet_length(text) <= {FIELD_WIDTH} OR length(text) <= {FIELD_WIDTH}), text, NULL)"""
+
+
+def each(values: Column, function: str) -> Column:
+    """Apply a SQL lambda to every element of an array."""
+    return F.call_function("transform", values, F.expr(function))
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once. Spark shares no subexpressions inside lambdas."""
@@ -45,7 +72,8 @@ def array_length(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """One of ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``."""
     names = F.expr("map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')")
-    return F.coalesce(F.try_element_at(names, _type_code(value)), F.when(F.isnotnull(value), "number"))
+    code = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.try_element_at(names, code), F.when(F.isnotnull(value), "number"))
 
 
 def member(value: Column, key: str) -> Column:
@@ -55,9 +83,12 @@ def member(value: Column, key: str) -> Column:
 
 def field_text(value: Column) -> Column:
     """A JSON scalar as staged text. Null for containers and for null, empty or over-long values."""
-    code = _type_code(value)
-    scalar = F.when(F.contains(F.lit("STR BIG DEC BOO"), code), value.try_cast("string")).when(code == "DOU", WIDE_MARK)
-    return let(scalar, _staged_text)
+    return F.get(texts_of(F.array(value)), 0)
+
+
+def texts_of(values: Column) -> Column:
+    """The :func:`field_text` of every element of an array of JSON values."""
+    return each(each(each(values, _SCALAR_TEXT), _UNMARKED_TEXT), _FITTING_TEXT)
 
 
 def only_element(value: Column) -> Column:
@@ -67,12 +98,12 @@ def only_element(value: Column) -> Column:
 
 def single_tag(tags: Column) -> Column:
     """A document's tag if it has exactly one. Several tags give null, as do none."""
-    return let(only_element(tags), field_text)
+    return field_text(only_element(tags))
 
 
 def joined_tags(tags: Column) -> Column:
     """All of a document's tags in their order, joined with commas; null if it has none."""
-    return F.nullif(F.array_join(F.transform(documents(tags), field_text), ","), F.lit(""))
+    return F.nullif(F.array_join(texts_of(documents(tags)), ","), F.lit(""))
 
 
 def mark_wide_numbers(body: Column) -> Column:
@@ -84,33 +115,3 @@ def mark_wide_numbers(body: Column) -> Column:
 def unmark_wide_numbers(text: Column) -> Column:
     """The inverse of :func:`mark_wide_numbers`."""
     return F.regexp_replace(text, f'"{WIDE_MARK}({_NUMBER})"', "$1")
-
-
-def _type_code(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
-
-
-def _staged_text(text: Column) -> Column:
-    is_marked = text.startswith(WIDE_MARK) & text.rlike(rf"^.{_NUMBER}\z")
-    return F.when(is_marked, let(_plain_digits(text), _if_it_fits)).otherwise(_if_it_fits(text))
-
-
-def _if_it_fits(text: Column) -> Column:
-    return F.when(F.octet_length(text).between(1, FIELD_WIDTH) | F.length(text).between(1, FIELD_WIDTH), text)
-
-
-def _plain_digits(marked: Column) -> Column:
-    """A marked number without its exponent and without zeros at either end; null if far too long.
-
-    The digits are padded with zeros on both sides, so that the point can simply be put in its place.
-    """
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(marked, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3, 4)
-    )
-    zeros = F.lit("0" * FIELD_WIDTH)
-    digits = F.concat(zeros, whole, fraction, zeros)
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("smallint"))
-    point = F.length(whole) + shift + FIELD_WIDTH
-    placed = F.when(point.between(1, F.length(digits)), F.overlay(digits, F.lit("."), point + 1, 0))
-    trimmed = F.regexp_replace(placed, r"^0+(?=\d)|\.?0*+\z", "")
-    return F.when(digits.rlike("[1-9]"), F.concat(sign, trimmed)).otherwise("0")

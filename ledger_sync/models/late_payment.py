@@ -39,7 +39,7 @@ def predict_late_payment(staged: DataFrame, cutoff: date) -> DataFrame:
     )
     features = [F.col(name) for name in ("terms", "size", "client_lateness", "client_slowness")]
     for name, values in zip(CATEGORIES, common):
-        features += [F.equal_null(name, F.lit(value)).cast("double") for value in sorted(values)]
+        features += [F.equal_null(name, F.lit(value)).cast("double") for value in sorted(values, key=repr)]
 
     examples = recorded.where("label IS NOT NULL").select("label", array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial").fit(examples)

@@ -31,7 +31,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def read_pages(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
-    """Replace each page's body by ``content``, the result of ``read`` on the parsed page.
+    """Add ``content``, the result of ``read`` on each parsed page.
 
     A page is parsed a second time only if ``read`` met a wide number in it.
     """
@@ -39,7 +39,7 @@ def read_pages(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
     content = F.col("content")
     exact = J.let(F.try_parse_json(J.mark_wide_numbers(F.col("response_json"))), read)
     checked = F.when(content.cast("string").contains(J.WIDE_MARK), exact).otherwise(content)
-    return first_try.withColumn("content", checked).drop("response_json", "parsed")
+    return first_try.withColumn("content", checked).drop("parsed")
 
 
 def read_documents(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
@@ -52,7 +52,7 @@ def explode_content(pages: DataFrame) -> DataFrame:
 
     For a plain ``posexplode``, Spark would add a filter on the array's size that parses every page once more.
     """
-    others = [name for name in pages.columns if name != "content"]
+    others = [name for name in pages.columns if name not in ("content", "response_json")]
     return pages.select(*others, F.posexplode_outer("content").alias("pos", "content")).where("pos IS NOT NULL")
 
 
@@ -60,7 +60,7 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     """One row per document, whole: its JSON text as ``document``, its type as ``kind``, and ``n_keys``."""
     J.allow_repeated_keys(pages.sparkSession)
     parsed = F.try_parse_json(J.mark_wide_numbers(F.col("response_json")))
-    split = pages.withColumn("content", J.let(parsed, J.documents)).drop("response_json")
+    split = pages.withColumn("content", J.let(parsed, J.documents))
     rows = explode_content(split).withColumn("document", J.unmark_wide_numbers(F.to_json("content")))
     kind = F.expr(
         """CASE left(document, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
@@ -73,29 +73,28 @@ def field_values(document: Column, fields: Sequence[str], tags: TagRule = "singl
     """The JSON values behind the given fields of a document, as an array in the same order."""
     if tags not in ("single", "join"):
         raise ValueError(f"tags must be 'single' or 'join', not {tags!r}")
+    keys = [f"`{json_key(field)}`" for field in fields]
+    members = document.try_cast(f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
+    if "tags" in fields:
+        reduce_tags = J.only_element if tags == "single" else lambda value: J.joined_tags(value).cast("variant")
+        members = J.let(members, lambda found: found.withField("tags", reduce_tags(found.tags)))
+    return F.get(J.each(F.array(members), f"found -> array({', '.join(f'found.{key}' for key in keys)})"), 0)
 
-    def value_of(members: Column, field: str) -> Column:
-        value = members[json_key(field)]
-        if field != "tags":
-            return value
-        return J.only_element(value) if tags == "single" else J.joined_tags(value).cast("variant")
 
-    shape = ", ".join(f"`{json_key(field)}`: variant" for field in fields)
-    return J.let(
-        document.try_cast(f"struct<{shape}>"),
-        lambda members: F.array(*(value_of(members, field) for field in fields)),
-    )
+def field_texts(document: Column, fields: Sequence[str], tags: TagRule = "single") -> Column:
+    """The texts of the given fields of a document, as an array in the same order."""
+    return J.texts_of(field_values(document, fields, tags))
 
 
-def field_texts(document: Column, fields: Sequence[str], tags: TagRule = "single") -> Column:
-    """The staged texts of the given fields, as an array. One loop serves all fields and keeps the plan small."""
-    return F.transform(field_values(document, fields, tags), J.field_text)
+def staged_text(entity: Entity, field: str, text: Column) -> Column:
+    """A field text as staging holds it. Only a numeric id changes, into plain digits or null."""
+    return restate_number(text) if entity.numeric_id and field == "id" else text
 
 
 def name_fields(rows: DataFrame, entity: Entity, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Spread the array ``content`` of :func:`field_texts` over one column per field, after ``keep``."""
     staged = rows.selectExpr(*keep, *(f"content[{index}] AS `{field}`" for index, field in enumerate(fields)))
-    return staged.withColumn("id", restate_number("id")) if entity.numeric_id and "id" in fields else staged
+    return staged.withColumn("id", staged_text(entity, "id", F.col("id"))) if "id" in fields else staged
 
 
 def flatten(

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity, LedgerValue
+from ledger_sync.functions import json_values as J
 from ledger_sync.functions.casts import to_date, to_number, to_whole_number
+from ledger_sync.operators.pages import TagRule, field_texts, read_pages, select_imports, staged_text
 from ledger_sync.schemas import AMOUNT, ORIGIN
 
 _READERS = {"bigint": to_whole_number, AMOUNT: to_number, "date": to_date}
@@ -54,11 +56,32 @@ def failures(staged: DataFrame, entity: Entity) -> DataFrame:
     return refused.select("import_id", "pos", "account", F.inline(F.array_compact(F.array(*found))))
 
 
-def refused_pages(checked: DataFrame) -> DataFrame:
-    """The pages that hold a refused row, with the ``failed_fields`` of all their rows."""
-    fields = F.array_distinct(F.flatten(F.collect_set(F.split("failed_fields", ","))))
-    pages = checked.where("refused").groupBy("account", "import_id")
-    return pages.agg(F.array_join(F.sort_array(fields), ",").alias("failed_fields"))
+def check_pages(
+    pages: DataFrame, entity: Entity, fields: Sequence[str] | None = None, tags: TagRule = "single"
+) -> DataFrame:
+    """Judge each of the entity's pages as a whole, before it is split into documents and so without a shuffle.
+
+    Adds ``failed_fields`` over all its documents, null for a good page; ``elements``, null unless the body is a
+    JSON array; and as ``content`` the documents' texts of ``fields``, by default those that the ledger needs.
+    """
+    fields = fields or entity.ledger_fields
+
+    def read(page: Column) -> Column:
+        texts = F.transform(J.documents(page), lambda document: field_texts(document, fields, tags))
+        return F.struct(J.array_length(page).alias("elements"), texts.alias("texts"))
+
+    def fails_anywhere(value: LedgerValue) -> Column:
+        texts = J.each(F.col("content.texts"), f"texts -> texts[{fields.index(value.field)}]")
+        if value.width:
+            return F.exists(texts, lambda text: F.length(text) > value.width)
+        staged = F.transform(texts, lambda text: staged_text(entity, value.field, text))
+        return F.exists(staged, lambda text: F.isnotnull(text) & F.isnull(_READERS[value.dtype](text)))
+
+    names = F.concat_ws(",", *(F.when(fails_anywhere(value), value.field) for value in _checked_values(entity)))
+    checked = read_pages(select_imports(pages, entity.resource), read).withColumns(
+        {"failed_fields": names, "elements": F.col("content.elements"), "content": F.col("content.texts")}
+    )
+    return checked.withColumn("failed_fields", F.expr("nullif(failed_fields, '')"))
 
 
 def _typed_values(entity: Entity) -> list[LedgerValue]:

@@ -7,12 +7,14 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_sync.entities import Entity
 from ledger_sync.functions.casts import timestamp_literal
 from ledger_sync.operators.audit import UpdaterRule
 from ledger_sync.operators.keyed import join_per_key, union_all
 from ledger_sync.operators.merge import Changes, plan_changes
-from ledger_sync.operators.pages import TagRule, flatten, select_imports
-from ledger_sync.operators.validate import accepted_rows, check_rows, refused_pages, type_rows
+from ledger_sync.operators.pages import TagRule, name_fields, select_imports
+from ledger_sync.operators.validate import accepted_rows, check_pages, check_rows, type_rows
+from ledger_sync.schemas import RAW_LOG
 from ledger_sync.session import materialize
 from ledger_sync.sources.ledger import Ledger
 
@@ -56,23 +58,22 @@ def load_pages(
     """
     if on_error not in ("stop", "skip_page"):
         raise ValueError(f"on_error must be 'stop' or 'skip_page', not {on_error!r}")
-    entity = ledger.entity
     pages = _unseen_pages(ledger, raw)
     if pages is None:
         return
-    rows = materialize(type_rows(flatten(pages, entity, entity.ledger_fields, tags=options.tags), entity))
+    rows = materialize(_typed_rows_or_bad_page(pages, ledger.entity, options.tags))
+    bad = rows.where("bad_fields IS NOT NULL")
 
     if on_error == "stop":
-        stops = materialize(rows.where("refused").groupBy("account").agg(F.min("import_id").alias("stop_import_id")))
-        progress = advance_progress(ledger.progress.read(), _before_stop(pages, stops), stops)
-        ledger.apply(plan_merge(ledger, _before_stop(rows, stops), options), ledger.progress.writing(progress))
+        stops = materialize(bad.groupBy("account").agg(F.min("import_id").alias("stop_import_id")))
+        rows = join_per_key(rows, stops, ["account"], "left").where("nvl(import_id < stop_import_id, true)")
+        records = [ledger.progress.writing(advance_progress(ledger.progress.read(), rows, stops))]
     else:
-        bad = materialize(refused_pages(rows).drop("account"))
-        ledger.apply(
-            plan_merge(ledger, rows.join(bad, "import_id", "left_anti"), options),
-            ledger.progress.writing(advance_progress(ledger.progress.read(), pages)),
-            ledger.quarantined_pages.writing(pages.join(bad, "import_id").withColumn("reason", F.lit("refused"))),
-        )
+        records = [
+            ledger.progress.writing(advance_progress(ledger.progress.read(), rows)),
+            ledger.quarantined_pages.writing(bad.withColumnRenamed("bad_fields", "failed_fields")),
+        ]
+    ledger.apply(plan_merge(ledger, rows.where("pos IS NOT NULL"), options), *records)
 
 
 def stopped_accounts(ledger: Ledger) -> DataFrame:
@@ -113,6 +114,19 @@ def _unseen_pages(ledger: Ledger, raw: DataFrame) -> DataFrame | None:
     return None if first is None else select_imports(unseen, resource, first)
 
 
-def _before_stop(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    marked = join_per_key(rows, stops, ["account"], "left")
-    return marked.where("stop_import_id IS NULL OR import_id < stop_import_id").drop("stop_import_id")
+def _typed_rows_or_bad_page(pages: DataFrame, entity: Entity, tags: TagRule) -> DataFrame:
+    """All that a load needs of the pages, from a single pass over their bodies.
+
+    A good page gives its typed documents. Any other gives one row with a null ``pos``, which for a bad page
+    also holds the body and the ``bad_fields``.
+    """
+    page = [name for name in RAW_LOG if name != "response_json"]
+    split = check_pages(pages, entity, tags=tags).selectExpr(
+        *page,
+        "failed_fields AS bad_fields",
+        "nvl2(failed_fields, response_json, NULL) AS response_json",
+        "nvl2(failed_fields, NULL, content) AS documents",
+    )
+    keep = [*RAW_LOG, "bad_fields", "pos"]
+    documents = split.selectExpr("*", "posexplode_outer(documents) AS (pos, content)")
+    return type_rows(name_fields(documents, entity, entity.ledger_fields, keep), entity, keep).drop("refused", "failed_fields")

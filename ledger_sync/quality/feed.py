@@ -110,7 +110,7 @@ def lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
 
     def compare(values: Column) -> Column:
         return J.let(
-            F.transform(values, J.field_text),
+            J.texts_of(values),
             lambda texts: F.struct(texts.alias("texts"), F.zip_with(values, texts, loss).alias("losses")),
         )
 

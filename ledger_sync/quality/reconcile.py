@@ -27,7 +27,7 @@ def vanished_documents(raw: DataFrame, responses: DataFrame) -> DataFrame:
     known = F.col("resource").isin(*RESOURCES)
 
     def id_texts(page: Column) -> Column:
-        return F.transform(page.try_cast("array<struct<id: variant>>"), lambda element: J.field_text(element.id))
+        return J.texts_of(page.try_cast("array<struct<id: variant>>").id)
 
     ids = F.when(is_success(), F.transform("content", lambda text: to_whole_number(text)))
     listed = checkpoint(pages.read_pages(_as_pages(responses.where(known)), id_texts).select(*listing, ids.alias("ids")))

@@ -56,7 +56,7 @@ AUDIT: Schema = {"upd_dt": "timestamp_ntz", "upd_by": "string", "crtd_dt": "time
 
 LOAD_PROGRESS: Schema = {"account": "string", "last_import_id": "bigint", "stop_import_id": "bigint"}
 
-QUARANTINED_PAGES: Schema = {**RAW_LOG, "reason": "string", "failed_fields": "string"}
+QUARANTINED_PAGES: Schema = {**RAW_LOG, "failed_fields": "string"}
 
 RUN_REPORT: Schema = {
     "account": "string",

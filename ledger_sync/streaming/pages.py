@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync import schemas
-from ledger_sync.entities import ENTITIES
+from ledger_sync.entities import ENTITIES, Entity
 from ledger_sync.functions.casts import whole_hours
 from ledger_sync.functions.json_values import array_length
 from ledger_sync.operators.keyed import union_all
-from ledger_sync.operators.pages import flatten, parse_pages
-from ledger_sync.quality.feed import audit_pages
-from ledger_sync.session import materialize
+from ledger_sync.operators.pages import explode_content, name_fields, parse_pages
+from ledger_sync.operators.validate import check_pages
 from ledger_sync.sources.store import LogTable, SnapshotTable, Store, Write
 from ledger_sync.streaming.job import CommittingJob
 
-ROUTES: schemas.Schema = {"import_id": "bigint", "destination": "string", "reason": "string"}
+_QUARANTINE_REASON = "CASE WHEN elements IS NULL THEN 'not_array' WHEN failed_fields IS NOT NULL THEN 'refused' END"
 
 HOURLY_HEALTH: schemas.Schema = {
     "resource": "string",
@@ -37,30 +36,29 @@ class PageRouter(CommittingJob):
     def __init__(self, store: Store):
         super().__init__(store)
         self.staging = {entity: LogTable(store, f"{entity.name}_staging", entity.staging_schema) for entity in ENTITIES}
-        self.quarantine = LogTable(store, "quarantine", {**schemas.RAW_LOG, "reason": "string"})
-        self.routes = LogTable(store, "routes", ROUTES)
+        self.quarantine = LogTable(store, "quarantine", {**schemas.QUARANTINED_PAGES, "reason": "string"})
+        self.seen = LogTable(store, "seen", {"import_id": "bigint", "resource": "string"})
 
     def writes(self, batch: DataFrame) -> list[Write]:
-        reason = "CASE WHEN shape NOT IN ('array', 'empty') THEN 'not_array' WHEN refused > 0 THEN 'refused' END"
-        audited = union_all(audit_pages(batch, entity) for entity in ENTITIES)
-        bad = materialize(audited.selectExpr("import_id", f"{reason} AS reason").where("reason IS NOT NULL"))
-
-        destination = F.when(F.isnotnull("reason"), self.quarantine.name)
-        for entity, table in self.staging.items():
-            destination = destination.when(F.col("resource") == entity.resource, table.name)
-        routed = batch.join(bad, "import_id", "left").withColumn("destination", destination.otherwise("ignored"))
-        good = routed.where("reason IS NULL")
         return [
-            *(table.writing(flatten(good, entity)) for entity, table in self.staging.items()),
-            self.quarantine.writing(routed.where("reason IS NOT NULL")),
-            self.routes.writing(routed),
+            *(table.writing(_staged_documents(batch, entity)) for entity, table in self.staging.items()),
+            self.quarantine.writing(union_all(_bad_pages(batch, entity) for entity in ENTITIES)),
+            self.seen.writing(batch),
         ]
 
     def outcomes(self) -> DataFrame:
-        """Each page's destination and reason, with the ``staged_rows`` that the stored tables hold for it."""
+        """Each page's ``destination`` and ``reason``, with the ``staged_rows`` that the stored tables hold for it."""
         staged = union_all(table.read().select("import_id") for table in self.staging.values())
-        counts = staged.groupBy("import_id").agg(F.count("*").alias("staged_rows"))
-        return self.routes.read().join(counts, "import_id", "left").fillna({"staged_rows": 0})
+        destination = F.when(F.isnotnull("reason"), self.quarantine.name)
+        for entity, table in self.staging.items():
+            destination = destination.when(F.col("resource") == entity.resource, table.name)
+        return (
+            self.seen.read()
+            .join(self.quarantine.read().select("import_id", "reason"), "import_id", "left")
+            .join(staged.groupBy("import_id").count(), "import_id", "left")
+            .withColumn("destination", destination.otherwise("ignored"))
+            .selectExpr("import_id", "destination", "reason", "zeroifnull(count) AS staged_rows")
+        )
 
 
 class FeedHealth(CommittingJob):
@@ -91,3 +89,14 @@ class FeedHealth(CommittingJob):
 
     def writes(self, batch: DataFrame) -> list[Write]:
         return [self.hours.writing(batch)]
+
+
+def _staged_documents(pages: DataFrame, entity: Entity) -> DataFrame:
+    checked = check_pages(pages, entity, entity.fields)
+    good = checked.withColumn("content", F.expr(f"nvl2({_QUARANTINE_REASON}, NULL, content)"))
+    return name_fields(explode_content(good), entity, entity.fields, list(schemas.ORIGIN))
+
+
+def _bad_pages(pages: DataFrame, entity: Entity) -> DataFrame:
+    """A filter would be pushed below the parsing and repeat it for each check, so the reason is exploded instead."""
+    return check_pages(pages, entity).withColumn("reason", F.expr(f"explode(array_compact(array({_QUARANTINE_REASON})))"))
