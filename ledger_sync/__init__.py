@@ -1,7 +1,7 @@
 """Typed, audited ledgers of invoices and expenses from a paged JSON service, on Spark."""
 
 from ledger_sync.entities import EXPENSES, INVOICES
-from ledger_sync.plans.download import Feed, sync, sync_everything
+from ledger_sync.plans.download import Feed, IncompleteLoad, require_complete, sync, sync_everything
 from ledger_sync.plans.landing import refresh_tokens
 from ledger_sync.plans.loading import LoadOptions, load_pages, merge_staged
 from ledger_sync.session import build_session
@@ -14,6 +14,7 @@ __all__ = [
     "INVOICES",
     "Feed",
     "HttpService",
+    "IncompleteLoad",
     "LoadOptions",
     "RecordedService",
     "Tables",
@@ -22,6 +23,7 @@ __all__ = [
     "load_pages",
     "merge_staged",
     "refresh_tokens",
+    "require_complete",
     "sync",
     "sync_everything",
 ]

@@ -6,7 +6,7 @@ digits. :func:`field_text` therefore answers such a value with ``WIDE_MARK``, wh
 read again through :func:`mark_wide_numbers`. Ordinary pages never pay for that rewrite.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ FIELD_WIDTH = 500
 WIDE_MARK = "\ufdd0"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_BARE_FRACTION = r"\d[.eE][\d.eE+-]*+\s*[,\]}]"
 _MAYBE_WIDE_NUMBER = r"\d(?:[eE][+-]?\d++(?![a-z\"])|[\d.]{38})"
 _UP_TO_WIDE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?+[\d.]{1,38}+(?![\d.eE]))*+)'
 
@@ -64,9 +65,29 @@ def documents(page: Column) -> Column:
     return F.coalesce(page.try_cast("array<variant>"), F.when(F.isnotnull(page), F.array(page)))
 
 
+def members(page: Column, keys: Sequence[str]) -> Column:
+    """For each of a parsed page's :func:`documents`, a struct of its values under the given keys."""
+    shape = f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
+    return F.coalesce(page.try_cast(f"array<{shape}>"), F.when(F.isnotnull(page), F.array(page.try_cast(shape))))
+
+
+def document_texts(body: Column) -> Column:
+    """The JSON text of each document in a body, with no number losing digits.
+
+    Copying tokens is several times faster than printing variants, but it passes fractions through doubles and
+    unquotes strings. So it serves only arrays of objects without a bare fraction, which is nearly every page.
+    """
+    copied = F.from_json(body, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    delicate = body.contains('"{') | body.contains(r'"\u007') | body.rlike(_BARE_FRACTION)
+    variants = let(F.try_parse_json(mark_wide_numbers(body)), documents)
+    printed = F.transform(variants, lambda document: unmark_wide_numbers(F.to_json(document)))
+    objects = each(F.array(copied), "texts -> if(forall(texts, text -> startswith(text, '{')), texts, NULL)")
+    return F.coalesce(F.when(~delicate, F.get(objects, 0)), printed)
+
+
 def array_length(value: Column) -> Column:
-    """The number of elements of a JSON array, else null. Casting them to flags spares a copy of each."""
-    return F.array_size(value.try_cast("array<boolean>"))
+    """The number of elements of a JSON array, else null. The cast leaves objects out instead of copying them."""
+    return F.array_size(value.try_cast("array<array<variant>>"))
 
 
 def json_type(value: Column) -> Column:
@@ -91,14 +112,14 @@ def texts_of(values: Column) -> Column:
     return each(each(each(values, _SCALAR_TEXT), _UNMARKED_TEXT), _FITTING_TEXT)
 
 
-def only_element(value: Column) -> Column:
-    """The element of a one-element array; any other value as it is."""
-    return F.when(array_length(value) == 1, F.try_variant_get(value, "$[0]", "variant")).otherwise(value)
+def only_element_sql(value: str) -> str:
+    """SQL for the element of a one-element array, and for any other value as it is."""
+    return f"if(size(try_cast({value} AS array<variant>)) = 1, try_variant_get({value}, '$[0]'), {value})"
 
 
 def single_tag(tags: Column) -> Column:
     """A document's tag if it has exactly one. Several tags give null, as do none."""
-    return field_text(only_element(tags))
+    return F.get(texts_of(each(F.array(tags), f"tags -> {only_element_sql('tags')}")), 0)
 
 
 def joined_tags(tags: Column) -> Column:
@@ -114,4 +135,5 @@ def mark_wide_numbers(body: Column) -> Column:
 
 def unmark_wide_numbers(text: Column) -> Column:
     """The inverse of :func:`mark_wide_numbers`."""
-    return F.regexp_replace(text, f'"{WIDE_MARK}({_NUMBER})"', "$1")
+    unmarked = F.regexp_replace(text, f'"{WIDE_MARK}({_NUMBER})"', "$1")
+    return F.when(text.contains(WIDE_MARK), unmarked).otherwise(text)

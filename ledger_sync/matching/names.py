@@ -9,8 +9,9 @@ that do are compared, so endings such as "s.r.o." bring no names together and no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_sync.operators.ids import assign_ids
 from ledger_sync.operators.keyed import join_per_key
-from ledger_sync.session import checkpoint
+from ledger_sync.session import checkpoint, materialize
 
 # The names under one signature are compared in tiles of this many, so that a crowded one spreads over tasks.
 TILE_SIZE = 500
@@ -22,62 +23,63 @@ def similar_client_names(ledger: DataFrame, threshold: float = 0.7) -> DataFrame
 
     Case, spaces and punctuation do not matter; accents do.
     """
-    letters = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{Nd}]", "")
-    names = (
-        ledger.select("your_name", F.col("client_name").alias("name"))
-        .dropna()
-        .distinct()
-        .withColumn("letters", letters)
-        .where("length(letters) >= 3")
-    )
-    candidates = _sharing_a_signature(_signatures(names, threshold), threshold)
-    compared = candidates.withColumns({"grams_a": _trigrams("letters_a"), "grams_b": _trigrams("letters_b")}).selectExpr(
-        "your_name",
-        "name_a",
-        "name_b",
-        "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b)) AS similarity",
+    spellings = ledger.select("your_name", F.col("client_name").alias("name")).dropna().distinct()
+    names = materialize(assign_ids(spellings, ["name", "your_name"], "name_id").withColumn("grams", _trigrams("name")))
+    pairs = _sharing_a_signature(_signatures(names, threshold), threshold)
+
+    def side(letter: str) -> DataFrame:
+        return names.selectExpr("your_name", f"name_id id_{letter}", f"name name_{letter}", f"grams grams_{letter}")
+
+    compared = join_per_key(join_per_key(pairs, side("a"), ["id_a"]), side("b"), ["id_b", "your_name"])
+    return (
+        compared.withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
+        .selectExpr("your_name", "name_a", "name_b", "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
-    return compared.where(F.col("similarity") >= threshold)
 
 
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))."), 1))
+def _trigrams(name: str) -> Column:
+    letters = F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]", "")
+    return F.array_distinct(F.regexp_extract_all(letters, F.lit("(?=(...))."), 1))
 
 
 def _signatures(names: DataFrame, threshold: float) -> DataFrame:
-    """One row per name and pair of its rarest trigrams, with the most trigrams (``reach``) it can share from there."""
-    grams = names.withColumn("gram", F.explode(_trigrams("letters")))
-    ranked = (
-        join_per_key(grams, grams.groupBy("gram").count(), ["gram"])
-        .groupBy(*names.columns)
-        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
-        .withColumn("size", F.size("grams"))
-    )
-    needed = f"int(ceil(size * {threshold}D - {_TOLERANCE}))"
+    """One row per name and pair of its rarest trigrams, with the most trigrams (``reach``) it can share from there.
+
+    A trigram that no other name of the issuer has can pair with nothing, and most names are ruled out by those.
+    """
+    exploded = names.selectExpr("name_id", "your_name", "size(grams) AS size", "explode(grams) AS gram")
+    grams = exploded.selectExpr("name_id", "size", "xxhash64(your_name, gram) AS gram")
     # A name so short that one shared trigram can be enough also pairs each trigram with itself.
-    nearest = f"if({needed} > 1, 1, 0)"
+    ranked = checkpoint(
+        join_per_key(grams, grams.groupBy("gram").count().where("count > 1"), ["gram"])
+        .groupBy("name_id", "size")
+        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS shared"))
+        .withColumn("needed", F.ceil(F.col("size") * threshold - _TOLERANCE).cast("int"))
+        .withColumn("gap", F.expr("if(needed > 1, 1, 0)"))
+        .where("size(shared) >= needed")
+    )
     return (
-        ranked.withColumn("second", F.expr(f"explode(sequence({nearest}, least(size - {needed} + 1, size - 1)))"))
-        .withColumn("first", F.expr(f"explode(sequence(0, second - {nearest}))"))
+        ranked.withColumn("second", F.expr("explode(sequence(gap, size(shared) - needed + gap))"))
+        .withColumn("first", F.expr("explode(sequence(0, second - gap))"))
         .selectExpr(
-            *names.columns,
-            "size",
-            "size - second + 1 AS reach",
-            "xxhash64(your_name, grams[first], grams[second]) AS signature",
+            "name_id", "size", "size(shared) - second + 1 AS reach", "xxhash64(shared[first], shared[second]) AS signature"
         )
     )
 
 
 def _sharing_a_signature(signatures: DataFrame, threshold: float) -> DataFrame:
-    signatures = checkpoint(signatures)
-    crowds = signatures.groupBy("signature").count().where("count > 1")
-    shared = join_per_key(signatures, crowds.selectExpr("signature", f"ceil(count / {TILE_SIZE}) AS tiles"), ["signature"])
-    left = shared.withColumn("tile", F.expr("pmod(xxhash64(name), tiles)")).alias("a")
-    right = shared.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).alias("b")
-    overlap_needed = f"(a.size + b.size) * {threshold / (1 + threshold)}D - {_TOLERANCE}"
+    """The candidate pairs ``(id_a, id_b)``: those that can still reach the threshold from a common signature."""
+    crowded = signatures.groupBy("signature").count().where(F.col("count") > TILE_SIZE)
+    sized = join_per_key(signatures, materialize(crowded), ["signature"], "left").withColumn(
+        "tiles", F.expr(f"ceil(nvl(count, 1) / {TILE_SIZE})")
+    )
+    left = sized.withColumn("tile", F.expr("name_id % tiles")).alias("a")
+    right = sized.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).alias("b")
+    overlap_needed = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - _TOLERANCE
     return (
-        left.join(right, ["your_name", "signature", "tile"])
-        .where(f"a.name < b.name AND least(a.reach, b.reach) >= {overlap_needed}")
-        .selectExpr("your_name", "a.name name_a", "b.name name_b", "a.letters letters_a", "b.letters letters_b")
+        left.join(right, ["signature", "tile"])
+        .where(F.expr("a.name_id < b.name_id") & (F.least("a.reach", "b.reach") >= overlap_needed))
+        .selectExpr("a.name_id AS id_a", "b.name_id AS id_b")
         .distinct()
     )

@@ -20,7 +20,8 @@ def identified(staged: DataFrame) -> DataFrame:
 
 def current_documents(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The given fields of each document's last arriving row, whether or not the ledger would take that row."""
-    return last_per_key(identified(staged), DOCUMENT, ARRIVAL, fields)
+    # The aggregate sorts by its keys, and ids tell rows apart sooner than account names do.
+    return last_per_key(identified(staged), ("id_source", "account"), ARRIVAL, fields)
 
 
 def current_entries(ledger: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:

@@ -37,7 +37,10 @@ def join_per_key(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     """Join rows with a summary that has few rows per key. Null keys match each other.
 
     Adaptive execution cannot split a skewed partition whose layout a neighbouring aggregate or window relies
-    on. Joining on the keys packed into one struct gives the join a shuffle of its own, which it can split.
+    on. Leading the condition with a hash of the keys gives the join a shuffle of its own, which it can split,
+    and a sort key that is quick to compare.
     """
-    packed = F.struct(*keys)
-    return rows.join(summary.withColumn("_key", packed).drop(*keys), packed == F.col("_key"), how).drop("_key")
+    theirs = {key: f"_key_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
+    condition = F.expr(" AND ".join([same_hash, *(f"{key} <=> {other}" for key, other in theirs.items())]))
+    return rows.join(summary.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

@@ -42,9 +42,9 @@ def read_pages(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
     return first_try.withColumn("content", checked).drop("parsed")
 
 
-def read_documents(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
-    """One row per document: the page's other columns, ``pos`` from 0, and ``read(document)`` as ``content``."""
-    return explode_content(read_pages(pages, lambda page: F.transform(J.documents(page), lambda doc: read(doc))))
+def read_documents(pages: DataFrame, keys: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
+    """One row per document, with its ``pos``. ``content`` is ``read`` on a struct of its values under ``keys``."""
+    return explode_content(read_pages(pages, lambda page: F.transform(J.members(page, keys), read)))
 
 
 def explode_content(pages: DataFrame) -> DataFrame:
@@ -59,31 +59,29 @@ def explode_content(pages: DataFrame) -> DataFrame:
 def explode_pages(pages: DataFrame) -> DataFrame:
     """One row per document, whole: its JSON text as ``document``, its type as ``kind``, and ``n_keys``."""
     J.allow_repeated_keys(pages.sparkSession)
-    parsed = F.try_parse_json(J.mark_wide_numbers(F.col("response_json")))
-    split = pages.withColumn("content", J.let(parsed, J.documents))
-    rows = explode_content(split).withColumn("document", J.unmark_wide_numbers(F.to_json("content")))
+    rows = explode_content(pages.withColumn("content", J.document_texts(F.col("response_json"))))
     kind = F.expr(
-        """CASE left(document, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
+        """CASE left(content, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
     )
-    return rows.withColumns({"kind": kind, "n_keys": F.array_size(F.json_object_keys("document"))}).drop("content")
+    n_keys = F.array_size(F.array_distinct(F.json_object_keys("content")))
+    return rows.withColumns({"kind": kind, "n_keys": n_keys}).withColumnRenamed("content", "document")
 
 
-def field_values(document: Column, fields: Sequence[str], tags: TagRule = "single") -> Column:
-    """The JSON values behind the given fields of a document, as an array in the same order."""
+def field_values(page: Column, fields: Sequence[str], tags: TagRule = "single") -> Column:
+    """For each document of a parsed page, the JSON values behind the given fields as an array."""
     if tags not in ("single", "join"):
         raise ValueError(f"tags must be 'single' or 'join', not {tags!r}")
-    keys = [f"`{json_key(field)}`" for field in fields]
-    members = document.try_cast(f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
-    if "tags" in fields:
-        reduce_tags = J.only_element if tags == "single" else lambda value: J.joined_tags(value).cast("variant")
-        members = J.let(members, lambda found: found.withField("tags", reduce_tags(found.tags)))
-    return F.get(J.each(F.array(members), f"found -> array({', '.join(f'found.{key}' for key in keys)})"), 0)
+    found = J.members(page, [json_key(field) for field in fields])
+    if tags == "join" and "tags" in fields:
+        found = F.transform(found, lambda doc: doc.withField("tags", J.joined_tags(doc.tags).cast("variant")))
+    values = (J.only_element_sql("doc.tags") if field == "tags" else f"doc.`{json_key(field)}`" for field in fields)
+    return J.each(found, f"doc -> array({', '.join(values)})")
 
 
-def field_texts(document: Column, fields: Sequence[str], tags: TagRule = "single") -> Column:
-    """The texts of the given fields of a document, as an array in the same order."""
-    return J.texts_of(field_values(document, fields, tags))
+def field_texts(page: Column, fields: Sequence[str], tags: TagRule = "single") -> Column:
+    """For each document of a parsed page, the texts of the given fields as an array."""
+    return F.transform(field_values(page, fields, tags), J.texts_of)
 
 
 def staged_text(entity: Entity, field: str, text: Column) -> Column:
@@ -92,7 +90,7 @@ def staged_text(entity: Entity, field: str, text: Column) -> Column:
 
 
 def name_fields(rows: DataFrame, entity: Entity, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Spread the array ``content`` of :func:`field_texts` over one column per field, after ``keep``."""
+    """Spread ``content``, one document's array of field texts, over one column per field, after ``keep``."""
     staged = rows.selectExpr(*keep, *(f"content[{index}] AS `{field}`" for index, field in enumerate(fields)))
     return staged.withColumn("id", staged_text(entity, "id", F.col("id"))) if "id" in fields else staged
 
@@ -111,5 +109,5 @@ def flatten(
     document with several tags is staged without any, and with ``"join"`` it keeps them all.
     """
     fields = fields or entity.fields
-    rows = read_documents(select_imports(pages, entity.resource), lambda doc: field_texts(doc, fields, tags))
-    return name_fields(rows, entity, fields, keep)
+    texts = read_pages(select_imports(pages, entity.resource), lambda page: field_texts(page, fields, tags))
+    return name_fields(explode_content(texts), entity, fields, keep)

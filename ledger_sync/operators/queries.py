@@ -35,21 +35,22 @@ def json_scalar(spark: SparkSession, data_dir: str, key: str = "subtotal") -> Da
     """One key of every raw document: the JSON type that it came in, and the text that it is staged as."""
 
     def read(document: Column) -> Column:
-        value = json_values.member(document, key)
+        value = document[key]
         return F.struct(json_values.json_type(value).alias("json_type"), json_values.field_text(value).alias("text"))
 
-    return pages.read_documents(Tables(spark, data_dir).raw_log(), read).select(*ARRIVAL, "resource", "content.*")
+    raw = Tables(spark, data_dir).raw_log()
+    return pages.read_documents(raw, [key], read).select(*ARRIVAL, "resource", "content.*")
 
 
 def single_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag that each raw invoice and expense is staged with, beside all the tags that it has."""
 
     def read(document: Column) -> Column:
-        tags = json_values.member(document, "tags")
+        tags = document.tags
         return F.struct(json_values.single_tag(tags).alias("tag"), json_values.joined_tags(tags).alias("all_tags"))
 
     raw = Tables(spark, data_dir).raw_log().where(F.col("resource").isin(*RESOURCES))
-    return pages.read_documents(raw, read).select(*ARRIVAL, "resource", "content.*")
+    return pages.read_documents(raw, ["tags"], read).select(*ARRIVAL, "resource", "content.*")
 
 
 def flatten_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,7 @@ def check_pages(
     fields = fields or entity.ledger_fields
 
     def read(page: Column) -> Column:
-        texts = F.transform(J.documents(page), lambda document: field_texts(document, fields, tags))
-        return F.struct(J.array_length(page).alias("elements"), texts.alias("texts"))
+        return F.struct(J.array_length(page).alias("elements"), field_texts(page, fields, tags).alias("texts"))
 
     def fails_anywhere(value: LedgerValue) -> Column:
         texts = J.each(F.col("content.texts"), f"texts -> texts[{fields.index(value.field)}]")

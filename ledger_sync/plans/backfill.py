@@ -11,7 +11,15 @@ from ledger_sync.functions import money
 from ledger_sync.functions.casts import timestamp_literal, to_number
 from ledger_sync.operators.current import DOCUMENT, current_documents
 from ledger_sync.operators.keyed import all_set, join_per_key, last_per_key
-from ledger_sync.operators.pages import field_texts, flatten, name_fields, read_documents, select_imports
+from ledger_sync.operators.pages import (
+    explode_content,
+    field_texts,
+    flatten,
+    name_fields,
+    read_documents,
+    read_pages,
+    select_imports,
+)
 from ledger_sync.operators.validate import accepted_rows, type_rows
 from ledger_sync.schemas import ARRIVAL
 
@@ -26,10 +34,11 @@ def restore_tags(ledger: DataFrame, raw: DataFrame, entity: Entity, now: datetim
     """
     fields = entity.ledger_fields
 
-    def read(document: Column) -> Column:
-        return F.array_append(field_texts(document, fields), J.joined_tags(J.member(document, "tags")))
+    def read(page: Column) -> Column:
+        all_tags = F.transform(J.members(page, ["tags"]).tags, J.joined_tags)
+        return F.zip_with(field_texts(page, fields), all_tags, lambda texts, tags: F.concat(texts, F.array(tags)))
 
-    documents = read_documents(select_imports(raw, entity.resource), read)
+    documents = explode_content(read_pages(select_imports(raw, entity.resource), read))
     staged = name_fields(documents, entity, (*fields, "all_tags"), ARRIVAL)
     rows = accepted_rows(staged, entity, (*ARRIVAL, "all_tags")).where(all_set(entity.key))
     sources = last_per_key(rows, entity.key, ARRIVAL, ["import_id", "all_tags"])
@@ -75,14 +84,11 @@ def line_items(raw: DataFrame, entity: Entity) -> DataFrame:
     """The typed lines of each document's last version, numbered from 1, with quantity times price as ``amount``."""
 
     def read(document: Column) -> Column:
-        lines = F.try_variant_get(document, "$.lines", "array<variant>")
-        return F.struct(
-            J.field_text(J.member(document, "id")).alias("id"),
-            F.transform(lines, lambda line: field_texts(line, LINE_FIELDS)).alias("lines"),
-        )
-
-    documents = read_documents(select_imports(raw, entity.resource), read).select(*ARRIVAL, "account", "content.*")
-    lines = current_documents(documents, ["import_id", "lines"]).select(
+        lines = F.when(J.array_length(document.lines) > 0, field_texts(document.lines, LINE_FIELDS))
+        return F.struct(J.field_text(document.id).alias("id"), lines.alias("lines"))
+
+    documents = read_documents(select_imports(raw, entity.resource), ["id", "lines"], read)
+    lines = current_documents(documents.select("*", "content.*"), ["import_id", "lines"]).select(
         *DOCUMENT, "import_id", F.posexplode("lines").alias("index", "line")
     )
     texts = lines.selectExpr(

@@ -34,6 +34,25 @@ class Feed:
     pauses: Mapping[str, float] = field(default_factory=lambda: {"expenses": 0.5})
 
 
+class IncompleteLoad(RuntimeError):
+    """Some accounts were not loaded to the end. What came before their stops is stored."""
+
+
+def download(
+    warehouse: Warehouse, feed: Feed, entity: Entity, now: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch one resource with each account's newest token into the raw log, without merging it.
+
+    Returns all the responses, and the raw log's new rows.
+    """
+    accounts = with_newest_token(feed.accounts, warehouse.token_log.read()).where("token IS NOT NULL")
+    pause = feed.pauses.get(entity.resource, 0.0)
+    pages = download_pages(feed.service, accounts, entity.resource, address=feed.address, pages=feed.pages, pause=pause)
+    # The service is asked once: it need not give the same answer again.
+    responses = materialize(pages)
+    return responses, land_pages(warehouse.raw_log, responses, now)
+
+
 def sync(
     warehouse: Warehouse,
     feed: Feed,
@@ -48,18 +67,7 @@ def sync(
     row per account, with the ``outcome`` ``complete``, ``no_token``, ``http_error`` or ``refused``.
     """
     ledger = warehouse.ledger(entity)
-    accounts = with_newest_token(feed.accounts, warehouse.token_log.read())
-    requested = download_pages(
-        feed.service,
-        accounts.where("token IS NOT NULL"),
-        entity.resource,
-        address=feed.address,
-        pages=feed.pages,
-        pause=feed.pauses.get(entity.resource, 0.0),
-    )
-    # The service is asked once: it need not give the same answer again.
-    responses = materialize(requested)
-    landed = land_pages(warehouse.raw_log, responses, now)
+    responses, landed = download(warehouse, feed, entity, now)
     staged = reload_staging(warehouse.staging(entity), spread(landed), entity, options.tags)
 
     pages = materialize(_judge_pages(responses, landed, check_rows(staged, entity)))
@@ -67,6 +75,7 @@ def sync(
     merged = join_per_key(pages, stops, ["account"], "left").where("stop_page IS NULL OR page < stop_page")
 
     changes = plan_merge(ledger, type_rows(staged.join(merged, "import_id", "left_semi"), entity), options)
+    accounts = with_newest_token(feed.accounts, warehouse.token_log.read())
     report = _run_report(accounts, stops, merged, changes.inserts).withColumn("resource", F.lit(entity.resource))
     ledger.apply(
         changes,
@@ -89,6 +98,13 @@ def sync_everything(
     return union_all([sync(warehouse, feed, entity, now, options) for entity in ENTITIES])
 
 
+def require_complete(report: DataFrame) -> None:
+    """Raise :class:`IncompleteLoad` if a run report has an account without a token or with a stop."""
+    problems = report.where("outcome != 'complete'").groupBy("resource", "outcome").count().collect()
+    if problems:
+        raise IncompleteLoad("; ".join(f"{resource}: {count} {outcome}" for resource, outcome, count in sorted(problems)))
+
+
 def _judge_pages(responses: DataFrame, landed: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per response, with its number of ``documents`` and its ``problem``, if it has one."""
     contents = checked.groupBy("import_id").agg(

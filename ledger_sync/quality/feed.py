@@ -1,5 +1,7 @@
 """Checks of the raw log."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def audit_pages(raw: DataFrame, entity: Entity) -> DataFrame:
         return F.struct(
             J.array_length(page).alias("elements"),
             J.field_text(J.member(page, "error")).alias("error"),
-            F.transform(J.documents(page), lambda document: pages.field_texts(document, fields)).alias("texts"),
+            pages.field_texts(page, fields).alias("texts"),
         )
 
     shape = F.expr(
@@ -103,35 +105,35 @@ def lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
     The reasons are ``many_tags``, ``not_scalar``, ``too_long`` and ``bad_id``. A value that is missing, null or
     empty loses nothing.
     """
+    id_index = entity.fields.index("id")
 
     def loss(value: Column, text: Column) -> Column:
-        reason = F.when(J.json_type(value).isin("object", "array"), "not_scalar").otherwise("too_long")
-        return F.when(F.isnull(text) & (value.try_cast("string") != ""), reason)
+        # The mark of a wide number is passed on, so that the page is read again exactly.
+        return F.when(F.isnull(text), _loss(value)).when(text == J.WIDE_MARK, text)
 
-    def compare(values: Column) -> Column:
-        return J.let(
-            J.texts_of(values),
-            lambda texts: F.struct(texts.alias("texts"), F.zip_with(values, texts, loss).alias("losses")),
+    def summary(values: Column, tags: Column) -> Column:
+        return F.struct(
+            F.zip_with(values, J.texts_of(values), loss).alias("losses"),
+            J.field_text(values[id_index]).alias("id"),
+            J.array_length(tags).alias("n_tags"),
         )
 
-    def read(document: Column) -> Column:
-        fields = J.let(pages.field_values(document, entity.fields), compare)
-        return F.struct(fields.alias("fields"), J.array_length(J.member(document, "tags")).alias("n_tags"))
+    def read(page: Column) -> Column:
+        return F.zip_with(pages.field_values(page, entity.fields), J.members(page, ["tags"]).tags, summary)
 
-    id_text = F.col("content.fields.texts")[entity.fields.index("id")]
-    documents = pages.read_documents(pages.select_imports(raw, entity.resource), read).withColumn(
-        "bad_id", F.lit(entity.numeric_id) & F.isnotnull(id_text) & F.isnull(to_number(id_text))
+    documents = pages.explode_content(pages.read_pages(pages.select_imports(raw, entity.resource), read))
+    values = (
+        documents.withColumn("bad_id", F.lit(entity.numeric_id) & F.isnotnull("content.id") & F.isnull(to_number("content.id")))
+        .select("account", "resource", "import_id", "bad_id", "content.n_tags", F.posexplode("content.losses"))
+        .withColumn("field", _text_array(entity.fields)[F.col("pos")])
     )
-    values = documents.select(
-        "account", "resource", "import_id", "bad_id", "content.n_tags", F.posexplode("content.fields.losses")
-    ).withColumn("field", _text_array(entity.fields)[F.col("pos")])
     reason = F.expr(
         """CASE WHEN field = 'tags' AND n_tags > 1 THEN 'many_tags' WHEN field = 'tags' AND n_tags = 0 THEN NULL
            WHEN field = 'id' AND bad_id THEN 'bad_id' ELSE col END"""
     )
     return (
         values.withColumn("reason", reason)
-        .where("reason IS NOT NULL")
+        .where(F.col("reason") != J.WIDE_MARK)
         .groupBy("account", "resource", "field", "reason")
         .agg(
             F.count("*").alias("lost"),
@@ -161,5 +163,11 @@ def token_at_import(raw: DataFrame, token_log: DataFrame) -> DataFrame:
     )
 
 
-def _text_array(names) -> Column:
+def _loss(value: Column) -> Column:
+    """Why a JSON value has no field text; null if it holds nothing that could be lost."""
+    reason = F.when(J.json_type(value).isin("object", "array"), "not_scalar").otherwise("too_long")
+    return F.when(value.try_cast("string") != "", reason)
+
+
+def _text_array(names: Iterable[str]) -> Column:
     return F.split(F.lit(",".join(names)), ",")

@@ -37,8 +37,8 @@ def vanished_documents(raw: DataFrame, responses: DataFrame) -> DataFrame:
         F.max(F.array_max("ids")).alias("highest"),
     )
 
-    texts = pages.read_documents(raw.where(known), lambda element: pages.field_texts(element, ("id", "num")))
-    sightings = identified(texts.selectExpr("*", "content[0] AS id", "content[1] AS num"))
+    texts = pages.read_pages(raw.where(known), lambda page: pages.field_texts(page, ("id", "num")))
+    sightings = identified(pages.explode_content(texts).selectExpr("*", "content[0] AS id", "content[1] AS num"))
     seen = last_per_key(sightings, document, ARRIVAL, ["import_id", "imported_at", "num"])
     return (
         join_per_key(seen, ranges.where("sound"), listing)

@@ -11,6 +11,8 @@ AMOUNT = "decimal(38,10)"
 
 ACCOUNTS: Schema = {"account": "string", "pages_to_request": "int", "user_agent": "string"}
 
+CREDENTIALS: Schema = {"account": "string", "client_id": "string", "client_secret": "string", "user_agent": "string"}
+
 PAGE_RESPONSES: Schema = {
     "url": "string",
     "account": "string",

@@ -19,7 +19,7 @@ def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[str], **op
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if its files are too few and too small to occupy them.
+    """Deal the rows of a scan out to all cores if its files are too few and too small to occupy half of them.
 
     Pages compress about fifteenfold, so one small split can hold seconds of parsing.
     """
@@ -28,7 +28,7 @@ def spread(rows: DataFrame) -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) < cores:
         return rows
-    room = cores * _SMALLEST_SPLIT
+    room = cores * _SMALLEST_SPLIT // 2
     for file in files:
         system, location = _locate(spark, spark._jvm.java.net.URI(file))
         room -= system.getFileStatus(location).getLen()

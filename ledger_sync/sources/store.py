@@ -18,13 +18,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_sync.schemas import Schema
+from ledger_sync.schemas import Schema, ddl
 from ledger_sync.session import run_together
 from ledger_sync.sources import files
 
 # Writes one table's part of a version into the folder that it is given.
 Write = Callable[[str], None]
 
+# A row group cannot be split, and one of the usual size would hold gigabytes of JSON for a single task to parse.
+PAGE_ROW_GROUP_BYTES = 4 << 20
+
 
 def version_of(path: str) -> int:
     """The version that a path belongs to."""
@@ -65,7 +68,10 @@ class Table:
 
     def writing(self, rows: DataFrame) -> Write:
         """The write of ``rows``, for a commit together with other tables."""
-        return lambda folder: rows.selectExpr(*self.schema).write.parquet(f"{folder}/table={self.name}")
+        writer = rows.selectExpr(*self.schema).write
+        if "response_json" in self.schema:
+            writer = writer.option("parquet.block.size", PAGE_ROW_GROUP_BYTES)
+        return lambda folder: writer.parquet(f"{folder}/table={self.name}")
 
     def _paths(self) -> list[str]:
         return ([self.opening] if self.opening else []) + self.store.find(f"table={self.name}")
@@ -79,8 +85,7 @@ class LogTable(Table):
 
     def read_stream(self) -> DataFrame:
         """The appended rows as a stream, without the opening rows. A batch holds whole appends."""
-        empty = files.read_parquet(self.store.spark, self.schema, [])
-        reader = self.store.spark.readStream.schema(empty.schema)
+        reader = self.store.spark.readStream.schema(ddl(self.schema))
         return reader.parquet(f"{self.store.root}/version=*/table={self.name}")
 
     def append(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ledger_sync.operators.current import DOCUMENT, identified
 from ledger_sync.operators.keyed import join_per_key, last_per_key, union_all
 from ledger_sync.operators.sequences import id_block, number_runs
 from ledger_sync.reports.receivables import currency_code, outstanding_amount
-from ledger_sync.schemas import AMOUNT, ARRIVAL, Schema
+from ledger_sync.schemas import AMOUNT, ARRIVAL, ORIGIN, Schema
 from ledger_sync.session import materialize
 from ledger_sync.sources.store import LogTable, SnapshotTable, Store, Write
 from ledger_sync.streaming.job import CommittingJob
@@ -56,8 +56,11 @@ class StatusEvents(CommittingJob):
         super().__init__(store)
         self.events = LogTable(store, "events", STATUS_EVENTS)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*ORIGIN, "id", "status")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(stream.where("status IS NOT NULL")).select(*DOCUMENT, *ARRIVAL, "imported_at", "status")
+        return identified(stream.where("status IS NOT NULL")).drop("id")
 
     def writes(self, batch: DataFrame) -> list[Write]:
         rows = materialize(batch.distinct())
@@ -86,6 +89,9 @@ class OpenReceivables(CommittingJob):
         self.balances = LogTable(store, "balances", INVOICE_BALANCES)
         self.totals = SnapshotTable(store, "totals", RECEIVABLE_TOTALS)
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*ORIGIN, "id", "status", "currency", "remaining_amount")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(stream).select(
             *DOCUMENT,

@@ -18,8 +18,12 @@ class StreamJob(ABC):
     def __init__(self, store: Store):
         self.store = store
 
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns of its source that the job needs, unchanged."""
+        return rows
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs inside the streaming plan, where filters still reach the scan."""
+        """The part of the job that runs inside the streaming plan."""
         return stream
 
     @abstractmethod
@@ -31,7 +35,7 @@ class StreamJob(ABC):
         allow_repeated_keys(self.store.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(self.relevant(stream))
             .writeStream.foreachBatch(self.process)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
@@ -39,13 +43,15 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, backlog: DataFrame, order: str, inbox: LogTable, slices: int = 3) -> None:
+    def catch_up(self, backlog: DataFrame, order: str, slices: int = 3) -> None:
         """Work through a stored table in slices of rising ``order``, so that a failure loses one slice at most.
 
-        Each slice is appended to ``inbox``, the table that the job reads as a stream. The job runs until it has
+        Each slice is appended to an inbox, a table that the job reads as a stream. The job runs until it has
         seen the slice, stops, and starts again from its checkpoint for the next. Calling this again goes on
         behind the rows that the inbox already has.
         """
+        backlog = self.relevant(backlog)
+        inbox = LogTable(Store(self.store.spark, f"{self.store.root}/inbox"), "rows", dict(backlog.dtypes))
         if inbox.store.versions():
             self.start(inbox.read_stream()).awaitTermination()
             backlog = backlog.where(F.col(order) > inbox.read().agg(F.max(order)).first()[0])

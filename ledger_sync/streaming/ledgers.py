@@ -20,8 +20,8 @@ class LedgerSync(StreamJob):
         self.ledger = ledger
         self.options = options
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return select_imports(stream, self.ledger.entity.resource)
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return select_imports(rows, self.ledger.entity.resource)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_pages(self.ledger, batch, self.options, on_error="skip_page")

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_sync.entities import EXPENSES, INVOICES, Entity
 from ledger_sync.plans.loading import LoadOptions
-from ledger_sync.sources.store import LogTable, Store
 from ledger_sync.sources.tables import Tables
 from ledger_sync.sources.warehouse import Warehouse
 from ledger_sync.streaming.invoices import OpenReceivables, StatusEvents
-from ledger_sync.streaming.job import StreamJob
 from ledger_sync.streaming.ledgers import LedgerSync
 from ledger_sync.streaming.pages import FeedHealth, PageRouter
 from ledger_sync.streaming.tokens import TokenTracker
@@ -33,7 +31,7 @@ def stream_route_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Where each raw page went, and how many rows it added to staging."""
     tables = Tables(spark, data_dir)
     job = PageRouter(Warehouse.continuing(tables, out_dir).store("page_router"))
-    _catch_up(job, tables.raw_log(), "import_id")
+    job.catch_up(tables.raw_log(), "import_id")
     return job.outcomes()
 
 
@@ -41,7 +39,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The volume, empty pages and broken replies of the feed by the hour."""
     tables = Tables(spark, data_dir)
     job = FeedHealth(Warehouse.continuing(tables, out_dir).store("feed_health"))
-    _catch_up(job, tables.raw_log(), "import_id")
+    job.catch_up(tables.raw_log(), "import_id")
     return job.hours.read()
 
 
@@ -49,7 +47,7 @@ def stream_latest_token(spark: SparkSession, data_dir: str, out_dir: str | None
     """Each account's newest token, and its failed refreshes."""
     tables = Tables(spark, data_dir)
     job = TokenTracker(Warehouse.continuing(tables, out_dir).store("token_tracker"))
-    _catch_up(job, tables.token_responses(), "response_id")
+    job.catch_up(tables.token_responses(), "response_id")
     return job.newest_tokens()
 
 
@@ -57,7 +55,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Every status event of the staged invoices."""
     tables = Tables(spark, data_dir)
     job = StatusEvents(Warehouse.continuing(tables, out_dir).store("status_events"))
-    _catch_up(job, tables.staging(INVOICES), "import_id")
+    job.catch_up(tables.staging(INVOICES), "import_id")
     return job.events.read()
 
 
@@ -65,16 +63,11 @@ def stream_open_receivables(spark: SparkSession, data_dir: str, out_dir: str | N
     """Each account's outstanding total per currency."""
     tables = Tables(spark, data_dir)
     job = OpenReceivables(Warehouse.continuing(tables, out_dir).store("open_receivables"))
-    _catch_up(job, tables.staging(INVOICES), "import_id")
+    job.catch_up(tables.staging(INVOICES), "import_id")
     return job.totals.read()
 
 
 def _sync_ledger(tables: Tables, out_dir: str | None, entity: Entity, actor: str) -> DataFrame:
     ledger = Warehouse.continuing(tables, out_dir).ledger(entity)
-    _catch_up(LedgerSync(ledger, LoadOptions(actor)), tables.raw_log(), "import_id")
+    LedgerSync(ledger, LoadOptions(actor)).catch_up(tables.raw_log(), "import_id")
     return ledger.read()
-
-
-def _catch_up(job: StreamJob, backlog: DataFrame, order: str) -> None:
-    inbox = LogTable(Store(backlog.sparkSession, f"{job.store.root}/inbox"), "rows", dict(backlog.dtypes))
-    job.catch_up(backlog, order, inbox)
