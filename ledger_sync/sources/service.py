@@ -141,7 +141,8 @@ class HttpService:
             request.add_header("Content-Type", "application/json")
         try:
             with self.opener(request, timeout=self.timeout) as response:
-                return response.status, response.read().decode("utf-8")
+                # A ``file:`` address, such as a folder of exported pages, has no status of its own.
+                return response.status or 200, response.read().decode("utf-8")
         except urllib.error.HTTPError as error:
             with error:
                 return error.code, None

@@ -51,5 +51,12 @@ class Warehouse:
         store.commit(*(tables[name].writing(rows) for name, rows in results.items()))
         return {name: table.read() for name, table in tables.items()}
 
+    def saved(self, job: str, name: str) -> DataFrame:
+        """A result table as the job last saved it."""
+        versions = self.store(job).find(f"table={name}")
+        if not versions:
+            raise FileNotFoundError(f"{job} has saved no table {name} under {self.root}")
+        return self.spark.read.parquet(versions[-1])
+
     def _opening(self, name: str) -> str | None:
         return self.opening.path(name) if self.opening else None
