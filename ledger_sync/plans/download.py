@@ -15,7 +15,7 @@ from ledger_sync.plans.landing import land_pages, log_tokens, reload_staging
 from ledger_sync.plans.loading import LoadOptions, advance_progress, plan_merge
 from ledger_sync.session import materialize
 from ledger_sync.sources.files import spread
-from ledger_sync.sources.service import DEFAULT_PAGES, PAGE_ADDRESS, Service, download_pages
+from ledger_sync.sources.service import DEFAULT_PAGES, Service, download_pages
 from ledger_sync.sources.warehouse import Warehouse
 
 
@@ -30,7 +30,6 @@ class Feed:
     service: Service
     accounts: DataFrame
     pages: int = DEFAULT_PAGES
-    address: str = PAGE_ADDRESS
     pauses: Mapping[str, float] = field(default_factory=lambda: {"expenses": 0.5})
 
 
@@ -47,7 +46,7 @@ def download(
     """
     accounts = with_newest_token(feed.accounts, warehouse.token_log.read()).where("token IS NOT NULL")
     pause = feed.pauses.get(entity.resource, 0.0)
-    pages = download_pages(feed.service, accounts, entity.resource, address=feed.address, pages=feed.pages, pause=pause)
+    pages = download_pages(feed.service, accounts, entity.resource, pages=feed.pages, pause=pause)
     # The service is asked once: it need not give the same answer again.
     responses = materialize(pages)
     return responses, land_pages(warehouse.raw_log, responses, now)

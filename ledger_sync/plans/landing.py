@@ -11,8 +11,8 @@ from ledger_sync.operators.ids import assign_ids
 from ledger_sync.operators.keyed import join_per_key
 from ledger_sync.operators.pages import TagRule, flatten, select_imports
 from ledger_sync.operators.tokens import token_entries
-from ledger_sync.session import materialize
-from ledger_sync.sources.service import HttpService, is_success, request_tokens
+from ledger_sync.session import materialize, temporary_tables
+from ledger_sync.sources.service import HttpService, is_success
 from ledger_sync.sources.store import LogTable, SnapshotTable
 
 
@@ -39,9 +39,11 @@ def refresh_tokens(
     token_log: LogTable, service: HttpService, credentials: DataFrame, actor: str | None = None
 ) -> DataFrame:
     """Obtain and log a new token for each account in ``credentials``, and return the whole log."""
-    replies = request_tokens(service, credentials).withColumn("app_user", F.lit(None).cast("string"))
-    ids = assign_ids(replies.select("account"), ["account"], "response_id")
-    return log_tokens(token_log, replies.join(ids, "account"), actor)
+    receipt = {"received_at": F.localtimestamp(), "app_user": F.lit(None).cast("string")}
+    with temporary_tables(credentials.sparkSession):
+        replies = materialize(service.fetch_tokens(credentials).withColumns(receipt))
+        ids = assign_ids(replies.select("account"), ["account"], "response_id")
+        return log_tokens(token_log, replies.join(ids, "account"), actor)
 
 
 def latest_downloads(raw: DataFrame, resource: str) -> DataFrame:

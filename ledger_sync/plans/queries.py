@@ -142,7 +142,10 @@ def replay_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The invoice ledger after a load that stops at bad pages, and a second one that goes on past them."""
     tables, warehouse = _open(spark, data_dir, out_dir)
-    loading.load_pages(warehouse.ledger(INVOICES), tables.raw_log(), LoadOptions(LOADER), on_error="stop")
+    ledger = warehouse.ledger(INVOICES)
+    loading.load_pages(ledger, tables.raw_log(), LoadOptions(LOADER), on_error="stop")
+    warehouse.save("invoice_stops", accounts=loading.stopped_accounts(ledger))
+    # The second run is given only the folder, and finds the ledger and each account's progress there.
     return _replay(spark, data_dir, warehouse.root, INVOICES, "resumer")
 
 

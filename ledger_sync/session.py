@@ -2,21 +2,30 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledger_sync.sources.files import locate
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more classes than the default cache holds, so every streaming batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in a session made elsewhere."""
@@ -58,9 +67,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that :func:`materialize` created within it, and nothing else."""
+    created: list[str] = []
+    outer = _temporary_paths.set(created)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in created:
+            system, location = locate(spark, path)
+            system.delete(location, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_sync.schemas import Schema, ddl
@@ -30,7 +31,7 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     room = cores * _SMALLEST_SPLIT // 2
     for file in files:
-        system, location = _locate(spark, spark._jvm.java.net.URI(file))
+        system, location = locate(spark, spark._jvm.java.net.URI(file))
         room -= system.getFileStatus(location).getLen()
         if room <= 0:
             return rows
@@ -39,24 +40,25 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
-    system, new = _locate(spark, target)
+    system, new = locate(spark, target)
     if system.exists(new):
         raise FileExistsError(f"{target} exists already; is another job writing to the same tables?")
-    if not system.rename(_locate(spark, source)[1], new):
+    if not system.rename(locate(spark, source)[1], new):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _locate(spark: SparkSession, path):
+def locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for a path or URI."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

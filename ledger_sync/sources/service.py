@@ -1,7 +1,7 @@
 """The paged JSON service as a source.
 
-Requests are rows, so any number of accounts is planned and fetched on the executors. A service turns them into
-responses: :class:`HttpService` over the network, :class:`RecordedService` from a table of earlier answers.
+Accounts are rows, so any number of them is planned and fetched on the executors. :class:`HttpService` asks the
+service itself, and :class:`RecordedService` answers from a table of earlier responses.
 """
 
 import http.client
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_sync.session import materialize
+from ledger_sync.operators.keyed import join_per_key
 
 DEFAULT_PAGES = 3
 DEFAULT_USER_AGENT = "ledger-sync"
@@ -28,12 +28,13 @@ TOKEN_GRANT = '{"grant_type":"client_credentials"}'
 
 # Columns that only travel to the service. They hold credentials, so no response carries them.
 _OUTGOING = ("headers", "payload")
-_RESPONSES_PER_BATCH = 64
+# An account's pages are dealt out to tasks, and their bodies handed back to Spark, this many at a time.
+_PAGES_AT_A_TIME = 32
 
 
 class Service(Protocol):
-    def fetch(self, requests: DataFrame, pause: float = 0.0) -> DataFrame:
-        """Answer each request with ``http_status`` and ``body``, waiting ``pause`` seconds within an account."""
+    def fetch_pages(self, wanted: DataFrame, resource: str, pause: float) -> DataFrame:
+        """Responses for pages 1 to ``last_page`` of each ``(account, last_page, headers)``, ``pause`` seconds apart."""
 
 
 def is_success() -> Column:
@@ -41,57 +42,41 @@ def is_success() -> Column:
     return F.expr("coalesce(http_status BETWEEN 200 AND 299, false)")
 
 
-def page_requests(
-    accounts: DataFrame, resource: str, address: str = PAGE_ADDRESS, pages: int = DEFAULT_PAGES
-) -> DataFrame:
-    """One request for each page of each account, from 1 to its ``pages_to_request`` or else to ``pages``."""
-    template = address.replace("%", "%%").format(account="%1$s", resource="%2$s", page="%3$s")
-    last_page = F.coalesce("pages_to_request", F.lit(pages))
-    wanted = accounts.where(last_page > 0).withColumns(
-        {"resource": F.lit(resource), "page": F.explode(F.sequence(F.lit(1), last_page))}
-    )
-    url = F.format_string(template, F.expr("replace(url_encode(account), '+', '%20')"), "resource", "page")
-    return wanted.select("account", "resource", "page", url.alias("url"), _headers("Bearer", F.col("token")))
-
-
 def download_pages(
     service: Service,
     accounts: DataFrame,
     resource: str,
     *,
-    address: str = PAGE_ADDRESS,
     pages: int = DEFAULT_PAGES,
     token: str | None = None,
     pause: float = 0.0,
 ) -> DataFrame:
     """Fetch the accounts' pages of a resource. Neither an empty nor a failed page ends the reading.
 
-    An account's own ``token`` column goes before the ``token`` argument. Each row has ``http_status``, ``ok``
-    and the whole ``body``, which is null unless ``ok``: an error reply is never passed on as data. Every action
-    on the result asks the service again.
+    An account's own ``pages_to_request`` and ``token`` go before the arguments. Each row has ``http_status``,
+    ``ok`` and the whole ``body``, which is null unless ``ok``: an error reply is never passed on as data. Every
+    action on the result asks the service again.
     """
     own_token = F.col("token") if "token" in accounts.columns else F.lit(None).cast("string")
-    requests = page_requests(accounts.withColumn("token", F.coalesce(own_token, F.lit(token))), resource, address, pages)
-    return service.fetch(requests, pause).withColumns({"ok": is_success(), "body": F.when(is_success(), F.col("body"))})
-
-
-def request_tokens(service: "HttpService", credentials: DataFrame, address: str = TOKEN_ADDRESS) -> DataFrame:
-    """Ask once for a token for each ``(account, client_id, client_secret, user_agent)``, and keep the replies."""
-    secret = F.expr(r"replace(base64(concat(client_id, ':', client_secret)), '\r\n')")
-    requests = credentials.select(
-        "account", F.lit(address).alias("url"), _headers("Basic", secret), F.lit(TOKEN_GRANT).alias("payload")
+    wanted = accounts.select(
+        "account",
+        F.coalesce("pages_to_request", F.lit(pages)).alias("last_page"),
+        _headers("Bearer", own_token if token is None else F.coalesce(own_token, _unlisted(token))),
     )
-    return materialize(service.fetch(requests).withColumn("received_at", F.localtimestamp()))
+    responses = service.fetch_pages(wanted.where("last_page > 0"), resource, pause)
+    return responses.withColumns({"ok": is_success(), "body": F.when(is_success(), F.col("body"))})
 
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers page requests from a table, without pausing. A page that was not recorded gives no row."""
+    """Answers from a table, without pausing. A page that was not recorded gives no row."""
 
     pages: DataFrame
 
-    def fetch(self, requests: DataFrame, pause: float = 0.0) -> DataFrame:
-        return requests.drop("url", *_OUTGOING).join(self.pages, ["account", "resource", "page"])
+    def fetch_pages(self, wanted: DataFrame, resource: str, pause: float) -> DataFrame:
+        recorded = self.pages.where(F.col("resource") == resource)
+        listed = join_per_key(recorded, wanted.select("account", "last_page"), ["account"])
+        return listed.where("page BETWEEN 1 AND last_page").drop("last_page")
 
 
 @dataclass(frozen=True)
@@ -104,41 +89,63 @@ class HttpService:
 
     base_url: str
     parallelism: int = 8
+    page_address: str = PAGE_ADDRESS
+    token_address: str = TOKEN_ADDRESS
     timeout: float = 60.0
     opener: Callable = urllib.request.urlopen
 
-    def fetch(self, requests: DataFrame, pause: float = 0.0) -> DataFrame:
-        schema = requests.drop(*_OUTGOING).schema.add("http_status", "integer").add("body", "string")
+    def fetch_pages(self, wanted: DataFrame, resource: str, pause: float) -> DataFrame:
+        ranges = wanted.withColumn("first_page", F.expr(f"explode(sequence(1, last_page, {_PAGES_AT_A_TIME}))"))
         # A pause only limits an account's rate if its requests stay in one task. Without one they spread out.
-        lanes = requests.repartition(self.parallelism, *(["account"] if pause else ["account", "url"]))
-        ordered = lanes.sortWithinPartitions("account", "page" if "page" in requests.columns else "url")
-        return ordered.mapInArrow(lambda batches: self._answer(batches, pause), schema)
+        lanes = ranges.repartition(self.parallelism, "account") if pause else ranges.repartition(self.parallelism)
+        page = F.expr(f"explode(sequence(first_page, least(first_page + {_PAGES_AT_A_TIME - 1}, last_page)))")
+        template = self.page_address.replace("%", "%%").format(account="%1$s", resource="%2$s", page="%3$s")
+        url = F.format_string(template, F.expr("replace(url_encode(account), '+', '%20')"), "resource", "page")
+        requests = (
+            lanes.sortWithinPartitions("account", "first_page")
+            .withColumns({"resource": F.lit(resource), "page": page})
+            .select(url.alias("url"), "account", "resource", "page", "headers")
+        )
+        return self._exchange(requests, pause)
+
+    def fetch_tokens(self, credentials: DataFrame) -> DataFrame:
+        """The token endpoint's response for each ``(account, client_id, client_secret, user_agent)``."""
+        secret = F.expr(r"replace(base64(concat(client_id, ':', client_secret)), '\r\n')")
+        requests = credentials.repartition(self.parallelism, "account").select(
+            F.lit(self.token_address).alias("url"),
+            "account",
+            _headers("Basic", secret),
+            F.lit(TOKEN_GRANT).alias("payload"),
+        )
+        return self._exchange(requests, pause=0.0)
+
+    def _exchange(self, requests: DataFrame, pause: float) -> DataFrame:
+        schema = requests.drop(*_OUTGOING).schema.add("http_status", "integer").add("body", "string")
+        return requests.mapInArrow(lambda batches: self._answer(batches, pause), schema)
 
     def _answer(self, batches: Iterator[pa.RecordBatch], pause: float) -> Iterator[pa.RecordBatch]:
         account = None
         for batch in batches:
-            for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                requests = batch.slice(start, _RESPONSES_PER_BATCH)
+            for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
+                requests = batch.slice(start, _PAGES_AT_A_TIME)
                 replies = []
                 for request in requests.to_pylist():
                     if request["account"] == account:
                         time.sleep(pause)
                     account = request["account"]
-                    replies.append(self._send(request["url"], request["headers"], request.get("payload")))
+                    replies.append(self._send(request["url"], dict(request["headers"]), request.get("payload")))
                 statuses, bodies = zip(*replies)
                 answered = requests.select([name for name in requests.schema.names if name not in _OUTGOING])
                 answered = answered.append_column("http_status", pa.array(statuses, pa.int32()))
                 yield answered.append_column("body", pa.array(bodies, pa.string()))
 
-    def _send(self, url: str, headers: list[tuple[str, str]], payload: str | None) -> tuple[int | None, str | None]:
-        request = urllib.request.Request(f"{self.base_url.rstrip('/')}/{url}", payload and payload.encode())
-        for name, value in headers:
-            if name != "Authorization":
-                request.add_header(name, value)
-            elif value is not None:
-                request.add_unredirected_header(name, value)
+    def _send(self, url: str, headers: dict[str, str], payload: str | None) -> tuple[int | None, str | None]:
+        authorization = headers.pop("Authorization")
         if payload:
-            request.add_header("Content-Type", "application/json")
+            headers["Content-Type"] = "application/json"
+        request = urllib.request.Request(f"{self.base_url.rstrip('/')}/{url}", payload and payload.encode(), headers)
+        if authorization:
+            request.add_unredirected_header("Authorization", authorization)
         try:
             with self.opener(request, timeout=self.timeout) as response:
                 # A ``file:`` address, such as a folder of exported pages, has no status of its own.
@@ -157,3 +164,8 @@ def _headers(scheme: str, credential: Column) -> Column:
         "User-Agent": F.coalesce("user_agent", F.lit(DEFAULT_USER_AGENT)),
     }
     return F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values())).alias("headers")
+
+
+def _unlisted(secret: str) -> Column:
+    """A constant for every account that, unlike a literal, appears in no query plan and so in no log."""
+    return F.arrow_udf(lambda accounts: pa.repeat(secret, len(accounts)), "string")("account")

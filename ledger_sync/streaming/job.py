@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledger_sync.functions.json_values import allow_repeated_keys
+from ledger_sync.session import temporary_tables
 from ledger_sync.sources.store import LogTable, Store, Write
 
 
@@ -36,7 +37,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(self.relevant(stream))
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._process_and_tidy)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
             .trigger(**trigger)
@@ -63,6 +64,11 @@ class StreamJob(ABC):
             inbox.append(backlog.where(F.col(order).between(first, min(first + width - 1, highest))))
             self.start(inbox.read_stream()).awaitTermination()
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        """A stream runs for months, so a batch must not leave its intermediate tables behind."""
+        with temporary_tables(self.store.spark):
+            self.process(batch, batch_id)
+
 
 class CommittingJob(StreamJob):
     """A job that stores batch *n* as version *n*, which is how it recognises a batch that is delivered again."""

@@ -75,8 +75,9 @@ class _Draw(random.Random):
             "tags": self.choice(["rent", "car", None]),
         }
         pools = [
-            (("subtotal", "total", "native_subtotal", "native_total", "remaining_amount", "exchange_rate"), AMOUNTS),
-            (("issued_on", "due_on", "paid_on"), DAYS),
+            (("subtotal", "total", "native_subtotal", "native_total", "exchange_rate"), AMOUNTS),
+            (("remaining_amount", "remaining_native_amount"), AMOUNTS),
+            (("issued_on", "due_on", "paid_on", "received_on"), DAYS),
             (("related_id", "correction_id"), [*map(str, range(1, 28)), "none", *[None] * 20]),
             (("your_registration_no", "client_registration_no"), ["01", "1", None]),
             (("supplier_registration_no",), ["01", "1", None, None, None]),

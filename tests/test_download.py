@@ -45,9 +45,9 @@ class CountingService:
         self.recorded = RecordedService(frame(spark, schemas.PAGE_RESPONSES, responses))
         self.pauses = []
 
-    def fetch(self, requests, pause=0.0):
+    def fetch_pages(self, wanted, resource, pause):
         self.pauses.append(pause)
-        return self.recorded.fetch(requests)
+        return self.recorded.fetch_pages(wanted, resource, pause)
 
 
 def feed_of(spark, *responses) -> Feed:

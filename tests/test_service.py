@@ -17,7 +17,7 @@ from pyspark import TaskContext
 
 from ledger_sync import HttpService, refresh_tokens, schemas
 from ledger_sync.sources.service import download_pages
-from tests.support import frame, values
+from tests.support import executed_plan, frame, values
 
 BASE_URL = "https://books.invalid/api"
 
@@ -109,14 +109,14 @@ def test_failed_pages_have_no_body_and_end_nothing(accounts):
         (4, None, False, None),
         (5, 200, True, "[]"),
     ]
-    assert "secret-token" not in str(pages.collect())
+    assert "secret-token" not in str(pages.collect()) + executed_plan(pages)
 
 
 def test_bodies_arrive_whole_from_files(accounts, tmp_path):
     body = json.dumps([{"client_name": "Žlutý kůň 🙂"}] * 5000, ensure_ascii=False)
     (tmp_path / "brno-invoices-2.json").write_text(body, encoding="utf-8")
-    service = HttpService(tmp_path.as_uri(), 2)
-    pages = download_pages(service, accounts, "invoices", address="{account}-{resource}-{page}.json")
+    service = HttpService(tmp_path.as_uri(), 2, page_address="{account}-{resource}-{page}.json")
+    pages = download_pages(service, accounts, "invoices")
     assert values(pages.where("ok"), "account", "page", "body") == [("brno", 2, body)]
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_sync import INVOICES, LoadOptions, Tables, Warehouse, merge_staged
-from ledger_sync.session import materialize, shared_folder
+from ledger_sync.session import materialize, shared_folder, temporary_tables
+from ledger_sync.sources.files import glob
 from ledger_sync.sources.store import LogTable, SnapshotTable, Store
 from tests.support import executed_plan, frame, staged, values, write_tables
 
@@ -111,6 +112,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_the_tables_made_within_a_block_are_temporary(spark):
+    kept = materialize(spark.range(3))
+    before = glob(spark, f"{shared_folder(spark)}/table-*")
+    with temporary_tables(spark):
+        assert materialize(kept).count() == 3
+    assert glob(spark, f"{shared_folder(spark)}/table-*") == before
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
