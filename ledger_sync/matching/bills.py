@@ -9,6 +9,9 @@ from ledger_sync.operators.current import DOCUMENT, current_documents
 from ledger_sync.operators.keyed import join_per_key, union_all
 from ledger_sync.session import checkpoint
 
+_PAYMENT = ("issuer", "symbol")
+_PAYMENT_DAY = (*_PAYMENT, "day")
+
 
 def duplicate_expenses(staged: DataFrame) -> DataFrame:
     """The expenses that repeat an account's earlier entry of the same bill, each with that ``original_id``.
@@ -31,38 +34,36 @@ def match_invoices_to_expenses(staged_invoices: DataFrame, staged_expenses: Data
     Candidates share the issuer's registration number and the payment symbol, and are at most ``days`` apart.
     The nearest in date wins, then the lowest id and account.
 
-    Expenses never meet single invoices, only the daily summaries of :func:`_daily_offers` in the two date
-    buckets that their window overlaps. So a symbol that is on very many documents costs no more per expense.
+    No expense is paired with its candidates. Both sides are reduced to days, and windows over those days give
+    the answers, so a symbol that is on very many documents costs no more per expense.
     """
-    width = 2 * days + 1
-    offers = _daily_offers(_payable(staged_invoices, "your_registration_no"))
-    probes = (
-        _payable(staged_expenses, "supplier_registration_no")
-        .withColumnRenamed("day", "expense_day")
-        .withColumn(
-            "bucket",
-            F.expr(f"explode(sequence(floor((expense_day - {days}) / {width}), floor((expense_day + {days}) / {width})))"),
-        )
-        .withColumn("audience", F.expr("explode(array(NULL, account))"))
-    )
-    met = (
-        join_per_key(probes, offers.withColumn("bucket", F.floor(F.col("day") / width)), ["issuer", "symbol", "bucket", "audience"])
-        .withColumn("days_apart", F.expr("abs(day - expense_day)"))
-        .where(F.col("days_apart") <= days)
+    expenses = checkpoint(_payable(staged_expenses, "supplier_registration_no"))
+    wanted = expenses.select(*_PAYMENT).distinct()
+    invoices = join_per_key(_payable(staged_invoices, "your_registration_no"), wanted, _PAYMENT, "left_semi")
+    issued = invoices.withColumn("invoice", F.struct("id_source", "account", "total", "currency", "day"))
+    account_days = checkpoint(
+        union_all([issued, expenses])
+        .groupBy(*_PAYMENT_DAY, "account")
+        .agg(F.count("invoice").alias("invoices"), F.min("invoice").alias("invoice"))
     )
-    matches = met.groupBy(*DOCUMENT, "total", "currency").agg(
-        F.sum("invoices").alias("candidates"),
-        F.expr("min(struct(days_apart, invoice)) FILTER (WHERE invoice.account != account) AS best"),
+    own_nearby = F.sum("invoices").over(Window.partitionBy(*_PAYMENT, "account").orderBy("day").rangeBetween(-days, days))
+    own = account_days.select(*_PAYMENT_DAY, "account", own_nearby.alias("own")).where("own > 0")
+
+    answered = join_per_key(expenses, _nearest_invoices(account_days, days), _PAYMENT_DAY)
+    matches = (
+        join_per_key(answered, own, [*_PAYMENT_DAY, "account"], "left")
+        .withColumn("chosen", F.expr("if(best.invoice.account = account, runner_up, best)"))
+        .where("chosen IS NOT NULL")
     )
-    difference = money.subtract(F.col("total"), F.col("best.invoice.total"))
-    return matches.where("candidates > 0").select(
+    difference = money.subtract(F.col("total"), F.col("chosen.invoice.total"))
+    return matches.select(
         F.col("account").alias("expense_account"),
         F.col("id_source").alias("expense_id_source"),
-        F.col("best.invoice.account").alias("invoice_account"),
-        F.col("best.invoice.id_source").alias("invoice_id_source"),
-        "candidates",
-        "best.days_apart",
-        F.when(F.expr("currency = best.invoice.currency"), difference).alias("total_difference"),
+        F.col("chosen.invoice.account").alias("invoice_account"),
+        F.col("chosen.invoice.id_source").alias("invoice_id_source"),
+        F.expr("nearby - zeroifnull(own) AS candidates"),
+        "chosen.days_apart",
+        F.when(F.expr("currency = chosen.invoice.currency"), difference).alias("total_difference"),
     )
 
 
@@ -78,24 +79,29 @@ def _payable(staged: DataFrame, issuer: str) -> DataFrame:
     return documents.dropna(subset=["issuer", "symbol", "day"])
 
 
-def _daily_offers(invoices: DataFrame) -> DataFrame:
-    """All that an expense needs to know of the invoices of one issuer, symbol and day.
+def _nearest_invoices(account_days: DataFrame, days: int) -> DataFrame:
+    """For each issuer, symbol and day: the number of invoices ``nearby``, the ``best``, and a ``runner_up``.
 
-    For everybody (a null ``audience``) there are their number and the best ``invoice`` of the two leading
-    accounts; at least one of those two is not the expense's own. For each issuing account there is a negative
-    count that takes its own invoices out again.
+    The runner-up is the best of any other account, for the expenses of the account that issued the best. Only
+    each day's two leading accounts can supply either, so a window holds at most two invoices per day.
     """
-    day = ["issuer", "symbol", "day"]
-    per_account = checkpoint(
-        invoices.groupBy(*day, "account").agg(
-            F.count("*").alias("invoices"), F.min(F.struct("id_source", "account", "total", "currency")).alias("invoice")
-        )
+    place = F.row_number().over(Window.partitionBy(*_PAYMENT_DAY).orderBy("invoice.id_source", "account"))
+    leaders = account_days.where("invoices > 0").withColumn("place", place).where("place <= 2")
+    daily = (
+        union_all([account_days.drop("invoice"), leaders.drop("invoices")])
+        .groupBy(*_PAYMENT_DAY)
+        .agg(F.sum("invoices").alias("invoices"), F.collect_list("invoice").alias("leaders"))
     )
-    place = F.row_number().over(Window.partitionBy(*day).orderBy("invoice.id_source", "account"))
-    return union_all(
-        [
-            per_account.groupBy(*day).agg(F.sum("invoices").alias("invoices")),
-            per_account.withColumn("place", place).where("place <= 2").select(*day, "invoice"),
-            per_account.selectExpr(*day, "account AS audience", "-invoices AS invoices"),
-        ]
+    around = Window.partitionBy(*_PAYMENT).orderBy("day").rangeBetween(-days, days)
+    ranked = "sort_array(transform(flatten(leaders), it -> struct(abs(it.day - day) AS days_apart, it AS invoice)))"
+    return (
+        daily.withColumns({"nearby": F.sum("invoices").over(around), "leaders": F.collect_list("leaders").over(around)})
+        .where("nearby > 0")
+        .withColumn("ranked", F.expr(ranked))
+        .selectExpr(
+            *_PAYMENT_DAY,
+            "nearby",
+            "get(ranked, 0) AS best",
+            "get(filter(ranked, it -> it.invoice.account != ranked[0].invoice.account), 0) AS runner_up",
+        )
     )

@@ -24,7 +24,7 @@ def similar_client_names(ledger: DataFrame, threshold: float = 0.7) -> DataFrame
     Case, spaces and punctuation do not matter; accents do.
     """
     spellings = ledger.select("your_name", F.col("client_name").alias("name")).dropna().distinct()
-    names = materialize(assign_ids(spellings, ["name", "your_name"], "name_id").withColumn("grams", _trigrams("name")))
+    names = materialize(assign_ids(spellings, ["name", "your_name"], "name_id").withColumn("grams", _trigrams()))
     pairs = _sharing_a_signature(_signatures(names, threshold), threshold)
 
     def side(letter: str) -> DataFrame:
@@ -38,9 +38,11 @@ def similar_client_names(ledger: DataFrame, threshold: float = 0.7) -> DataFrame
     )
 
 
-def _trigrams(name: str) -> Column:
-    letters = F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]", "")
-    return F.array_distinct(F.regexp_extract_all(letters, F.lit("(?=(...))."), 1))
+def _trigrams() -> Column:
+    """A name's trigrams as 64-bit hashes that include the issuer, so that different issuers share none."""
+    letters = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{Nd}]", "")
+    trigrams = F.regexp_extract_all(letters, F.lit("(?=(...))."), 1)
+    return F.array_distinct(F.transform(trigrams, lambda trigram: F.xxhash64("your_name", trigram)))
 
 
 def _signatures(names: DataFrame, threshold: float) -> DataFrame:
@@ -48,8 +50,7 @@ def _signatures(names: DataFrame, threshold: float) -> DataFrame:
 
     A trigram that no other name of the issuer has can pair with nothing, and most names are ruled out by those.
     """
-    exploded = names.selectExpr("name_id", "your_name", "size(grams) AS size", "explode(grams) AS gram")
-    grams = exploded.selectExpr("name_id", "size", "xxhash64(your_name, gram) AS gram")
+    grams = names.selectExpr("name_id", "size(grams) AS size", "explode(grams) AS gram")
     # A name so short that one shared trigram can be enough also pairs each trigram with itself.
     ranked = checkpoint(
         join_per_key(grams, grams.groupBy("gram").count().where("count > 1"), ["gram"])

@@ -49,11 +49,18 @@ class Store:
         return sorted(files.glob(self.spark, f"{self.root}/version=*/{pattern}"), key=version_of)
 
     def commit(self, *writes: Write, version: int | None = None) -> None:
-        """Run the writes side by side and publish them as one version, by default the next."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
+        """Run the writes and publish them as one version, by default the next."""
+        self.publish(self.prepare(*writes), version)
+
+    def prepare(self, *writes: Write) -> str:
+        """Run the writes side by side into a new hidden folder, and return it."""
         pending = f"{self.root}/_pending-{uuid.uuid4().hex}"
         run_together(self.spark, *(partial(write, pending) for write in writes))
+        return pending
+
+    def publish(self, pending: str, version: int | None = None) -> None:
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
         files.rename(self.spark, pending, f"{self.root}/version={version}")
 
 

@@ -1,13 +1,14 @@
 """What the streaming jobs share: a checkpoint beside their tables, and one commit per batch."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledger_sync.functions.json_values import allow_repeated_keys
-from ledger_sync.session import temporary_tables
+from ledger_sync.session import run_together, temporary_tables
 from ledger_sync.sources.store import LogTable, Store, Write
 
 
@@ -60,8 +61,12 @@ class StreamJob(ABC):
         if lowest is None:
             return
         width = (highest - lowest) // slices + 1
-        for first in range(lowest, highest + 1, width):
-            inbox.append(backlog.where(F.col(order).between(first, min(first + width - 1, highest))))
+        writes = (
+            inbox.writing(backlog.where(F.col(order).between(first, min(first + width - 1, highest))))
+            for first in range(lowest, highest + 1, width)
+        )
+        for pending in run_together(self.store.spark, *(partial(inbox.store.prepare, write) for write in writes)):
+            inbox.store.publish(pending)
             self.start(inbox.read_stream()).awaitTermination()
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
