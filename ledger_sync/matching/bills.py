@@ -46,8 +46,8 @@ def match_invoices_to_expenses(staged_invoices: DataFrame, staged_expenses: Data
         .groupBy(*_PAYMENT_DAY, "account")
         .agg(F.count("invoice").alias("invoices"), F.min("invoice").alias("invoice"))
     )
-    own_nearby = F.sum("invoices").over(Window.partitionBy(*_PAYMENT, "account").orderBy("day").rangeBetween(-days, days))
-    own = account_days.select(*_PAYMENT_DAY, "account", own_nearby.alias("own")).where("own > 0")
+    around = Window.partitionBy(*_PAYMENT, "account").orderBy("day").rangeBetween(-days, days)
+    own = account_days.select(*_PAYMENT_DAY, "account", F.sum("invoices").over(around).alias("own")).where("own > 0")
 
     answered = join_per_key(expenses, _nearest_invoices(account_days, days), _PAYMENT_DAY)
     matches = (

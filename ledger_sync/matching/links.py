@@ -78,7 +78,9 @@ def supplier_groups(staged: DataFrame) -> DataFrame:
     edges = join_per_key(claims, claims.groupBy(*identifier).agg(F.min("node").alias("other")), identifier)
 
     members = connected_components(edges)
-    sizes = members.groupBy("component").agg(F.count("*").alias("cards"), F.count_distinct("node.account").alias("accounts"))
+    sizes = members.groupBy("component").agg(
+        F.count("*").alias("cards"), F.count_distinct("node.account").alias("accounts")
+    )
     return (
         cards.select("node")
         .distinct()

@@ -64,7 +64,10 @@ def _signatures(names: DataFrame, threshold: float) -> DataFrame:
         ranked.withColumn("second", F.expr("explode(sequence(gap, size(shared) - needed + gap))"))
         .withColumn("first", F.expr("explode(sequence(0, second - gap))"))
         .selectExpr(
-            "name_id", "size", "size(shared) - second + 1 AS reach", "xxhash64(shared[first], shared[second]) AS signature"
+            "name_id",
+            "size",
+            "size(shared) - second + 1 AS reach",
+            "xxhash64(shared[first], shared[second]) AS signature",
         )
     )
 

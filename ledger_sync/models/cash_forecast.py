@@ -59,12 +59,10 @@ def _week_of(day: Column) -> Column:
 
 
 def _invoices_as_of(staged: DataFrame, start: date) -> DataFrame:
-    """The invoices issued before ``start``: whether ``paid`` by then, the weeks they were seen open, what is ``owed``."""
+    """The invoices issued before ``start``: whether ``paid`` by then, their weeks seen open, what is ``owed``."""
     paid = F.coalesce(F.col("paid_on") < start, F.lit(False))
-    owed = (
-        F.when(F.col("paid_on") >= start, F.col("native_total"))
-        .when(~paid & F.col("status").isin(*UNPAID_STATUSES), F.col("remaining_native_amount"))
-    )
+    paid_later, still_open = F.col("paid_on") >= start, ~paid & F.col("status").isin(*UNPAID_STATUSES)
+    owed = F.when(paid_later, F.col("native_total")).when(still_open, F.col("remaining_native_amount"))
     last_seen_open = F.least(F.coalesce("paid_on", F.col("imported_at").cast("date")), F.lit(start))
     billed = dated_invoices(staged).where(
         (F.col("issued_on") < start)

@@ -41,7 +41,7 @@ def predict_late_payment(staged: DataFrame, cutoff: date) -> DataFrame:
     for name, values in zip(CATEGORIES, common):
         features += [F.equal_null(name, F.lit(value)).cast("double") for value in sorted(values, key=repr)]
 
-    examples = recorded.where("label IS NOT NULL").select("label", array_to_vector(F.array(*features)).alias("features"))
+    examples = recorded.where("label IS NOT NULL").withColumn("features", array_to_vector(F.array(*features)))
     model = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial").fit(examples)
     log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
     return recorded.where("label IS NULL").select(*DOCUMENT, "late", (1 / (1 + F.exp(-log_odds))).alias("p_late"))

@@ -38,11 +38,10 @@ def with_client_record(invoices: DataFrame, **measures: Column) -> DataFrame:
     """
     measured = invoices.withColumns(measures)
     totals = (F.struct(F.sum(name).alias("sum"), F.count(name).alias("n")).alias(f"all_{name}") for name in measures)
-    others = {
-        name: F.expr(
-            f"(zeroifnull(all_{name}.sum) - zeroifnull({name})) / (all_{name}.n - nvl2({name}, 1, 0) + {PRIOR_INVOICES})"
-        )
-        for name in measures
-    }
     joined = join_per_key(measured, measured.groupBy("client").agg(*totals), ["client"])
-    return joined.withColumns(others).select(*measured.columns)
+
+    def of_the_others(name: str) -> Column:
+        others = F.expr(f"all_{name}.n - nvl2({name}, 1, 0)")
+        return F.expr(f"zeroifnull(all_{name}.sum) - zeroifnull({name})") / (others + PRIOR_INVOICES)
+
+    return joined.withColumns({name: of_the_others(name) for name in measures}).select(*measured.columns)

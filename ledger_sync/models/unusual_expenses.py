@@ -16,8 +16,6 @@ from ledger_sync.operators.ids import assign_ids
 from ledger_sync.operators.keyed import join_per_key, union_all
 from ledger_sync.session import checkpoint
 
-SIGNALS = ("amount", "supplier", "bank_account", "timing")
-
 # Until a group has shown its own spread, it is assumed to have this variance, with the weight of this many rows.
 _PRIOR_VARIANCE = 1.0
 _PRIOR_ROWS = 3
@@ -59,18 +57,17 @@ def rank_unusual_expenses(staged: DataFrame, ledger: DataFrame) -> DataFrame:
         "bank_account": F.expr("2 * log2(try_divide(supplier_payments, payee_payments))"),
         "timing": F.greatest(_surprise("receipt_lag"), _surprise("terms")),
     }
-    scores = [f"{signal}_score" for signal in SIGNALS]
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("bits"), F.lit(name).alias("name")) for name in SIGNALS))
-    scored = compared.select(
+    scores = {f"{signal}_score": F.round(F.zeroifnull(surprise), 3) for signal, surprise in bits.items()}
+    strongest = F.greatest(*(F.expr(f"struct({signal}_score AS bits, '{signal}' AS signal)") for signal in bits))
+    shown = ["supplier_name", "issued_on", "native_subtotal"]
+    scored = compared.withColumns(scores).select(
         *DOCUMENT,
-        "supplier_name",
-        "issued_on",
-        "native_subtotal",
-        *(F.round(F.zeroifnull(bits[signal]), 3).alias(f"{signal}_score") for signal in SIGNALS),
-    ).withColumns({"score": F.round(F.expr(" + ".join(scores)), 3), "reason": F.when(strongest.bits > 0, strongest["name"])})
-    return _rank_within_account(scored).select(
-        *DOCUMENT, "rank", "score", "reason", *scores, "supplier_name", "issued_on", "native_subtotal"
+        F.round(F.expr(" + ".join(scores)), 3).alias("score"),
+        F.when(strongest.bits > 0, strongest.signal).alias("reason"),
+        *scores,
+        *shown,
     )
+    return _rank_within_account(scored).select(*DOCUMENT, "rank", "score", "reason", *scores, *shown)
 
 
 def _typed_expenses(staged: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never adds to the edge count.
     """
     node, other, low = F.col("node"), F.col("other"), F.col("low")
-    edges = edges.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-    edges = checkpoint(edges.distinct())
+    downwards = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    edges = checkpoint(downwards.where(node != other).distinct())
     while True:
         ends = edges.select(F.inline(F.array(_edge(node, other), _edge(other, node))))
         around = ends.groupBy("node").agg(F.least(node, F.min(other)).alias("low"), F.max(other).alias("high"))
@@ -28,7 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if around.where("low < node AND low < high").isEmpty():
             return around.select("node", low.alias("component"))
 
-        raised = join_per_key(edges, around.select(node.alias("other"), low), ["other"]).select(node, low.alias("other"))
+        # Large star: every node points its larger neighbours to the lowest node that it knows.
+        known = around.select(node.alias("other"), low)
+        raised = join_per_key(edges, known, ["other"]).select(node, low.alias("other"))
+        # Small star: every node does the same for itself and its smaller neighbours.
         lowest = raised.groupBy("node").agg(F.min(other).alias("low"))
         gathered = join_per_key(raised, lowest, ["node"]).select(
             F.when(other == low, node).otherwise(other).alias("node"), low.alias("other")

@@ -59,7 +59,7 @@ def failures(staged: DataFrame, entity: Entity) -> DataFrame:
 def check_pages(
     pages: DataFrame, entity: Entity, fields: Sequence[str] | None = None, tags: TagRule = "single"
 ) -> DataFrame:
-    """Judge each of the entity's pages as a whole, before it is split into documents and so without a shuffle.
+    """Check each of the entity's pages as a whole, before it is split into documents and so without a shuffle.
 
     Adds ``failed_fields`` over all its documents, null for a good page; ``elements``, null unless the body is a
     JSON array; and as ``content`` the documents' texts of ``fields``, by default those that the ledger needs.

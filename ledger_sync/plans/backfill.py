@@ -91,8 +91,7 @@ def line_items(raw: DataFrame, entity: Entity) -> DataFrame:
     lines = current_documents(documents.select("*", "content.*"), ["import_id", "lines"]).select(
         *DOCUMENT, "import_id", F.posexplode("lines").alias("index", "line")
     )
-    texts = lines.selectExpr(
-        *DOCUMENT, "index + 1 AS line_no", "import_id", *(f"line[{at}] AS {name}" for at, name in enumerate(LINE_FIELDS))
-    )
+    line_texts = (f"line[{at}] AS {name}" for at, name in enumerate(LINE_FIELDS))
+    texts = lines.selectExpr(*DOCUMENT, "index + 1 AS line_no", "import_id", *line_texts)
     typed = texts.withColumns({name: to_number(name) for name in LINE_FIELDS if name != "name"})
     return typed.withColumn("amount", money.product_to_cents(F.col("quantity"), F.col("unit_price")))

@@ -69,7 +69,7 @@ def sync(
     responses, landed = download(warehouse, feed, entity, now)
     staged = reload_staging(warehouse.staging(entity), spread(landed), entity, options.tags)
 
-    pages = materialize(_judge_pages(responses, landed, check_rows(staged, entity)))
+    pages = materialize(_page_outcomes(responses, landed, check_rows(staged, entity)))
     stops = _first_problems(pages)
     merged = join_per_key(pages, stops, ["account"], "left").where("stop_page IS NULL OR page < stop_page")
 
@@ -101,10 +101,11 @@ def require_complete(report: DataFrame) -> None:
     """Raise :class:`IncompleteLoad` if a run report has an account without a token or with a stop."""
     problems = report.where("outcome != 'complete'").groupBy("resource", "outcome").count().collect()
     if problems:
-        raise IncompleteLoad("; ".join(f"{resource}: {count} {outcome}" for resource, outcome, count in sorted(problems)))
+        counts = (f"{resource}: {count} {outcome}" for resource, outcome, count in sorted(problems))
+        raise IncompleteLoad("; ".join(counts))
 
 
-def _judge_pages(responses: DataFrame, landed: DataFrame, checked: DataFrame) -> DataFrame:
+def _page_outcomes(responses: DataFrame, landed: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per response, with its number of ``documents`` and its ``problem``, if it has one."""
     contents = checked.groupBy("import_id").agg(
         F.count("*").alias("documents"), F.when(F.bool_or("refused"), "refused").alias("problem")

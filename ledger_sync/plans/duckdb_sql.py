@@ -222,13 +222,13 @@ WITH sources AS (
     SELECT id_source, your_name, import_id, {joined_tags(member("tags"))} AS all_tags
     FROM {typed(INVOICES, staged(INVOICES))} WHERE NOT refused
     QUALIFY row_number() OVER (PARTITION BY id_source, your_name ORDER BY import_id DESC, pos DESC) = 1),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN import_id IS NULL THEN 'not_seen' WHEN length(all_tags) > 90 THEN 'too_wide'
         WHEN all_tags IS NOT DISTINCT FROM tags THEN 'same' ELSE 'changed' END AS outcome
     FROM invoice_ledger LEFT JOIN sources USING (id_source, your_name))
-SELECT invoice_id, tags, upd_dt, upd_by, outcome FROM judged WHERE outcome <> 'changed'
+SELECT invoice_id, tags, upd_dt, upd_by, outcome FROM assessed WHERE outcome <> 'changed'
 UNION ALL
-SELECT invoice_id, all_tags, {_LOAD_TIME}, 'backfill', outcome FROM judged WHERE outcome = 'changed'
+SELECT invoice_id, all_tags, {_LOAD_TIME}, 'backfill', outcome FROM assessed WHERE outcome = 'changed'
 """
 
 _CURRENCY_FIELDS = (*EXPENSES.ledger_fields, "currency", "exchange_rate", "native_subtotal")

@@ -48,7 +48,7 @@ def compact_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     with its ``copies`` and the ``bytes_saved``; ``sightings`` keeps every row's id and time. Bodies are compared
     by SHA-256, so only digests are sorted.
     """
-    digests = materialize(raw.select("import_id", "imported_at", *_ADDRESS, F.sha2("response_json", 256).alias("digest")))
+    digests = materialize(raw.withColumn("digest", F.sha2("response_json", 256)).drop("response_json"))
     runs = number_runs(digests, _ADDRESS, ["import_id"], id_block("import_id"), ["digest"])
     sightings = materialize(runs.selectExpr("import_id", "imported_at", *_ADDRESS, "run_no AS stretch_no"))
     stretches = sightings.groupBy(*_STRETCH).agg(

@@ -129,4 +129,5 @@ def _typed_rows_or_bad_page(pages: DataFrame, entity: Entity, tags: TagRule) ->
     )
     keep = [*RAW_LOG, "bad_fields", "pos"]
     documents = split.selectExpr("*", "posexplode_outer(documents) AS (pos, content)")
-    return type_rows(name_fields(documents, entity, entity.ledger_fields, keep), entity, keep).drop("refused", "failed_fields")
+    staged = name_fields(documents, entity, entity.ledger_fields, keep)
+    return type_rows(staged, entity, keep).drop("refused", "failed_fields")

@@ -201,9 +201,8 @@ def repair_refused_rows(spark: SparkSession, data_dir: str, out_dir: str | None
         repaired=repair.repaired_rows(attempts, INVOICES),
         quarantine=repair.unrepaired_rows(attempts, INVOICES),
     )
-    return type_rows(attempts, INVOICES).selectExpr(
-        *ARRIVAL, "variable_symbol", "issued_on", "subtotal", "failed_fields AS still_failing", "NOT refused AS repaired"
-    )
+    verdict = ["failed_fields AS still_failing", "NOT refused AS repaired"]
+    return type_rows(attempts, INVOICES).selectExpr(*ARRIVAL, "variable_symbol", "issued_on", "subtotal", *verdict)
 
 
 def backfill_tags(

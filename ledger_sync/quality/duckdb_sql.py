@@ -96,7 +96,7 @@ FROM {_MEMBERS} GROUP BY ALL
 LOST_VALUES = f"""
 WITH unwrapped AS (
     SELECT *, CASE WHEN field = 'tags' THEN {only_element("item")} ELSE item END AS given FROM {_MEMBERS} WHERE staged),
-judged AS (
+assessed AS (
     SELECT *, CASE
         WHEN field = 'tags' AND json_type(item) = 'ARRAY' AND json_array_length(item) = 0 THEN NULL
         WHEN field = 'tags' AND json_array_length(item) > 1 THEN 'many_tags'
@@ -107,7 +107,7 @@ judged AS (
     FROM (SELECT *, {field_text("given")} AS text FROM unwrapped))
 SELECT account, resource, field, reason, count(*) AS lost, min(import_id) AS first_import_id,
     max(import_id) AS last_import_id
-FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+FROM assessed WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 TOKEN_AT_IMPORT = """
@@ -118,7 +118,7 @@ QUALIFY row_number() OVER (PARTITION BY import_id ORDER BY crtd_dt DESC, token_i
 """
 
 VALIDATE_ROWS = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT DISTINCT resource, import_id, pos, field, account, value, CASE
         WHEN field IN ('id', 'variable_symbol') AND {whole_number("value")} IS NULL THEN 'not_whole'
         WHEN field = 'subtotal' AND {number("value")} IS NULL THEN 'not_number'
@@ -128,7 +128,7 @@ WITH judged AS (
             OR field = 'document_type' AND resource = 'invoices' AND length(value) > 80 THEN 'too_wide'
         END AS reason
     FROM {_STAGED_VALUES} WHERE value IS NOT NULL)
-SELECT *, min(import_id) OVER (PARTITION BY account, resource) AS stop_import_id FROM judged WHERE reason IS NOT NULL
+SELECT *, min(import_id) OVER (PARTITION BY account, resource) AS stop_import_id FROM assessed WHERE reason IS NOT NULL
 """
 
 STALE_OVERWRITES = f"""

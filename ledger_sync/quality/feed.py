@@ -65,7 +65,9 @@ def download_runs(raw: DataFrame) -> DataFrame:
     feed = ["account", "resource"]
     documents = F.coalesce(J.array_length(F.col("parsed")), F.isnotnull("parsed").cast("int"))
     sized = pages.parse_pages(raw).select(*feed, "import_id", "imported_at", "page", documents.alias("documents"))
-    runs = number_runs(checkpoint(sized), feed, ["import_id"], id_block("import_id"), ["page", "imported_at"], starts_run)
+    runs = number_runs(
+        checkpoint(sized), feed, ["import_id"], id_block("import_id"), ["page", "imported_at"], starts_run
+    )
     figures = {
         "started_at": F.min("imported_at"),
         "ended_at": F.max("imported_at"),
@@ -122,8 +124,9 @@ def lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
         return F.zip_with(pages.field_values(page, entity.fields), J.members(page, ["tags"]).tags, summary)
 
     documents = pages.explode_content(pages.read_pages(pages.select_imports(raw, entity.resource), read))
+    bad_id = F.lit(entity.numeric_id) & F.isnotnull("content.id") & F.isnull(to_number("content.id"))
     values = (
-        documents.withColumn("bad_id", F.lit(entity.numeric_id) & F.isnotnull("content.id") & F.isnull(to_number("content.id")))
+        documents.withColumn("bad_id", bad_id)
         .select("account", "resource", "import_id", "bad_id", "content.n_tags", F.posexplode("content.losses"))
         .withColumn("field", _text_array(entity.fields)[F.col("pos")])
     )

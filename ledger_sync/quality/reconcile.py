@@ -30,7 +30,8 @@ def vanished_documents(raw: DataFrame, responses: DataFrame) -> DataFrame:
         return J.texts_of(page.try_cast("array<struct<id: variant>>").id)
 
     ids = F.when(is_success(), F.transform("content", lambda text: to_whole_number(text)))
-    listed = checkpoint(pages.read_pages(_as_pages(responses.where(known)), id_texts).select(*listing, ids.alias("ids")))
+    answers = pages.read_pages(_as_pages(responses.where(known)), id_texts)
+    listed = checkpoint(answers.select(*listing, ids.alias("ids")))
     ranges = listed.groupBy(*listing).agg(
         F.every(F.isnotnull("ids")).alias("sound"),
         F.min(F.array_min("ids")).alias("lowest"),

@@ -23,7 +23,8 @@ def monthly_revenue(ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("invoices"), money.total("subtotal").alias("revenue"))
     )
     this_year = Window.partitionBy("your_name", F.year("month")).orderBy("month")
-    year_before = Window.partitionBy("your_name").orderBy(F.expr("year(month) * 12 + month(month)")).rangeBetween(-12, -12)
+    month_number = F.year("month") * 12 + F.month("month")
+    year_before = Window.partitionBy("your_name").orderBy(month_number).rangeBetween(-12, -12)
     return (
         months.withColumn("revenue_year_before", F.max("revenue").over(year_before))
         .withColumn("year_to_date", F.sum("revenue").over(this_year))

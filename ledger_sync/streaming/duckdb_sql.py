@@ -12,7 +12,7 @@ SYNC_INCREMENTAL = REPLAY_INVOICES
 SYNC_INCREMENTAL_EXPENSES = REPLAY_EXPENSES
 
 STREAM_ROUTE_PAGES = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT import_id, r.resource, documents,
         CASE WHEN shape IN ('missing', 'malformed', 'single') THEN 'not_array' WHEN refused > 0 THEN 'refused' END
             AS reason
@@ -21,7 +21,7 @@ SELECT import_id,
     CASE WHEN reason IS NOT NULL THEN 'quarantine' WHEN resource = 'invoices' THEN 'invoice_staging'
         WHEN resource = 'expenses' THEN 'expense_staging' ELSE 'ignored' END AS destination,
     reason, CASE WHEN reason IS NULL THEN coalesce(documents, 0) ELSE 0 END AS staged_rows
-FROM judged
+FROM assessed
 """
 
 STREAM_FEED_HEALTH = f"""

@@ -114,9 +114,8 @@ class OpenReceivables(CommittingJob):
             .selectExpr("account", "stack(2, -1L, old, 1L, new) AS (invoices, balance)")
             .where("balance.remaining IS NOT NULL")
             .withColumn("remaining", F.expr("if(invoices > 0, balance.remaining, -balance.remaining)"))
-            .selectExpr(
-                "account", "balance.currency", "invoices", "remaining", "if(balance.overdue, remaining, 0) overdue_remaining"
-            )
+            .withColumn("overdue_remaining", F.expr("if(balance.overdue, remaining, 0)"))
+            .select("account", "balance.currency", "invoices", "remaining", "overdue_remaining")
         )
         totals = (
             union_all([self.totals.read(), moves])

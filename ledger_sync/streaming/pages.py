@@ -99,4 +99,5 @@ def _staged_documents(pages: DataFrame, entity: Entity) -> DataFrame:
 
 def _bad_pages(pages: DataFrame, entity: Entity) -> DataFrame:
     """A filter would be pushed below the parsing and repeat it for each check, so the reason is exploded instead."""
-    return check_pages(pages, entity).withColumn("reason", F.expr(f"explode(array_compact(array({_QUARANTINE_REASON})))"))
+    reason = F.explode(F.array_compact(F.array(F.expr(_QUARANTINE_REASON))))
+    return check_pages(pages, entity).withColumn("reason", reason)

@@ -15,7 +15,9 @@ from ledger_sync.streaming.pages import FeedHealth, PageRouter
 from ledger_sync.streaming.tokens import TokenTracker
 
 
-def sync_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None, actor: str = "loader") -> DataFrame:
+def sync_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, actor: str = "loader"
+) -> DataFrame:
     """The invoice ledger after the raw log has streamed into it."""
     return _sync_ledger(Tables(spark, data_dir), out_dir, INVOICES, actor)
 

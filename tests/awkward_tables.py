@@ -28,7 +28,10 @@ SPOILERS = [
     {"variable_symbol": "VS"},
     {"client_registration_no": "9" * 21, "supplier_registration_no": "9" * 21},
 ]
-BROKEN_BODIES = [None, "", " ", "[]", "[]", "[]", '[{"id": 1', "<html>", '{"error": "denied"}', "null", "7", '[1, "a", [2]]']
+ODD_BODIES = [
+    *[None, "", " ", "[]", "[]", "[]"],
+    *['[{"id": 1', "<html>", '{"error": "denied"}', "null", "7", '[1, "a", [2]]'],
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -88,7 +91,7 @@ class _Draw(random.Random):
 
     def body(self) -> str | None:
         if self.random() < 0.3:
-            return self.choice(BROKEN_BODIES)
+            return self.choice(ODD_BODIES)
         documents = [self.fields() for _ in range(self.choice([1, 2, 3, 5, 5, 5, 5, 40]))]
         for document in documents:
             document["number"] = self.choice([document["num"], 17, 1.5, {"series": "A"}, "n" * 501])

@@ -76,7 +76,8 @@ def raw_log(spark: SparkSession, *pages: dict) -> DataFrame:
 def staged(import_id: int, pos: int = 0, account: str = "acme", **fields) -> dict:
     """A staging row, with the given fields as text."""
     texts = {name: None if value is None else str(value) for name, value in fields.items()}
-    return {"import_id": import_id, "pos": pos, "imported_at": JUNE + timedelta(minutes=import_id), "account": account, **texts}
+    landed = JUNE + timedelta(minutes=import_id)
+    return {"import_id": import_id, "pos": pos, "imported_at": landed, "account": account, **texts}
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -23,7 +23,8 @@ NUMBERS = {
     "9" * 28: int("9" * 28),
     "0e422251": 0,
     "1e-2147483648": 0,
-    **dict.fromkeys(["1e28", "1e99999999999", "1,5", "1 250", "NaN", "Infinity", "-", ".", "", "1\n", "\t1", "١٢", "1d"]),
+    **dict.fromkeys(["1e28", "1e99999999999", "1,5", "1 250", "NaN", "Infinity"]),
+    **dict.fromkeys(["-", ".", "", "1\n", "\t1", "١٢", "1d"]),
     None: None,
 }
 WHOLE_NUMBERS = {
@@ -35,12 +36,22 @@ WHOLE_NUMBERS = {
     "-9223372036854775808": -(2**63),
     **dict.fromkeys(["9223372036854775808", "1.5", "AB1", "7\n", None]),
 }
-RESTATED = {"007": "7", "1e3": "1000", "100": "100", "0": "0", "-0.0": "0", "12.50": "12.5", "1e-8": "0.00000001", "x": None}
+RESTATED = {
+    "007": "7",
+    "1e3": "1000",
+    "100": "100",
+    "0": "0",
+    "-0.0": "0",
+    "12.50": "12.5",
+    "1e-8": "0.00000001",
+    "x": None,
+}
 DATES = {
     "2024-1-5": date(2024, 1, 5),
     "2024-02-29": date(2024, 2, 29),
     "0001-01-01": date(1, 1, 1),
-    **dict.fromkeys(["2025-02-29", "2024-01-05T10:00:00", " 2024-01-05", "2024/01/05", "24-1-5", "2024-01", "0000-01-01"]),
+    **dict.fromkeys(["2025-02-29", "2024-01-05T10:00:00", " 2024-01-05"]),
+    **dict.fromkeys(["2024/01/05", "24-1-5", "2024-01", "0000-01-01"]),
 }
 INSTANTS = {
     "2025-03-30T04:30:00.250+02:00": datetime(2025, 3, 30, 2, 30, 0, 250000),

@@ -95,9 +95,10 @@ def test_the_report_says_how_far_each_account_got(night):
 
 def test_only_pages_before_a_stop_are_merged(night):
     warehouse, _, _ = night
-    assert values(warehouse.ledger(INVOICES).read(), "invoice_id", "id_source", "crtd_dt") == [(1, 1, JUNE), (2, 3, JUNE)]
+    invoices = warehouse.ledger(INVOICES)
+    assert values(invoices.read(), "invoice_id", "id_source", "crtd_dt") == [(1, 1, JUNE), (2, 3, JUNE)]
     assert values(warehouse.ledger(EXPENSES).read(), "id_source") == [1, 2]
-    assert values(stopped_accounts(warehouse.ledger(INVOICES)), "account") == ["sloppy"]
+    assert values(stopped_accounts(invoices), "account") == ["sloppy"]
 
 
 def test_all_good_responses_land_in_one_log_and_are_staged_whole(night):
@@ -143,7 +144,8 @@ def test_bodies_land_unchanged_and_ids_go_on(spark, warehouse):
     pages = frame(spark, schemas.PAGE_RESPONSES, responses)
     land_pages(warehouse.raw_log, pages, JUNE)
     land_pages(warehouse.raw_log, pages.repartition(3))
-    assert values(warehouse.raw_log.read(), "import_id", "response_json") == list(enumerate(["", " [ ]\n", None] * 2, 1))
+    landed = values(warehouse.raw_log.read(), "import_id", "response_json")
+    assert landed == list(enumerate(["", " [ ]\n", None] * 2, 1))
 
 
 def test_staging_holds_only_the_latest_downloads(spark, warehouse):

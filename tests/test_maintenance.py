@@ -28,7 +28,9 @@ def test_repaired_rows_can_be_merged_and_the_others_stay_as_they_came(spark, war
     ]
     ledger = warehouse.ledger(INVOICES)
     merge_staged(ledger, repaired_rows(attempts, INVOICES))
-    assert values(ledger.read(), "subtotal", "issued_on", "variable_symbol") == [(Decimal("1250.5"), date(2024, 1, 5), 7)]
+    assert values(ledger.read(), "subtotal", "issued_on", "variable_symbol") == [
+        (Decimal("1250.5"), date(2024, 1, 5), 7)
+    ]
 
 
 def test_a_compacted_log_restores_to_the_full_one(tables):

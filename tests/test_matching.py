@@ -50,7 +50,8 @@ def test_paths_end_at_their_roots_and_cycles_at_none(spark, checkpoints):
 
 def test_an_expense_never_matches_its_own_accounts_invoices(spark):
     def invoice(id_source, account, issued_on):
-        return staged(id_source, 0, account, id=id_source, your_registration_no=1, variable_symbol="07", issued_on=issued_on)
+        fields = {"id": id_source, "your_registration_no": 1, "variable_symbol": "07", "issued_on": issued_on}
+        return staged(id_source, 0, account, **fields)
 
     invoices = [
         invoice(1, "acme", "2025-03-01"),

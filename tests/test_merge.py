@@ -14,7 +14,9 @@ from tests.support import JUNE, frame, staged, values
 EARLIER = datetime(2024, 1, 1)
 SHOWN = ("invoice_id", "id_source", "your_name", "num", "upd_dt", "upd_by", "crtd_dt", "crtd_by")
 
-INVOICE = st.tuples(st.sampled_from([1, 2, 3, 4, 5, 6, None]), st.sampled_from(["A", "a", None]), st.sampled_from(["x", "y", None]))
+INVOICE = st.tuples(
+    st.sampled_from([1, 2, 3, 4, 5, 6, None]), st.sampled_from(["A", "a", None]), st.sampled_from(["x", "y", None])
+)
 
 
 def booked(invoices) -> list[dict]:

@@ -26,6 +26,11 @@ def blank_from_cutoff(rows, *fields: str):
     return rows.withColumns({name: F.when(is_new, None).otherwise(F.col(name)) for name in fields})
 
 
+def ranking(spark, expenses, ledger=()):
+    staging = frame(spark, EXPENSES.staging_schema, expenses)
+    return rank_unusual_expenses(staging, frame(spark, EXPENSES.ledger_schema, ledger))
+
+
 def test_late_payments_are_ranked_well_without_seeing_their_outcome(tables):
     invoices = tables.staging(INVOICES)
     rows = values(predict_late_payment(invoices, CUTOFF))
@@ -34,7 +39,8 @@ def test_late_payments_are_ranked_well_without_seeing_their_outcome(tables):
     assert area_under_curve >= 0.7
     assert all(0 <= row[3] <= 1 for row in rows)
 
-    blind = blank_from_cutoff(invoices, "paid_on", "status", "remaining_amount", "remaining_native_amount", "updated_at")
+    set_later = ["paid_on", "status", "remaining_amount", "remaining_native_amount", "updated_at"]
+    blind = blank_from_cutoff(invoices, *set_later)
     assert [row[3] for row in values(predict_late_payment(blind, CUTOFF))] == pytest.approx([row[3] for row in rows])
 
 
@@ -84,8 +90,8 @@ def test_planted_oddities_rank_first_with_their_reasons(spark):
         "supplier": expense(103, supplier_registration_no="22"),
         "timing": expense(104, received_on="2025-12-24"),
     }
-    rows = frame(spark, EXPENSES.staging_schema, [*map(expense, range(40)), *planted.values(), staged(200, 0, "tiny", id=200)])
-    ranked = values(rank_unusual_expenses(rows, frame(spark, EXPENSES.ledger_schema)), "account", "rank", "reason", "id_source")
+    rows = [*map(expense, range(40)), *planted.values(), staged(200, 0, "tiny", id=200)]
+    ranked = values(ranking(spark, rows), "account", "rank", "reason", "id_source")
     assert {reason: str(id_source) for _, _, reason, id_source in ranked[:4]} == {
         reason: row["id"] for reason, row in planted.items()
     }
@@ -98,9 +104,9 @@ def test_a_large_amount_is_not_unusual_if_the_ledger_knows_it_from_the_supplier(
         staged(at, id=at, supplier_registration_no=supplier, subtotal=amount, native_subtotal=amount)
         for at, (supplier, amount) in amounts.items()
     ]
-    ledger = [{"expense_id": at, "id_source": at, "supplier_ic": "landlord", "subtotal": 50_000} for at in range(100, 110)]
-    ranked = rank_unusual_expenses(frame(spark, EXPENSES.staging_schema, rows), frame(spark, EXPENSES.ledger_schema, ledger))
-    scores = dict(values(ranked, "id_source", "amount_score"))
+    rent = {"supplier_ic": "landlord", "subtotal": 50_000}
+    ledger = [{"expense_id": at, "id_source": at, **rent} for at in range(100, 110)]
+    scores = dict(values(ranking(spark, rows, ledger), "id_source", "amount_score"))
     assert scores[20] < 0.1 and scores[21] > 5
 
 

@@ -11,7 +11,9 @@ from ledger_sync.operators.sequences import number_runs, with_previous
 from tests.support import frame, values
 
 STEPS = {"key": "string", "step": "int", "value": "string"}
-SEQUENCES = st.lists(st.tuples(st.sampled_from("aaab"), st.sampled_from(["x", "y", None, None])), min_size=60, max_size=80)
+SEQUENCES = st.lists(
+    st.tuples(st.sampled_from("aaab"), st.sampled_from(["x", "y", None, None])), min_size=60, max_size=80
+)
 
 
 def steps(sequence) -> list[tuple]:

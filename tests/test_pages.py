@@ -14,11 +14,13 @@ from ledger_sync.operators.duckdb_sql import DOCUMENT_KINDS
 from ledger_sync.operators.pages import explode_pages, flatten, select_imports
 from tests.support import bag, page, raw_log, run_sql, values
 
+FRACTIONS = st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('{["\\e1.,ž🙂'),
+    st.none() | st.booleans() | st.integers() | FRACTIONS | st.text('{["\\e1.,ž🙂'),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("aA.", max_size=2), inner, max_size=3),
     max_leaves=6,
 )
+PAGES = st.lists(JSON_VALUES | st.dictionaries(st.text("ab"), JSON_VALUES), max_size=2)
 
 
 def exact(text: str):
@@ -61,7 +63,7 @@ def test_odd_bodies_split_like_json_says(spark):
     assert_round_trip(rows, dict(enumerate(bodies)))
 
 
-@given(st.lists(st.lists(JSON_VALUES | st.dictionaries(st.text("ab"), JSON_VALUES), max_size=2), min_size=30, max_size=30))
+@given(st.lists(PAGES, min_size=30, max_size=30))
 def test_any_document_survives_the_split(spark, pages):
     bodies = dict(enumerate(map(json.dumps, pages)))
     assert_round_trip(explode_pages(raw_log(spark, *(page(*item) for item in bodies.items()))).collect(), bodies)

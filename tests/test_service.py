@@ -64,7 +64,7 @@ def token_endpoint(request: urllib.request.Request, timeout: float) -> Reply:
 
 @pytest.fixture
 def accounts(spark):
-    rows = [("a & b", 2, "books (it@example.invalid)", "own-token"), ("brno", None, None, None), ("idle", 0, None, None)]
+    rows = [("a & b", 2, "books (it@example.invalid)", "own-token"), ("brno",), ("idle", 0)]
     return frame(spark, {**schemas.ACCOUNTS, "token": "string"}, rows)
 
 
@@ -123,4 +123,7 @@ def test_bodies_arrive_whole_from_files(accounts, tmp_path):
 def test_tokens_are_obtained_and_logged_per_account(spark, warehouse):
     credentials = frame(spark, schemas.CREDENTIALS, [("brno", "b", "wrong"), ("acme", "a", "right" * 20)])
     log = refresh_tokens(warehouse.token_log, HttpService(BASE_URL, 2, opener=token_endpoint), credentials, "ann")
-    assert values(log, "token_id", "account", "token", "crtd_by") == [(1, "acme", "for-a", "ann"), (2, "brno", None, "ann")]
+    assert values(log, "token_id", "account", "token", "crtd_by") == [
+        (1, "acme", "for-a", "ann"),
+        (2, "brno", None, "ann"),
+    ]

@@ -13,9 +13,10 @@ from tests.support import executed_plan, frame, staged, values, write_tables
 
 NUMBERS = {"n": "bigint"}
 
+ISSUE_DATES = [date(2025, 1, 31), date(2025, 2, 1), date(2025, 3, 1), date(2025, 3, 9), None]
 BOOKED = [
     {"invoice_id": row_id, "id_source": row_id, "your_name": "A", "issued_on": issued_on}
-    for row_id, issued_on in enumerate([date(2025, 1, 31), date(2025, 2, 1), date(2025, 3, 1), date(2025, 3, 9), None], 1)
+    for row_id, issued_on in enumerate(ISSUE_DATES, 1)
 ]
 
 

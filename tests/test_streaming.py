@@ -37,7 +37,11 @@ def deliver(spark, job, schema, *batches) -> None:
 def test_a_ledger_follows_the_raw_log_exactly_once_across_a_crash(spark, warehouse):
     ledger, log = warehouse.ledger(EXPENSES), warehouse.raw_log
     LedgerSync(ledger).start(log.read_stream()).awaitTermination()
-    bodies = [[{"id": 1, "number": "old"}, {"number": "keyless"}], [{"id": "x"}], [{"id": 2}, {"id": 1, "number": "new"}]]
+    bodies = [
+        [{"id": 1, "number": "old"}, {"number": "keyless"}],
+        [{"id": "x"}],
+        [{"id": 2}, {"id": 1, "number": "new"}],
+    ]
     pages = [page(at, body, resource="expenses") for at, body in enumerate(bodies, 1)]
 
     log.append(raw_log(spark, *pages[:2]))
@@ -45,7 +49,11 @@ def test_a_ledger_follows_the_raw_log_exactly_once_across_a_crash(spark, warehou
     log.append(raw_log(spark, pages[2]))
     LedgerSync(ledger).start(log.read_stream()).awaitTermination()
 
-    assert values(ledger.read(), "expense_id", "id_source", "num") == [(1, 1, "new"), (2, None, "keyless"), (3, 2, None)]
+    assert values(ledger.read(), "expense_id", "id_source", "num") == [
+        (1, 1, "new"),
+        (2, None, "keyless"),
+        (3, 2, None),
+    ]
     assert values(ledger.quarantined_pages.read(), "import_id", "failed_fields") == [(2, "id")]
 
 
@@ -97,7 +105,8 @@ def test_a_late_success_takes_its_place_between_the_failures(spark, warehouse):
 
     job = TokenTracker(warehouse.store("tokens"))
     late_success = reply(4, 15, '{"access_token":"made-up"}')
-    deliver(spark, job, schemas.TOKEN_RESPONSES, [reply(1, 10), reply(2, 20), reply(3, 30)], [late_success, reply(5, 5)])
+    failures = [reply(1, 10), reply(2, 20), reply(3, 30)]
+    deliver(spark, job, schemas.TOKEN_RESPONSES, failures, [late_success, reply(5, 5)])
     assert values(job.newest_tokens()) == [("acme", 3, None, 5, 4, 2)]
 
 

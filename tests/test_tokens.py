@@ -36,7 +36,8 @@ def test_the_newest_entry_counts_even_without_a_token(spark):
         (6, "older", None, JUNE, None, "failed"),
     ]
     accounts = frame(spark, schemas.ACCOUNTS, [("tied",), ("no-time",), ("failed",), ("new",)])
-    assert values(with_newest_token(accounts, frame(spark, schemas.TOKEN_LOG, entries)), "account", "token", "outcome") == [
+    newest = with_newest_token(accounts, frame(spark, schemas.TOKEN_LOG, entries))
+    assert values(newest, "account", "token", "outcome") == [
         ("failed", None, "null_token"),
         ("new", None, "no_token"),
         ("no-time", "undated", "ok"),

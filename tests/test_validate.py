@@ -27,7 +27,8 @@ VERDICTS = [
 
 @pytest.mark.parametrize("entity, column", [(INVOICES, 1), (EXPENSES, 2)])
 def test_rows_and_pages_get_the_same_verdict(spark, entity, column):
-    raw = raw_log(spark, *(page(at, [{"id": 1}, case[0]], resource=entity.resource) for at, case in enumerate(VERDICTS)))
+    pages = (page(at, [{"id": 1}, case[0]], resource=entity.resource) for at, case in enumerate(VERDICTS))
+    raw = raw_log(spark, *pages)
     expected = [(at, case[column]) for at, case in enumerate(VERDICTS)]
     rows = check_rows(flatten(raw, entity), entity).where("pos = 1")
     assert values(rows, "import_id", "failed_fields", "refused") == [(*row, row[1] is not None) for row in expected]
@@ -35,10 +36,11 @@ def test_rows_and_pages_get_the_same_verdict(spark, entity, column):
 
 
 def test_typing_renames_and_casts_but_never_shortens(spark):
-    row = staged(1, id="007", issued_on="2024-1-5", subtotal="1e3", variable_symbol="x", client_registration_no="9" * 30)
+    wide = "9" * 30
+    row = staged(1, id="007", issued_on="2024-1-5", subtotal="1e3", variable_symbol="x", client_registration_no=wide)
     typed = type_rows(frame(spark, INVOICES.staging_schema, [row]), INVOICES)
     assert values(typed, "id_source", "issued_on", "subtotal", "variable_symbol", "client_ic") == [
-        (7, date(2024, 1, 5), Decimal(1000), None, "9" * 30)
+        (7, date(2024, 1, 5), Decimal(1000), None, wide)
     ]
 
 
