@@ -18,9 +18,13 @@ FIELD_WIDTH = 500
 WIDE_MARK = "\ufdd0"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Two quick tests. They may also hit text inside strings, which costs time but changes no result.
 _BARE_FRACTION = r"\d[.eE][\d.eE+-]*+\s*[,\]}]"
 _MAYBE_WIDE_NUMBER = r"\d(?:[eE][+-]?\d++(?![a-z\"])|[\d.]{38})"
-_UP_TO_WIDE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?+[\d.]{1,38}+(?![\d.eE]))*+)'
+# From the end of the last match: whole strings, punctuation and narrow numbers, and then one wide number.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NARROW_NUMBER = r"-?+[\d.]{1,38}+(?![\d.eE])"
+_NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_NARROW_NUMBER})*+)((?>{_NUMBER}))(?!\s*:)'
 
 # The rules for single values are SQL lambdas: a wide table loops over them instead of repeating them per field.
 _SCALAR_TEXT = f"""value -> CASE
@@ -129,7 +133,7 @@ def joined_tags(tags: Column) -> Column:
 
 def mark_wide_numbers(body: Column) -> Column:
     """JSON text with every wide number rewritten as a string that starts with ``WIDE_MARK``."""
-    marked = F.regexp_replace(body, f"{_UP_TO_WIDE_NUMBER}({_NUMBER})", f'$1"{WIDE_MARK}$2"')
+    marked = F.regexp_replace(body, _NEXT_WIDE_NUMBER, f'$1"{WIDE_MARK}$2"')
     return F.when(body.rlike(_MAYBE_WIDE_NUMBER), marked).otherwise(body)
 
 

@@ -4,8 +4,6 @@ Four signals are measured in bits of surprise, so that they can be added and sti
 is always compared with the *other* expenses, or a single outlier would make itself look normal.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,8 @@ from ledger_sync.session import checkpoint
 # Until a group has shown its own spread, it is assumed to have this variance, with the weight of this many rows.
 _PRIOR_VARIANCE = 1.0
 _PRIOR_ROWS = 3
+# The degrees of freedom of a Student t distribution. Its heavy tails keep one wild value from drowning the rest.
+_TAIL = 4
 
 
 def rank_unusual_expenses(staged: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _surprise(name: str, among_them: bool = True) -> Column:
     mean = f"(({name}_moments.sum - {own} * {name}) / {n})"
     scatter = f"({name}_moments.squares - {own} * {name} * {name} - {n} * {mean} * {mean})"
     variance = f"({scatter} + {_PRIOR_ROWS * _PRIOR_VARIANCE}) / ({n} - 1 + {_PRIOR_ROWS}) * (1 + 1 / {n})"
-    return F.when(F.isnotnull(name), F.expr(f"pow({name} - {mean}, 2) / ({variance})") / (2 * math.log(2)))
+    return (_TAIL + 1) / 2 * F.log2(1 + F.expr(f"pow({name} - {mean}, 2) / ({variance})") / _TAIL)
 
 
 def _rank_within_account(scored: DataFrame) -> DataFrame:

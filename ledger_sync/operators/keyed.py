@@ -40,6 +40,9 @@ def join_per_key(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     on. Leading the condition with a hash of the keys gives the join a shuffle of its own, which it can split,
     and a sort key that is quick to compare.
     """
+    row_types, summary_types = dict(rows.dtypes), dict(summary.dtypes)
+    if unlike := [key for key in keys if row_types[key] != summary_types[key]]:
+        raise TypeError(f"keys of different types never hash alike: {', '.join(unlike)}")
     theirs = {key: f"_key_{key}" for key in keys}
     same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
     condition = F.expr(" AND ".join([same_hash, *(f"{key} <=> {other}" for key, other in theirs.items())]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledger_sync.entities import Entity
 from ledger_sync.operators.audit import UpdaterRule, stamp_insert, stamp_update
 from ledger_sync.operators.ids import assign_ids
-from ledger_sync.operators.keyed import all_set, join_per_key
+from ledger_sync.operators.keyed import all_set, join_per_key, union_all
 from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import materialize
 
@@ -71,13 +71,15 @@ def plan_changes(
     key = list(entity.key)
     sighting = F.struct(*_SIGHTING)
     keyless = rows.where(~all_set(key)).select(*key, sighting.alias("first"), sighting.alias("last"), *entity.payload)
-    changes = materialize(last_write_wins(rows, entity).drop("arrivals").unionByName(keyless))
+    # Copies of a keyless row tie in arrival order. The split that each came from lets the id sort part them.
+    keyless = keyless.withColumn("split", F.spark_partition_id())
+    changes = materialize(union_all([last_write_wins(rows, entity).drop("arrivals"), keyless]))
 
     updates = changes.where(all_set(key))
     overwritten = join_per_key(ledger, updates.select(*key), key, "left_semi")
     unmatched = join_per_key(changes, overwritten.select(*key).distinct(), key, "left_anti")
 
-    numbered = assign_ids(unmatched, ["first.import_id", "first.pos"], entity.surrogate, after=ledger)
+    numbered = assign_ids(unmatched, ["first.import_id", "first.pos", "split"], entity.surrogate, after=ledger)
     blank = numbered.withColumns({name: F.lit(None).cast(dtype) for name, dtype in entity.local_columns.items()})
     created = stamp_insert(blank, F.col("first.imported_at"), actor)
     inserts = stamp_update(created, F.col("last.imported_at"), actor, upd_by)

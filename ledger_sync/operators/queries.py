@@ -96,8 +96,8 @@ def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """An id for every staged invoice row in order of arrival, counting on from the ledger's largest."""
     tables = Tables(spark, data_dir)
-    rows = tables.staging(INVOICES).select(*ARRIVAL, "account")
-    return ids.assign_ids(rows, ARRIVAL, INVOICES.surrogate, after=tables.ledger(INVOICES))
+    rows = tables.staging(INVOICES).select(*ARRIVAL, "account", F.spark_partition_id().alias("split"))
+    return ids.assign_ids(rows, [*ARRIVAL, "split"], INVOICES.surrogate, after=tables.ledger(INVOICES)).drop("split")
 
 
 def stamp_insert(spark: SparkSession, data_dir: str, actor: str = "loader") -> DataFrame:

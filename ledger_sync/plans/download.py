@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ledger_sync.operators.tokens import with_newest_token
 from ledger_sync.operators.validate import check_rows, type_rows
 from ledger_sync.plans.landing import land_pages, log_tokens, reload_staging
 from ledger_sync.plans.loading import LoadOptions, advance_progress, plan_merge
-from ledger_sync.session import materialize
+from ledger_sync.session import materialize, temporary_tables
 from ledger_sync.sources.files import spread
 from ledger_sync.sources.service import DEFAULT_PAGES, Service, download_pages
 from ledger_sync.sources.warehouse import Warehouse
@@ -37,21 +38,26 @@ class IncompleteLoad(RuntimeError):
     """Some accounts were not loaded to the end. What came before their stops is stored."""
 
 
-def download(
-    warehouse: Warehouse, feed: Feed, entity: Entity, now: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Fetch one resource with each account's newest token into the raw log, without merging it.
+class Download(NamedTuple):
+    """The accounts with the tokens that were used, all their responses, and the raw log's new rows."""
 
-    Returns all the responses, and the raw log's new rows.
-    """
-    accounts = with_newest_token(feed.accounts, warehouse.token_log.read()).where("token IS NOT NULL")
+    accounts: DataFrame
+    responses: DataFrame
+    landed: DataFrame
+
+
+def download(warehouse: Warehouse, feed: Feed, entity: Entity, now: datetime | None = None) -> Download:
+    """Fetch one resource with each account's newest token into the raw log, without merging it."""
+    accounts = with_newest_token(feed.accounts, warehouse.token_log.read())
+    allowed = accounts.where("token IS NOT NULL")
     pause = feed.pauses.get(entity.resource, 0.0)
-    pages = download_pages(feed.service, accounts, entity.resource, pages=feed.pages, pause=pause)
+    pages = download_pages(feed.service, allowed, entity.resource, pages=feed.pages, pause=pause)
     # The service is asked once: it need not give the same answer again.
     responses = materialize(pages)
-    return responses, land_pages(warehouse.raw_log, responses, now)
+    return Download(accounts, responses, land_pages(warehouse.raw_log, responses, now))
 
 
+@temporary_tables()
 def sync(
     warehouse: Warehouse,
     feed: Feed,
@@ -66,7 +72,8 @@ def sync(
     row per account, with the ``outcome`` ``complete``, ``no_token``, ``http_error`` or ``refused``.
     """
     ledger = warehouse.ledger(entity)
-    responses, landed = download(warehouse, feed, entity, now)
+    version = ledger.store.next_version()
+    accounts, responses, landed = download(warehouse, feed, entity, now)
     staged = reload_staging(warehouse.staging(entity), spread(landed), entity, options.tags)
 
     pages = materialize(_page_outcomes(responses, landed, check_rows(staged, entity)))
@@ -74,12 +81,12 @@ def sync(
     merged = join_per_key(pages, stops, ["account"], "left").where("stop_page IS NULL OR page < stop_page")
 
     changes = plan_merge(ledger, type_rows(staged.join(merged, "import_id", "left_semi"), entity), options)
-    accounts = with_newest_token(feed.accounts, warehouse.token_log.read())
     report = _run_report(accounts, stops, merged, changes.inserts).withColumn("resource", F.lit(entity.resource))
     ledger.apply(
         changes,
         ledger.progress.writing(advance_progress(ledger.progress.read(), merged, stops)),
         ledger.run_report.writing(report),
+        version=version,
     )
     return ledger.run_report.read()
 

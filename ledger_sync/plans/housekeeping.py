@@ -36,8 +36,9 @@ def mark_duplicates(ledger: DataFrame, entity: Entity) -> DataFrame:
 
 def remove_duplicates(ledger: Ledger) -> DataFrame:
     """Move the duplicates of a stored ledger to ``ledger.archive``, and return all rows as they were marked."""
+    version = ledger.store.next_version()
     marked = mark_duplicates(ledger.read(), ledger.entity)
-    ledger.overwrite(marked.where("NOT removed"), ledger.archive.writing(marked.where("removed")))
+    ledger.overwrite(marked.where("NOT removed"), ledger.archive.writing(marked.where("removed")), version=version)
     return marked
 
 

@@ -22,28 +22,31 @@ def land_pages(raw_log: LogTable, responses: DataFrame, now: datetime | None = N
     Ids count on in order of account, resource and page. Only those columns are sorted for it, not the bodies,
     so ``responses`` is read more than once and must give the same rows each time.
     """
+    version = raw_log.store.next_version()
     address = ["account", "resource", "page", "url"]
     pages = responses.where(is_success())
     ids = assign_ids(pages.select(*address), address, "import_id", after=raw_log.read())
     clock = F.localtimestamp() if now is None else timestamp_literal(now)
-    return raw_log.append(pages.join(ids, address).withColumns({"response_json": F.col("body"), "imported_at": clock}))
+    rows = pages.join(ids, address).withColumns({"response_json": F.col("body"), "imported_at": clock})
+    return raw_log.append(rows, version)
 
 
 def log_tokens(token_log: LogTable, responses: DataFrame, actor: str | None = None) -> DataFrame:
     """Append one entry per token response to the log, and return the whole log."""
-    token_log.append(token_entries(responses, token_log.read(), actor))
+    version = token_log.store.next_version()
+    token_log.append(token_entries(responses, token_log.read(), actor), version)
     return token_log.read()
 
 
+@temporary_tables()
 def refresh_tokens(
     token_log: LogTable, service: HttpService, credentials: DataFrame, actor: str | None = None
 ) -> DataFrame:
     """Obtain and log a new token for each account in ``credentials``, and return the whole log."""
     receipt = {"received_at": F.localtimestamp(), "app_user": F.lit(None).cast("string")}
-    with temporary_tables(credentials.sparkSession):
-        replies = materialize(service.fetch_tokens(credentials).withColumns(receipt))
-        ids = assign_ids(replies.select("account"), ["account"], "response_id")
-        return log_tokens(token_log, replies.join(ids, "account"), actor)
+    replies = materialize(service.fetch_tokens(credentials).withColumns(receipt))
+    ids = assign_ids(replies.select("account"), ["account"], "response_id")
+    return log_tokens(token_log, replies.join(ids, "account"), actor)
 
 
 def latest_downloads(raw: DataFrame, resource: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledger_sync.operators.merge import Changes, plan_changes
 from ledger_sync.operators.pages import TagRule, name_fields, select_imports
 from ledger_sync.operators.validate import accepted_rows, check_pages, check_rows, type_rows
 from ledger_sync.schemas import RAW_LOG
-from ledger_sync.session import materialize
+from ledger_sync.session import materialize, temporary_tables
 from ledger_sync.sources.ledger import Ledger
 
 OnError = Literal["stop", "skip_page"]
@@ -39,13 +39,16 @@ def plan_merge(ledger: Ledger, rows: DataFrame, options: LoadOptions) -> Changes
     return plan_changes(ledger.read(), rows, ledger.entity, options.actor, options.upd_by)
 
 
+@temporary_tables()
 def merge_staged(ledger: Ledger, staged: DataFrame, options: LoadOptions = LoadOptions()) -> None:
     """Merge staged rows into the ledger. Those that it refuses go to ``ledger.refused_rows``."""
+    version = ledger.store.next_version()
     refused = check_rows(staged, ledger.entity).where("refused")
     changes = plan_merge(ledger, accepted_rows(staged, ledger.entity), options)
-    ledger.apply(changes, ledger.refused_rows.writing(refused))
+    ledger.apply(changes, ledger.refused_rows.writing(refused), version=version)
 
 
+@temporary_tables()
 def load_pages(
     ledger: Ledger, raw: DataFrame, options: LoadOptions = LoadOptions(), on_error: OnError = "stop"
 ) -> None:
@@ -58,6 +61,7 @@ def load_pages(
     """
     if on_error not in ("stop", "skip_page"):
         raise ValueError(f"on_error must be 'stop' or 'skip_page', not {on_error!r}")
+    version = ledger.store.next_version()
     pages = _unseen_pages(ledger, raw)
     if pages is None:
         return
@@ -73,7 +77,7 @@ def load_pages(
             ledger.progress.writing(advance_progress(ledger.progress.read(), rows)),
             ledger.quarantined_pages.writing(bad.withColumnRenamed("bad_fields", "failed_fields")),
         ]
-    ledger.apply(plan_merge(ledger, rows.where("pos IS NOT NULL"), options), *records)
+    ledger.apply(plan_merge(ledger, rows.where("pos IS NOT NULL"), options), *records, version=version)
 
 
 def stopped_accounts(ledger: Ledger) -> DataFrame:

@@ -24,7 +24,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+_temporary_paths: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary_paths", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -68,20 +68,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     if (temporary := _temporary_paths.get()) is not None:
-        temporary.append(path)
+        temporary.append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that :func:`materialize` created within it, and nothing else."""
-    created: list[str] = []
+def temporary_tables() -> Iterator[None]:
+    """After a block or a decorated job, remove the tables that :func:`materialize` created in it, and no others."""
+    created = []
     outer = _temporary_paths.set(created)
     try:
         yield
     finally:
         _temporary_paths.reset(outer)
-        for path in created:
+        for spark, path in created:
             system, location = locate(spark, path)
             system.delete(location, True)
 

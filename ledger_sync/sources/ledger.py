@@ -67,20 +67,20 @@ class Ledger:
         """The folder that holds each month now. Older folders of a month are no longer read."""
         return {_month_of(path): path for path in self.store.find("table=ledger/issued_month=*")}
 
-    def overwrite(self, rows: DataFrame, *together: Write) -> None:
+    def overwrite(self, rows: DataFrame, *together: Write, version: int | None = None) -> None:
         """Replace the whole ledger, in one commit with the other writes."""
-        self.store.commit(self._writing(rows, self.month_folders()), *together)
+        self.store.commit(self._writing(rows, self.month_folders()), *together, version=version)
 
-    def apply(self, changes: Changes, *together: Write) -> None:
+    def apply(self, changes: Changes, *together: Write, version: int) -> None:
         """Store a merge, in one commit with the other writes. Months that it does not touch keep their files."""
         if not self._is_stored():
-            self.overwrite(changes.applied_to(self.read()), *together)
+            self.overwrite(changes.applied_to(self.read()), *together, version=version)
             return
         dates = changes.overwritten.select("issued_on").union(changes.updates.select("issued_on"))
         months = dates.union(changes.inserts.select("issued_on")).select(issued_month()).distinct()
         touched = [month for (month,) in months.collect()]
         affected = self._rows(self.read_with_layout().where(F.col("issued_month").isin(touched)))
-        self.store.commit(self._writing(changes.applied_to(affected), touched), *together)
+        self.store.commit(self._writing(changes.applied_to(affected), touched), *together, version=version)
 
     def _is_stored(self) -> bool:
         return bool(self.store.find("table=ledger"))

@@ -44,6 +44,10 @@ class Store:
     def versions(self) -> list[int]:
         return [version_of(path) for path in self.find("")]
 
+    def next_version(self) -> int:
+        """A job that takes this number before it reads, and commits under it, fails if another job got in between."""
+        return max(self.versions(), default=-1) + 1
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a pattern within any version, oldest first."""
         return sorted(files.glob(self.spark, f"{self.root}/version=*/{pattern}"), key=version_of)
@@ -60,7 +64,7 @@ class Store:
 
     def publish(self, pending: str, version: int | None = None) -> None:
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = self.next_version()
         files.rename(self.spark, pending, f"{self.root}/version={version}")
 
 
@@ -95,9 +99,9 @@ class LogTable(Table):
         reader = self.store.spark.readStream.schema(ddl(self.schema))
         return reader.parquet(f"{self.store.root}/version=*/table={self.name}")
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
-        self.store.commit(self.writing(rows))
+        self.store.commit(self.writing(rows), version=version)
         return files.read_parquet(self.store.spark, self.schema, self._paths()[-1:])
 
 

@@ -69,10 +69,10 @@ class StreamJob(ABC):
             inbox.store.publish(pending)
             self.start(inbox.read_stream()).awaitTermination()
 
+    @temporary_tables()
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         """A stream runs for months, so a batch must not leave its intermediate tables behind."""
-        with temporary_tables(self.store.spark):
-            self.process(batch, batch_id)
+        self.process(batch, batch_id)
 
 
 class CommittingJob(StreamJob):

@@ -1,8 +1,10 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from ledger_sync import INVOICES, LoadOptions, load_pages
+from ledger_sync.plans import loading
 from ledger_sync.plans.loading import rebuild, stopped_accounts
 from ledger_sync.sources import files
 from tests.support import JUNE, page, raw_log, values
@@ -68,6 +70,30 @@ def test_a_crash_before_the_commit_leaves_ledger_and_progress_as_they_were(ledge
     assert values(ledger.quarantined_pages.read(), "import_id") == [2]
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_a_row(ledger, raw):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    load_pages(ledger, raw.repartition(2).mapInArrow(die_on_the_first_attempt, raw.schema), on_error="skip_page")
+    assert values(ledger.read(), "invoice_id", "id_source") == [(1, 1), (2, 10), (3, 3), (4, 4)]
+
+
+def test_of_two_overlapping_loads_the_slower_one_fails(ledger, raw, monkeypatch):
+    plan_merge = loading.plan_merge
+
+    def plan_after_a_rival(*arguments):
+        monkeypatch.undo()
+        load_pages(ledger, raw)
+        return plan_merge(*arguments)
+
+    monkeypatch.setattr(loading, "plan_merge", plan_after_a_rival)
+    with pytest.raises(FileExistsError, match="another job"):
+        load_pages(ledger, raw)
+    assert values(ledger.read(), "id_source") == [1, 4, 10]
+
+
 def test_a_rebuild_ends_before_its_moment_and_needs_an_empty_ledger(ledger, raw):
     rebuild(ledger, raw, JUNE + timedelta(minutes=4))
     assert values(ledger.read(), "invoice_id", "id_source") == [(1, 1), (2, 10), (3, 3)]

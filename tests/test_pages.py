@@ -57,7 +57,7 @@ def test_odd_bodies_split_like_json_says(spark):
         *[None, "", "[]", "<html>", '[{"id":1},{"id":2', '[{"id":1},', "[{'id':1}]", '[{"id":NaN}]', '[{"id":1},]'],
         *['{"error":"x"}', "null", ' \n"text" ', '[{"id":1},2,null,[3,4],true]', '[{"a":1,"a":2,"b":null}]'],
         *['["{\\"id\\":1}"]', '["\\u007b}"]', '[{"n":12345678901234567890.123456789}]', f'[{{"n":{"7" * 60}}}]'],
-        *['[{"n":1.00000000000000000000001e400,"text":"1e5,"}]', f"0.{'3' * 50}"],
+        *['[{"n":1.00000000000000000000001e400,"text":"1e5,"}]', f"0.{'3' * 50}", "{1e5:2}", "[01e5]"],
     ]
     rows = explode_pages(raw_log(spark, *(page(at, body) for at, body in enumerate(bodies)))).collect()
     assert_round_trip(rows, dict(enumerate(bodies)))

@@ -81,6 +81,11 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, small_partit
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("text"), F.max("count")))
 
 
+def test_keys_of_different_types_are_rejected_rather_than_never_matched(spark):
+    with pytest.raises(TypeError, match="id"):
+        join_per_key(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_hot_month_is_written_by_several_tasks(spark, warehouse, small_partitions):
     nulls = {name: F.lit(None).cast(dtype) for name, dtype in INVOICES.ledger_schema.items()}
     rows = spark.range(60_000, numPartitions=8).withColumns(nulls | {"invoice_id": F.col("id")})

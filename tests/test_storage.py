@@ -116,7 +116,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 def test_only_the_tables_made_within_a_block_are_temporary(spark):
     kept = materialize(spark.range(3))
     before = glob(spark, f"{shared_folder(spark)}/table-*")
-    with temporary_tables(spark):
+    with temporary_tables():
         assert materialize(kept).count() == 3
     assert glob(spark, f"{shared_folder(spark)}/table-*") == before
     assert kept.count() == 3

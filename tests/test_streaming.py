@@ -57,6 +57,14 @@ def test_a_ledger_follows_the_raw_log_exactly_once_across_a_crash(spark, warehou
     assert values(ledger.quarantined_pages.read(), "import_id", "failed_fields") == [(2, "id")]
 
 
+def test_batches_are_merged_with_adaptive_execution(spark, warehouse, monkeypatch):
+    job, seen = LedgerSync(warehouse.ledger(INVOICES)), []
+    adaptive = "spark.sql.adaptive.enabled"
+    monkeypatch.setattr(job, "process", lambda batch, _: seen.append(batch.sparkSession.conf.get(adaptive)))
+    job.catch_up(raw_log(spark, page(1, "[]")), "import_id")
+    assert seen == ["true"]
+
+
 def test_hourly_counts_survive_a_crash_and_take_late_pages(spark, warehouse):
     job, log = FeedHealth(warehouse.store("health")), warehouse.raw_log
     log.append(raw_log(spark, page(1, "[1,2]"), page(60_000, "[]")))
