@@ -1,6 +1,7 @@
 """From raw pages to documents and staged fields. All of it happens within a page, without a shuffle by key."""
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -35,11 +36,14 @@ def read_pages(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
 
     A page is parsed a second time only if ``read`` met a wide number in it.
     """
-    first_try = parse_pages(pages).withColumn("content", read(F.col("parsed")))
-    content = F.col("content")
-    exact = J.let(F.try_parse_json(J.mark_wide_numbers(F.col("response_json"))), read)
-    checked = F.when(content.cast("string").contains(J.WIDE_MARK), exact).otherwise(content)
-    return first_try.withColumn("content", checked).drop("parsed")
+    first_try, checked = _two_tries(read)
+    return parse_pages(pages).withColumn("content", first_try).withColumn("content", checked).drop("parsed")
+
+
+def read_fields(pages: DataFrame, fields: Sequence[str], tags: TagRule = "single") -> DataFrame:
+    """Add each page's :func:`field_texts` as ``content``, and its number of ``elements`` if it is a JSON array."""
+    read = read_pages(pages, _field_reader(tuple(fields), tags))
+    return read.withColumns({"elements": F.col("content.elements"), "content": F.col("content.texts")})
 
 
 def read_documents(pages: DataFrame, keys: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
@@ -109,5 +113,18 @@ def flatten(
     document with several tags is staged without any, and with ``"join"`` it keeps them all.
     """
     fields = fields or entity.fields
-    texts = read_pages(select_imports(pages, entity.resource), lambda page: field_texts(page, fields, tags))
+    texts = read_fields(select_imports(pages, entity.resource), fields, tags)
     return name_fields(explode_content(texts), entity, fields, keep)
+
+
+@lru_cache
+def _field_reader(fields: tuple[str, ...], tags: TagRule) -> Callable[[Column], Column]:
+    return lambda page: F.struct(J.array_length(page).alias("elements"), field_texts(page, fields, tags).alias("texts"))
+
+
+@lru_cache
+def _two_tries(read: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """Building these expressions takes longer than running a small batch, so a stream builds them only once."""
+    content = F.col("content")
+    exact = J.let(F.try_parse_json(J.mark_wide_numbers(F.col("response_json"))), read)
+    return read(F.col("parsed")), F.when(content.cast("string").contains(J.WIDE_MARK), exact).otherwise(content)

@@ -1,16 +1,15 @@
 """Typing staged text for a ledger, and finding the rows that the ledger refuses."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity, LedgerValue
-from ledger_sync.functions import json_values as J
 from ledger_sync.functions.casts import to_date, to_number, to_whole_number
-from ledger_sync.operators.pages import TagRule, field_texts, read_pages, select_imports, staged_text
+from ledger_sync.operators.pages import TagRule, read_fields, select_imports, staged_text
 from ledger_sync.schemas import AMOUNT, ORIGIN
 
 _READERS = {"bigint": to_whole_number, AMOUNT: to_number, "date": to_date}
@@ -43,7 +42,7 @@ def failures(staged: DataFrame, entity: Entity) -> DataFrame:
     """One row per staged row and failing field, with the ``field``, its ``value`` and the ``reason``."""
     found = (
         F.when(
-            _fails(value),
+            _row_fails(value),
             F.struct(
                 F.lit(value.field).alias("field"),
                 F.col(value.field).alias("value"),
@@ -64,22 +63,9 @@ def check_pages(
     Adds ``failed_fields`` over all its documents, null for a good page; ``elements``, null unless the body is a
     JSON array; and as ``content`` the documents' texts of ``fields``, by default those that the ledger needs.
     """
-    fields = fields or entity.ledger_fields
-
-    def read(page: Column) -> Column:
-        return F.struct(J.array_length(page).alias("elements"), field_texts(page, fields, tags).alias("texts"))
-
-    def fails_anywhere(value: LedgerValue) -> Column:
-        texts = J.each(F.col("content.texts"), f"texts -> texts[{fields.index(value.field)}]")
-        if value.width:
-            return F.exists(texts, lambda text: F.length(text) > value.width)
-        staged = F.transform(texts, lambda text: staged_text(entity, value.field, text))
-        return F.exists(staged, lambda text: F.isnotnull(text) & F.isnull(_READERS[value.dtype](text)))
-
-    names = F.concat_ws(",", *(F.when(fails_anywhere(value), value.field) for value in _checked_values(entity)))
-    checked = read_pages(select_imports(pages, entity.resource), read).withColumns(
-        {"failed_fields": names, "elements": F.col("content.elements"), "content": F.col("content.texts")}
-    )
+    fields = tuple(fields or entity.ledger_fields)
+    texts = read_fields(select_imports(pages, entity.resource), fields, tags)
+    checked = texts.withColumn("failed_fields", _fields_failing_on_page(entity, fields))
     return checked.withColumn("failed_fields", F.expr("nullif(failed_fields, '')"))
 
 
@@ -96,14 +82,33 @@ def _typed_name(value: LedgerValue) -> str:
     return f"_typed_{value.field}" if value.dtype in _READERS else value.field
 
 
-def _fails(value: LedgerValue) -> Column:
-    problem = f"length({value.field}) > {value.width}" if value.width else f"{_typed_name(value)} IS NULL"
-    return F.expr(f"{value.field} IS NOT NULL AND {problem}")
+def _fails(value: LedgerValue, text: Column, typed: Column) -> Column:
+    return F.isnotnull(text) & (F.length(text) > value.width if value.width else F.isnull(typed))
+
+
+def _row_fails(value: LedgerValue) -> Column:
+    return _fails(value, F.col(value.field), F.col(_typed_name(value)))
 
 
 def _with_verdict(staged: DataFrame, entity: Entity) -> DataFrame:
+    typed, verdict = _row_checks(entity)
+    return staged.withColumns(typed).withColumns(verdict)
+
+
+@lru_cache
+def _row_checks(entity: Entity) -> tuple[dict[str, Column], dict[str, Column]]:
     typed = {_typed_name(value): _READERS[value.dtype](value.field) for value in _typed_values(entity)}
-    fails = {value.field: _fails(value) for value in _checked_values(entity)}
+    fails = {value.field: _row_fails(value) for value in _checked_values(entity)}
     refused = reduce(or_, fails.values())
     names = F.concat_ws(",", *(F.when(failed, field) for field, failed in fails.items()))
-    return staged.withColumns(typed).withColumns({"refused": refused, "failed_fields": F.when(refused, names)})
+    return typed, {"refused": refused, "failed_fields": F.when(refused, names)}
+
+
+@lru_cache
+def _fields_failing_on_page(entity: Entity, fields: tuple[str, ...]) -> Column:
+    def fails_anywhere(value: LedgerValue) -> Column:
+        index, read = fields.index(value.field), _READERS.get(value.dtype, lambda text: text)
+        texts = F.transform("content", lambda document: staged_text(entity, value.field, document[index]))
+        return F.exists(texts, lambda text: _fails(value, text, read(text)))
+
+    return F.concat_ws(",", *(F.when(fails_anywhere(value), value.field) for value in _checked_values(entity)))

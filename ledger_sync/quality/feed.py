@@ -26,30 +26,23 @@ def audit_pages(raw: DataFrame, entity: Entity) -> DataFrame:
     The shape is ``missing``, ``malformed``, ``empty``, ``array``, or ``single`` for any other JSON value. The
     counts are ``documents``, those ``refused``, and the ``keyless`` ones that every load would insert again.
     """
-    fields = entity.ledger_fields
-
-    def read(page: Column) -> Column:
-        return F.struct(
-            J.array_length(page).alias("elements"),
-            J.field_text(J.member(page, "error")).alias("error"),
-            pages.field_texts(page, fields).alias("texts"),
-        )
-
+    fields = ("error", *entity.ledger_fields)
     shape = F.expr(
-        """CASE WHEN blank THEN 'missing' WHEN content.texts IS NULL THEN 'malformed'
-           WHEN content.elements = 0 THEN 'empty' WHEN content.elements > 0 THEN 'array' ELSE 'single' END"""
+        """CASE WHEN nvl(response_json, '') = '' THEN 'missing' WHEN content IS NULL THEN 'malformed'
+           WHEN elements = 0 THEN 'empty' WHEN elements > 0 THEN 'array' ELSE 'single' END"""
+    )
+    described = pages.read_fields(pages.select_imports(raw, entity.resource), fields).withColumns(
+        {"shape": shape, "page_error": F.expr("if(elements IS NULL, content[0][0], NULL)")}
     )
-    page = ["import_id", "account", "resource", "shape", "error"]
-    bodies = pages.select_imports(raw, entity.resource).withColumn("blank", F.expr("nvl(response_json, '') = ''"))
-    described = pages.read_pages(bodies, read).withColumns({"shape": shape, "error": F.col("content.error")})
-    documents = described.select(*page, F.posexplode_outer("content.texts").alias("pos", "content"))
+    page = ["import_id", "account", "resource", "shape", "page_error"]
+    documents = described.select(*page, F.posexplode_outer("content").alias("pos", "content"))
     rows = type_rows(pages.name_fields(documents, entity, fields, [*page, "pos"]), entity, [*page, "pos"])
     counts = rows.groupBy(*page).agg(
         F.count("pos").alias("documents"),
         F.count_if("refused").alias("refused"),
         F.count_if(F.isnotnull("pos") & ~all_set(entity.key)).alias("keyless"),
     )
-    return counts.select("import_id", "account", "resource", "shape", "documents", "refused", "keyless", "error")
+    return counts.withColumn("error", F.col("page_error")).drop("page_error")
 
 
 def download_runs(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Comparing what was loaded with what the service lists now."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import INVOICES, RESOURCES
-from ledger_sync.functions import json_values as J
 from ledger_sync.functions import money
 from ledger_sync.functions.casts import to_whole_number
 from ledger_sync.operators import pages
@@ -26,11 +25,8 @@ def vanished_documents(raw: DataFrame, responses: DataFrame) -> DataFrame:
     document = [*listing, "id_source"]
     known = F.col("resource").isin(*RESOURCES)
 
-    def id_texts(page: Column) -> Column:
-        return J.texts_of(page.try_cast("array<struct<id: variant>>").id)
-
-    ids = F.when(is_success(), F.transform("content", lambda text: to_whole_number(text)))
-    answers = pages.read_pages(_as_pages(responses.where(known)), id_texts)
+    answers = pages.read_fields(_as_pages(responses.where(known)), ["id"])
+    ids = F.when(is_success() & F.isnotnull("elements"), F.transform("content", lambda row: to_whole_number(row[0])))
     listed = checkpoint(answers.select(*listing, ids.alias("ids")))
     ranges = listed.groupBy(*listing).agg(
         F.every(F.isnotnull("ids")).alias("sound"),
@@ -38,7 +34,7 @@ def vanished_documents(raw: DataFrame, responses: DataFrame) -> DataFrame:
         F.max(F.array_max("ids")).alias("highest"),
     )
 
-    texts = pages.read_pages(raw.where(known), lambda page: pages.field_texts(page, ("id", "num")))
+    texts = pages.read_fields(raw.where(known), ["id", "num"])
     sightings = identified(pages.explode_content(texts).selectExpr("*", "content[0] AS id", "content[1] AS num"))
     seen = last_per_key(sightings, document, ARRIVAL, ["import_id", "imported_at", "num"])
     return (

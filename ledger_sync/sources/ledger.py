@@ -37,6 +37,8 @@ class Ledger:
         self.quarantined_pages = LogTable(store, "quarantined_pages", schemas.QUARANTINED_PAGES)
         self.refused_rows = LogTable(store, "refused_rows", {**entity.staging_schema, "failed_fields": "string"})
         self.archive = LogTable(store, "archive", {**entity.ledger_schema, "kept_id": "bigint"})
+        self._scanned_folders: list[str] | None = None
+        self._scan: DataFrame | None = None
 
     def read(self) -> DataFrame:
         return self._rows(self.read_with_layout())
@@ -48,8 +50,12 @@ class Ledger:
             rows = files.read_parquet(spark, schema, [self.opening])
             return rows.withColumns({"version": F.lit(None).cast("bigint"), "issued_month": issued_month()})
         layout = {**schema, "version": "bigint", "table": "string", "issued_month": "string"}
-        folders = list(self.month_folders().values())
-        return files.read_parquet(spark, layout, folders, basePath=self.store.root).drop("table")
+        folders = sorted(self.month_folders().values())
+        # A published folder never changes, so its files need not be listed again.
+        if folders != self._scanned_folders:
+            self._scan = files.read_parquet(spark, layout, folders, basePath=self.store.root).drop("table")
+            self._scanned_folders = folders
+        return self._scan
 
     def read_period(self, first: date, last: date) -> DataFrame:
         """The rows issued from ``first`` to ``last``, both included."""
@@ -78,6 +84,7 @@ class Ledger:
             return
         dates = changes.overwritten.select("issued_on").union(changes.updates.select("issued_on"))
         months = dates.union(changes.inserts.select("issued_on")).select(issued_month()).distinct()
+        # One short row per calendar month at most.
         touched = [month for (month,) in months.collect()]
         affected = self._rows(self.read_with_layout().where(F.col("issued_month").isin(touched)))
         self.store.commit(self._writing(changes.applied_to(affected), touched), *together, version=version)
