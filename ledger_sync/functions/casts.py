@@ -52,8 +52,12 @@ def to_instant(text: Column | str) -> Column:
     """An ISO 8601 date and time with ``Z`` or an offset, as a ``timestamp_ntz`` in UTC."""
     text = _column(text)
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    micros = F.unix_micros(F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp_ltz")))
-    return F.expr("timestamp_ntz '1970-01-01'") + micros * F.expr("interval 1 microsecond")
+    return in_utc(F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp_ltz")))
+
+
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a time zone as the ``timestamp_ntz`` that a clock in UTC shows for it."""
+    return F.expr("timestamp_ntz '1970-01-01'") + F.unix_micros(instant) * F.expr("interval 1 microsecond")
 
 
 def whole_seconds(moment: Column | str) -> Column:

@@ -47,3 +47,12 @@ def join_per_key(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     same_hash = f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})"
     condition = F.expr(" AND ".join([same_hash, *(f"{key} <=> {other}" for key, other in theirs.items())]))
     return rows.join(summary.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def look_up(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of a batch's keys. ``wanted`` holds just the key columns.
+
+    A download carries recent documents, so the range of its ``id_source`` lets the scan skip most older files.
+    """
+    lowest, highest = wanted.agg(F.min("id_source"), F.max("id_source")).first()
+    return join_per_key(table.where(F.col("id_source").between(lowest, highest)), wanted, wanted.columns, "left_semi")

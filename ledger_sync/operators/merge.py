@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledger_sync.entities import Entity
 from ledger_sync.operators.audit import UpdaterRule, stamp_insert, stamp_update
 from ledger_sync.operators.ids import assign_ids
-from ledger_sync.operators.keyed import all_set, join_per_key, union_all
+from ledger_sync.operators.keyed import all_set, join_per_key, look_up, union_all
 from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import materialize
 
@@ -76,7 +76,7 @@ def plan_changes(
     changes = materialize(union_all([last_write_wins(rows, entity).drop("arrivals"), keyless]))
 
     updates = changes.where(all_set(key))
-    overwritten = join_per_key(ledger, updates.select(*key), key, "left_semi")
+    overwritten = look_up(ledger, updates.select(*key))
     unmatched = join_per_key(changes, overwritten.select(*key).distinct(), key, "left_anti")
 
     numbered = assign_ids(unmatched, ["first.import_id", "first.pos", "split"], entity.surrogate, after=ledger)

@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 16
+BLOCK_BITS = 12
 
 
 def id_block(column: str) -> Column:
-    """Blocks of 65,536 consecutive values of an integer column."""
+    """Blocks of 4,096 consecutive ids. A key that spans ten billion ids then has 2.5 million block rows at most."""
     return F.shiftright(column, BLOCK_BITS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity
-from ledger_sync.functions.casts import timestamp_literal
+from ledger_sync.functions.casts import in_utc, timestamp_literal
 from ledger_sync.operators.ids import assign_ids
 from ledger_sync.operators.keyed import join_per_key
 from ledger_sync.operators.pages import TagRule, flatten, select_imports
@@ -26,7 +26,7 @@ def land_pages(raw_log: LogTable, responses: DataFrame, now: datetime | None = N
     address = ["account", "resource", "page", "url"]
     pages = responses.where(is_success())
     ids = assign_ids(pages.select(*address), address, "import_id", after=raw_log.read())
-    clock = F.localtimestamp() if now is None else timestamp_literal(now)
+    clock = in_utc(F.current_timestamp()) if now is None else timestamp_literal(now)
     rows = pages.join(ids, address).withColumns({"response_json": F.col("body"), "imported_at": clock})
     return raw_log.append(rows, version)
 
@@ -43,7 +43,7 @@ def refresh_tokens(
     token_log: LogTable, service: HttpService, credentials: DataFrame, actor: str | None = None
 ) -> DataFrame:
     """Obtain and log a new token for each account in ``credentials``, and return the whole log."""
-    receipt = {"received_at": F.localtimestamp(), "app_user": F.lit(None).cast("string")}
+    receipt = {"received_at": in_utc(F.current_timestamp()), "app_user": F.lit(None).cast("string")}
     replies = materialize(service.fetch_tokens(credentials).withColumns(receipt))
     ids = assign_ids(replies.select("account"), ["account"], "response_id")
     return log_tokens(token_log, replies.join(ids, "account"), actor)

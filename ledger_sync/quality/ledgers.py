@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import INVOICES, Entity
 from ledger_sync.functions import money
+from ledger_sync.operators.ids import assign_ids
 from ledger_sync.operators.keyed import all_set, join_per_key
 from ledger_sync.operators.sequences import id_block, with_previous
 from ledger_sync.schemas import AUDIT
@@ -61,7 +62,10 @@ def number_gaps(invoices: DataFrame) -> DataFrame:
         .selectExpr("your_name", "series", "try_cast(substr(num, length(series) + 1) AS bigint) AS counter")
         .distinct()
     )
-    neighbours = with_previous(numbers, ["your_name", "series"], ["counter"], id_block("counter"), F.col("counter"))
+    # Counters may lie anywhere in 18 digits, so neighbours come from one range-partitioned sort, not from blocks.
+    placed = assign_ids(numbers, ["your_name", "series", "counter"], "place")
+    below = placed.selectExpr("place + 1 AS place", "your_name", "series", "counter AS previous")
+    neighbours = placed.join(below, ["place", "your_name", "series"])
     return neighbours.where("counter - previous > 1").selectExpr(
         "your_name", "series", "previous + 1 AS gap_from", "counter - 1 AS gap_to", "counter - previous - 1 AS missing"
     )

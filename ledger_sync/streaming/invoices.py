@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync.functions import money
 from ledger_sync.operators.current import DOCUMENT, identified
-from ledger_sync.operators.keyed import join_per_key, last_per_key, union_all
+from ledger_sync.operators.keyed import join_per_key, last_per_key, look_up, union_all
 from ledger_sync.operators.sequences import id_block, number_runs
 from ledger_sync.reports.receivables import currency_code, outstanding_amount
 from ledger_sync.schemas import AMOUNT, ARRIVAL, ORIGIN, Schema
@@ -64,7 +64,7 @@ class StatusEvents(CommittingJob):
 
     def writes(self, batch: DataFrame) -> list[Write]:
         rows = materialize(batch.distinct())
-        earlier = join_per_key(self.events.read(), rows.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
+        earlier = look_up(self.events.read(), rows.select(*DOCUMENT).distinct())
         last = materialize(last_per_key(earlier, DOCUMENT, ["event_no"], ["event_no", "new_status", "import_id"]))
 
         # The last known status goes in front of the batch's rows, with a null position, and opens run 1.
@@ -104,7 +104,7 @@ class OpenReceivables(CommittingJob):
     def writes(self, batch: DataFrame) -> list[Write]:
         columns = [name for name in INVOICE_BALANCES if name not in DOCUMENT]
         arrived = materialize(last_per_key(batch, DOCUMENT, ARRIVAL, columns))
-        earlier = join_per_key(self.balances.read(), arrived.select(*DOCUMENT), DOCUMENT, "left_semi")
+        earlier = look_up(self.balances.read(), arrived.select(*DOCUMENT))
 
         balance = F.struct(*columns)
         moves = (

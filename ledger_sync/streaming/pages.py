@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledger_sync import schemas
 from ledger_sync.entities import ENTITIES, Entity
@@ -68,11 +69,22 @@ class FeedHealth(CommittingJob):
     """
 
     output_mode = "complete"
+    state_partitions = 4
 
     def __init__(self, store: Store):
         super().__init__(store)
         self.hours = SnapshotTable(store, "hours", HOURLY_HEALTH)
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """A query keeps the shuffle partitions that it starts with, and writes a state file for each in every batch."""
+        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, self.state_partitions)
+        try:
+            return super().start(stream, interval)
+        finally:
+            settings.set(key, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             parse_pages(stream)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_sync import INVOICES, Tables
-from ledger_sync.operators.keyed import join_per_key
+from ledger_sync.operators.keyed import join_per_key, look_up
 from ledger_sync.operators.merge import upsert
 from ledger_sync.operators.pages import flatten, select_imports
 from ledger_sync.operators.queries import last_write_wins, type_invoices
@@ -75,6 +75,11 @@ def test_a_small_batch_is_merged_without_shuffling_the_ledger_and_a_large_one_wi
     assert "Broadcast" not in executed_plan(merged.select("*"))
 
 
+def test_a_batchs_id_range_reaches_the_ledger_scan(spark, tables):
+    wanted = spark.range(3_000_000_000, 3_000_000_100).toDF("id_source")
+    assert "LessThanOrEqual(id_source,3000000099)" in executed_plan(look_up(tables.ledger(INVOICES), wanted))
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, small_partitions):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
     joined = join_per_key(rows, rows.groupBy("key").count(), ["key"])
