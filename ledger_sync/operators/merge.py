@@ -41,10 +41,10 @@ def last_write_wins(rows: DataFrame, entity: Entity) -> DataFrame:
 
 @dataclass(frozen=True)
 class Changes:
-    """What a batch does to a ledger. Working this out reads only the ledger's keys and ids.
+    """What a batch does to a ledger. Working this out reads only the ledger's keys, ids and dates.
 
-    ``updates`` has one row per complete key of the batch, ``overwritten`` the ledger rows that they match as
-    these are now, and ``inserts`` the new ledger rows, each with its ``first`` sighting.
+    ``updates`` has one row per complete key of the batch, ``overwritten`` the keys and present issue dates of the
+    ledger rows that they match, and ``inserts`` the new ledger rows, each with its ``first`` sighting.
     """
 
     entity: Entity
@@ -76,7 +76,8 @@ def plan_changes(
     changes = materialize(union_all([last_write_wins(rows, entity).drop("arrivals"), keyless]))
 
     updates = changes.where(all_set(key))
-    overwritten = look_up(ledger, updates.select(*key))
+    # Spark moves the lookup below the ``distinct`` while the batch is small enough to broadcast.
+    overwritten = look_up(ledger.select(*key, "issued_on").distinct(), updates.select(*key))
     unmatched = join_per_key(changes, overwritten.select(*key).distinct(), key, "left_anti")
 
     numbered = assign_ids(unmatched, ["first.import_id", "first.pos", "split"], entity.surrogate, after=ledger)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync import INVOICES, Tables
 from ledger_sync.operators.keyed import join_per_key, look_up
-from ledger_sync.operators.merge import upsert
+from ledger_sync.operators.merge import plan_changes
 from ledger_sync.operators.pages import flatten, select_imports
 from ledger_sync.operators.queries import last_write_wins, type_invoices
 from ledger_sync.operators.validate import accepted_rows, check_pages
@@ -69,7 +69,12 @@ def test_top_clients_are_cut_before_the_shuffle(spark, tables):
 
 
 def test_a_small_batch_is_merged_without_shuffling_the_ledger_and_a_large_one_without_a_broadcast(tables, configure):
-    merged = upsert(tables.ledger(INVOICES), accepted_rows(tables.staging(INVOICES), INVOICES), INVOICES, "loader")
+    ledger = tables.ledger(INVOICES)
+    changes = plan_changes(ledger, accepted_rows(tables.staging(INVOICES), INVOICES), INVOICES, "loader")
+    lookup = executed_plan(changes.overwritten)
+    assert "Exchange hashpartitioning" not in lookup[lookup.index("BroadcastHashJoin") :]
+
+    merged = changes.applied_to(ledger)
     assert "Exchange hashpartitioning" not in executed_plan(merged)
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     assert "Broadcast" not in executed_plan(merged.select("*"))
