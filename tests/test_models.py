@@ -44,6 +44,25 @@ def test_late_payments_are_ranked_well_without_seeing_their_outcome(tables):
     assert [row[3] for row in values(predict_late_payment(blind, CUTOFF))] == pytest.approx([row[3] for row in rows])
 
 
+def test_a_clients_record_moves_the_odds_and_odd_rows_do_no_harm(spark):
+    def invoice(id_source, client, **dates):
+        fields = {"issued_on": "2024-06-01", "due_on": "2024-06-15", **dates}
+        return staged(id_source, id=id_source, client_registration_no=client, **fields)
+
+    history = [
+        invoice(at, f"{kind}{at % 5}", paid_on=paid_on)
+        for at, (kind, paid_on) in enumerate([("slow", "2024-07-20"), ("quick", "2024-06-15")] * 30)
+    ]
+    new = {"issued_on": "2025-02-01", "due_on": "2025-02-15"}
+    asked = [invoice(at, client, **new) for at, client in enumerate(["quick1", "unknown", "slow1", None], 100)]
+    ignored = [invoice(200, "slow1", issued_on="2025-03-01", due_on="on receipt"), invoice(201, "slow1", paid_on="-")]
+    rows = frame(spark, INVOICES.staging_schema, history + asked * 2 + ignored)
+
+    quick, unknown, slow, nameless = (p for _, p in values(predict_late_payment(rows, CUTOFF), "id_source", "p_late"))
+    assert quick < 0.2 and slow > 0.8
+    assert unknown == nameless == pytest.approx(0.5, abs=0.05)
+
+
 def test_without_history_every_invoice_gets_even_odds(spark):
     rows = frame(spark, INVOICES.staging_schema, [staged(1, id=1, issued_on="2025-03-01", due_on="2025-03-15")])
     assert values(predict_late_payment(rows, CUTOFF)) == [("acme", 1, None, 0.5)]
@@ -110,6 +129,27 @@ def test_a_large_amount_is_not_unusual_if_the_ledger_knows_it_from_the_supplier(
     assert scores[20] < 0.1 and scores[21] > 5
 
 
+def test_an_open_invoice_is_spread_over_the_weeks_in_which_others_were_paid(spark):
+    def invoice(id_source, **fields):
+        usual = {"issued_on": "2025-01-06", "due_on": "2025-01-13", "native_total": 100, "subject_id": id_source}
+        return staged(id_source, id=id_source, **usual | fields)
+
+    start = date(2025, 6, 2)
+    paid = [invoice(at, paid_on=day) for at, day in enumerate(["2025-01-13", "2025-01-19", "2025-01-27"])]
+    unpaid = {"issued_on": "2025-05-26", "due_on": start, "status": "open", "remaining_native_amount": 80}
+    odd = [unpaid | {"status": "cancelled"}, unpaid | {"due_on": "soon"}, unpaid | {"remaining_native_amount": "n/a"}]
+    rows = [*paid, *[invoice(10, **unpaid)] * 2, *(invoice(at, **fields) for at, fields in enumerate(odd, 20))]
+
+    forecast = forecast_receipts(frame(spark, INVOICES.staging_schema, rows), start, weeks=4)
+    # Counting one imaginary unpaid invoice, two of four paid in the due week and one of two a fortnight later.
+    assert [row[1:] for row in values(forecast, "week_start", "open_invoices", "falling_due", "expected_receipts")] == [
+        (1, 80, 40),
+        (1, 0, 0),
+        (1, 0, 20),
+        (1, 0, 0),
+    ]
+
+
 def test_the_forecast_beats_the_due_dates_on_a_past_quarter(spark, data_root):
     invoices, start = Tables(spark, str(data_root / "sf0.1")).staging(INVOICES), date(2024, 12, 2)
     received = defaultdict(float)

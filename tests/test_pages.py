@@ -1,6 +1,7 @@
 """Splitting and flattening pages. The corrupted bodies here are made up for the tests."""
 
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -24,7 +25,9 @@ PAGES = st.lists(JSON_VALUES | st.dictionaries(st.text("ab"), JSON_VALUES), max_
 
 
 def exact(text: str):
-    return json.loads(text, parse_float=Decimal, parse_constant=lambda name: json.loads("?"))
+    """The first JSON value in a text, with every digit. ``NaN`` and ``Infinity`` are no JSON."""
+    decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=int)
+    return decoder.raw_decode(text.lstrip())[0]
 
 
 def documents_of(body: str | None) -> list:
@@ -69,6 +72,21 @@ def test_any_document_survives_the_split(spark, pages):
     assert_round_trip(explode_pages(raw_log(spark, *(page(*item) for item in bodies.items()))).collect(), bodies)
 
 
+def test_damaged_pages_split_like_json_says(spark):
+    draw = random.Random(5)
+    intact = '[{"id":-0,"number":"a\\u0041","tags":["x"],"note":{"k":[1]}},{"id":"7","note":true,"id":8}]'
+    scraps = [*"{}[],:\"\\' \t\n01.e-x", "", "null", "NaN", "e5", "." + "9" * 40]
+    bodies = {}
+    for key in range(4000):
+        bodies[key] = intact
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(1, len(bodies[key]))
+            bodies[key] = bodies[key][:at] + draw.choice(scraps) + bodies[key][at + draw.choice([0, 0, 1, 3]) :]
+    rows = explode_pages(raw_log(spark, *(page(*item) for item in bodies.items())).repartition(4)).collect()
+    assert len(rows) > 500
+    assert_round_trip(rows, bodies)
+
+
 def test_the_sample_log_survives_the_split(spark, data_root):
     folder = str(data_root / "sf0.01")
     rows = queries.explode_pages(spark, folder).collect()
