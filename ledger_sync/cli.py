@@ -14,7 +14,7 @@ from ledger_sync.operators.keyed import union_all
 from ledger_sync.plans.download import Feed, IncompleteLoad, download, require_complete, sync
 from ledger_sync.plans.landing import refresh_tokens
 from ledger_sync.plans.loading import LoadOptions, load_pages, stopped_accounts
-from ledger_sync.session import build_session
+from ledger_sync.session import build_session, temporary_tables
 from ledger_sync.sources.files import read_parquet
 from ledger_sync.sources.service import DEFAULT_PAGES, HttpService, RecordedService
 from ledger_sync.sources.tables import Tables
@@ -59,6 +59,7 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     require_complete(union_all([sync(warehouse, feed, entity, options=options) for entity in _entities(arguments)]))
 
 
+@temporary_tables()
 def _download(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Download pages into the raw log only."""
     for entity in _entities(arguments):

@@ -48,7 +48,8 @@ def _trigrams() -> Column:
 def _signatures(names: DataFrame, threshold: float) -> DataFrame:
     """One row per name and pair of its rarest trigrams, with the most trigrams (``reach``) it can share from there.
 
-    A trigram that no other name of the issuer has can pair with nothing, and most names are ruled out by those.
+    A name has ``size`` trigrams, of which a similar name must have at least ``needed``. Only those that are
+    ``shared`` with some other name of the issuer can count, which rules most names out at once.
     """
     grams = names.selectExpr("name_id", "size(grams) AS size", "explode(grams) AS gram")
     # A name so short that one shared trigram can be enough also pairs each trigram with itself.

@@ -19,6 +19,8 @@ FULL_PAGE = 40
 # The same page landing again within this time is a retry, not a new download.
 RETRY_WINDOW = "interval 600 seconds"
 
+LOSS_REASONS = ("many_tags", "not_scalar", "too_long", "bad_id")
+
 
 def audit_pages(raw: DataFrame, entity: Entity) -> DataFrame:
     """Each of the entity's pages with its ``shape``, its ``error`` text, and counts of its documents.
@@ -97,8 +99,7 @@ def schema_drift(raw: DataFrame, entity: Entity) -> DataFrame:
 def lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
     """How many values flattening turns into null, per account, field and ``reason``.
 
-    The reasons are ``many_tags``, ``not_scalar``, ``too_long`` and ``bad_id``. A value that is missing, null or
-    empty loses nothing.
+    The first of ``LOSS_REASONS`` that applies counts. A value that is missing, null or empty loses nothing.
     """
     id_index = entity.fields.index("id")
 
@@ -121,15 +122,16 @@ def lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
     values = (
         documents.withColumn("bad_id", bad_id)
         .select("account", "resource", "import_id", "bad_id", "content.n_tags", F.posexplode("content.losses"))
+        .withColumnRenamed("col", "loss")
         .withColumn("field", _text_array(entity.fields)[F.col("pos")])
     )
     reason = F.expr(
         """CASE WHEN field = 'tags' AND n_tags > 1 THEN 'many_tags' WHEN field = 'tags' AND n_tags = 0 THEN NULL
-           WHEN field = 'id' AND bad_id THEN 'bad_id' ELSE col END"""
+           WHEN field = 'id' AND bad_id THEN 'bad_id' ELSE loss END"""
     )
     return (
         values.withColumn("reason", reason)
-        .where(F.col("reason") != J.WIDE_MARK)
+        .where(F.col("reason").isin(*LOSS_REASONS))
         .groupBy("account", "resource", "field", "reason")
         .agg(
             F.count("*").alias("lost"),
