@@ -3,7 +3,7 @@
 Pages are parsed into variants, which keep each value's JSON type and tolerate elements of mixed types.
 A variant holds a number with an exponent or more than 38 digits (a *wide* number) as a double and so may lose
 digits. :func:`field_text` therefore answers such a value with ``WIDE_MARK``, which asks for the page to be
-read again through :func:`mark_wide_numbers`. Ordinary pages never pay for that rewrite.
+read again through :func:`parse_page_exactly`. Ordinary pages never pay for that.
 """
 
 from collections.abc import Callable, Sequence
@@ -64,6 +64,19 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def parse_page(body: Column) -> Column:
+    """A body as a variant, null if it is missing or malformed.
+
+    The parser also gives up at a number of over a thousand digits, so what it rejects gets a second chance.
+    """
+    return F.coalesce(F.try_parse_json(body), parse_page_exactly(body))
+
+
+def parse_page_exactly(body: Column) -> Column:
+    """A body as a variant in which the wide numbers are marked strings."""
+    return F.try_parse_json(mark_wide_numbers(body))
+
+
 def documents(page: Column) -> Column:
     """The elements of a parsed page. Any value but an array is one document; an unparsed page gives null."""
     return F.coalesce(page.try_cast("array<variant>"), F.when(F.isnotnull(page), F.array(page)))
@@ -83,7 +96,7 @@ def document_texts(body: Column) -> Column:
     """
     copied = F.from_json(body, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     delicate = body.contains('"{') | body.contains(r'"\u007') | body.rlike(_BARE_FRACTION)
-    variants = let(F.try_parse_json(mark_wide_numbers(body)), documents)
+    variants = let(parse_page_exactly(body), documents)
     printed = F.transform(variants, lambda document: unmark_wide_numbers(F.to_json(document)))
     objects = each(F.array(copied), "texts -> if(forall(texts, text -> startswith(text, '{')), texts, NULL)")
     return F.coalesce(F.when(~delicate, F.get(objects, 0)), printed)
@@ -98,7 +111,8 @@ def json_type(value: Column) -> Column:
     """One of ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``."""
     names = F.expr("map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')")
     code = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.try_element_at(names, code), F.when(F.isnotnull(value), "number"))
+    named = F.coalesce(F.try_element_at(names, code), F.when(F.isnotnull(value), "number"))
+    return F.when((code == "STR") & value.try_cast("string").startswith(WIDE_MARK), "number").otherwise(named)
 
 
 def member(value: Column, key: str) -> Column:

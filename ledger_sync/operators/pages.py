@@ -28,7 +28,7 @@ def select_imports(raw: DataFrame, resource: str, first: int | None = None, last
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``parsed``: ``response_json`` as a variant, null if it is missing or malformed."""
     J.allow_repeated_keys(pages.sparkSession)
-    return pages.withColumn("parsed", F.try_parse_json("response_json"))
+    return pages.withColumn("parsed", J.parse_page(F.col("response_json")))
 
 
 def read_pages(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
@@ -126,5 +126,5 @@ def _field_reader(fields: tuple[str, ...], tags: TagRule) -> Callable[[Column],
 def _two_tries(read: Callable[[Column], Column]) -> tuple[Column, Column]:
     """Building these expressions takes longer than running a small batch, so a stream builds them only once."""
     content = F.col("content")
-    exact = J.let(F.try_parse_json(J.mark_wide_numbers(F.col("response_json"))), read)
+    exact = J.let(J.parse_page_exactly(F.col("response_json")), read)
     return read(F.col("parsed")), F.when(content.cast("string").contains(J.WIDE_MARK), exact).otherwise(content)

@@ -24,8 +24,8 @@ from ledger_sync.sources.warehouse import Warehouse
 class Feed:
     """What to download, and from where.
 
-    ``accounts`` has ``account``, ``pages_to_request`` and ``user_agent``; ``pages`` stands in for a null page
-    count. ``pauses`` gives the seconds between an account's requests for a resource.
+    ``accounts`` has one row per ``account``, with ``pages_to_request`` and ``user_agent``; ``pages`` stands in
+    for a null page count. ``pauses`` gives the seconds between an account's requests for a resource.
     """
 
     service: Service

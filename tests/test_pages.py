@@ -13,7 +13,7 @@ from ledger_sync.entities import json_key
 from ledger_sync.operators import queries
 from ledger_sync.operators.duckdb_sql import DOCUMENT_KINDS
 from ledger_sync.operators.pages import explode_pages, flatten, select_imports
-from tests.support import bag, page, raw_log, run_sql, values
+from tests.support import bag, page, raw_log, run_sql, values, write_tables
 
 FRACTIONS = st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(
@@ -136,6 +136,16 @@ def test_wide_numbers_keep_every_digit(spark):
     assert staged_as(spark, "subtotal", cases) == cases
 
 
+def test_a_wide_number_is_still_reported_as_a_number(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_imports=[page(1, '[{"subtotal": 1e3}, {"subtotal": "1e3"}]')])
+    assert values(queries.json_scalar(spark, folder), "json_type", "text") == [("number", "1000"), ("string", "1e3")]
+
+
+def test_a_number_of_thousands_of_digits_does_not_cost_its_page(spark):
+    raw = raw_log(spark, page(1, f'[{{"id": 1, "total": {"7" * 3000}}}, {{"id": 2}}]'))
+    assert values(flatten(raw, INVOICES), "id", "total") == [("1", None), ("2", None)]
+
+
 def test_only_a_single_tag_is_kept_unless_tags_are_joined(spark):
     cases = {
         "[]": (None, None),

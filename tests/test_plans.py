@@ -50,8 +50,9 @@ def test_pages_become_typed_rows_in_one_stage_with_one_regular_parse(raw):
     for rows in (accepted_rows(flatten(raw, INVOICES), INVOICES), check_pages(raw, INVOICES)):
         plan = executed_plan(rows)
         assert "Exchange" not in plan and "Python" not in plan
-        # The second parse is the one that only pages with wide numbers reach.
-        assert plan.count("parseJson") == 2
+        assert plan.count("parseJson(response_json") == 1
+        # Only rejected pages and those with wide numbers reach the two parses of a rewritten body.
+        assert plan.count("parseJson") == 3
 
 
 def test_typing_reads_only_the_fields_of_the_ledger(spark, tables):

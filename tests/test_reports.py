@@ -40,7 +40,7 @@ def test_every_kind_of_lost_value_is_counted_and_empty_ones_are_not(spark):
 
 
 def test_a_repeated_json_key_drifts_by_its_last_value(spark):
-    raw = raw_log(spark, page(1, '[{"num": 1, "number": "a", "number": null, "Total": 1e3}, 7]'))
+    raw = raw_log(spark, page(1, f'[{{"num": {"1" * 3000}, "number": "a", "number": null, "Total": 1e3}}, 7]'))
     assert values(feed.schema_drift(raw, INVOICES), "json_key", "json_type", "documents", "staged") == [
         ("Total", "number", 1, False),
         ("num", "number", 1, False),
