@@ -22,6 +22,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader of its own, each stream would compile everything again whenever it starts.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# For a local master only. A cluster has its own JVM options, and a file system that is worth listing in parallel.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 _temporary_paths: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary_paths", default=None)
@@ -29,7 +37,8 @@ _temporary_paths: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in a session made elsewhere."""
-    builder = SparkSession.builder.appName("ledger-sync").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("ledger-sync").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
