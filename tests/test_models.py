@@ -90,6 +90,17 @@ def test_an_expense_without_clues_gets_the_most_common_tag(spark):
     assert values(suggest_tags(frame(spark, EXPENSES.staging_schema, rows[3:]), CUTOFF)) == []
 
 
+def test_a_word_that_goes_with_every_tag_is_no_clue(spark):
+    examples = [
+        staged(at, id=at, subject_id=at, issued_on="2024-01-01", tags=f"project {at}", description="invoice")
+        for at in range(300)
+    ]
+    asked = [staged(1000, id=1000, subject_id="new", description="invoice"), staged(1001, id=1001, subject_id="new")]
+    suggestions = suggest_tags(frame(spark, EXPENSES.staging_schema, examples + asked), CUTOFF)
+    with_the_word, without = values(suggestions, "suggested_tag", "confidence")
+    assert with_the_word == without
+
+
 def test_planted_oddities_rank_first_with_their_reasons(spark):
     def expense(id_source, **changes):
         usual = {
