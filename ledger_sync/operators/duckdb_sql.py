@@ -72,6 +72,23 @@ def current(entity: Entity) -> str:
         QUALIFY row_number() OVER (PARTITION BY account, id_source ORDER BY import_id DESC, pos DESC) = 1)"""
 
 
+def lines(entity: Entity, fields: Sequence[str] = ()) -> str:
+    """The typed lines of each raw document's last version, beside its ledger values and the texts of ``fields``."""
+    name, quantity, unit_price, vat_rate = (
+        field_text(f"json_extract(line, '$.{key}')") for key in ("name", "quantity", "unit_price", "vat_rate")
+    )
+    return f"""(WITH versions AS (
+            SELECT * EXCLUDE (doc), json_extract(doc, '$.lines[*]') AS items
+            FROM {typed(entity, staged(entity, fields=(*entity.ledger_fields, *fields)))} WHERE id_source IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY account, id_source ORDER BY import_id DESC, pos DESC) = 1),
+        texts AS (
+            SELECT *, {name} AS name, {quantity} AS quantity_text, {unit_price} AS price_text, {vat_rate} AS rate_text
+            FROM (SELECT *, generate_subscripts(items, 1)::INT AS line_no, unnest(items) AS line FROM versions))
+        SELECT *, {number("quantity_text")} AS quantity, {number("price_text")} AS unit_price,
+            {number("rate_text")} AS vat_rate, round(quantity * unit_price, 2)::DECIMAL(38, 2) AS amount
+        FROM texts)"""
+
+
 def newest_tokens(log: str = "token_log") -> str:
     return f"""(SELECT * FROM {log}
         QUALIFY row_number() OVER (PARTITION BY account ORDER BY crtd_dt DESC NULLS FIRST, token_id DESC) = 1)"""

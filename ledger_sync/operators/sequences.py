@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledger_sync.operators.ids import assign_ids
+
 BLOCK_BITS = 12
 
 
@@ -39,6 +41,17 @@ def with_previous(
     )
 
 
+def with_neighbour(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Every row but the first of its key, with the ``values`` of the row before it as the struct ``previous``.
+
+    This is for an order that may be too sparse to cut into blocks. It numbers the rows in one range-partitioned
+    sort, which cuts a large key like any other stretch of rows, and joins each with the number below.
+    """
+    placed = assign_ids(rows, [*keys, *order], "_number")
+    below = placed.select((F.col("_number") + 1).alias("_number"), *keys, F.struct(*values).alias("previous"))
+    return placed.join(below, ["_number", *keys]).drop("_number")
+
+
 def number_runs(
     rows: DataFrame,
     keys: Sequence[str],

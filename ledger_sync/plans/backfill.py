@@ -7,24 +7,12 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity
 from ledger_sync.functions import json_values as J
-from ledger_sync.functions import money
 from ledger_sync.functions.casts import timestamp_literal, to_number
-from ledger_sync.operators.current import DOCUMENT, current_documents
 from ledger_sync.operators.keyed import all_set, join_per_key, last_per_key
-from ledger_sync.operators.pages import (
-    explode_content,
-    field_texts,
-    flatten,
-    name_fields,
-    read_documents,
-    read_pages,
-    select_imports,
-)
+from ledger_sync.operators.pages import explode_content, field_texts, flatten, name_fields, read_pages, select_imports
 from ledger_sync.operators.validate import accepted_rows, type_rows
 from ledger_sync.schemas import ARRIVAL
 
-LINE_FIELDS = ("name", "quantity", "unit_price", "vat_rate")
-
 
 def restore_tags(ledger: DataFrame, raw: DataFrame, entity: Entity, now: datetime, actor: str) -> DataFrame:
     """Give each ledger row all the tags of its key's last accepted document, and say what happened.
@@ -78,20 +66,3 @@ def add_currency(ledger: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame
     )
     agrees = F.when(F.isnotnull("source_import_id"), F.equal_null("source_subtotal", "subtotal"))
     return join_per_key(ledger, sources, entity.key, "left").withColumn("amount_agrees", agrees).drop("source_subtotal")
-
-
-def line_items(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The typed lines of each document's last version, numbered from 1, with quantity times price as ``amount``."""
-
-    def read(document: Column) -> Column:
-        lines = F.when(J.array_length(document.lines) > 0, field_texts(document.lines, LINE_FIELDS))
-        return F.struct(J.field_text(document.id).alias("id"), lines.alias("lines"))
-
-    documents = read_documents(select_imports(raw, entity.resource), ["id", "lines"], read)
-    lines = current_documents(documents.select("*", "content.*"), ["import_id", "lines"]).select(
-        *DOCUMENT, "import_id", F.posexplode("lines").alias("index", "line")
-    )
-    line_texts = (f"line[{at}] AS {name}" for at, name in enumerate(LINE_FIELDS))
-    texts = lines.selectExpr(*DOCUMENT, "index + 1 AS line_no", "import_id", *line_texts)
-    typed = texts.withColumns({name: to_number(name) for name in LINE_FIELDS if name != "name"})
-    return typed.withColumn("amount", money.product_to_cents(F.col("quantity"), F.col("unit_price")))

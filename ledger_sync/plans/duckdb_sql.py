@@ -1,16 +1,18 @@
 """What the batch jobs return, as DuckDB SQL over views named like the tables. The tests compare both."""
 
 from ledger_sync.entities import EXPENSES, INVOICES, Entity
-from ledger_sync.functions.duckdb_sql import day, field_text, joined_tags, number, token, whole_number
+from ledger_sync.functions.duckdb_sql import day, joined_tags, number, token, whole_number
 from ledger_sync.operators.duckdb_sql import (
     INVOICE_PAYLOAD,
     KEYED_INVOICES,
+    lines,
     member,
     merged,
     newest_tokens,
     staged,
     typed,
 )
+from ledger_sync.quality.duckdb_sql import VANISHED_DOCUMENTS
 
 _LOAD_TIME = "TIMESTAMP '2025-07-01'"
 
@@ -243,24 +245,11 @@ SELECT expense_id, l.id_source, l.subtotal, import_id AS source_import_id, curre
 FROM expense_ledger l LEFT JOIN sources d ON l.id_source = d.id_source
 """
 
-_LINE_TEXTS = ", ".join(
-    field_text(f"json_extract(line, '$.{key}')") + f" AS {key}_text"
-    for key in ("name", "quantity", "unit_price", "vat_rate")
-)
+_LINE_COLUMNS = "account, id_source, line_no, import_id, name, quantity, unit_price, vat_rate, amount"
 
-INVOICE_LINES = f"""
-WITH invoices AS (
-    SELECT account, id_source, import_id, json_extract(doc, '$.lines[*]') AS items
-    FROM {typed(INVOICES, staged(INVOICES))} WHERE id_source IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account, id_source ORDER BY import_id DESC, pos DESC) = 1),
-texts AS (
-    SELECT *, {_LINE_TEXTS}
-    FROM (SELECT *, generate_subscripts(items, 1)::INT AS line_no, unnest(items) AS line FROM invoices))
-SELECT account, id_source, line_no, import_id, name_text AS name, {number("quantity_text")} AS quantity,
-    {number("unit_price_text")} AS unit_price, {number("vat_rate_text")} AS vat_rate,
-    round(quantity * unit_price, 2)::DECIMAL(38, 2) AS amount
-FROM texts
-"""
+INVOICE_LINES = f"SELECT {_LINE_COLUMNS} FROM {lines(INVOICES)}"
+
+EXPENSE_LINES = f"SELECT {_LINE_COLUMNS} FROM {lines(EXPENSES)}"
 
 INVOICE_HISTORY = f"""
 WITH sightings AS (
@@ -290,6 +279,19 @@ WINDOW alike AS (PARTITION BY id_source, your_name,
     CASE WHEN id_source IS NULL OR your_name IS NULL THEN row({INVOICE_PAYLOAD}) END)
 """
 
+RETIRE_VANISHED_EXPENSES = f"""
+WITH gone AS (SELECT id_source FROM ({VANISHED_DOCUMENTS}) WHERE resource = 'expenses'),
+marked AS (
+    SELECT *, coalesce(id_source IN (FROM gone), false) AND del_flg IS DISTINCT FROM 'Y' AS retired FROM expense_ledger)
+SELECT expense_id, id_source, deletion_type, del_flg, deleted_dt, client_checked_flg, upd_dt, upd_by, crtd_dt, crtd_by,
+    retired
+FROM marked WHERE NOT retired
+UNION ALL
+SELECT expense_id, id_source, 'vanished', 'Y', {_LOAD_TIME}, client_checked_flg, {_LOAD_TIME}, 'cleanup', crtd_dt,
+    coalesce(crtd_by, 'cleanup'), retired
+FROM marked WHERE retired
+"""
+
 RAW_LOG_COMPACTION = """
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY account, resource, page ORDER BY import_id)

@@ -1,9 +1,13 @@
-"""Removing what repeated loads leave behind: doubled ledger rows, and pages that landed again unchanged."""
+"""Tidying what repeated loads leave behind: doubled and outdated ledger rows, and pages that landed again unchanged."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_sync.entities import Entity
+from ledger_sync.entities import EXPENSES, Entity
+from ledger_sync.functions.casts import timestamp_literal
+from ledger_sync.operators.audit import stamp_update
 from ledger_sync.operators.keyed import all_set, join_per_key
 from ledger_sync.operators.sequences import id_block, number_runs
 from ledger_sync.schemas import RAW_LOG
@@ -42,6 +46,21 @@ def remove_duplicates(ledger: Ledger) -> DataFrame:
     return marked
 
 
+def soft_delete(expenses: DataFrame, gone: DataFrame, reason: str, now: datetime, actor: str | None) -> DataFrame:
+    """Mark the expense ledger's rows with an ``id_source`` in ``gone`` as deleted, and say which were ``retired``.
+
+    A row that is deleted already keeps its reason and time, so running the job again changes nothing.
+    """
+    ids = gone.select(*EXPENSES.key, F.lit(True).alias("retired")).distinct()
+    rows = join_per_key(expenses, ids.where(all_set(EXPENSES.key)), EXPENSES.key, "left").withColumn(
+        "retired", F.expr("retired IS NOT NULL AND del_flg IS DISTINCT FROM 'Y'")
+    )
+    clock = F.when(F.col("retired"), timestamp_literal(now))
+    marks = {"deletion_type": F.lit(reason), "del_flg": F.lit("Y"), "deleted_dt": F.col("upd_dt")}
+    stamped = stamp_update(rows, clock, actor, upd_by="actor")
+    return stamped.withColumns({name: F.nvl2(clock, mark, name) for name, mark in marks.items()})
+
+
 def compact_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw log into ``(bodies, sightings)``, from which :func:`restore_log` rebuilds it.
 

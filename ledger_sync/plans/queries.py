@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import ENTITIES, EXPENSES, INVOICES, RESOURCES, Entity
 from ledger_sync.operators.keyed import union_all
+from ledger_sync.operators.lines import line_items
 from ledger_sync.operators.validate import type_rows
 from ledger_sync.plans import backfill, download, history, housekeeping, landing, loading, preview, repair
 from ledger_sync.plans.loading import LoadOptions
+from ledger_sync.quality.reconcile import vanished_documents
 from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import materialize, run_together
 from ledger_sync.sources.ledger import Ledger
@@ -211,8 +213,9 @@ def backfill_tags(
     """Restore the invoice tags that the one-tag rule lost, store the ledger, and give each row's outcome."""
     tables, warehouse = _open(spark, data_dir, out_dir)
     ledger = warehouse.ledger(INVOICES)
+    version = ledger.store.next_version()
     restored = materialize(backfill.restore_tags(ledger.read(), tables.raw_log(), INVOICES, now, actor))
-    ledger.overwrite(restored)
+    ledger.overwrite(restored, version=version)
     return restored.select("invoice_id", "tags", "upd_dt", "upd_by", "outcome")
 
 
@@ -227,8 +230,12 @@ def backfill_currency(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the line items of each invoice's last version in the raw log."""
-    tables, warehouse = _open(spark, data_dir, out_dir)
-    return warehouse.save("invoice_lines", lines=backfill.line_items(tables.raw_log(), INVOICES))["lines"]
+    return _store_lines(spark, data_dir, out_dir, INVOICES)
+
+
+def expense_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return the line items of each expense's last version in the raw log."""
+    return _store_lines(spark, data_dir, out_dir, EXPENSES)
 
 
 def invoice_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,6 +252,19 @@ def ledger_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return marked.select("invoice_id", "kept_id", "group_size", "removed")
 
 
+def retire_vanished_expenses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = LOAD_TIME, actor: str = "cleanup"
+) -> DataFrame:
+    """Soft-delete the expenses that the service no longer lists, store the ledger, and give each row's marks."""
+    tables, warehouse = _open(spark, data_dir, out_dir)
+    ledger = warehouse.ledger(EXPENSES)
+    version = ledger.store.next_version()
+    vanished = vanished_documents(tables.raw_log(), tables.recorded_pages(), [EXPENSES.resource])
+    marked = materialize(housekeeping.soft_delete(ledger.read(), vanished, "vanished", now, actor))
+    ledger.overwrite(marked, version=version)
+    return marked.drop(*EXPENSES.payload)
+
+
 def raw_log_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw log with each unchanged body only once, and say what every kept body stands for."""
     tables, warehouse = _open(spark, data_dir, out_dir)
@@ -277,5 +297,10 @@ def _replay(spark: SparkSession, data_dir: str, out_dir: str | None, entity: Ent
     return ledger.read()
 
 
+def _store_lines(spark: SparkSession, data_dir: str, out_dir: str | None, entity: Entity) -> DataFrame:
+    tables, warehouse = _open(spark, data_dir, out_dir)
+    return warehouse.save(f"{entity.name}_lines", lines=line_items(tables.raw_log(), entity))["lines"]
+
+
 def _fingerprint(body: str) -> list:
     return [F.octet_length(body).cast("bigint").alias("body_bytes"), F.sha2(body, 256).alias("body_sha256")]

@@ -14,8 +14,10 @@ from ledger_sync.functions.duckdb_sql import (
 from ledger_sync.operators.duckdb_sql import (
     INVOICE_PAYLOAD,
     KEYED_INVOICES,
+    current,
     documents,
     from_both_stagings,
+    lines,
     member,
     staged,
     typed,
@@ -222,3 +224,38 @@ SELECT your_name, count(*) FILTER (b.here IS NULL) AS source_only, count(*) FILT
 FROM listed l FULL JOIN booked b USING (id_source, your_name)
 WHERE id_source IS NOT NULL AND your_name IS NOT NULL GROUP BY ALL
 """
+
+DOWNLOAD_COVERAGE = f"""
+SELECT account, resource, coalesce(pages_to_request, 3) AS pages_requested, max(page) AS pages_needed,
+    sum(size)::BIGINT AS documents, coalesce(sum(size) FILTER (page > coalesce(pages_to_request, 3)), 0)::BIGINT
+        AS documents_missed
+FROM (SELECT *, json_array_length({exact_json("body")}) AS size FROM api_pages) JOIN api_accounts USING (account)
+WHERE resource IN ('invoices', 'expenses') AND http_status BETWEEN 200 AND 299 AND size > 0
+GROUP BY account, resource, pages_to_request
+"""
+
+_LINE_AMOUNTS = "resource, account, id_source, import_id, subtotal, amount"
+
+LINE_TOTAL_MISMATCHES = f"""
+SELECT resource, account, id_source, import_id, subtotal, count(*) AS lines,
+    count(*) - count(amount) AS unreadable_lines, coalesce(sum(amount), 0) AS lines_total,
+    subtotal - lines_total AS difference
+FROM (SELECT {_LINE_AMOUNTS} FROM {lines(INVOICES)} UNION ALL SELECT {_LINE_AMOUNTS} FROM {lines(EXPENSES)})
+GROUP BY resource, account, id_source, import_id, subtotal HAVING 100 * abs(difference) > count(*)
+"""
+
+REUSED_INVOICE_NUMBERS = """
+WITH entries AS (
+    SELECT * FROM invoice_ledger WHERE id_source IS NOT NULL AND your_name IS NOT NULL
+    QUALIFY invoice_id = max(invoice_id) OVER (PARTITION BY id_source, your_name))
+SELECT invoice_id, your_name, num, id_source, issued_on, min(id_source) OVER alike AS first_id_source,
+    count(*) OVER alike AS uses
+FROM entries WHERE num IS NOT NULL WINDOW alike AS (PARTITION BY your_name, num) QUALIFY id_source > first_id_source
+"""
+
+SUPPLIER_BANK_CHANGES = f"""
+SELECT account, id_source, supplier_registration_no, status, iban, lag(iban) OVER entered AS previous_iban,
+    lag(id_source) OVER entered AS previous_id_source
+FROM {current(EXPENSES)} WHERE supplier_registration_no IS NOT NULL AND iban IS NOT NULL
+WINDOW entered AS (PARTITION BY account, supplier_registration_no ORDER BY id_source) QUALIFY iban <> previous_iban
+"""

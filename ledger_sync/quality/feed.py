@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity, json_key
 from ledger_sync.functions import json_values as J
+from ledger_sync.functions import money
 from ledger_sync.functions.casts import to_number, whole_hours
 from ledger_sync.operators import pages
+from ledger_sync.operators.current import DOCUMENT
 from ledger_sync.operators.keyed import all_set, join_per_key, union_all
+from ledger_sync.operators.lines import line_items
 from ledger_sync.operators.sequences import id_block, number_runs, with_previous
 from ledger_sync.operators.validate import type_rows
 from ledger_sync.session import checkpoint
@@ -141,6 +144,26 @@ def lost_values(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def line_total_mismatches(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The documents whose lines do not add up to the subtotal that the ledger books, with the ``difference``.
+
+    Rounding may account for a cent per line. A line without a readable amount adds nothing and is counted in
+    ``unreadable_lines``. Documents without lines or without a readable subtotal cannot be checked.
+    """
+    totals = (
+        line_items(raw, entity, ["subtotal"])
+        .groupBy(*DOCUMENT, "import_id", "subtotal")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.isnull("amount")).alias("unreadable_lines"),
+            money.total("amount").alias("lines_total"),
+        )
+        .withColumn("subtotal", to_number("subtotal"))
+    )
+    compared = totals.withColumn("difference", money.subtract(F.col("subtotal"), F.col("lines_total")))
+    return compared.where("abs(difference) > lines * 0.01")
+
+
 def token_at_import(raw: DataFrame, token_log: DataFrame) -> DataFrame:
     """The account's newest token when each page landed: its id, its age and whether it was ``usable``.
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import INVOICES, Entity
 from ledger_sync.functions import money
-from ledger_sync.operators.ids import assign_ids
+from ledger_sync.operators.current import current_entries
 from ledger_sync.operators.keyed import all_set, join_per_key
-from ledger_sync.operators.sequences import id_block, with_previous
+from ledger_sync.operators.sequences import id_block, with_neighbour, with_previous
 from ledger_sync.schemas import AUDIT
 
 
@@ -62,10 +62,15 @@ def number_gaps(invoices: DataFrame) -> DataFrame:
         .selectExpr("your_name", "series", "try_cast(substr(num, length(series) + 1) AS bigint) AS counter")
         .distinct()
     )
-    # Counters may lie anywhere in 18 digits, so neighbours come from one range-partitioned sort, not from blocks.
-    placed = assign_ids(numbers, ["your_name", "series", "counter"], "place")
-    below = placed.selectExpr("place + 1 AS place", "your_name", "series", "counter AS previous")
-    neighbours = placed.join(below, ["place", "your_name", "series"])
-    return neighbours.where("counter - previous > 1").selectExpr(
-        "your_name", "series", "previous + 1 AS gap_from", "counter - 1 AS gap_to", "counter - previous - 1 AS missing"
-    )
+    neighbours = with_neighbour(numbers, ["your_name", "series"], ["counter"], ["counter"])
+    gaps = neighbours.selectExpr("your_name", "series", "previous.counter + 1 AS gap_from", "counter - 1 AS gap_to")
+    return gaps.withColumn("missing", F.expr("gap_to - gap_from + 1")).where("missing > 0")
+
+
+def reused_numbers(invoices: DataFrame) -> DataFrame:
+    """The invoices that repeat a number which their issuer had already given to the invoice ``first_id_source``."""
+    number = ["your_name", "num"]
+    numbered = current_entries(invoices, INVOICES, ["invoice_id", "num", "issued_on"]).where("num IS NOT NULL")
+    uses = numbered.groupBy(*number).agg(F.min("id_source").alias("first_id_source"), F.count("*").alias("uses"))
+    repeats = join_per_key(numbered, uses.where("uses > 1"), number).where("id_source != first_id_source")
+    return repeats.select("invoice_id", *number, "id_source", "issued_on", "first_id_source", "uses")

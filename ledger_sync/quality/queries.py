@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_sync.entities import ENTITIES, INVOICES
+from ledger_sync.entities import ENTITIES, EXPENSES, INVOICES
 from ledger_sync.operators.keyed import per_resource, union_all
 from ledger_sync.quality import feed, ledgers, reconcile, staging
 from ledger_sync.sources.files import spread
@@ -32,6 +32,12 @@ def lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(feed.lost_values(raw, entity) for entity in ENTITIES)
 
 
+def line_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices and expenses whose lines do not add up to their subtotal."""
+    raw = Tables(spark, data_dir).raw_log()
+    return per_resource(lambda entity: feed.line_total_mismatches(raw, entity))
+
+
 def token_at_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token that was newest when each page landed, and its age."""
     tables = Tables(spark, data_dir)
@@ -49,6 +55,11 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stale_overwrites(Tables(spark, data_dir).staging(INVOICES), INVOICES)
 
 
+def supplier_bank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expenses with which a supplier's bank account changed."""
+    return staging.bank_account_changes(Tables(spark, data_dir).staging(EXPENSES))
+
+
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill, width and variety of all staged fields."""
     tables = Tables(spark, data_dir)
@@ -77,6 +88,17 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledgers.number_gaps(Tables(spark, data_dir).ledger(INVOICES))
 
 
+def reused_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that repeat the number of an earlier invoice of their issuer."""
+    return ledgers.reused_numbers(Tables(spark, data_dir).ledger(INVOICES))
+
+
+def download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that each account's page limit leaves out, and the limit that would get them all."""
+    tables = Tables(spark, data_dir)
+    return reconcile.download_coverage(tables.accounts(), tables.recorded_pages())
+
+
 def vanished_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded documents that the service no longer lists."""
     tables = Tables(spark, data_dir)

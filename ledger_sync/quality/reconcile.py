@@ -1,21 +1,24 @@
 """Comparing what was loaded with what the service lists now."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import INVOICES, RESOURCES
 from ledger_sync.functions import money
 from ledger_sync.functions.casts import to_whole_number
+from ledger_sync.functions.json_values import array_length
 from ledger_sync.operators import pages
 from ledger_sync.operators.current import current_entries, identified
 from ledger_sync.operators.keyed import all_set, join_per_key, last_per_key
 from ledger_sync.operators.validate import type_rows
 from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import checkpoint
-from ledger_sync.sources.service import is_success
+from ledger_sync.sources.service import DEFAULT_PAGES, is_success
 
 
-def vanished_documents(raw: DataFrame, responses: DataFrame) -> DataFrame:
+def vanished_documents(raw: DataFrame, responses: DataFrame, resources: Sequence[str] = RESOURCES) -> DataFrame:
     """Documents in the raw log that the service no longer lists; the merge would never delete them.
 
     Absence only proves something if every page of the listing came back as a JSON array, and only for ids within
@@ -23,7 +26,7 @@ def vanished_documents(raw: DataFrame, responses: DataFrame) -> DataFrame:
     """
     listing = ["account", "resource"]
     document = [*listing, "id_source"]
-    known = F.col("resource").isin(*RESOURCES)
+    known = F.col("resource").isin(*resources)
 
     answers = pages.read_fields(_as_pages(responses.where(known)), ["id"])
     ids = F.when(is_success() & F.isnotnull("elements"), F.transform("content", lambda row: to_whole_number(row[0])))
@@ -66,5 +69,26 @@ def reconcile_invoices(ledger: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def download_coverage(accounts: DataFrame, responses: DataFrame, default_pages: int = DEFAULT_PAGES) -> DataFrame:
+    """What each account's page limit leaves out, which a download never notices.
+
+    Gives each account and resource that lists ``documents`` with the ``documents_missed`` beyond the
+    ``pages_requested``, and the ``pages_needed`` to get them all. Only good pages that are JSON arrays count.
+    """
+    good = responses.where(is_success() & F.col("resource").isin(*RESOURCES))
+    sizes = pages.parse_pages(_as_pages(good)).withColumn("size", array_length(F.col("parsed")))
+    limits = accounts.select("account", F.coalesce("pages_to_request", F.lit(default_pages)).alias("pages_requested"))
+    return (
+        join_per_key(sizes.select("account", "resource", "page", "size"), limits, ["account"])
+        .groupBy("account", "resource", "pages_requested")
+        .agg(
+            F.expr("max(if(size > 0, page, NULL)) AS pages_needed"),
+            F.expr("sum(size) AS documents"),
+            F.expr("sum(if(page > pages_requested, size, 0)) AS documents_missed"),
+        )
+        .where("documents > 0")
+    )
+
+
 def _as_pages(responses: DataFrame) -> DataFrame:
     return responses.withColumnRenamed("body", "response_json").drop("url")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity
 from ledger_sync.functions.casts import to_date, to_instant, to_number
+from ledger_sync.operators.current import DOCUMENT, current_documents
 from ledger_sync.operators.keyed import all_set, join_per_key
+from ledger_sync.operators.sequences import with_neighbour
 from ledger_sync.operators.validate import accepted_rows, failures
 from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import checkpoint
@@ -39,6 +41,24 @@ def stale_overwrites(staged: DataFrame, entity: Entity) -> DataFrame:
     return versions.where("winner.updated_at < freshest.updated_at").selectExpr(*entity.key, *sides)
 
 
+def bank_account_changes(staged_expenses: DataFrame) -> DataFrame:
+    """The expenses to be paid to another IBAN than the one that the account last entered for that supplier.
+
+    A forged bill usually differs from the real ones in nothing else, so each change deserves a call before payment.
+    """
+    supplier = ["account", "supplier_registration_no"]
+    expenses = current_documents(staged_expenses, ["supplier_registration_no", "iban", "status"])
+    steps = with_neighbour(expenses.where(all_set([*supplier, "iban"])), supplier, ["id_source"], ["id_source", "iban"])
+    return steps.where("iban != previous.iban").selectExpr(
+        *DOCUMENT,
+        "supplier_registration_no",
+        "status",
+        "iban",
+        "previous.iban AS previous_iban",
+        "previous.id_source AS previous_id_source",
+    )
+
+
 def field_profile(staged: DataFrame, entity: Entity) -> DataFrame:
     """Each field's fill, readable numbers and dates, greatest length and estimated variety, in one scan."""
     value = F.col("value")

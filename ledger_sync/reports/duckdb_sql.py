@@ -2,7 +2,7 @@
 
 from ledger_sync.entities import EXPENSES, INVOICES
 from ledger_sync.functions.duckdb_sql import day, number
-from ledger_sync.operators.duckdb_sql import current
+from ledger_sync.operators.duckdb_sql import current, lines
 
 _BOOKED_REVENUE = """(
     SELECT * FROM (
@@ -62,15 +62,39 @@ FROM entries WHERE del_flg IS DISTINCT FROM 'Y' AND issued_on IS NOT NULL
 GROUP BY ROLLUP (year, tags, supplier_ic) HAVING count(*) > 0
 """
 
+_SUPPLY = ("taxable_fulfillment_due", "currency", "status")
+_LINE_COLUMNS = f"resource, account, issued_on, {', '.join(_SUPPLY)}, vat_rate, amount"
+
+TURNOVER_BY_VAT_RATE = f"""
+WITH traded AS (
+    SELECT {_LINE_COLUMNS} FROM {lines(INVOICES, _SUPPLY)}
+    WHERE document_type IS DISTINCT FROM 'proforma' AND status IS DISTINCT FROM 'cancelled'
+    UNION ALL SELECT {_LINE_COLUMNS} FROM {lines(EXPENSES, _SUPPLY)})
+SELECT account, date_trunc('month', coalesce({day("taxable_fulfillment_due")}, issued_on))::DATE AS month,
+    coalesce(upper(currency), 'unknown') AS currency, vat_rate, count(*) AS lines,
+    coalesce(sum(amount) FILTER (resource = 'invoices'), 0) AS sales,
+    coalesce(sum(amount) FILTER (resource = 'expenses'), 0) AS purchases
+FROM traded GROUP BY ALL
+"""
+
+_BAND = """CASE WHEN due_on >= DATE '2025-06-01' THEN 'not_due' WHEN due_on >= DATE '2025-06-01' - 30 THEN '1_30'
+    WHEN due_on >= DATE '2025-06-01' - 60 THEN '31_60' WHEN due_on >= DATE '2025-06-01' - 90 THEN '61_90'
+    WHEN due_on IS NOT NULL THEN 'over_90' ELSE 'unknown' END"""
+
 RECEIVABLES_AGING = f"""
-SELECT account, currency,
-    CASE WHEN due_on >= DATE '2025-06-01' THEN 'not_due' WHEN due_on >= DATE '2025-06-01' - 30 THEN '1_30'
-        WHEN due_on >= DATE '2025-06-01' - 60 THEN '31_60' WHEN due_on >= DATE '2025-06-01' - 90 THEN '61_90'
-        WHEN due_on IS NOT NULL THEN 'over_90' ELSE 'unknown' END AS band,
-    count(*) AS invoices, sum(amount) AS remaining, min(due_on) AS oldest_due_on
+SELECT account, currency, {_BAND} AS band, count(*) AS invoices, sum(amount) AS remaining, min(due_on) AS oldest_due_on
 FROM {OUTSTANDING_INVOICES} GROUP BY ALL
 """
 
+PAYABLES_AGING = f"""
+WITH unpaid AS (
+    SELECT account, coalesce(upper(c.currency), 'unknown') AS currency, {day("c.due_on")} AS due_on,
+        {number("total")} AS amount
+    FROM {current(EXPENSES)} c WHERE status IN ('open', 'sent', 'overdue') AND amount <> 0)
+SELECT account, currency, {_BAND} AS band, count(*) AS expenses, sum(amount) AS remaining, min(due_on) AS oldest_due_on
+FROM unpaid GROUP BY ALL
+"""
+
 PAYMENT_BEHAVIOUR = f"""
 SELECT client_registration_no, count(*) AS invoices, count(DISTINCT account) AS accounts,
     count(*) FILTER (delay > 0) AS late_invoices, avg(delay) AS mean_delay,

@@ -26,6 +26,11 @@ def monthly_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_result(tables.staging(INVOICES), tables.staging(EXPENSES))
 
 
+def turnover_by_vat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's sales and purchases per month, currency and VAT rate."""
+    return revenue.turnover_by_vat_rate(Tables(spark, data_dir).raw_log())
+
+
 def expense_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live expenses by year, tag and supplier, with subtotals."""
     return spending.expense_rollup(Tables(spark, data_dir).ledger(EXPENSES))
@@ -47,6 +52,11 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = date(202
     return receivables.aging(Tables(spark, data_dir).staging(INVOICES), as_of)
 
 
+def payables_aging(spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 1)) -> DataFrame:
+    """Each account's unpaid expenses in overdue bands."""
+    return receivables.aging(Tables(spark, data_dir).staging(EXPENSES), as_of, EXPENSES)
+
+
 def payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each client pays."""
     return receivables.payment_behaviour(Tables(spark, data_dir).staging(INVOICES))

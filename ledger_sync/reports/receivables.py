@@ -1,31 +1,36 @@
-"""What clients still owe, and how promptly they pay."""
+"""What is still to be paid, in either direction, and how promptly clients pay."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_sync.entities import INVOICES, Entity
 from ledger_sync.functions.casts import to_date, to_number
 from ledger_sync.operators.current import current_documents
 
 UNPAID_STATUSES = ("open", "sent", "overdue")
 
 
-def outstanding_amount() -> Column:
-    """What a staged invoice leaves to be paid, which may be negative; null if that is nothing."""
-    return F.when(F.col("status").isin(*UNPAID_STATUSES), F.nullifzero(to_number("remaining_amount")))
+def outstanding_amount(field: str = "remaining_amount") -> Column:
+    """What a staged document leaves to be paid, which may be negative; null if that is nothing."""
+    return F.when(F.col("status").isin(*UNPAID_STATUSES), F.nullifzero(to_number(field)))
 
 
 def currency_code() -> Column:
     return F.expr("coalesce(upper(currency), 'unknown')")
 
 
-def aging(staged: DataFrame, as_of: date) -> DataFrame:
-    """Each account's outstanding invoices per currency, in bands of days overdue on a given day."""
-    invoices = current_documents(staged, ["status", "remaining_amount", "currency", "due_on"]).select(
+def aging(staged: DataFrame, as_of: date, entity: Entity = INVOICES) -> DataFrame:
+    """Each account's outstanding documents per currency, in bands of days overdue on a given day.
+
+    Expenses have no remaining amount, so an unpaid one counts with its whole total.
+    """
+    owed = "remaining_amount" if "remaining_amount" in entity.fields else "total"
+    documents = current_documents(staged, ["status", owed, "currency", "due_on"]).select(
         "account",
         currency_code().alias("currency"),
-        outstanding_amount().alias("remaining"),
+        outstanding_amount(owed).alias("remaining"),
         to_date("due_on").alias("due_on"),
     )
     band = F.expr(
@@ -33,11 +38,11 @@ def aging(staged: DataFrame, as_of: date) -> DataFrame:
            WHEN days <= 60 THEN '31_60' WHEN days <= 90 THEN '61_90' ELSE 'over_90' END"""
     )
     return (
-        invoices.where("remaining IS NOT NULL")
+        documents.where("remaining IS NOT NULL")
         .withColumn("days", F.datediff(F.lit(as_of), "due_on"))
         .groupBy("account", "currency", band.alias("band"))
         .agg(
-            F.count("*").alias("invoices"),
+            F.count("*").alias(entity.resource),
             F.sum("remaining").alias("remaining"),
             F.min("due_on").alias("oldest_due_on"),
         )

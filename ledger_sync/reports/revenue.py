@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_sync.entities import INVOICES
+from ledger_sync.entities import EXPENSES, INVOICES
 from ledger_sync.functions import money
 from ledger_sync.functions.casts import to_date, to_number
 from ledger_sync.operators.current import current_documents, current_entries
 from ledger_sync.operators.keyed import union_all
+from ledger_sync.operators.lines import line_items
+from ledger_sync.reports.receivables import currency_code
 from ledger_sync.session import checkpoint
 
 # A proforma only asks for payment; the final invoice that follows it carries the revenue.
 _IS_REVENUE = "document_type IS DISTINCT FROM 'proforma'"
+_IS_INCOME = f"{_IS_REVENUE} AND status IS DISTINCT FROM 'cancelled'"
 
 
 def monthly_revenue(ledger: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def monthly_result(staged_invoices: DataFrame, staged_expenses: DataFrame) -> Da
     fields = ["issued_on", "native_subtotal", "native_total"]
     invoices = current_documents(staged_invoices, [*fields, "document_type", "status"])
     sides = [
-        _booked(invoices.where(f"{_IS_REVENUE} AND status IS DISTINCT FROM 'cancelled'"), "income", "tax_charged"),
+        _booked(invoices.where(_IS_INCOME), "income", "tax_charged"),
         _booked(current_documents(staged_expenses, fields), "costs", "tax_paid"),
     ]
     return (
@@ -78,6 +81,22 @@ def monthly_result(staged_invoices: DataFrame, staged_expenses: DataFrame) -> Da
     )
 
 
+def turnover_by_vat_rate(raw: DataFrame) -> DataFrame:
+    """Each account's ``sales`` and ``purchases`` per month, currency and VAT rate, as a tax return asks for them.
+
+    Only the lines know the rate. A document counts in the month of its taxable supply, or else of its issue.
+    """
+    fields = ["taxable_fulfillment_due", "issued_on", "currency"]
+    sold = line_items(raw, INVOICES, [*fields, "document_type", "status"]).where(_IS_INCOME)
+    bought = line_items(raw, EXPENSES, fields)
+    month = F.trunc(F.coalesce(to_date("taxable_fulfillment_due"), to_date("issued_on")), "month")
+    return (
+        union_all([sold.withColumnRenamed("amount", "sales"), bought.withColumnRenamed("amount", "purchases")])
+        .groupBy("account", month.alias("month"), currency_code().alias("currency"), "vat_rate")
+        .agg(F.count("*").alias("lines"), *(money.total(side).alias(side) for side in ("sales", "purchases")))
+    )
+
+
 def _booked(documents: DataFrame, net: str, tax: str) -> DataFrame:
     typed = documents.select(
         "account",

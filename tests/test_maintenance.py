@@ -1,16 +1,16 @@
 """What the repair, backfill and housekeeping jobs store, beyond the rows that their queries return."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from ledger_sync import EXPENSES, INVOICES, Tables, Warehouse, merge_staged
 from ledger_sync.plans import queries
-from ledger_sync.plans.housekeeping import compact_log, mark_duplicates, restore_log
+from ledger_sync.plans.housekeeping import compact_log, mark_duplicates, restore_log, soft_delete
 from ledger_sync.plans.repair import attempt_repairs, repaired_rows, unrepaired_rows
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, frame, staged, values, write_tables
+from tests.support import JUNE, bag, frame, staged, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,21 @@ def test_the_currency_backfill_stores_the_whole_ledger(spark, tables, tmp_path):
     stored = Warehouse(spark, str(tmp_path)).saved("expense_currencies", "ledger")
     assert "currency" in stored.columns
     assert bag(stored.select(*EXPENSES.ledger_schema).collect()) == bag(tables.ledger(EXPENSES).collect())
+
+
+def test_a_soft_deletion_spares_earlier_ones_and_can_be_repeated(spark):
+    rows = [
+        {"expense_id": 1, "id_source": 7, "del_flg": "N", "crtd_by": "ann"},
+        {"expense_id": 2, "id_source": 7, "del_flg": "Y", "deletion_type": "manual"},
+        {"expense_id": 3, "id_source": 8},
+        {"expense_id": 4},
+    ]
+    gone = frame(spark, {"id_source": "bigint"}, [(7,), (7,), (9,), (None,)])
+    once = soft_delete(frame(spark, EXPENSES.ledger_schema, rows), gone, "vanished", JUNE, "cleanup").drop("retired")
+    assert values(once, "expense_id", "deletion_type", "del_flg", "deleted_dt", "upd_by", "crtd_by") == [
+        (1, "vanished", "Y", JUNE, "cleanup", "ann"),
+        (2, "manual", "Y", None, None, None),
+        (3, None, None, None, None, None),
+        (4, None, None, None, None, None),
+    ]
+    assert values(soft_delete(once, gone, "again", JUNE + timedelta(1), "other").drop("retired")) == values(once)

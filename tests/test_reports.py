@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from ledger_sync import INVOICES, schemas
+from ledger_sync import EXPENSES, INVOICES, schemas
 from ledger_sync.quality import feed, ledgers, reconcile, staging
 from ledger_sync.reports import receivables, revenue
 from tests.support import JUNE, frame, page, raw_log, staged, values
@@ -110,3 +110,56 @@ def test_delay_percentiles_round_their_position_up_for_any_count(spark):
     assert values(report, "invoices", "median_delay", "p90_delay") == [
         (count, (count + 1) // 2, (9 * count + 9) // 10) for count in range(1, 61)
     ]
+
+
+def test_lines_may_miss_their_subtotal_by_a_cent_each(spark):
+    line = {"quantity": 3, "unit_price": "3.335"}
+    documents = [
+        {"id": 1, "subtotal": "20.00", "lines": [line, line]},
+        {"id": 2, "subtotal": "19.99", "lines": [line, line]},
+        {"id": 3, "subtotal": "20.02", "lines": [line, {"quantity": "many"}]},
+        {"id": 4, "subtotal": "20.02", "lines": []},
+        {"id": 5, "subtotal": "-", "lines": [line]},
+    ]
+    found = feed.line_total_mismatches(raw_log(spark, page(1, documents)), INVOICES)
+    assert values(found, "id_source", "unreadable_lines", "difference") == [
+        (2, 0, Decimal("-0.03")),
+        (3, 1, Decimal("10.01")),
+    ]
+
+
+def test_a_change_of_bank_account_is_seen_across_expenses_without_one(spark):
+    entries = [(1, "A"), (20, None), (3 * 10**12, "A"), (4 * 10**12, "B"), (5 * 10**17, "A")]
+    rows = [staged(9 - at, id=key, supplier_registration_no=1, iban=iban) for at, (key, iban) in enumerate(entries)]
+    elsewhere = staged(10, 0, "brno", id=2, supplier_registration_no=1, iban="C")
+    changes = staging.bank_account_changes(frame(spark, EXPENSES.staging_schema, [*rows, elsewhere]))
+    assert values(changes, "id_source", "previous_iban", "iban") == [(4 * 10**12, "A", "B"), (5 * 10**17, "B", "A")]
+
+
+def test_a_number_is_reused_only_by_another_invoice_of_the_same_issuer(spark):
+    rows = [{"num": "1"}, {"num": "1", "id_source": 0}, {"num": "1"}, {"num": "1", "your_name": "B"}, {}, {}]
+    reused = ledgers.reused_numbers(invoice_ledger(spark, rows))
+    assert values(reused, "id_source", "first_id_source", "uses") == [(2, 0, 2)]
+
+
+def test_coverage_counts_the_documents_beyond_the_page_limit(spark):
+    replies = [(1, 200, "[1,2]"), (3, 200, "[3]"), (4, 200, "[4,5]"), (5, 200, "[]"), (6, 500, "[6]"), (7, 200, "{}")]
+    responses = frame(spark, schemas.PAGE_RESPONSES, [(str(reply), "acme", "invoices", *reply) for reply in replies])
+    coverage = reconcile.download_coverage(frame(spark, schemas.ACCOUNTS, [("acme",), ("idle",)]), responses)
+    assert values(coverage) == [("acme", "invoices", 3, 4, 5, 2)]
+
+
+def test_turnover_falls_in_the_month_of_supply(spark):
+    lines = [{"quantity": 1, "unit_price": "100", "vat_rate": rate} for rate in (21, "21.0", 12)]
+    document = {"issued_on": "2025-02-03", "currency": "czk", "lines": lines}
+    invoices = [
+        document | {"id": 1, "taxable_fulfillment_due": "2025-01-31"},
+        document | {"id": 2, "status": "cancelled"},
+        document | {"id": 3, "document_type": "proforma"},
+    ]
+    raw = raw_log(spark, page(1, invoices), page(2, [document | {"id": 1, "lines": lines[:1]}], resource="expenses"))
+    assert values(revenue.turnover_by_vat_rate(raw), "month", "currency", "vat_rate", "sales", "purchases") == [
+        (date(2025, 1, 1), "CZK", 12, 100, 0),
+        (date(2025, 1, 1), "CZK", 21, 200, 0),
+        (date(2025, 2, 1), "CZK", 21, 0, 100),
+    ]
