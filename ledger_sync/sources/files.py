@@ -51,11 +51,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
-    system, new = locate(spark, target)
-    if system.exists(new):
-        raise FileExistsError(f"{target} exists already; is another job writing to the same tables?")
-    if not system.rename(locate(spark, source)[1], new):
+    (system, new), (_, old) = locate(spark, target), locate(spark, source)
+    taken = system.exists(new)
+    if not taken and not system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
+    # If the name was taken in the meantime, the file system has moved the folder into the one that took it.
+    if taken or system.exists(locate(spark, f"{target}/{old.getName()}")[1]):
+        raise FileExistsError(f"{target} exists already; is another job writing to the same tables?")
 
 
 def locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:

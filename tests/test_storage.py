@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync import INVOICES, LoadOptions, Tables, Warehouse, merge_staged
 from ledger_sync.session import materialize, shared_folder, temporary_tables
-from ledger_sync.sources.files import glob
+from ledger_sync.sources.files import glob, locate
 from ledger_sync.sources.store import LogTable, SnapshotTable, Store
 from tests.support import executed_plan, frame, staged, values, write_tables
 
@@ -61,6 +62,22 @@ def test_a_version_is_never_written_twice(spark, store):
     assert values(log.read(), "n") == [1]
 
 
+def test_a_job_that_loses_its_version_at_the_last_moment_fails(spark, store, monkeypatch):
+    def rename_after_a_rival(old, new) -> bool:
+        Path(new.toString()).mkdir()
+        return bool(shutil.move(old.toString(), new.toString()))
+
+    def contested(session, path):
+        system, location = locate(session, path)
+        return SimpleNamespace(exists=system.exists, rename=rename_after_a_rival), location
+
+    log = LogTable(store, "log", NUMBERS)
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError, match="another job"):
+        patch.setattr("ledger_sync.sources.files.locate", contested)
+        store.commit(log.writing(frame(spark, NUMBERS, [(1,)])), version=0)
+    assert values(log.read()) == []
+
+
 def test_a_period_reads_only_its_months(ledger):
     for month in ("2025-01", "none"):
         for file in Path(ledger.store.root).glob(f"*/*/issued_month={month}/*.parquet"):
