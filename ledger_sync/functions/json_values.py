@@ -42,11 +42,9 @@ _PLAIN_DIGITS = """n -> CASE
     WHEN n.digits NOT RLIKE '[1-9]' THEN '0'
     WHEN n.point > 0 AND n.point <= length(n.digits)
     THEN n.sign || regexp_replace(overlay(n.digits, '.', n.point + 1, 0), '^0+(?=[0-9])|[.]?0*+$', '') END"""
-_UNMARKED_TEXT = f"""text -> if(startswith(text, '{WIDE_MARK}') AND text RLIKE r'^.{_NUMBER}$',
-    transform(array({_PADDED_NUMBER}), {_PLAIN_DIGITS})[0], text)"""
-
-_FITTING_TEXT = f"""text ->
-    if(text != '' AND (octet_length(text) <= {FIELD_WIDTH} OR length(text) <= {FIELD_WIDTH}), text, NULL)"""
+_FITTING_TEXT = f"if(text != '' AND (octet_length(text) <= {FIELD_WIDTH} OR length(text) <= {FIELD_WIDTH}), text, NULL)"
+_STAGED_TEXT = f"""text -> if(startswith(text, '{WIDE_MARK}') AND text RLIKE r'^.{_NUMBER}$',
+    transform(transform(array({_PADDED_NUMBER}), {_PLAIN_DIGITS}), text -> {_FITTING_TEXT})[0], {_FITTING_TEXT})"""
 
 
 def each(values: Column, function: str) -> Column:
@@ -127,7 +125,7 @@ def field_text(value: Column) -> Column:
 
 def texts_of(values: Column) -> Column:
     """The :func:`field_text` of every element of an array of JSON values."""
-    return each(each(each(values, _SCALAR_TEXT), _UNMARKED_TEXT), _FITTING_TEXT)
+    return each(each(values, _SCALAR_TEXT), _STAGED_TEXT)
 
 
 def only_element_sql(value: str) -> str:

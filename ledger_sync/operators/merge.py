@@ -39,6 +39,12 @@ def last_write_wins(rows: DataFrame, entity: Entity) -> DataFrame:
     return changes.select(*entity.key, "first", "_winner.*", "arrivals")
 
 
+def booked_dates(ledger: DataFrame, keys: DataFrame) -> DataFrame:
+    """The given merge keys that the ledger has, each with the distinct issue dates of its rows."""
+    # Spark moves the lookup below the ``distinct`` while the batch is small enough to broadcast.
+    return look_up(ledger.select(*keys.columns, "issued_on").distinct(), keys)
+
+
 @dataclass(frozen=True)
 class Changes:
     """What a batch does to a ledger. Working this out reads only the ledger's keys, ids and dates.
@@ -76,8 +82,7 @@ def plan_changes(
     changes = materialize(union_all([last_write_wins(rows, entity).drop("arrivals"), keyless]))
 
     updates = changes.where(all_set(key))
-    # Spark moves the lookup below the ``distinct`` while the batch is small enough to broadcast.
-    overwritten = look_up(ledger.select(*key, "issued_on").distinct(), updates.select(*key))
+    overwritten = materialize(booked_dates(ledger, updates.select(*key)))
     unmatched = join_per_key(changes, overwritten.select(*key).distinct(), key, "left_anti")
 
     numbered = assign_ids(unmatched, ["first.import_id", "first.pos", "split"], entity.surrogate, after=ledger)

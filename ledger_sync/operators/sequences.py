@@ -76,11 +76,9 @@ def number_runs(
             "_breaks", F.count_if(previous.isNotNull() & breaks(previous, value)).over(within.rowsBetween(*so_far))
         )
     )
-    blocks = local.groupBy(*keys, "_block").agg(
-        F.min_by(value, F.struct(*order)).alias("_head"),
-        F.max_by(value, F.struct(*order)).alias("_tail"),
-        F.max("_breaks").alias("_inner_breaks"),
-    )
+    edges = {"_head": F.first(value).over(within.rowsBetween(*so_far)), "_followed": F.lead(F.lit(True)).over(within)}
+    last_rows = local.withColumns(edges).where("_followed IS NULL")
+    blocks = last_rows.selectExpr(*keys, "_block", "_head", "_value AS _tail", "_breaks AS _inner_breaks")
     runs_begun = (carried.isNull() | breaks(carried, F.col("_head"))).cast("int") + F.col("_inner_breaks")
     head_run = F.sum(runs_begun).over(across.rowsBetween(*so_far)) - F.col("_inner_breaks")
     heads = blocks.withColumn("_carried", F.lag("_tail").over(across)).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync import INVOICES, Tables
 from ledger_sync.operators.keyed import join_per_key, look_up
-from ledger_sync.operators.merge import plan_changes
+from ledger_sync.operators.merge import booked_dates, plan_changes
 from ledger_sync.operators.pages import flatten, select_imports
 from ledger_sync.operators.queries import last_write_wins, type_invoices
 from ledger_sync.operators.validate import accepted_rows, check_pages
@@ -72,7 +72,7 @@ def test_top_clients_are_cut_before_the_shuffle(spark, tables):
 def test_a_small_batch_is_merged_without_shuffling_the_ledger_and_a_large_one_without_a_broadcast(tables, configure):
     ledger = tables.ledger(INVOICES)
     changes = plan_changes(ledger, accepted_rows(tables.staging(INVOICES), INVOICES), INVOICES, "loader")
-    lookup = executed_plan(changes.overwritten)
+    lookup = executed_plan(booked_dates(ledger, changes.updates.select(*INVOICES.key)))
     assert "Exchange hashpartitioning" not in lookup[lookup.index("BroadcastHashJoin") :]
 
     merged = changes.applied_to(ledger)
@@ -81,6 +81,13 @@ def test_a_small_batch_is_merged_without_shuffling_the_ledger_and_a_large_one_wi
     assert "Broadcast" not in executed_plan(merged.select("*"))
 
 
+def test_planned_changes_do_not_read_the_ledger_again(tables):
+    ledger = tables.ledger(INVOICES)
+    changes = plan_changes(ledger, accepted_rows(tables.staging(INVOICES), INVOICES), INVOICES, "loader")
+    for part in (changes.updates, changes.overwritten, changes.inserts):
+        assert not set(part.inputFiles()) & set(ledger.inputFiles())
+
+
 def test_a_batchs_id_range_reaches_the_ledger_scan(spark, tables):
     wanted = spark.range(3_000_000_000, 3_000_000_100).toDF("id_source")
     assert "LessThanOrEqual(id_source,3000000099)" in executed_plan(look_up(tables.ledger(INVOICES), wanted))
