@@ -5,6 +5,7 @@ import importlib
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from ledger_sync.entities import ENTITIES, RESOURCES, Entity
 from ledger_sync.operators.keyed import union_all
 from ledger_sync.plans.download import Feed, IncompleteLoad, download, require_complete, sync
 from ledger_sync.plans.landing import refresh_tokens
-from ledger_sync.plans.loading import LoadOptions, load_pages, stopped_accounts
+from ledger_sync.plans.loading import LoadOptions, load_pages, rebuild, stopped_accounts
 from ledger_sync.session import build_session, temporary_tables
 from ledger_sync.sources.files import read_parquet
 from ledger_sync.sources.service import DEFAULT_PAGES, HttpService, RecordedService
@@ -88,9 +89,18 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
         running = [query for query in running if not query.awaitTermination(1)]
 
 
+def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build ledgers from the raw log alone as of a moment, apart from the live ones."""
+    raw, target = _warehouse(spark, arguments).raw_log.read(), Warehouse(spark, arguments.out)
+    for entity in _entities(arguments):
+        rebuild(target.ledger(entity), raw, arguments.as_of, _options(arguments))
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job, check or report on a folder of tables and write its result."""
-    named_queries()[arguments.name](spark, arguments.tables).write.parquet(arguments.out)
+    query = named_queries()[arguments.name]
+    options = {"out_dir": arguments.warehouse} if "out_dir" in inspect.signature(query).parameters else {}
+    query(spark, arguments.tables, **options).write.parquet(arguments.out)
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
@@ -113,6 +123,11 @@ def _entities(arguments: argparse.Namespace) -> list[Entity]:
     return [entity for entity in ENTITIES if arguments.resource in (None, entity.resource)]
 
 
+def _utc_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _parser() -> argparse.ArgumentParser:
     stored, chosen, loaded, fed, remote = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -145,8 +160,12 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--on-error", choices=("stop", "skip_page"), default="stop", help="what a bad page does")
     follow = command("follow", _follow, stored, chosen, loaded)
     follow.add_argument("--interval", help="such as '5 minutes'; without it, stop when the ledgers are current")
+    recovery = command("rebuild", _rebuild, stored, chosen, loaded)
+    recovery.add_argument("--as-of", type=_utc_moment, required=True, help="ISO 8601 moment; in UTC without an offset")
+    recovery.add_argument("--out", required=True, help="folder of a new warehouse for the rebuilt ledgers")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet")
     query.add_argument("--out", required=True, help="new folder for the result")
+    query.add_argument("--warehouse", help="folder for the tables that the job stores; by default a temporary one")
     return parser

@@ -5,9 +5,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from ledger_sync import INVOICES, schemas
+from ledger_sync import INVOICES, Warehouse, schemas
 from ledger_sync.cli import main
-from tests.support import arrow_table, values, write_tables
+from tests.support import arrow_table, page, raw_log, values, write_tables
 
 
 @pytest.fixture
@@ -57,3 +57,17 @@ def test_tokens_are_obtained_from_the_service(warehouse, tmp_path):
 def test_a_named_query_writes_its_result(spark, tables, tmp_path):
     assert main(["query", "latest_token", "--tables", tables, "--out", str(tmp_path / "result")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "result")), "account", "outcome") == [("acme", "ok")]
+
+
+def test_a_named_job_stores_its_tables_in_the_given_warehouse(warehouse, tables, tmp_path):
+    folders = ["--tables", tables, "--out", str(tmp_path / "result"), "--warehouse", warehouse.root]
+    assert main(["query", "land_raw", *folders]) == 0
+    assert values(warehouse.raw_log.read(), "import_id") == [1, 2, 3]
+
+
+def test_a_ledger_is_rebuilt_apart_from_the_live_one(spark, warehouse, stored, tmp_path):
+    warehouse.raw_log.append(raw_log(spark, *(page(at, [{"id": at, "your_name": "A"}]) for at in (1, 2))))
+    audit = Warehouse(spark, str(tmp_path / "audit"))
+    assert main(["rebuild", *stored, "--as-of", "2025-06-01T02:02+02:00", "--out", audit.root]) == 0
+    assert values(audit.ledger(INVOICES).read(), "id_source") == [1]
+    assert values(warehouse.ledger(INVOICES).read()) == []
