@@ -16,9 +16,9 @@ from ledger_sync.session import checkpoint
 
 # Each clue starts with this many imaginary expenses, tagged like expenses in general.
 SMOOTHING = 2.0
-# A clue speaks only for the tags that at least one in this many of its expenses have. So however many tags the
-# accounts invent, a word that goes with all of them meets no more than this many weights in the join.
-TAGS_PER_CLUE = 100
+# A clue speaks only for the tags that at least this share of its expenses have. A word that goes with all the tags
+# that accounts invent is then no clue, and does not multiply the rows of the scoring join.
+MIN_SHARE = 0.01
 # Scores are added as decimals, so that the order of the additions cannot decide between two tags.
 _SCORE = "decimal(18,9)"
 
@@ -59,7 +59,7 @@ def _learn(examples: DataFrame) -> DataFrame:
     priors = examples.groupBy("tag").agg((F.count("*") / max(examples.count(), 1)).alias("prior"))
     counts = examples.select("tag", F.explode("clues").alias("clue")).groupBy("tag", "clue").count()
     uses = counts.groupBy("clue").agg(F.sum("count").alias("uses"))
-    telling = join_per_key(counts, uses, ["clue"]).where(F.col("count") * TAGS_PER_CLUE >= F.col("uses"))
+    telling = join_per_key(counts, uses, ["clue"]).where(F.col("count") / F.col("uses") >= MIN_SHARE)
     weights = join_per_key(telling, priors, ["tag"]).select(
         "tag", "prior", "clue", F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))).cast(_SCORE).alias("weight")
     )

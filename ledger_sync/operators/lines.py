@@ -20,15 +20,18 @@ def line_items(raw: DataFrame, entity: Entity, fields: Sequence[str] = ()) -> Da
 
     Each line also gets the texts of its document's ``fields``.
     """
-    keys = {field: json_key(field) for field in ("id", *fields)}
+    names = ("id", *fields)
+    keys = [json_key(name) for name in names]
 
     def read(document: Column) -> Column:
-        texts = (J.field_text(document[key]).alias(field) for field, key in keys.items())
+        texts = J.texts_of(F.array(*(document[key] for key in keys)))
         lines = F.when(J.array_length(document.lines) > 0, field_texts(document.lines, LINE_FIELDS))
-        return F.struct(*texts, lines.alias("lines"))
+        return F.struct(texts.alias("texts"), lines.alias("lines"))
 
-    documents = read_documents(select_imports(raw, entity.resource), [*keys.values(), "lines"], read)
-    lines = current_documents(documents.select("*", "content.*"), ["import_id", *fields, "lines"]).select(
+    documents = read_documents(select_imports(raw, entity.resource), [*keys, "lines"], read).selectExpr(
+        "*", "content.lines", *(f"content.texts[{at}] AS {name}" for at, name in enumerate(names))
+    )
+    lines = current_documents(documents, ["import_id", *fields, "lines"]).select(
         *DOCUMENT, "import_id", *fields, F.posexplode("lines").alias("index", "line")
     )
     line_texts = (f"line[{at}] AS {name}" for at, name in enumerate(LINE_FIELDS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledger_sync.entities import Entity, json_key
 from ledger_sync.functions import json_values as J
 from ledger_sync.functions import money
-from ledger_sync.functions.casts import to_number, whole_hours
+from ledger_sync.functions.casts import to_number
 from ledger_sync.operators import pages
 from ledger_sync.operators.current import DOCUMENT
 from ledger_sync.operators.keyed import all_set, join_per_key, union_all
@@ -173,7 +173,9 @@ def token_at_import(raw: DataFrame, token_log: DataFrame) -> DataFrame:
     issued = token_log.where("crtd_dt IS NOT NULL").select("account", F.col("crtd_dt").alias("imported_at"), entry)
     moment = ["account", "imported_at"]
     timeline = union_all([issued, raw.select(*moment)]).groupBy(*moment).agg(F.max("entry").alias("entry"))
-    carried = with_previous(timeline, ["account"], ["imported_at"], whole_hours("imported_at"), F.col("entry"))
+    # A large account's whole download can land within an hour, so its timeline is cut into minutes.
+    minute = F.expr("(imported_at - timestamp_ntz '1970-01-01') div interval 1 minute")
+    carried = with_previous(timeline, ["account"], ["imported_at"], minute, F.col("entry"))
     in_force = carried.select(*moment, F.coalesce("entry", "previous").alias("entry"))
     return join_per_key(raw, in_force, moment).selectExpr(
         "import_id",

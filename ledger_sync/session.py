@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A page can be over 100 KB, and a scan holds a whole batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # One load compiles more classes than the default cache holds, so every streaming batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression costs more than planning the query.

@@ -1,7 +1,7 @@
 """Following invoices through the snapshots that repeated downloads stage.
 
 What is known of each invoice lies in a table that only grows. A batch looks up just its own invoices there and
-appends what changed, so the state is never rewritten and no invoice is ever forgotten.
+appends what it learned, so the state is never rewritten and no invoice is ever forgotten.
 """
 
 from pyspark.sql import DataFrame
