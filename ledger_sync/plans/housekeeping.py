@@ -1,6 +1,7 @@
 """Tidying what repeated loads leave behind: doubled and outdated ledger rows, and pages that landed again unchanged."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +25,20 @@ def mark_duplicates(ledger: DataFrame, entity: Entity) -> DataFrame:
     Rows with a complete key are duplicates if they share it; the others if they also share the whole payload.
     The row that was seen last survives, and of those the oldest.
     """
-    row_id = F.col(entity.surrogate)
-    rows = ledger.withColumn("_content", F.when(~all_set(entity.key), F.struct(*entity.payload)))
-    group = [*entity.key, "_content"]
-    groups = rows.groupBy(*group).agg(
-        F.max_by(row_id, F.struct("upd_dt", F.bitwise_not(row_id))).alias("kept_id"), F.count("*").alias("group_size")
-    )
-    return (
-        join_per_key(rows, materialize(groups.where("group_size > 1")), group, "left")
-        .withColumns({"kept_id": F.coalesce("kept_id", row_id), "group_size": F.coalesce("group_size", F.lit(1))})
-        .withColumn("removed", F.col("kept_id") != row_id)
-        .drop("_content")
-    )
+    return _with_groups(ledger, _duplicate_groups(ledger, entity), entity)
 
 
 def remove_duplicates(ledger: Ledger) -> DataFrame:
-    """Move the duplicates of a stored ledger to ``ledger.archive``, and return all rows as they were marked."""
+    """Move the duplicates of a stored ledger to ``ledger.archive``, and return all rows as they were marked.
+
+    Months without a duplicate keep their files.
+    """
     version = ledger.store.next_version()
-    marked = mark_duplicates(ledger.read(), ledger.entity)
-    ledger.overwrite(marked.where("NOT removed"), ledger.archive.writing(marked.where("removed")), version=version)
+    mark = partial(_with_groups, groups=_duplicate_groups(ledger.read(), ledger.entity), entity=ledger.entity)
+    marked = mark(ledger.read())
+    removed = marked.where("removed")
+    archive = ledger.archive.writing(removed)
+    ledger.rewrite_months(removed, lambda rows: mark(rows).where("NOT removed"), archive, version=version)
     return marked
 
 
@@ -61,6 +57,15 @@ def soft_delete(expenses: DataFrame, gone: DataFrame, reason: str, now: datetime
     return stamped.withColumns({name: F.nvl2(clock, mark, name) for name, mark in marks.items()})
 
 
+def retire(ledger: Ledger, gone: DataFrame, reason: str, now: datetime, actor: str | None = None) -> DataFrame:
+    """Store a :func:`soft_delete`, and return all rows as they were marked. Unaffected months keep their files."""
+    version = ledger.store.next_version()
+    mark = partial(soft_delete, gone=materialize(gone.select(*EXPENSES.key)), reason=reason, now=now, actor=actor)
+    marked = mark(ledger.read())
+    ledger.rewrite_months(marked.where("retired"), mark, version=version)
+    return marked
+
+
 def compact_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw log into ``(bodies, sightings)``, from which :func:`restore_log` rebuilds it.
 
@@ -84,3 +89,24 @@ def compact_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def restore_log(bodies: DataFrame, sightings: DataFrame) -> DataFrame:
     """The full raw log, from the two tables of :func:`compact_log`."""
     return join_per_key(sightings, bodies.select(*_STRETCH, "response_json"), _STRETCH).select(*RAW_LOG)
+
+
+def _with_content(ledger: DataFrame, entity: Entity) -> DataFrame:
+    return ledger.withColumn("_content", F.when(~all_set(entity.key), F.struct(*entity.payload)))
+
+
+def _duplicate_groups(ledger: DataFrame, entity: Entity) -> DataFrame:
+    row_id = F.col(entity.surrogate)
+    survivor = F.max_by(row_id, F.struct("upd_dt", F.bitwise_not(row_id))).alias("kept_id")
+    alike = _with_content(ledger, entity).groupBy(*entity.key, "_content")
+    return materialize(alike.agg(survivor, F.count("*").alias("group_size")).where("group_size > 1"))
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame, entity: Entity) -> DataFrame:
+    row_id = F.col(entity.surrogate)
+    return (
+        join_per_key(_with_content(rows, entity), groups, [*entity.key, "_content"], "left")
+        .withColumns({"kept_id": F.coalesce("kept_id", row_id), "group_size": F.coalesce("group_size", F.lit(1))})
+        .withColumn("removed", F.col("kept_id") != row_id)
+        .drop("_content")
+    )

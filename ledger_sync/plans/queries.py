@@ -257,12 +257,8 @@ def retire_vanished_expenses(
 ) -> DataFrame:
     """Soft-delete the expenses that the service no longer lists, store the ledger, and give each row's marks."""
     tables, warehouse = _open(spark, data_dir, out_dir)
-    ledger = warehouse.ledger(EXPENSES)
-    version = ledger.store.next_version()
     vanished = vanished_documents(tables.raw_log(), tables.recorded_pages(), [EXPENSES.resource])
-    marked = materialize(housekeeping.soft_delete(ledger.read(), vanished, "vanished", now, actor))
-    ledger.overwrite(marked, version=version)
-    return marked.drop(*EXPENSES.payload)
+    return housekeeping.retire(warehouse.ledger(EXPENSES), vanished, "vanished", now, actor).drop(*EXPENSES.payload)
 
 
 def raw_log_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ A read of a period opens only its months, a lookup skips row groups and pages by
 rewrites only the months that it touches. The newest folder of a month is that month's content.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync import schemas
 from ledger_sync.entities import Entity
+from ledger_sync.operators.keyed import union_all
 from ledger_sync.operators.merge import Changes
 from ledger_sync.sources import files
 from ledger_sync.sources.store import LogTable, SnapshotTable, Store, Write
@@ -79,15 +80,23 @@ class Ledger:
 
     def apply(self, changes: Changes, *together: Write, version: int) -> None:
         """Store a merge, in one commit with the other writes. Months that it does not touch keep their files."""
+        dates = union_all(rows.select("issued_on") for rows in (changes.overwritten, changes.updates, changes.inserts))
+        self.rewrite_months(dates, changes.applied_to, *together, version=version)
+
+    def rewrite_months(
+        self, dates: DataFrame, change: Callable[[DataFrame], DataFrame], *together: Write, version: int
+    ) -> None:
+        """Replace the rows of some months by their ``change``, in one commit with the other writes.
+
+        ``dates`` must hold the ``issued_on`` of every row that changes, both before and after.
+        """
         if not self._is_stored():
-            self.overwrite(changes.applied_to(self.read()), *together, version=version)
+            self.overwrite(change(self.read()), *together, version=version)
             return
-        dates = changes.overwritten.select("issued_on").union(changes.updates.select("issued_on"))
-        months = dates.union(changes.inserts.select("issued_on")).select(issued_month()).distinct()
         # One short row per calendar month at most.
-        touched = [month for (month,) in months.collect()]
+        touched = [month for (month,) in dates.select(issued_month()).distinct().collect()]
         affected = self._rows(self.read_with_layout().where(F.col("issued_month").isin(touched)))
-        self.store.commit(self._writing(changes.applied_to(affected), touched), *together, version=version)
+        self.store.commit(self._writing(change(affected), touched), *together, version=version)
 
     def _is_stored(self) -> bool:
         return bool(self.store.find("table=ledger"))

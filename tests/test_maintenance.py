@@ -7,7 +7,14 @@ import pytest
 
 from ledger_sync import EXPENSES, INVOICES, Tables, Warehouse, merge_staged
 from ledger_sync.plans import queries
-from ledger_sync.plans.housekeeping import compact_log, mark_duplicates, restore_log, soft_delete
+from ledger_sync.plans.housekeeping import (
+    compact_log,
+    mark_duplicates,
+    remove_duplicates,
+    restore_log,
+    retire,
+    soft_delete,
+)
 from ledger_sync.plans.repair import attempt_repairs, repaired_rows, unrepaired_rows
 from tests.awkward_tables import awkward_tables
 from tests.support import JUNE, bag, frame, staged, values, write_tables
@@ -81,3 +88,22 @@ def test_a_soft_deletion_spares_earlier_ones_and_can_be_repeated(spark):
         (4, None, None, None, None, None),
     ]
     assert values(soft_delete(once, gone, "again", JUNE + timedelta(1), "other").drop("retired")) == values(once)
+
+
+def test_housekeeping_rewrites_only_the_months_that_it_changes(spark, warehouse):
+    def versions() -> list:
+        return values(ledger.read_with_layout(), "expense_id", "del_flg", "version")
+
+    rows = [
+        {"expense_id": month, "id_source": key, "issued_on": date(2025, month, 1)}
+        for month, key in enumerate([7, 7, 8, 9], 1)
+    ]
+    ledger = warehouse.ledger(EXPENSES)
+    ledger.overwrite(frame(spark, EXPENSES.ledger_schema, rows))
+
+    remove_duplicates(ledger)
+    assert versions() == [(1, None, 0), (3, None, 0), (4, None, 0)]
+    retire(ledger, frame(spark, {"id_source": "bigint"}, [(8,)]), "vanished", JUNE)
+    remove_duplicates(ledger)
+    assert versions() == [(1, None, 0), (3, "Y", 2), (4, None, 0)]
+    assert values(ledger.archive.read(), "expense_id", "kept_id") == [(2, 1)]
