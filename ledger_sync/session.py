@@ -1,16 +1,20 @@
 """The Spark session, and intermediate results that survive the loss of an executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from pathlib import Path
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_sync.sources.files import locate
+from ledger_sync.sources import files
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +39,7 @@ LOCAL_SETTINGS = {
 }
 
 _temporary_paths: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary_paths", default=None)
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,13 +78,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the table lets later steps skip columns, and tells Spark its true size, so that a
-    join broadcasts it only while it is small.
+    join broadcasts it only while it is small. It is removed at the end of the enclosing
+    :func:`temporary_tables` block, or else when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     if (temporary := _temporary_paths.get()) is not None:
         temporary.append((spark, path))
     rows.write.parquet(path)
+    if temporary is None:
+        files.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -93,12 +101,27 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _temporary_paths.reset(outer)
         for spark, path in created:
-            system, location = locate(spark, path)
-            system.delete(location, True)
+            files.remove(spark, path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that Python tasks can import it."""
+    if spark.sparkContext in _shipped_to:
+        return
+    package = Path(__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_path(spark, package.name)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    files.remove_on_exit(spark, path)
+    spark.sparkContext.addPyFile(path)
+    _shipped_to.add(spark.sparkContext)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

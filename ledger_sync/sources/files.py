@@ -1,6 +1,7 @@
 """Reading Parquet, and the few folder operations that the tables need, on any file system that Spark knows."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that does not exist yet."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run has made."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run has made when the application ends."""
+    system, location = locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     (system, new), (_, old) = locate(spark, target), locate(spark, source)
