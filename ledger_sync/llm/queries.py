@@ -4,12 +4,19 @@
 ``benchmark`` has ``item_id`` and ``text``. What a query stores goes to ``out_dir``, or else to the shared folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_sync.llm import corpus, exact_dedup, mixing, sharding, token_files
+from ledger_sync.llm import corpus, decontamination, exact_dedup, mixing, sharding, token_files
+from ledger_sync.llm.jaccard import JaccardJoin
+from ledger_sync.llm.licenses import scan_licenses
 from ledger_sync.llm.pretokens import TokenizerFile
+from ledger_sync.llm.quality import QualityClassifier
 from ledger_sync.llm.token_counts import count_tokens
+from ledger_sync.llm.toxicity import ToxicityClassifier
+from ledger_sync.llm.training import classify
 from ledger_sync.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -18,6 +25,27 @@ END_ID = 2
 SHARDS = 24
 
 
+@dataclass(frozen=True)
+class Target:
+    """A column of ``labels`` to learn, the score from which it is predicted, and the fold that is held out of it."""
+
+    column: str
+    threshold: float
+    folds: int
+    held_out_fold: int
+
+    def held_out(self) -> Column:
+        return (F.crc32(F.col("doc_id").cast("string")) % self.folds).eqNullSafe(self.held_out_fold)
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        labels = corpus.read(spark, data_dir, "labels").where(~self.held_out())
+        return labels.select("doc_id", F.col(self.column).alias("label"))
+
+
+QUALITY = Target("quality", threshold=0.7, folds=4, held_out_fold=2)
+TOXICITY = Target("toxic", threshold=0.5, folds=5, held_out_fold=0)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it outgrows the context."""
     tokenizer = TokenizerFile.read(TOKENIZER, tokenizer_dir)
@@ -35,6 +63,16 @@ def token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out of the training."""
+    return _scores(spark, data_dir, QualityClassifier, QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of the training."""
+    return _scores(spark, data_dir, ToxicityClassifier, TOXICITY)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix takes from each document, if the sources weigh 1, 2, 3, 1, ... in the order of names."""
     docs = corpus.read(spark, data_dir, "documents")
@@ -62,3 +100,38 @@ def shard_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from white space."""
     return exact_dedup.find_copies(corpus.read(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link if they share 75% of their 5-word shingles."""
+    return JaccardJoin(corpus.read(spark, data_dir, "documents")).components()
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where and how closely it words the first of its notices."""
+    scanned = scan_licenses(corpus.read(spark, data_dir, "documents")).withColumn("first", F.get("notices", 0))
+    return scanned.selectExpr(
+        "doc_id",
+        "first.license",
+        "array_join(licenses, ',') AS licenses",
+        "size(notices) AS n_notices",
+        "first.start AS notice_start",
+        "first.end AS notice_end",
+        "first.saved_bytes",
+        "first.similarity",
+        "array_join(first.differences, '; ') AS differences",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one most closely."""
+    docs, benchmark = (corpus.read(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def _scores(
+    spark: SparkSession, data_dir: str, kind: type[QualityClassifier | ToxicityClassifier], target: Target
+) -> DataFrame:
+    docs = corpus.read(spark, data_dir, "documents")
+    scored = classify(docs, kind.fit(docs, target.training_labels(spark, data_dir)), target.threshold)
+    return scored.select("doc_id", target.held_out().alias("held_out"), "score", "predicted")
