@@ -1,8 +1,9 @@
 """Forecasting each account's weekly receipts from its open invoices.
 
-Clients are sorted into a few paces by their record. For each pace, a Kaplan-Meier curve gives the share of
-invoices that is still unpaid in each week around the due date. Unpaid invoices count for as long as they were
-seen unpaid, so the curves include the money that never comes.
+Clients are sorted into paces, their usual delay in weeks. For each pace, a Kaplan-Meier estimate gives the chance
+that an invoice which is still open in some week around its due date is paid in that week. Unpaid invoices count for
+as long as they were seen unpaid, so the estimates include the money that never comes. Where a pace has few
+invoices, it leans on the estimate for all clients.
 """
 
 from datetime import date
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 
 from ledger_sync.functions import money
 from ledger_sync.models.payments import dated_invoices, with_client_record
+from ledger_sync.operators.keyed import join_per_key, union_all
 from ledger_sync.reports.receivables import UNPAID_STATUSES
 from ledger_sync.session import checkpoint
 
-# The weeks around the due date that the curves cover. No payment is expected outside them.
-FIRST_WEEK, LAST_WEEK = -13, 52
-# A pace is the client's usual delay in whole weeks, within these limits.
-FASTEST_PACE, SLOWEST_PACE = -2, 2
+# In each week, a pace starts with this many imaginary open invoices, paid like those of all clients.
+POOLED_INVOICES = 10
+
+# Open invoices that agree in these have the same chances.
+_CASE = ["pace", "last_week", "start_week"]
 
 
 def forecast_receipts(staged: DataFrame, start: date, weeks: int = 13) -> DataFrame:
@@ -29,20 +32,11 @@ def forecast_receipts(staged: DataFrame, start: date, weeks: int = 13) -> DataFr
     Payments from ``start`` on are not used, so an earlier start gives a forecast that can be checked.
     """
     invoices = _invoices_as_of(staged, start)
-    curves = F.broadcast(_unpaid_curves(invoices))
-
-    def unpaid_in(week: Column) -> Column:
-        return F.col("curve")[F.least(F.greatest(week, F.lit(FIRST_WEEK)), F.lit(LAST_WEEK + 1)) - FIRST_WEEK]
-
-    # An invoice was last known to be open in ``last_week``; it may have been paid since.
-    week = _week_of(F.col("week_start"))
-    chance = F.zeroifnull(F.try_divide(unpaid_in(week) - unpaid_in(week + 1), unpaid_in(F.col("last_week"))))
+    owing = invoices.where("owed > 0").withColumn("pace", F.expr("int(round(delay / 7))"))
+    chances = _weekly_chances(invoices, owing.select(*_CASE).distinct(), weeks)
     return (
-        invoices.where("owed > 0")
-        .join(curves, "pace")
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-        .withColumn("week_start", F.date_add(F.lit(start), F.col("ahead") * 7))
-        .withColumn("chance", chance)
+        join_per_key(owing, chances, _CASE)
+        .withColumn("week_start", F.date_add(F.lit(start), F.expr("(week - start_week) * 7")))
         .groupBy("account", "week_start")
         .agg(
             F.count("*").alias("open_invoices"),
@@ -76,26 +70,47 @@ def _invoices_as_of(staged: DataFrame, start: date) -> DataFrame:
             "due_on",
             paid.alias("paid"),
             owed.alias("owed"),
-            F.expr(f"int(least(greatest(round(delay / 7), {FASTEST_PACE}), {SLOWEST_PACE})) AS pace"),
+            F.expr("int(round(delay)) AS delay"),
             _week_of(F.least("issued_on", last_seen_open)).alias("first_week"),
             _week_of(last_seen_open).alias("last_week"),
+            _week_of(F.lit(start)).alias("start_week"),
         )
     )
 
 
-def _unpaid_curves(invoices: DataFrame) -> DataFrame:
-    """One row per pace, so five at most: the share of invoices unpaid at the beginning of each week."""
-    spans = invoices.groupBy("pace", "first_week", "last_week", "paid").count()
+def _weekly_chances(invoices: DataFrame, cases: DataFrame, weeks: int) -> DataFrame:
+    """Each case's ``chance`` of payment in each forecast ``week``. It may have been paid since its ``last_week``."""
+    ahead = cases.withColumn("week", F.expr(f"explode(sequence(last_week, start_week + {weeks - 1}))"))
+    rated = join_per_key(ahead, _payment_rates(invoices, ahead.select("pace", "week")), ["pace", "week"])
+    earlier = Window.partitionBy(*_CASE).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    still_open = F.exp(F.zeroifnull(F.sum(F.log1p(-F.col("rate"))).over(earlier)))
+    return rated.withColumn("chance", F.col("rate") * still_open).where("week >= start_week")
+
+
+def _payment_rates(invoices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For at least the wanted ``(pace, week)``, the ``rate``: the share of the open invoices that is paid.
+
+    Invoices count in sevenths, which a delay between two paces divides among both. The windows see one row per week.
+    """
+    spans = invoices.groupBy("delay", "first_week", "last_week", "paid").count()
+    shared = spans.withColumns({"below": F.expr("int(floor(delay / 7))"), "days": F.expr("pmod(delay, 7)")}).selectExpr(
+        "*", "stack(3, below, (7 - days) * count, below + 1, days * count, NULL, 7 * count) AS (pace, n)"
+    )
+    moves = shared.selectExpr(
+        "pace",
+        """stack(3, first_week, n, 0L, last_week + int(paid), -n, 0L, last_week, 0L, if(paid, n, 0L))
+           AS (week, opened, payments)""",
+    )
+    # The null pace stands for all clients.
     weekly = (
-        spans.withColumn("week", F.explode(F.sequence(F.lit(FIRST_WEEK), F.lit(LAST_WEEK + 1))))
+        union_all([moves, wanted.selectExpr("explode(array(pace, NULL)) AS pace", "week")])
         .groupBy("pace", "week")
-        .agg(
-            F.expr("sum(if(paid AND week = last_week, count, 0)) AS payments"),
-            F.expr("sum(if(week >= first_week AND week < last_week + int(paid), count, 0)) AS open"),
-        )
+        .agg(F.expr("zeroifnull(sum(opened)) AS opened"), F.expr("zeroifnull(sum(payments)) / 7 AS payments"))
+        .withColumn("open", F.sum("opened").over(Window.partitionBy("pace").orderBy("week")) / 7)
     )
-    # One more open invoice than there were keeps a thin week from claiming that everything gets paid.
-    stays_unpaid = F.expr("log1p(-payments / (open + 1))")
-    earlier = Window.partitionBy("pace").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    points = weekly.withColumn("unpaid", F.exp(F.zeroifnull(F.sum(stays_unpaid).over(earlier))))
-    return points.groupBy("pace").agg(F.expr("sort_array(collect_list(struct(week, unpaid))).unpaid AS curve"))
+    weekly = checkpoint(weekly)
+    # One more open invoice than there were, which the paces share, keeps a thin week from claiming that all is paid.
+    pooled = weekly.where("pace IS NULL").selectExpr("week", "open AS all_open", "payments / (open + 1) AS usual")
+    at_stake = F.expr("open + zeroifnull(try_divide(open, all_open))") + POOLED_INVOICES
+    rate = (F.col("payments") + POOLED_INVOICES * F.col("usual")) / at_stake
+    return join_per_key(weekly.where("pace IS NOT NULL"), pooled, ["week"]).select("pace", "week", rate.alias("rate"))

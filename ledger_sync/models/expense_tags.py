@@ -1,7 +1,9 @@
 """Suggesting a tag for an expense from its supplier and the words of its description.
 
-The model is naive Bayes, kept as a table of weights and applied by a join, so it may know any number of
-suppliers and words.
+The model is naive Bayes, kept as a table of counts and applied by joins, so it may know any number of suppliers and
+words. Accounts also invent any number of tags, and a common word goes with them all. So the tags are the leaves of a
+tree of fixed width, and an expense takes the likeliest branch at each level. Every example counts on every level,
+and a clue never joins more rows than the tree is wide.
 """
 
 from datetime import date
@@ -11,57 +13,73 @@ from pyspark.sql import functions as F
 
 from ledger_sync.functions.casts import to_date
 from ledger_sync.operators.current import DOCUMENT, current_documents
-from ledger_sync.operators.keyed import join_per_key, union_all
+from ledger_sync.operators.ids import assign_ids
+from ledger_sync.operators.keyed import join_per_key
 from ledger_sync.session import checkpoint
 
 # Each clue starts with this many imaginary expenses, tagged like expenses in general.
-SMOOTHING = 2.0
-# A clue speaks only for the tags that at least this share of its expenses have. A word that goes with all the tags
-# that accounts invent is then no clue, and does not multiply the rows of the scoring join.
-MIN_SHARE = 0.01
+SMOOTHING = 1.0
+# Up to this many tags, the tree has one level and the model is plain naive Bayes.
+BRANCHES = 64
 # Scores are added as decimals, so that the order of the additions cannot decide between two tags.
 _SCORE = "decimal(18,9)"
+# Every expense has this clue, so its counts are the tags' priors.
+_ANY_EXPENSE = ""
 
 
 def suggest_tags(staged: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the tagged expenses issued before ``cutoff``, and suggest a tag for every other expense.
 
-    ``confidence`` is the model's probability of the ``suggested_tag``. An expense without a known clue gets the
-    most common tag. Without anything to learn from there are no rows.
+    ``confidence`` is the model's probability of the ``suggested_tag``. An expense without a known clue goes by how
+    common the tags are. Without anything to learn from there are no rows.
     """
     fields = ["tags", "issued_on", "description", "supplier_registration_no", "subject_id"]
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.expr("nvl(description, '')")), F.lit(r"\p{L}+"), 0))
     supplier = F.expr("concat('supplier ', coalesce(supplier_registration_no, concat_ws('/', account, subject_id)))")
+    clues = F.concat(words, F.array(supplier, F.lit(_ANY_EXPENSE)))
     known = F.coalesce(F.isnotnull("tags") & (to_date("issued_on") < cutoff), F.lit(False))
     expenses = checkpoint(
-        current_documents(staged, fields).select(
-            *DOCUMENT, "tags", known.alias("known"), F.array_append(words, supplier).alias("clues")
-        )
+        current_documents(staged, fields).select(*DOCUMENT, "tags", known.alias("known"), clues.alias("clues"))
     )
-    weights = _learn(expenses.where("known").select(F.col("tags").alias("tag"), "clues"))
 
-    asked = expenses.where("NOT known").select(*DOCUMENT, "tags", F.expr("explode(array_append(clues, '')) AS clue"))
-    scores = (
-        join_per_key(asked, weights, ["clue"])
-        .groupBy(*DOCUMENT, "tags", "tag", "prior")
-        .agg((F.log("prior").cast(_SCORE) + F.sum("weight")).alias("score"))
-    )
-    # The tags that share no clue with an expense keep their prior, which completes the denominator.
-    odds = "exp(least(score, 600))"
-    return scores.groupBy(*DOCUMENT, "tags").agg(
-        F.expr("max_by(tag, struct(score, tag)) AS suggested_tag"),
-        F.expr(f"round(max({odds}) / (sum({odds}) + greatest(1 - sum(prior), 0)), 6) AS confidence"),
+    # A tag's path is the digits of its rank, last digit first, so the commonest tags part at the root.
+    examples = expenses.where("known")
+    ranked = assign_ids(examples.groupBy("tags").count(), [F.desc("count"), F.desc("tags")], "rank")
+    leaves = ranked.selectExpr("tags", "rank - 1 AS path")
+    uses = join_per_key(examples, leaves, ["tags"]).select("path", F.explode("clues").alias("clue"))
+
+    asked = expenses.where("NOT known").selectExpr(*DOCUMENT, "tags", "clues", "0L AS path", "1D AS confidence")
+    nodes, tag_count = 1, leaves.count()
+    while nodes < tag_count:
+        asked = _descend(asked, _branch_weights(uses, nodes))
+        nodes *= BRANCHES
+    named = join_per_key(asked, leaves.withColumnRenamed("tags", "suggested_tag"), ["path"])
+    return named.select(*DOCUMENT, "tags", "suggested_tag", F.round("confidence", 6).alias("confidence"))
+
+
+def _branch_weights(uses: DataFrame, nodes: int) -> DataFrame:
+    """For a level with so many nodes, what each ``clue`` adds to the log odds of a ``branch`` off a ``path``."""
+    counts = checkpoint(uses.groupBy((F.col("path") % (nodes * BRANCHES)).alias("branch"), "clue").count())
+    sizes = counts.where(F.col("clue") == _ANY_EXPENSE)
+    priors = sizes.select("branch", (F.col("count") / sizes.agg(F.sum("count")).first()[0]).alias("prior"))
+    evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
+    weight = F.when(F.col("clue") == _ANY_EXPENSE, F.log("prior")).otherwise(evidence)
+    return join_per_key(counts, priors, ["branch"]).select(
+        (F.col("branch") % nodes).alias("path"), "clue", "branch", weight.cast(_SCORE).alias("weight")
     )
 
 
-def _learn(examples: DataFrame) -> DataFrame:
-    """How much each ``clue`` raises the log odds of a ``tag``. The empty clue stands for the most common tag."""
-    priors = examples.groupBy("tag").agg((F.count("*") / max(examples.count(), 1)).alias("prior"))
-    counts = examples.select("tag", F.explode("clues").alias("clue")).groupBy("tag", "clue").count()
-    uses = counts.groupBy("clue").agg(F.sum("count").alias("uses"))
-    telling = join_per_key(counts, uses, ["clue"]).where(F.col("count") / F.col("uses") >= MIN_SHARE)
-    weights = join_per_key(telling, priors, ["tag"]).select(
-        "tag", "prior", "clue", F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))).cast(_SCORE).alias("weight")
+def _descend(asked: DataFrame, weights: DataFrame) -> DataFrame:
+    """Extend each expense's ``path`` by its likeliest branch, and multiply its ``confidence`` by that one's chance."""
+    clues = asked.select(*DOCUMENT, "path", F.explode("clues").alias("clue"))
+    scores = join_per_key(clues, weights, ["path", "clue"]).groupBy(*DOCUMENT, "branch")
+    choices = (
+        scores.agg(F.sum("weight").alias("score"))
+        .groupBy(*DOCUMENT)
+        .agg(
+            F.expr("max_by(branch, struct(score, -branch)) AS path"),
+            F.expr("sort_array(collect_list(score), false) AS scores"),
+        )
     )
-    fallback = priors.orderBy(F.desc("prior"), F.desc("tag")).limit(1).selectExpr("*", "'' AS clue", "0 AS weight")
-    return union_all([weights, fallback])
+    confidence = F.expr("confidence / aggregate(scores, 0D, (odds, score) -> odds + exp(score - scores[0]))")
+    return join_per_key(asked.drop("path"), choices, DOCUMENT).withColumn("confidence", confidence).drop("scores")

@@ -3,7 +3,8 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,9 @@ from ledger_sync.operators.current import DOCUMENT
 from ledger_sync.session import checkpoint
 
 CATEGORIES = ("document_type", "payment_method")
-# This many of a category's most common values get a weight of their own; the rest share the intercept.
-VALUES_PER_CATEGORY = 16
+MEASURES = ("terms", "size", "client_lateness", "client_slowness")
+# Every value of a category is hashed to one of this many weights.
+WEIGHTS = 1 << 16
 
 
 def predict_late_payment(staged: DataFrame, cutoff: date) -> DataFrame:
@@ -23,13 +25,7 @@ def predict_late_payment(staged: DataFrame, cutoff: date) -> DataFrame:
     is known at issue: the terms, amount, type and payment method, and the client's record before the cutoff.
     """
     invoices = _labelled_invoices(staged, cutoff)
-    late_rate, usual_slowness, *common = (
-        invoices.where("label IS NOT NULL")
-        .selectExpr(
-            "avg(label)", "avg(slowness)", *(f"approx_top_k({name}, {VALUES_PER_CATEGORY}).item" for name in CATEGORIES)
-        )
-        .first()
-    )
+    late_rate, usual_slowness = invoices.agg(F.avg("label"), F.avg("slowness")).first()
     if late_rate in (None, 0.0, 1.0):
         guess = F.lit(0.5 if late_rate is None else late_rate)
         return invoices.where("label IS NULL").select(*DOCUMENT, "late", guess.alias("p_late"))
@@ -37,14 +33,12 @@ def predict_late_payment(staged: DataFrame, cutoff: date) -> DataFrame:
     recorded = with_client_record(
         invoices, client_lateness=F.col("label") - late_rate, client_slowness=F.col("slowness") - usual_slowness
     )
-    features = [F.col(name) for name in ("terms", "size", "client_lateness", "client_slowness")]
-    for name, values in zip(CATEGORIES, common):
-        features += [F.equal_null(name, F.lit(value)).cast("double") for value in sorted(values, key=repr)]
-
-    examples = recorded.where("label IS NOT NULL").withColumn("features", array_to_vector(F.array(*features)))
-    model = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial").fit(examples)
-    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
-    return recorded.where("label IS NULL").select(*DOCUMENT, "late", (1 / (1 + F.exp(-log_odds))).alias("p_late"))
+    hasher = FeatureHasher(inputCols=[*MEASURES, *CATEGORIES], outputCol="features", numFeatures=WEIGHTS)
+    encoded = hasher.transform(recorded)
+    # Without standardization, the penalty draws the weight of a rare value towards zero.
+    regression = LogisticRegression(regParam=0.001, standardization=False, tol=1e-5, family="binomial")
+    predicted = regression.fit(encoded.where("label IS NOT NULL")).transform(encoded.where("label IS NULL"))
+    return predicted.select(*DOCUMENT, "late", vector_to_array(F.col("probability"))[1].alias("p_late"))
 
 
 def _labelled_invoices(staged: DataFrame, cutoff: date) -> DataFrame:

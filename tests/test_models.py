@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_sync import EXPENSES, INVOICES, Tables
+from ledger_sync.models import queries
 from ledger_sync.models.cash_forecast import forecast_receipts
 from ledger_sync.models.expense_tags import suggest_tags
 from ledger_sync.models.late_payment import predict_late_payment
@@ -13,6 +14,7 @@ from ledger_sync.models.unusual_expenses import rank_unusual_expenses
 from tests.support import frame, staged, values
 
 CUTOFF = date(2025, 2, 1)
+TAG_CUTOFF = date(2025, 3, 1)
 
 
 @pytest.fixture(scope="module")
@@ -20,9 +22,9 @@ def tables(spark, data_root) -> Tables:
     return Tables(spark, str(data_root / "sf0.01"))
 
 
-def blank_from_cutoff(rows, *fields: str):
+def blank_from_cutoff(rows, *fields: str, cutoff: date = CUTOFF):
     """The staged rows without the given fields on the documents issued from the cutoff on."""
-    is_new = F.col("issued_on").try_cast("date") >= CUTOFF
+    is_new = F.col("issued_on").try_cast("date") >= cutoff
     return rows.withColumns({name: F.when(is_new, None).otherwise(F.col(name)) for name in fields})
 
 
@@ -63,6 +65,20 @@ def test_a_clients_record_moves_the_odds_and_odd_rows_do_no_harm(spark):
     assert unknown == nameless == pytest.approx(0.5, abs=0.05)
 
 
+def test_the_rarest_of_many_payment_methods_moves_the_odds(spark):
+    def invoice(id_source, method, **dates):
+        fields = {"issued_on": "2024-06-01", "due_on": "2024-06-15", **dates}
+        return staged(id_source, id=id_source, subject_id=id_source, payment_method=method, **fields)
+
+    common = [invoice(at, f"method {at % 20}", paid_on="2024-06-15") for at in range(400)]
+    rare = [invoice(at, "barter", paid_on="2024-07-20") for at in range(400, 415)]
+    new = {"issued_on": "2025-02-01", "due_on": "2025-02-15"}
+    asked = [invoice(500, "barter", **new), invoice(501, "unheard-of", **new)]
+    rows = frame(spark, INVOICES.staging_schema, common + rare + asked)
+    barter, unknown = (p for _, p in values(predict_late_payment(rows, CUTOFF), "id_source", "p_late"))
+    assert barter > 0.5 and unknown < 0.1
+
+
 def test_without_history_every_invoice_gets_even_odds(spark):
     rows = frame(spark, INVOICES.staging_schema, [staged(1, id=1, issued_on="2025-03-01", due_on="2025-03-15")])
     assert values(predict_late_payment(rows, CUTOFF)) == [("acme", 1, None, 0.5)]
@@ -70,12 +86,12 @@ def test_without_history_every_invoice_gets_even_odds(spark):
 
 def test_most_held_out_tags_are_guessed_without_seeing_them(tables):
     expenses = tables.staging(EXPENSES)
-    rows = values(suggest_tags(expenses, CUTOFF))
+    rows = values(queries.expense_tag_model(tables.spark, tables.folder))
     hits = [tag == suggestion for _, _, tag, suggestion, _ in rows if tag is not None]
     assert sum(hits) >= 0.6 * len(hits) > 30
     assert all(0 <= row[4] <= 1 for row in rows)
 
-    blind = values(suggest_tags(blank_from_cutoff(expenses, "tags").repartition(5), CUTOFF))
+    blind = values(suggest_tags(blank_from_cutoff(expenses, "tags", cutoff=TAG_CUTOFF).repartition(5), TAG_CUTOFF))
     assert [row[3:] for row in blind] == [row[3:] for row in rows]
 
 
@@ -101,6 +117,18 @@ def test_a_word_that_goes_with_every_tag_is_no_clue(spark):
     assert with_the_word == without
 
 
+def test_a_supplier_with_very_many_tags_gets_one_of_its_own(spark):
+    examples = [("varied", f"project {at}", None) for at in range(150)] + [("landlord", "rent", None)] * 400
+    examples[77] = ("varied", "project 77", "bridge")
+    rows = [
+        staged(at, id=at, supplier_registration_no=supplier, issued_on="2024-01-01", tags=tag, description=text)
+        for at, (supplier, tag, text) in enumerate([*examples, ("varied", None, None), ("varied", None, "Bridge")])
+    ]
+    suggestions = suggest_tags(frame(spark, EXPENSES.staging_schema, rows), CUTOFF)
+    (_, by_supplier), (_, by_word) = values(suggestions, "id_source", "suggested_tag")
+    assert by_supplier.startswith("project") and by_word == "project 77"
+
+
 def test_planted_oddities_rank_first_with_their_reasons(spark):
     def expense(id_source, **changes):
         usual = {
@@ -161,6 +189,20 @@ def test_an_open_invoice_is_spread_over_the_weeks_in_which_others_were_paid(spar
     ]
 
 
+def test_each_client_is_expected_at_its_own_pace_however_slow(spark):
+    start, due, rows = date(2025, 6, 2), date(2023, 1, 2), []
+    for client, (weeks_late, weeks_overdue) in enumerate([(3, 0), (10, 0), (60, 55)]):
+        usual = {"account": f"client {client}", "client_registration_no": client, "native_total": 1000}
+        paid = {"issued_on": due, "due_on": due, "paid_on": due + timedelta(weeks=weeks_late)}
+        since = start - timedelta(weeks=weeks_overdue)
+        unpaid = {"issued_on": since - timedelta(1), "due_on": since, "status": "open", "remaining_native_amount": 1000}
+        rows += [staged(100 * client + at, id=at, **usual, **own) for at, own in enumerate([paid] * 40 + [unpaid])]
+
+    forecast = forecast_receipts(frame(spark, INVOICES.staging_schema, rows), start)
+    peaks = forecast.where("expected_receipts > 700")
+    assert [(day - start).days // 7 for _, day in values(peaks, "account", "week_start")] == [3, 10, 5]
+
+
 def test_the_forecast_beats_the_due_dates_on_a_past_quarter(spark, data_root):
     invoices, start = Tables(spark, str(data_root / "sf0.1")).staging(INVOICES), date(2024, 12, 2)
     received = defaultdict(float)
