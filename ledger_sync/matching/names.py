@@ -1,9 +1,9 @@
 """Client names that are spelled differently but probably mean the same client.
 
-This is an exact set-similarity join with prefix, length and position filters (Xiao et al., "Efficient Similarity
-Joins for Near Duplicate Detection", 2008). With all trigrams ordered from rare to common, two similar names must
-share *two* trigrams near the front of both (Wang et al., "Can We Beat the Prefix Filtering?", 2012). Only names
-that do are compared, so endings such as "s.r.o." bring no names together and no true pair is missed.
+This is an exact set-similarity join with prefix and length filters (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", 2008). With all trigrams ordered from rare to common, two similar names must share *two*
+trigrams near the front of both (Wang et al., "Can We Beat the Prefix Filtering?", 2012). Only names that do are
+compared, each pair once, so endings such as "s.r.o." bring no names together and no true pair is missed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,70 +21,70 @@ _TOLERANCE = 1e-9
 def similar_client_names(ledger: DataFrame, threshold: float = 0.7) -> DataFrame:
     """All pairs of an issuer's client names whose trigram sets have a Jaccard ``similarity`` of at least a threshold.
 
-    Case, spaces and punctuation do not matter; accents do.
+    Case, spaces and punctuation do not matter; accents do. Spellings that differ only in those are compared as one.
     """
+    key = ["your_name", "letters"]
     spellings = ledger.select("your_name", F.col("client_name").alias("name")).dropna().distinct()
-    names = materialize(assign_ids(spellings, ["name", "your_name"], "name_id").withColumn("grams", _trigrams()))
-    pairs = _sharing_a_signature(_signatures(names, threshold), threshold)
-
-    def side(letter: str) -> DataFrame:
-        return names.selectExpr("your_name", f"name_id id_{letter}", f"name name_{letter}", f"grams grams_{letter}")
-
-    compared = join_per_key(join_per_key(pairs, side("a"), ["id_a"]), side("b"), ["id_b", "your_name"])
-    return (
-        compared.withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
-        .selectExpr("your_name", "name_a", "name_b", "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
+    spellings = spellings.withColumn("letters", F.regexp_replace(F.lower("name"), r"[^\p{L}\p{Nd}]", ""))
+    spellings = materialize(spellings.where("length(letters) >= 3"))
+    names = materialize(assign_ids(spellings.select(*key).distinct(), key, "name_id").withColumn("grams", _trigrams()))
+
+    pairs = _candidates(_signatures(names, threshold), threshold)
+    for side in "ab":
+        own = names.selectExpr("your_name", f"name_id id_{side}", f"letters letters_{side}", f"grams grams_{side}")
+        pairs = join_per_key(pairs.drop("your_name"), own, [f"id_{side}"])
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    similarity = (shared / (F.size("grams_a") + F.size("grams_b") - shared)).alias("similarity")
+    pairs = pairs.select("your_name", "letters_a", "letters_b", similarity).where(F.col("similarity") >= threshold)
+
+    pairs = pairs.union(names.selectExpr("your_name", "letters AS letters_a", "letters AS letters_b", "1D"))
+    for side in "ab":
+        own = spellings.selectExpr("your_name", f"letters letters_{side}", f"name {side}")
+        pairs = join_per_key(pairs, own, ["your_name", f"letters_{side}"])
+    return pairs.where("letters_a != letters_b OR a < b").selectExpr(
+        "your_name", "least(a, b) AS name_a", "greatest(a, b) AS name_b", "similarity"
     )
 
 
 def _trigrams() -> Column:
     """A name's trigrams as 64-bit hashes that include the issuer, so that different issuers share none."""
-    letters = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{Nd}]", "")
-    trigrams = F.regexp_extract_all(letters, F.lit("(?=(...))."), 1)
+    trigrams = F.regexp_extract_all("letters", F.lit("(?=(...))."), 1)
     return F.array_distinct(F.transform(trigrams, lambda trigram: F.xxhash64("your_name", trigram)))
 
 
 def _signatures(names: DataFrame, threshold: float) -> DataFrame:
-    """One row per name and pair of its rarest trigrams, with the most trigrams (``reach``) it can share from there.
+    """At most one row per name and trigram of its ``prefix``, with the number of ``tiles`` under that ``signature``.
 
     A name has ``size`` trigrams, of which a similar name must have at least ``needed``. Only those that are
-    ``shared`` with some other name of the issuer can count, which rules most names out at once.
+    ``shared`` with some other name of the issuer can count, which rules most names out at once. Trigrams that are in
+    the prefixes of the very same names bring no more of them together than the smallest does alone.
     """
     grams = names.selectExpr("name_id", "size(grams) AS size", "explode(grams) AS gram")
-    # A name so short that one shared trigram can be enough also pairs each trigram with itself.
-    ranked = checkpoint(
+    prefixes = checkpoint(
         join_per_key(grams, grams.groupBy("gram").count().where("count > 1"), ["gram"])
         .groupBy("name_id", "size")
         .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS shared"))
         .withColumn("needed", F.ceil(F.col("size") * threshold - _TOLERANCE).cast("int"))
-        .withColumn("gap", F.expr("if(needed > 1, 1, 0)"))
         .where("size(shared) >= needed")
+        .withColumns({"reach": F.size("shared"), "prefix": F.expr("slice(shared, 1, size(shared) - needed + 2)")})
+        .drop("shared")
     )
-    return (
-        ranked.withColumn("second", F.expr("explode(sequence(gap, size(shared) - needed + gap))"))
-        .withColumn("first", F.expr("explode(sequence(0, second - gap))"))
-        .selectExpr(
-            "name_id",
-            "size",
-            "size(shared) - second + 1 AS reach",
-            "xxhash64(shared[first], shared[second]) AS signature",
-        )
-    )
+    postings = prefixes.withColumn("signature", F.explode("prefix"))
+    holders = postings.groupBy("signature").agg(F.count("*").alias("names"), F.expr("bit_xor(xxhash64(name_id)) ids"))
+    needed = holders.where("names > 1").groupBy("names", "ids").agg(F.min("signature").alias("signature"))
+    tiles = materialize(needed.select("signature", F.ceil(F.col("names") / TILE_SIZE).alias("tiles")))
+    return join_per_key(postings, tiles, ["signature"])
 
 
-def _sharing_a_signature(signatures: DataFrame, threshold: float) -> DataFrame:
-    """The candidate pairs ``(id_a, id_b)``: those that can still reach the threshold from a common signature."""
-    crowded = signatures.groupBy("signature").count().where(F.col("count") > TILE_SIZE)
-    sized = join_per_key(signatures, materialize(crowded), ["signature"], "left").withColumn(
-        "tiles", F.expr(f"ceil(nvl(count, 1) / {TILE_SIZE})")
-    )
-    left = sized.withColumn("tile", F.expr("name_id % tiles")).alias("a")
-    right = sized.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).alias("b")
+def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(id_a, id_b)`` that can reach the threshold, each from the smallest signature that it shares."""
+    left = signatures.withColumn("tile", F.expr("name_id % tiles")).alias("a")
+    right = signatures.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).alias("b")
     overlap_needed = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - _TOLERANCE
+    common = F.array_intersect("a.prefix", "b.prefix")
     return (
         left.join(right, ["signature", "tile"])
         .where(F.expr("a.name_id < b.name_id") & (F.least("a.reach", "b.reach") >= overlap_needed))
+        .where((F.size(common) >= F.expr("least(a.needed, b.needed, 2)")) & (F.array_min(common) == F.col("signature")))
         .selectExpr("a.name_id AS id_a", "b.name_id AS id_b")
-        .distinct()
     )

@@ -89,3 +89,18 @@ def test_the_name_join_finds_exactly_the_pairs_of_a_brute_force_search(spark, mo
     ledger = frame(spark, {"your_name": "string", "client_name": "string"}, spellings)
     assert len(expected) > 10
     assert bag(names.similar_client_names(ledger, threshold).collect()) == bag(expected)
+
+
+def test_long_similar_names_are_paired_once_from_few_signatures(spark, monkeypatch):
+    counts, candidates = [], names._candidates
+
+    def counting(signatures, threshold):
+        counts.extend([signatures.count(), candidates(signatures, threshold).count()])
+        return candidates(signatures, threshold)
+
+    monkeypatch.setattr(names, "_candidates", counting)
+    name = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=490))
+    spellings = [("A", f"{name[:at]}7{name[at:]}") for at in range(5, 405, 10)]
+    ledger = frame(spark, {"your_name": "string", "client_name": "string"}, spellings)
+    assert names.similar_client_names(ledger).count() == 780
+    assert counts[0] < 40 * 150 and counts[1] == 780
