@@ -3,7 +3,8 @@
 Pages are parsed into variants, which keep each value's JSON type and tolerate elements of mixed types.
 A variant holds a number with an exponent or more than 38 digits (a *wide* number) as a double and so may lose
 digits. :func:`field_text` therefore answers such a value with ``WIDE_MARK``, which asks for the page to be
-read again through :func:`parse_page_exactly`. Ordinary pages never pay for that.
+read again through :func:`parse_page_exactly`. Ordinary pages never pay for that. A string that starts with the mark
+by itself gets a second one before it is parsed, and loses it again when it is read.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 # The longest text that a staged field takes, in code points.
 FIELD_WIDTH = 500
 
+# Spark's JSON parser gives up on values that are nested deeper than this.
+MAX_DEPTH = 1000
+
 # A Unicode noncharacter, reserved for a program's internal use.
 WIDE_MARK = "\ufdd0"
 
@@ -25,6 +29,8 @@ _MAYBE_WIDE_NUMBER = r"\d(?:[eE][+-]?\d++(?![a-z\"])|[\d.]{38})"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NARROW_NUMBER = r"-?+[\d.]{1,38}+(?![\d.eE])"
 _NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_NARROW_NUMBER})*+)((?>{_NUMBER}))(?!\s*:)'
+# The opening quote of a string that starts with the mark, however that is written, and is no key.
+_QUOTE_BEFORE_MARK = rf'(?<!\\)(?="(?:{WIDE_MARK}|\\u(?i:{ord(WIDE_MARK):x})))(?!{_STRING}\s*:)"'
 
 # The rules for single values are SQL lambdas: a wide table loops over them instead of repeating them per field.
 _SCALAR_TEXT = f"""value -> CASE
@@ -43,8 +49,10 @@ _PLAIN_DIGITS = """n -> CASE
     WHEN n.point > 0 AND n.point <= length(n.digits)
     THEN n.sign || regexp_replace(overlay(n.digits, '.', n.point + 1, 0), '^0+(?=[0-9])|[.]?0*+$', '') END"""
 _FITTING_TEXT = f"if(text != '' AND (octet_length(text) <= {FIELD_WIDTH} OR length(text) <= {FIELD_WIDTH}), text, NULL)"
-_STAGED_TEXT = f"""text -> if(startswith(text, '{WIDE_MARK}') AND text RLIKE r'^.{_NUMBER}$',
-    transform(transform(array({_PADDED_NUMBER}), {_PLAIN_DIGITS}), text -> {_FITTING_TEXT})[0], {_FITTING_TEXT})"""
+_STAGED_TEXT = f"""text -> CASE
+    WHEN text IS NULL OR NOT startswith(text, '{WIDE_MARK}') OR text = '{WIDE_MARK}' THEN {_FITTING_TEXT}
+    WHEN startswith(text, '{WIDE_MARK * 2}') THEN transform(array(substr(text, 2)), text -> {_FITTING_TEXT})[0]
+    ELSE transform(transform(array({_PADDED_NUMBER}), {_PLAIN_DIGITS}), text -> {_FITTING_TEXT})[0] END"""
 
 
 def each(values: Column, function: str) -> Column:
@@ -67,7 +75,7 @@ def parse_page(body: Column) -> Column:
 
     The parser also gives up at a number of over a thousand digits, so what it rejects gets a second chance.
     """
-    return F.coalesce(F.try_parse_json(body), parse_page_exactly(body))
+    return F.coalesce(F.when(~_may_hold_mark(body), F.try_parse_json(body)), parse_page_exactly(body))
 
 
 def parse_page_exactly(body: Column) -> Column:
@@ -110,7 +118,25 @@ def json_type(value: Column) -> Column:
     names = F.expr("map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')")
     code = F.substring(F.schema_of_variant(value), 1, 3)
     named = F.coalesce(F.try_element_at(names, code), F.when(F.isnotnull(value), "number"))
-    return F.when((code == "STR") & value.try_cast("string").startswith(WIDE_MARK), "number").otherwise(named)
+    return F.when((code == "STR") & value.try_cast("string").rlike(rf"^{WIDE_MARK}[-\d]"), "number").otherwise(named)
+
+
+def too_deep(body: Column) -> Column:
+    """Whether a body's brackets all close, but nest so deeply that it cannot be parsed even if it is valid."""
+    opened = F.octet_length(body) - F.octet_length(F.replace(F.replace(body, F.lit("[")), F.lit("{")))
+    brackets = F.split(F.regexp_replace(body, rf'{_STRING}|[^"\[\]{{}}]++', ""), "")
+
+    def step(depths: Column, bracket: Column) -> Column:
+        depth = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, depths[1]))
+
+    deep = F.aggregate(brackets, F.expr("array(0, 0)"), step, lambda ends: (ends[0] == 0) & (ends[1] > MAX_DEPTH))
+    return F.when(opened > MAX_DEPTH, deep).otherwise(False)
+
+
+def as_value(text: Column) -> Column:
+    """A text as the JSON string that would be read as that text."""
+    return F.regexp_replace(text, f"^{WIDE_MARK}", WIDE_MARK * 2).cast("variant")
 
 
 def member(value: Column, key: str) -> Column:
@@ -145,11 +171,20 @@ def joined_tags(tags: Column) -> Column:
 
 def mark_wide_numbers(body: Column) -> Column:
     """JSON text with every wide number rewritten as a string that starts with ``WIDE_MARK``."""
-    marked = F.regexp_replace(body, _NEXT_WIDE_NUMBER, f'$1"{WIDE_MARK}$2"')
-    return F.when(body.rlike(_MAYBE_WIDE_NUMBER), marked).otherwise(body)
+    marked = F.regexp_replace(_escape_marks(body), _NEXT_WIDE_NUMBER, f'$1"{WIDE_MARK}$2"')
+    return F.when(body.rlike(_MAYBE_WIDE_NUMBER), marked).otherwise(_escape_marks(body))
 
 
 def unmark_wide_numbers(text: Column) -> Column:
     """The inverse of :func:`mark_wide_numbers`."""
-    unmarked = F.regexp_replace(text, f'"{WIDE_MARK}({_NUMBER})"', "$1")
+    numbers = F.regexp_replace(text, f'{_QUOTE_BEFORE_MARK}{WIDE_MARK}({_NUMBER})"', "$1")
+    unmarked = F.regexp_replace(numbers, _QUOTE_BEFORE_MARK + WIDE_MARK, '"')
     return F.when(text.contains(WIDE_MARK), unmarked).otherwise(text)
+
+
+def _may_hold_mark(body: Column) -> Column:
+    return body.contains(WIDE_MARK) | body.contains(r"\uf") | body.contains(r"\uF")
+
+
+def _escape_marks(body: Column) -> Column:
+    return F.when(_may_hold_mark(body), F.regexp_replace(body, _QUOTE_BEFORE_MARK, f'"{WIDE_MARK}')).otherwise(body)

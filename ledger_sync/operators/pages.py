@@ -78,7 +78,7 @@ def field_values(page: Column, fields: Sequence[str], tags: TagRule = "single")
         raise ValueError(f"tags must be 'single' or 'join', not {tags!r}")
     found = J.members(page, [json_key(field) for field in fields])
     if tags == "join" and "tags" in fields:
-        found = F.transform(found, lambda doc: doc.withField("tags", J.joined_tags(doc.tags).cast("variant")))
+        found = F.transform(found, lambda doc: doc.withField("tags", J.as_value(J.joined_tags(doc.tags))))
     values = (J.only_element_sql("doc.tags") if field == "tags" else f"doc.`{json_key(field)}`" for field in fields)
     return J.each(found, f"doc -> array({', '.join(values)})")
 

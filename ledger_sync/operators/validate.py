@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity, LedgerValue
 from ledger_sync.functions.casts import to_date, to_number, to_whole_number
+from ledger_sync.functions.json_values import too_deep
 from ledger_sync.operators.pages import TagRule, read_fields, select_imports, staged_text
 from ledger_sync.schemas import AMOUNT, ORIGIN
 
+TOO_DEEP = "(nested too deeply)"
+
 _READERS = {"bigint": to_whole_number, AMOUNT: to_number, "date": to_date}
 _REASONS = {"bigint": "not_whole", AMOUNT: "not_number", "date": "not_date", "string": "too_wide"}
 
@@ -62,11 +65,13 @@ def check_pages(
 
     Adds ``failed_fields`` over all its documents, null for a good page; ``elements``, null unless the body is a
     JSON array; and as ``content`` the documents' texts of ``fields``, by default those that the ledger needs.
+    A page that is nested too deeply to be parsed may hold documents, and so fails with ``TOO_DEEP``.
     """
     fields = tuple(fields or entity.ledger_fields)
     texts = read_fields(select_imports(pages, entity.resource), fields, tags)
     checked = texts.withColumn("failed_fields", _fields_failing_on_page(entity, fields))
-    return checked.withColumn("failed_fields", F.expr("nullif(failed_fields, '')"))
+    unreadable = F.when(F.isnull("content") & too_deep(F.col("response_json")), TOO_DEEP)
+    return checked.withColumn("failed_fields", unreadable.otherwise(F.expr("nullif(failed_fields, '')")))
 
 
 def _typed_values(entity: Entity) -> list[LedgerValue]:

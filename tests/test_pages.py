@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from ledger_sync import EXPENSES, INVOICES
 from ledger_sync.entities import json_key
+from ledger_sync.functions.json_values import WIDE_MARK
 from ledger_sync.operators import queries
 from ledger_sync.operators.duckdb_sql import DOCUMENT_KINDS
 from ledger_sync.operators.pages import explode_pages, flatten, select_imports
@@ -55,6 +56,19 @@ def staged_as(spark, key: str, literals, entity=EXPENSES, **options) -> dict:
     return {literals[at]: text for at, text in values(rows, "import_id", key)}
 
 
+def test_strings_that_look_like_marked_numbers_stay_as_they_are(spark):
+    texts = [f"{WIDE_MARK}1e3", f"{WIDE_MARK}7", WIDE_MARK, WIDE_MARK * 2, f'"{WIDE_MARK}7', WIDE_MARK + "x" * 499]
+    literals = {json.dumps(text, ensure_ascii=escaped): text for text in texts for escaped in (False, True)}
+    literals['"\\uFDD05"'] = f"{WIDE_MARK}5"
+    assert staged_as(spark, "subtotal", [*literals, "1e3"]) == literals | {"1e3": "1000"}
+    assert staged_as(spark, "tags", literals, tags="join") == literals
+
+    bodies = dict(enumerate(f"[{literal}, 1e3, {{{literal}: {literal}}}]" for literal in literals))
+    rows = explode_pages(raw_log(spark, *(page(at, body) for at, body in bodies.items()))).collect()
+    assert_round_trip(rows, bodies)
+    assert {(row.pos, row.kind) for row in rows} == {(0, "string"), (1, "number"), (2, "object")}
+
+
 def test_odd_bodies_split_like_json_says(spark):
     bodies = [
         *[None, "", "[]", "<html>", '[{"id":1},{"id":2', '[{"id":1},', "[{'id':1}]", '[{"id":NaN}]', '[{"id":1},]'],
