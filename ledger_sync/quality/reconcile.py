@@ -17,6 +17,9 @@ from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import checkpoint
 from ledger_sync.sources.service import DEFAULT_PAGES, is_success
 
+_LISTING = ["account", "resource"]
+_LISTED = [*_LISTING, "id_source"]
+
 
 def vanished_documents(raw: DataFrame, responses: DataFrame, resources: Sequence[str] = RESOURCES) -> DataFrame:
     """Documents in the raw log that the service no longer lists; the merge would never delete them.
@@ -24,30 +27,28 @@ def vanished_documents(raw: DataFrame, responses: DataFrame, resources: Sequence
     Absence only proves something if every page of the listing came back as a JSON array, and only for ids within
     the range that the listing covers.
     """
-    listing = ["account", "resource"]
-    document = [*listing, "id_source"]
-    known = F.col("resource").isin(*resources)
-
-    answers = pages.read_fields(_as_pages(responses.where(known)), ["id"])
-    ids = F.when(is_success() & F.isnotnull("elements"), F.transform("content", lambda row: to_whole_number(row[0])))
-    listed = checkpoint(answers.select(*listing, ids.alias("ids")))
-    ranges = listed.groupBy(*listing).agg(
-        F.every(F.isnotnull("ids")).alias("sound"),
-        F.min(F.array_min("ids")).alias("lowest"),
-        F.max(F.array_max("ids")).alias("highest"),
-    )
-
-    texts = pages.read_fields(raw.where(known), ["id", "num"])
-    sightings = identified(pages.explode_content(texts).selectExpr("*", "content[0] AS id", "content[1] AS num"))
-    seen = last_per_key(sightings, document, ARRIVAL, ["import_id", "imported_at", "num"])
+    listed = _listed_ids(responses, resources)
     return (
-        join_per_key(seen, ranges.where("sound"), listing)
+        join_per_key(_last_sightings(raw, resources), _listings(listed).where("sound"), _LISTING)
         .where("id_source BETWEEN lowest AND highest")
-        .join(listed.select(*listing, F.explode("ids").alias("id_source")).distinct(), document, "left_anti")
-        .selectExpr(*document, "import_id AS last_import_id", "imported_at AS last_seen_at", "num")
+        .join(listed.select(*_LISTING, F.explode("ids").alias("id_source")).distinct(), _LISTED, "left_anti")
+        .selectExpr(*_LISTED, "import_id AS last_import_id", "imported_at AS last_seen_at", "num")
     )
 
 
+def withdrawn_ids(raw: DataFrame, responses: DataFrame, resource: str) -> DataFrame:
+    """The ``id_source`` of the documents that are certainly gone, which is proof enough to change a ledger.
+
+    No account lists the id any more, and every account that once did has a listing that would show it: one that is
+    sound, covers the id, lacks no page, and holds no document whose id is missing or unreadable.
+    """
+    listed = _listed_ids(responses, [resource])
+    witnesses = join_per_key(_last_sightings(raw, [resource]), _listings(listed), _LISTING, "left")
+    proof = F.expr("every((sound AND complete AND id_source BETWEEN lowest AND highest) IS TRUE) AS proven")
+    absent = witnesses.groupBy("id_source").agg(proof).where("proven").select("id_source")
+    return absent.join(listed.select(F.explode("ids").alias("id_source")).distinct(), "id_source", "left_anti")
+
+
 def reconcile_invoices(ledger: DataFrame, responses: DataFrame) -> DataFrame:
     """Per issuer: the keys on one side only, those that agree and differ, and the gap in their subtotals."""
     key, payload = list(INVOICES.key), INVOICES.payload
@@ -90,5 +91,28 @@ def download_coverage(accounts: DataFrame, responses: DataFrame, default_pages:
     )
 
 
+def _listed_ids(responses: DataFrame, resources: Sequence[str]) -> DataFrame:
+    """Each page with its documents' ``ids``, null where unreadable. It is ``sound`` if it came as a JSON array."""
+    answers = pages.read_fields(_as_pages(responses.where(F.col("resource").isin(*resources))), ["id"])
+    ids = F.transform("content", lambda row: to_whole_number(row[0]))
+    sound = is_success() & F.isnotnull("elements")
+    return checkpoint(answers.select(*_LISTING, "page", ids.alias("ids"), sound.alias("sound")))
+
+
+def _listings(listed: DataFrame) -> DataFrame:
+    return listed.groupBy(*_LISTING).agg(
+        F.every("sound").alias("sound"),
+        F.expr("every(ids = array_compact(ids)) AND min(page) = 1 AND max(page) = count(DISTINCT page) AS complete"),
+        F.min(F.array_min("ids")).alias("lowest"),
+        F.max(F.array_max("ids")).alias("highest"),
+    )
+
+
+def _last_sightings(raw: DataFrame, resources: Sequence[str]) -> DataFrame:
+    texts = pages.read_fields(raw.where(F.col("resource").isin(*resources)), ["id", "num"])
+    sightings = identified(pages.explode_content(texts).selectExpr("*", "content[0] AS id", "content[1] AS num"))
+    return last_per_key(sightings, _LISTED, ARRIVAL, ["import_id", "imported_at", "num"])
+
+
 def _as_pages(responses: DataFrame) -> DataFrame:
     return responses.withColumnRenamed("body", "response_json").drop("url")
