@@ -1,7 +1,7 @@
 """What the reports return, as DuckDB SQL over views named like the tables. The tests compare both."""
 
 from ledger_sync.entities import EXPENSES, INVOICES
-from ledger_sync.functions.duckdb_sql import day, number
+from ledger_sync.functions.duckdb_sql import day, instant, number
 from ledger_sync.operators.duckdb_sql import current, lines
 
 _BOOKED_REVENUE = """(
@@ -95,6 +95,29 @@ SELECT account, currency, {_BAND} AS band, count(*) AS expenses, sum(amount) AS
 FROM unpaid GROUP BY ALL
 """
 
+RECEIVABLES_ROLLFORWARD = f"""
+WITH dated AS (
+    SELECT account, issued_on, {number("native_total")} AS amount, {day("paid_on")} AS paid,
+        {instant("cancelled_at")}::DATE AS cancelled, {instant("uncollectible_at")}::DATE AS written_off
+    FROM {current(INVOICES)} WHERE issued_on < DATE '2025-06-01' AND document_type IS DISTINCT FROM 'proforma'),
+invoices AS (
+    SELECT account, amount, date_trunc('month', issued_on)::DATE AS issued, least(paid, cancelled, written_off) AS day,
+        if(day IS NULL, 'infinity', date_trunc('month', greatest(day, issued_on))::DATE) AS ended,
+        CASE day WHEN paid THEN 'paid' WHEN cancelled THEN 'cancelled' ELSE 'written_off' END AS cause
+    FROM dated WHERE amount IS NOT NULL),
+months AS (
+    SELECT account, unnest(generate_series(min(issued), DATE '2025-05-01', INTERVAL 1 MONTH))::DATE AS month
+    FROM invoices GROUP BY account)
+SELECT account, month, coalesce(sum(amount) FILTER (issued < month AND ended >= month), 0) AS opening,
+    coalesce(sum(amount) FILTER (issued = month), 0) AS invoiced,
+    coalesce(sum(amount) FILTER (ended = month AND cause = 'paid'), 0) AS paid,
+    coalesce(sum(amount) FILTER (ended = month AND cause = 'cancelled'), 0) AS cancelled,
+    coalesce(sum(amount) FILTER (ended = month AND cause = 'written_off'), 0) AS written_off,
+    coalesce(sum(amount) FILTER (issued <= month AND ended > month), 0) AS closing,
+    count(*) FILTER (issued <= month AND ended > month) AS open_invoices
+FROM months JOIN invoices USING (account) GROUP BY account, month
+"""
+
 PAYMENT_BEHAVIOUR = f"""
 SELECT client_registration_no, count(*) AS invoices, count(DISTINCT account) AS accounts,
     count(*) FILTER (delay > 0) AS late_invoices, avg(delay) AS mean_delay,

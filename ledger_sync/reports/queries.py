@@ -52,6 +52,11 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = date(202
     return receivables.aging(Tables(spark, data_dir).staging(INVOICES), as_of)
 
 
+def receivables_rollforward(spark: SparkSession, data_dir: str, last_month: date = date(2025, 5, 1)) -> DataFrame:
+    """Each account's receivables month by month: opening balance, what was invoiced and settled, closing balance."""
+    return receivables.rollforward(Tables(spark, data_dir).staging(INVOICES), last_month)
+
+
 def payables_aging(spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 1)) -> DataFrame:
     """Each account's unpaid expenses in overdue bands."""
     return receivables.aging(Tables(spark, data_dir).staging(EXPENSES), as_of, EXPENSES)

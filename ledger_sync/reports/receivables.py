@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import INVOICES, Entity
-from ledger_sync.functions.casts import to_date, to_number
+from ledger_sync.functions import money
+from ledger_sync.functions.casts import to_date, to_instant, to_number
 from ledger_sync.operators.current import current_documents
 
 UNPAID_STATUSES = ("open", "sent", "overdue")
@@ -49,6 +50,59 @@ def aging(staged: DataFrame, as_of: date, entity: Entity = INVOICES) -> DataFram
     )
 
 
+def rollforward(staged: DataFrame, last_month: date) -> DataFrame:
+    """Each account's receivables in home currency, closed for every month from its first invoice to ``last_month``.
+
+    An invoice, unless it is a proforma, is owed in full from its issue until it is paid, cancelled or written off,
+    whichever comes first. Invoices are reduced to monthly sums before anything is ordered.
+    """
+    last = F.trunc(F.lit(last_month), "month")
+    end_days = {
+        "paid": to_date("paid_on"),
+        "cancelled": to_instant("cancelled_at").cast("date"),
+        "written_off": to_instant("uncollectible_at").cast("date"),
+    }
+    fields = ["document_type", "issued_on", "native_total", "paid_on", "cancelled_at", "uncollectible_at"]
+    invoices = (
+        current_documents(staged, fields)
+        .where("document_type IS DISTINCT FROM 'proforma'")
+        .withColumns({"issued_on": to_date("issued_on"), "amount": to_number("native_total"), **end_days})
+        .dropna(subset=["issued_on", "amount"])
+        .withColumn("ended_on", F.least(*end_days))
+        .withColumn("ended_as", F.coalesce(*(F.when(F.col(cause) == F.col("ended_on"), cause) for cause in end_days)))
+    )
+    moves = invoices.selectExpr(
+        "account",
+        "amount",
+        "stack(2, issued_on, 'invoiced', 1, greatest(ended_on, issued_on), ended_as, -1) AS (day, cause, sign)",
+    )
+    causes = ["invoiced", *end_days]
+    active = (
+        moves.withColumn("active_month", F.trunc("day", "month"))
+        .where(F.isnotnull("cause") & (F.col("active_month") <= last))
+        .groupBy("account", "active_month")
+        .agg(
+            *(money.total(F.when(F.col("cause") == cause, F.col("amount"))).alias(cause) for cause in causes),
+            F.expr("sum(if(sign > 0, amount, -amount)) AS change"),
+            F.sum("sign").alias("opened"),
+        )
+    )
+    so_far = Window.partitionBy("account").orderBy("active_month")
+    balances = {
+        "opening": F.zeroifnull(F.sum("change").over(so_far.rowsBetween(Window.unboundedPreceding, -1))),
+        "closing": F.sum("change").over(so_far),
+        "open_invoices": F.sum("opened").over(so_far),
+        "until": F.coalesce(F.add_months(F.lead("active_month").over(so_far), -1), last),
+    }
+    # A month with movements hands its closing balance on to the quiet months after it.
+    months = active.withColumns(balances).selectExpr(
+        "*", "posexplode(sequence(active_month, until, interval 1 month)) AS (quiet, month)"
+    )
+    flows = (f"if(quiet = 0, {cause}, 0) AS {cause}" for cause in causes)
+    opening = "if(quiet = 0, opening, closing) AS opening"
+    return months.selectExpr("account", "month", opening, *flows, "closing", "open_invoices")
+
+
 def payment_behaviour(staged: DataFrame) -> DataFrame:
     """How many days after the due date each client pays, across all accounts that invoice it.
 
