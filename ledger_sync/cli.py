@@ -13,11 +13,14 @@ from ledger_sync import schemas
 from ledger_sync.entities import ENTITIES, RESOURCES, Entity
 from ledger_sync.operators.keyed import union_all
 from ledger_sync.plans.download import Feed, IncompleteLoad, download, require_complete, sync
+from ledger_sync.plans.housekeeping import compact_ledger
 from ledger_sync.plans.landing import refresh_tokens
 from ledger_sync.plans.loading import LoadOptions, load_pages, rebuild, stopped_accounts
-from ledger_sync.session import build_session, temporary_tables
+from ledger_sync.session import build_session
 from ledger_sync.sources.files import read_parquet
+from ledger_sync.sources.ledger import Ledger
 from ledger_sync.sources.service import DEFAULT_PAGES, HttpService, RecordedService
+from ledger_sync.sources.store import Store
 from ledger_sync.sources.tables import Tables
 from ledger_sync.sources.warehouse import Warehouse
 from ledger_sync.streaming.ledgers import LedgerSync
@@ -51,7 +54,9 @@ def _tokens(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Obtain a new access token for each account and log it."""
     credentials = read_parquet(spark, schemas.CREDENTIALS, [arguments.credentials])
     service = HttpService(arguments.base_url, arguments.parallelism)
-    refresh_tokens(_warehouse(spark, arguments).token_log, service, credentials, arguments.actor)
+    report = refresh_tokens(_warehouse(spark, arguments).token_log, service, credentials, arguments.actor)
+    if failed := report.where("outcome != 'ok'").count():
+        raise IncompleteLoad(f"tokens: {failed} missing")
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -60,11 +65,9 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     require_complete(union_all([sync(warehouse, feed, entity, options=options) for entity in _entities(arguments)]))
 
 
-@temporary_tables()
 def _download(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Download pages into the raw log only."""
-    for entity in _entities(arguments):
-        download(_warehouse(spark, arguments), _feed(spark, arguments), entity)
+    require_complete(download(_warehouse(spark, arguments), _feed(spark, arguments), _entities(arguments)))
 
 
 def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -76,6 +79,8 @@ def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
         load_pages(ledger, warehouse.raw_log.read(), _options(arguments), arguments.on_error)
         if stopped := stopped_accounts(ledger).count():
             problems.append(f"{entity.resource}: {stopped} refused")
+        if pending := ledger.passed_over.read().count():
+            problems.append(f"{entity.resource}: {pending} pages passed over")
     if problems:
         raise IncompleteLoad("; ".join(problems))
 
@@ -96,6 +101,12 @@ def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
         rebuild(target.ledger(entity), raw, arguments.as_of, _options(arguments))
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite a ledger's newest versions into a new folder that can take the place of the old one."""
+    (entity,) = _entities(arguments)
+    compact_ledger(Ledger(Store(spark, arguments.ledger), entity), Store(spark, arguments.out), arguments.keep)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job, check or report on a folder of tables and write its result."""
     query = named_queries()[arguments.name]
@@ -163,6 +174,11 @@ def _parser() -> argparse.ArgumentParser:
     recovery = command("rebuild", _rebuild, stored, chosen, loaded)
     recovery.add_argument("--as-of", type=_utc_moment, required=True, help="ISO 8601 moment; in UTC without an offset")
     recovery.add_argument("--out", required=True, help="folder of a new warehouse for the rebuilt ledgers")
+    compact = command("compact", _compact)
+    compact.add_argument("--resource", choices=RESOURCES, required=True, help="what the ledger holds")
+    compact.add_argument("--ledger", required=True, help="the ledger's folder, such as <warehouse>/invoice_ledger")
+    compact.add_argument("--keep", type=int, default=2, help="number of versions to keep")
+    compact.add_argument("--out", required=True, help="new folder for the compacted ledger")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet")

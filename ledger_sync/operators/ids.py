@@ -9,6 +9,7 @@ from ledger_sync.session import checkpoint, run_together
 
 # ``monotonically_increasing_id`` keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
+_SAMPLE_PER_RANGE = 20
 
 
 def largest_id(rows: DataFrame, column: str) -> int:
@@ -16,20 +17,40 @@ def largest_id(rows: DataFrame, column: str) -> int:
     return rows.agg(F.zeroifnull(F.max(column))).first()[0]
 
 
-def assign_ids(
-    rows: DataFrame, order: Sequence[Column | str], column: str, after: DataFrame | None = None
-) -> DataFrame:
-    """Number the rows in ``order``, counting on by one from the largest ``column`` of ``after``, or from 1.
+def assign_ids(rows: DataFrame, order: Sequence[Column | str], column: str, after: DataFrame | int = 0) -> DataFrame:
+    """Number the rows in ``order``, counting on by one from ``after``: an id, or a table with ids in ``column``.
 
     The rows are sorted into ranges and numbered within each; only one count per range is collected. The
     numbering is checkpointed, so every later action sees the same ids. Rows that tie should be equal.
     """
-    spark = rows.sparkSession
+    return assign_ids_counting(rows, order, column, after)[0]
+
+
+def assign_ids_counting(
+    rows: DataFrame, order: Sequence[Column | str], column: str, after: DataFrame | int
+) -> tuple[DataFrame, int]:
+    """The rows of :func:`assign_ids`, and the last id that has been given out with them."""
     (placed, sizes), last_id = run_together(
-        spark,
+        rows.sparkSession,
         lambda: _place_in_ranges(rows, order),
-        lambda: 0 if after is None else largest_id(after, column),
+        lambda: after if isinstance(after, int) else largest_id(after, column),
+    )
+    return _numbered(placed, column, sizes, last_id), last_id + sum(sizes.values())
+
+
+def in_id_order(rows: DataFrame, order: Sequence[str], column: str, after: DataFrame) -> DataFrame:
+    """Like :func:`assign_ids` for wide rows, which move only once and come out in partitions of consecutive ids.
+
+    The ranges and their sizes are found from the ``order`` columns alone, which must be texts or whole numbers. So
+    nothing is checkpointed, and ``rows`` must give the same rows each time that they are read.
+    """
+    (placed, sizes), last_id = run_together(
+        rows.sparkSession, lambda: _deal_into_ranges(rows, order), lambda: largest_id(after, column)
     )
+    return _numbered(placed, column, sizes, last_id)
+
+
+def _numbered(placed: DataFrame, column: str, sizes: dict[int, int], last_id: int) -> DataFrame:
     shifts = []
     for index in range(max(sizes, default=0) + 1):
         shifts.append(f"{last_id + 1 - (index << _POSITION_BITS)}L")
@@ -38,6 +59,25 @@ def assign_ids(
     return numbered.drop("_range", "_place")
 
 
+def _deal_into_ranges(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
+    """One range per shuffle partition, with bounds from a sample of fixed size, in which each row finds its own."""
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(*order)
+    sample = keys.orderBy(F.xxhash64(*order)).limit(ranges * _SAMPLE_PER_RANGE)
+    ordered = F.sort_array(F.collect_list(F.struct(*order)))
+    evenly_spaced = F.filter(ordered, lambda _, place: (place > 0) & (place % _SAMPLE_PER_RANGE == 0))
+    bounds = F.from_json(F.lit(sample.agg(F.to_json(evenly_spaced)).first()[0]), f"array<{keys.schema.simpleString()}>")
+
+    def bisect(below: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, below + step - 1) <= F.struct(*order), below + step).otherwise(below)
+
+    steps = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
+    ranged = rows.withColumn("_range", F.aggregate(steps, F.lit(0), bisect))
+    placed = ranged.repartitionById(ranges, "_range").sortWithinPartitions(*order)
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    return placed.withColumn("_place", F.monotonically_increasing_id()), sizes
+
+
 def _place_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, dict[int, int]]:
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = checkpoint(rows.orderBy(*order).withColumns(places))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity
 from ledger_sync.operators.audit import UpdaterRule, stamp_insert, stamp_update
-from ledger_sync.operators.ids import assign_ids
+from ledger_sync.operators.ids import assign_ids_counting
 from ledger_sync.operators.keyed import all_set, join_per_key, look_up, union_all
 from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import materialize
@@ -41,8 +41,7 @@ def last_write_wins(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def booked_dates(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     """The given merge keys that the ledger has, each with the distinct issue dates of its rows."""
-    # Spark moves the lookup below the ``distinct`` while the batch is small enough to broadcast.
-    return look_up(ledger.select(*keys.columns, "issued_on").distinct(), keys)
+    return look_up(ledger.select(*keys.columns, "issued_on"), keys).distinct()
 
 
 @dataclass(frozen=True)
@@ -51,6 +50,7 @@ class Changes:
 
     ``updates`` has one row per complete key of the batch, ``overwritten`` the keys and present issue dates of the
     ledger rows that they match, and ``inserts`` the new ledger rows, each with its ``first`` sighting.
+    ``last_id`` is the last surrogate id given out.
     """
 
     entity: Entity
@@ -59,6 +59,7 @@ class Changes:
     updates: DataFrame
     overwritten: DataFrame
     inserts: DataFrame
+    last_id: int
 
     def applied_to(self, ledger: DataFrame) -> DataFrame:
         """The ledger after the batch. Any part of it that holds all the overwritten rows may be given."""
@@ -71,9 +72,17 @@ class Changes:
 
 
 def plan_changes(
-    ledger: DataFrame, rows: DataFrame, entity: Entity, actor: str | None, upd_by: UpdaterRule = "creator"
+    ledger: DataFrame,
+    rows: DataFrame,
+    entity: Entity,
+    actor: str | None,
+    upd_by: UpdaterRule = "creator",
+    last_id: int | None = None,
 ) -> Changes:
-    """Work out what accepted, typed ``rows`` do to the ledger. A row's clock is its ``imported_at``."""
+    """Work out what accepted, typed ``rows`` do to the ledger. A row's clock is its ``imported_at``.
+
+    New ids count on from ``last_id``. Without one, the ledger is searched for its largest.
+    """
     key = list(entity.key)
     sighting = F.struct(*_SIGHTING)
     keyless = rows.where(~all_set(key)).select(*key, sighting.alias("first"), sighting.alias("last"), *entity.payload)
@@ -85,11 +94,12 @@ def plan_changes(
     overwritten = materialize(booked_dates(ledger, updates.select(*key)))
     unmatched = join_per_key(changes, overwritten.select(*key).distinct(), key, "left_anti")
 
-    numbered = assign_ids(unmatched, ["first.import_id", "first.pos", "split"], entity.surrogate, after=ledger)
+    order, after = ["first.import_id", "first.pos", "split"], ledger if last_id is None else last_id
+    numbered, last_id = assign_ids_counting(unmatched, order, entity.surrogate, after)
     blank = numbered.withColumns({name: F.lit(None).cast(dtype) for name, dtype in entity.local_columns.items()})
     created = stamp_insert(blank, F.col("first.imported_at"), actor)
     inserts = stamp_update(created, F.col("last.imported_at"), actor, upd_by)
-    return Changes(entity, actor, upd_by, updates, overwritten, inserts)
+    return Changes(entity, actor, upd_by, updates, overwritten, inserts, last_id)
 
 
 def upsert(

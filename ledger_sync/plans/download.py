@@ -1,21 +1,20 @@
 """The nightly load: from the service through the raw log and staging into the ledgers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import ENTITIES, Entity
+from ledger_sync.functions.json_values import too_deep
 from ledger_sync.operators.keyed import join_per_key, union_all
 from ledger_sync.operators.tokens import with_newest_token
 from ledger_sync.operators.validate import check_rows, type_rows
 from ledger_sync.plans.landing import land_pages, log_tokens, reload_staging
-from ledger_sync.plans.loading import LoadOptions, advance_progress, plan_merge
+from ledger_sync.plans.loading import LoadOptions, advance_progress, passed_over_pages, plan_merge
 from ledger_sync.session import materialize, temporary_tables
-from ledger_sync.sources.files import spread
 from ledger_sync.sources.service import DEFAULT_PAGES, Service, download_pages
 from ledger_sync.sources.warehouse import Warehouse
 
@@ -38,23 +37,40 @@ class IncompleteLoad(RuntimeError):
     """Some accounts were not loaded to the end. What came before their stops is stored."""
 
 
-class Download(NamedTuple):
-    """The accounts with the tokens that were used, all their responses, and the raw log's new rows."""
-
-    accounts: DataFrame
-    responses: DataFrame
-    landed: DataFrame
-
+@temporary_tables()
+def download(
+    warehouse: Warehouse, feed: Feed, entities: Sequence[Entity] = ENTITIES, now: datetime | None = None
+) -> DataFrame:
+    """Fetch pages into the raw log without merging them, and return the stored report.
 
-def download(warehouse: Warehouse, feed: Feed, entity: Entity, now: datetime | None = None) -> Download:
-    """Fetch one resource with each account's newest token into the raw log, without merging it."""
-    accounts = with_newest_token(feed.accounts, warehouse.token_log.read())
-    allowed = accounts.where("token IS NOT NULL")
-    pause = feed.pauses.get(entity.resource, 0.0)
-    pages = download_pages(feed.service, allowed, entity.resource, pages=feed.pages, pause=pause)
-    # The service is asked once: it need not give the same answer again.
-    responses = materialize(pages)
-    return Download(accounts, responses, land_pages(warehouse.raw_log, responses, now))
+    An account's resource stops at its first page that failed, and only the pages before it land. The report has one
+    row per account and resource, with the ``outcome`` ``complete``, ``no_token`` or ``http_error``, and what landed.
+    """
+    listing = ["account", "resource"]
+    accounts, responses = _fetch(warehouse, feed, entities)
+    stop = F.expr("min(struct(page AS stop_page, http_status)) AS stop")
+    stops = materialize(responses.where("NOT ok").groupBy(*listing).agg(stop))
+    pages = join_per_key(responses, stops, listing, "left").where("stop IS NULL OR page < stop.stop_page")
+    landed = land_pages(warehouse.raw_log, pages, now).groupBy(*listing)
+    totals = landed.agg(
+        F.count("*").alias("pages"),
+        F.sum(F.octet_length("response_json")).alias("bytes"),
+        F.min("import_id").alias("first_import_id"),
+        F.max("import_id").alias("last_import_id"),
+    )
+    asked = accounts.withColumn("resource", F.explode(F.lit([entity.resource for entity in entities])))
+    report = asked.join(stops, listing, "left").join(totals, listing, "left")
+    report = report.selectExpr(
+        *listing,
+        "token_id",
+        "CASE WHEN token IS NULL THEN 'no_token' WHEN stop IS NULL THEN 'complete' ELSE 'http_error' END AS outcome",
+        "stop.*",
+        "zeroifnull(pages) AS pages_landed",
+        "zeroifnull(bytes) AS body_bytes",
+        "first_import_id",
+        "last_import_id",
+    )
+    return warehouse.save("download", report=report)["report"]
 
 
 @temporary_tables()
@@ -69,12 +85,15 @@ def sync(
 
     An account stops at its first page that failed or holds a refused document. Only its earlier pages are
     merged, but all good responses stay in the raw log. A stop never affects another account. The report has one
-    row per account, with the ``outcome`` ``complete``, ``no_token``, ``http_error`` or ``refused``.
+    row per account, with the ``outcome`` ``complete``, ``no_token``, ``http_error`` or ``refused``. Unmerged pages
+    of earlier downloads that this run overtakes go to ``ledger.passed_over``, from where a replay recovers them.
     """
     ledger = warehouse.ledger(entity)
     version = ledger.store.next_version()
-    accounts, responses, landed = download(warehouse, feed, entity, now)
-    staged = reload_staging(warehouse.staging(entity), spread(landed), entity, options.tags)
+    accounts, responses = _fetch(warehouse, feed, [entity])
+    earlier = warehouse.raw_log.read()
+    landed = land_pages(warehouse.raw_log, responses, now)
+    staged = reload_staging(warehouse.staging(entity), landed, entity, options.tags)
 
     pages = materialize(_page_outcomes(responses, landed, check_rows(staged, entity)))
     stops = _first_problems(pages)
@@ -85,6 +104,7 @@ def sync(
     ledger.apply(
         changes,
         ledger.progress.writing(advance_progress(ledger.progress.read(), merged, stops)),
+        ledger.passed_over.writing(passed_over_pages(ledger, earlier, merged)),
         ledger.run_report.writing(report),
         version=version,
     )
@@ -112,13 +132,26 @@ def require_complete(report: DataFrame) -> None:
         raise IncompleteLoad("; ".join(counts))
 
 
+def _fetch(warehouse: Warehouse, feed: Feed, entities: Sequence[Entity]) -> tuple[DataFrame, DataFrame]:
+    """The accounts with their newest tokens, and all responses. The service is asked once, as its answers change."""
+    accounts = with_newest_token(feed.accounts, warehouse.token_log.read())
+    allowed = accounts.where("token IS NOT NULL")
+    pages = (
+        download_pages(feed.service, allowed, resource, pages=feed.pages, pause=feed.pauses.get(resource, 0.0))
+        for resource in (entity.resource for entity in entities)
+    )
+    return accounts, materialize(union_all(pages))
+
+
 def _page_outcomes(responses: DataFrame, landed: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per response, with its number of ``documents`` and its ``problem``, if it has one."""
     contents = checked.groupBy("import_id").agg(
         F.count("*").alias("documents"), F.when(F.bool_or("refused"), "refused").alias("problem")
     )
     failed = responses.where("NOT ok").selectExpr("account", "page", "'http_error' AS problem")
-    return union_all([landed.select("import_id", "account", "page").join(contents, "import_id", "left"), failed])
+    pages = landed.select("import_id", "account", "page", too_deep(F.col("response_json")).alias("unreadable"))
+    pages = pages.join(contents, "import_id", "left")
+    return union_all([pages.withColumn("problem", F.expr("if(unreadable, 'refused', problem)")), failed])
 
 
 def _first_problems(pages: DataFrame) -> DataFrame:

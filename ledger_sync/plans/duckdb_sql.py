@@ -1,7 +1,7 @@
 """What the batch jobs return, as DuckDB SQL over views named like the tables. The tests compare both."""
 
 from ledger_sync.entities import EXPENSES, INVOICES, Entity
-from ledger_sync.functions.duckdb_sql import day, joined_tags, number, token, whole_number
+from ledger_sync.functions.duckdb_sql import day, exact_json, joined_tags, number, token, whole_number
 from ledger_sync.operators.duckdb_sql import (
     INVOICE_PAYLOAD,
     KEYED_INVOICES,
@@ -12,7 +12,6 @@ from ledger_sync.operators.duckdb_sql import (
     staged,
     typed,
 )
-from ledger_sync.quality.duckdb_sql import VANISHED_DOCUMENTS
 
 _LOAD_TIME = "TIMESTAMP '2025-07-01'"
 
@@ -68,6 +67,35 @@ def _raw_documents(entity: Entity) -> str:
         FROM {typed(entity, staged(entity))})"""
 
 
+def _page_states(entity: Entity) -> str:
+    key = ", ".join(entity.key)
+    return f"""(WITH docs AS MATERIALIZED (SELECT import_id, pos, refused, {key} FROM {_raw_documents(entity)}),
+    marked AS (
+        SELECT import_id, account, resource, import_id IN (SELECT import_id FROM docs WHERE refused) AS bad,
+            coalesce(page < lag(page) OVER feed OR (page = lag(page) OVER feed
+                AND abs(epoch_us(imported_at) - epoch_us(lag(imported_at) OVER feed)) > 600000000), true) AS starts
+        FROM raw_imports WHERE resource = '{entity.resource}' WINDOW feed AS (PARTITION BY account ORDER BY import_id)),
+    runs AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY account ORDER BY import_id) AS run FROM marked),
+    states AS (
+        SELECT import_id, account, resource, CASE WHEN bad THEN 'quarantined'
+            WHEN bool_or(bad) OVER (PARTITION BY account, run ORDER BY import_id) THEN 'recovered'
+            ELSE 'merged' END AS state
+        FROM runs),
+    good AS (
+        SELECT *, {" OR ".join(f"{name} IS NULL" for name in entity.key)} AS keyless,
+            NOT keyless AND state = 'recovered'
+                AND coalesce(max(import_id) FILTER (state = 'merged') OVER (PARTITION BY {key}) > import_id, false)
+                AS skipped,
+            row_number() OVER (PARTITION BY {key} ORDER BY state, import_id, pos) AS turn
+        FROM docs JOIN states USING (import_id) WHERE state <> 'quarantined'),
+    effects AS (
+        SELECT import_id, skipped, keyless OR (turn = 1 AND booked IS NULL) AS adds
+        FROM good LEFT JOIN (SELECT DISTINCT {key}, true AS booked FROM {entity.name}_ledger) USING ({key}))
+    SELECT import_id, account, resource, state, count(*) FILTER (adds) AS inserted,
+        count(*) FILTER (NOT adds AND NOT skipped) AS updated, count(*) FILTER (skipped) AS superseded
+    FROM states LEFT JOIN effects USING (import_id) GROUP BY ALL)"""
+
+
 def _fingerprint(body: str) -> str:
     return f"strlen({body}) AS body_bytes, sha256({body}) AS body_sha256"
 
@@ -92,6 +120,44 @@ WITH extended_log AS ({TOKEN_LOG_APPEND})
 SELECT * FROM {_run_report(INVOICES, "extended_log")} UNION ALL SELECT * FROM {_run_report(EXPENSES, "extended_log")}
 """
 
+REFRESH_TOKENS = f"""
+WITH asked AS (
+    SELECT account, 'Basic ' || base64(encode(client_id || ':' || client_secret)) AS auth_header FROM api_credentials),
+answered AS (
+    SELECT account, auth_header, {token("body")} AS token,
+        CASE WHEN auth_header IS NOT NULL AND reply_id IS NULL THEN 401 ELSE http_status END AS http_status
+    FROM asked LEFT JOIN token_endpoint USING (auth_header)
+    QUALIFY row_number() OVER (PARTITION BY account ORDER BY reply_id DESC) = 1)
+SELECT account, if(token IS NULL, 'null_token', 'ok') AS outcome, http_status,
+    (SELECT coalesce(max(token_id), 0) FROM token_log) + row_number() OVER (ORDER BY account) AS token_id,
+    sha256(token) AS token_sha256, {_LOAD_TIME} AS crtd_dt, 'loader' AS crtd_by
+FROM answered WHERE http_status IS NOT NULL
+UNION ALL BY NAME
+SELECT account, if(auth_header IS NULL, 'no_credentials', 'no_reply') AS outcome FROM answered WHERE http_status IS NULL
+"""
+
+DOWNLOAD_PAGES = f"""
+WITH asked AS (
+    SELECT account, unnest(['invoices', 'expenses']) AS resource, token_id, token, pages_to_request
+    FROM api_accounts LEFT JOIN {newest_tokens()} USING (account)),
+requested AS (
+    SELECT * FROM asked JOIN api_pages USING (account, resource)
+    WHERE token IS NOT NULL AND page BETWEEN 1 AND coalesce(pages_to_request, 3)),
+stops AS (
+    SELECT account, resource, page AS stop_page, http_status FROM requested
+    WHERE http_status IS NULL OR http_status NOT BETWEEN 200 AND 299
+    QUALIFY row_number() OVER (PARTITION BY account, resource ORDER BY page) = 1),
+landed AS (
+    SELECT account, resource, body, (SELECT coalesce(max(import_id), 0) FROM raw_imports)
+        + row_number() OVER (ORDER BY account, resource, page) AS import_id
+    FROM requested LEFT JOIN stops USING (account, resource) WHERE stop_page IS NULL OR page < stop_page)
+SELECT account, resource, token_id,
+    CASE WHEN token IS NULL THEN 'no_token' WHEN stop_page IS NULL THEN 'complete' ELSE 'http_error' END AS outcome,
+    stop_page, http_status, count(import_id) AS pages_landed, coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes,
+    min(import_id) AS first_import_id, max(import_id) AS last_import_id
+FROM asked LEFT JOIN stops USING (account, resource) LEFT JOIN landed USING (account, resource) GROUP BY ALL
+"""
+
 PAGED_SOURCE = f"""
 SELECT account, resource, page, http_status, coalesce(http_status BETWEEN 200 AND 299, false) AS ok,
     {_fingerprint("CASE WHEN http_status BETWEEN 200 AND 299 THEN body END")}
@@ -176,6 +242,16 @@ stopped AS MATERIALIZED
 SELECT * FROM {merged(INVOICES, "stopped", "raw_documents WHERE import_id > first_bad AND NOT bad", actor="resumer")}
 """
 
+RECOVER_PASSED_OVER_PAGES = f"SELECT * FROM {_page_states(INVOICES)} UNION ALL SELECT * FROM {_page_states(EXPENSES)}"
+
+_UNTIL_MAY = "import_id <= (SELECT max(import_id) FROM invoice_staging WHERE imported_at < TIMESTAMP '2025-05-01')"
+
+LEDGER_RETENTION = f"""
+SELECT 2 AS version, *
+FROM {merged(INVOICES, "invoice_ledger", f"{typed(INVOICES)} WHERE NOT refused AND {_UNTIL_MAY}")}
+UNION ALL SELECT 3, * FROM ({MERGE_INVOICES})
+"""
+
 REBUILD_AS_OF = f"""
 WITH nothing AS (SELECT * FROM invoice_ledger WHERE false),
 landed AS (SELECT * FROM {_raw_documents(INVOICES)} WHERE NOT bad AND imported_at < TIMESTAMP '2025-06-25')
@@ -280,7 +356,19 @@ WINDOW alike AS (PARTITION BY id_source, your_name,
 """
 
 RETIRE_VANISHED_EXPENSES = f"""
-WITH gone AS (SELECT id_source FROM ({VANISHED_DOCUMENTS}) WHERE resource = 'expenses'),
+WITH answers AS (SELECT account, resource, page, http_status, body AS response_json FROM api_pages),
+listed AS MATERIALIZED (SELECT account, id_source FROM {typed(EXPENSES, staged(EXPENSES, "answers"))}),
+whole AS (
+    SELECT account FROM answers WHERE resource = 'expenses' GROUP BY account
+    HAVING list_sort(list(DISTINCT page)) = generate_series(1, max(page)) AND bool_and(coalesce(
+        http_status BETWEEN 200 AND 299 AND json_type({exact_json("response_json")}) = 'ARRAY', false))),
+covered AS (
+    SELECT account, min(id_source) AS lowest, max(id_source) AS highest FROM listed JOIN whole USING (account)
+    GROUP BY account HAVING count(id_source) = count(*)),
+gone AS (
+    SELECT id_source FROM {typed(EXPENSES, staged(EXPENSES))} LEFT JOIN covered USING (account)
+    GROUP BY id_source HAVING bool_and(coalesce(id_source BETWEEN lowest AND highest, false))
+    EXCEPT SELECT id_source FROM listed),
 marked AS (
     SELECT *, coalesce(id_source IN (FROM gone), false) AND del_flg IS DISTINCT FROM 'Y' AS retired FROM expense_ledger)
 SELECT expense_id, id_source, deletion_type, del_flg, deleted_dt, client_checked_flg, upd_dt, upd_by, crtd_dt, crtd_by,

@@ -1,5 +1,6 @@
 """Tidying what repeated loads leave behind: doubled and outdated ledger rows, and pages that landed again unchanged."""
 
+import uuid
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +14,9 @@ from ledger_sync.operators.keyed import all_set, join_per_key
 from ledger_sync.operators.sequences import id_block, number_runs
 from ledger_sync.schemas import RAW_LOG
 from ledger_sync.session import materialize
+from ledger_sync.sources import files
 from ledger_sync.sources.ledger import Ledger
+from ledger_sync.sources.store import Store
 
 _ADDRESS = ("account", "resource", "page")
 _STRETCH = (*_ADDRESS, "stretch_no")
@@ -66,6 +69,33 @@ def retire(ledger: Ledger, gone: DataFrame, reason: str, now: datetime, actor: s
     return marked
 
 
+def compact_ledger(ledger: Ledger, target: Store, keep: int) -> Ledger:
+    """Rewrite the newest ``keep`` versions of a ledger, under their numbers, into an empty store that takes its place.
+
+    The oldest of them is written whole and the others as the months that they changed, so nothing that only expired
+    versions need comes along, and the number of files does not depend on the number of past merges. The newest also
+    takes the last id, the progress and the other tables, so loads go on from it. The store appears complete or not at
+    all, and the old one is left as it is, to be deleted once nothing reads it.
+    """
+    versions = ledger.store.versions()[-keep:]
+    if keep < 1 or not versions:
+        raise ValueError("at least one stored version must be kept")
+    draft = Ledger(Store(target.spark, f"{target.root}.pending-{uuid.uuid4().hex}"), ledger.entity)
+    before = {}
+    for version in versions:
+        old = ledger.as_of(version)
+        folders = old.month_folders()
+        changed = {month for month, _ in folders.items() ^ before.items()}
+        rows, replaced = (old.months.read(changed), changed) if before else (old.read(), None)
+        writes = [draft.months.writing(rows, replaced)]
+        if version == versions[-1]:
+            writes += [table.writing(table.read().hint("rebalance")) for table in old.side_tables() if table.exists()]
+        draft.store.commit(*writes, draft.noting_last_id(old.last_id()), version=version)
+        before = folders
+    files.rename(target.spark, draft.store.root, target.root)
+    return Ledger(target, ledger.entity)
+
+
 def compact_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw log into ``(bodies, sightings)``, from which :func:`restore_log` rebuilds it.
 

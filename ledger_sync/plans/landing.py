@@ -2,33 +2,34 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity
 from ledger_sync.functions.casts import in_utc, timestamp_literal
-from ledger_sync.operators.ids import assign_ids
-from ledger_sync.operators.keyed import join_per_key
+from ledger_sync.operators.ids import in_id_order
+from ledger_sync.operators.keyed import all_set, join_per_key, union_all
 from ledger_sync.operators.pages import TagRule, flatten, select_imports
 from ledger_sync.operators.tokens import token_entries
+from ledger_sync.schemas import TOKEN_REQUESTS
 from ledger_sync.session import materialize, temporary_tables
-from ledger_sync.sources.service import HttpService, is_success
+from ledger_sync.sources.service import Service, is_success, token_requests
 from ledger_sync.sources.store import LogTable, SnapshotTable
 
+_ADDRESS = ("account", "resource", "page", "url")
+
 
 def land_pages(raw_log: LogTable, responses: DataFrame, now: datetime | None = None) -> DataFrame:
     """Append the 2xx responses to the raw log unchanged, and return the new rows as stored.
 
-    Ids count on in order of account, resource and page. Only those columns are sorted for it, not the bodies,
-    so ``responses`` is read more than once and must give the same rows each time.
+    Ids count on in order of account, resource and page. The bodies are shuffled once, into files of consecutive ids,
+    so a later read of an id range skips the rest. The other columns of ``responses`` are read more than once, and
+    must give the same rows each time.
     """
     version = raw_log.store.next_version()
-    address = ["account", "resource", "page", "url"]
-    pages = responses.where(is_success())
-    ids = assign_ids(pages.select(*address), address, "import_id", after=raw_log.read())
-    clock = in_utc(F.current_timestamp()) if now is None else timestamp_literal(now)
-    rows = pages.join(ids, address).withColumns({"response_json": F.col("body"), "imported_at": clock})
-    return raw_log.append(rows, version)
+    pages = responses.where(is_success()).selectExpr(*_ADDRESS, "body AS response_json")
+    rows = in_id_order(pages, _ADDRESS, "import_id", after=raw_log.read())
+    return raw_log.append(rows.withColumn("imported_at", _clock(now)), version)
 
 
 def log_tokens(token_log: LogTable, responses: DataFrame, actor: str | None = None) -> DataFrame:
@@ -40,13 +41,27 @@ def log_tokens(token_log: LogTable, responses: DataFrame, actor: str | None = No
 
 @temporary_tables()
 def refresh_tokens(
-    token_log: LogTable, service: HttpService, credentials: DataFrame, actor: str | None = None
+    token_log: LogTable, service: Service, credentials: DataFrame, actor: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Obtain and log a new token for each account in ``credentials``, and return the whole log."""
-    receipt = {"received_at": in_utc(F.current_timestamp()), "app_user": F.lit(None).cast("string")}
-    replies = materialize(service.fetch_tokens(credentials).withColumns(receipt))
-    ids = assign_ids(replies.select("account"), ["account"], "response_id")
-    return log_tokens(token_log, replies.join(ids, "account"), actor)
+    """Ask for a new token for each account in ``credentials``, log every reply, and report on each account.
+
+    The ``outcome`` is ``ok``, ``null_token`` for a reply without one, ``no_reply`` for a broken connection, or
+    ``no_credentials``. The report names a logged token by its id and its SHA-256, and holds no secret.
+    """
+    version, complete = token_log.store.next_version(), all_set(["client_id", "client_secret"])
+    # The service is asked once: it need not give the same answer again.
+    replies = materialize(service.fetch_tokens(token_requests(credentials.where(complete))))
+    receipt = {"response_id": F.col("account"), "received_at": _clock(now), "app_user": F.lit(None).cast("string")}
+    entries = token_entries(replies.where("http_status IS NOT NULL").withColumns(receipt), token_log.read(), actor)
+
+    outcome = "CASE WHEN http_status IS NULL THEN 'no_reply' WHEN token IS NULL THEN 'null_token' ELSE 'ok' END"
+    asked = replies.join(entries, "account", "left").withColumn("outcome", F.expr(outcome))
+    unasked = credentials.where(~complete).selectExpr("account", "'no_credentials' AS outcome")
+    requests = SnapshotTable(token_log.store, "requests", TOKEN_REQUESTS)
+    token_log.store.commit(token_log.writing(entries), requests.writing(union_all([asked, unasked])), version=version)
+
+    logged = token_log.read().select("token_id", F.sha2("token", 256).alias("token_sha256"), "crtd_dt", "crtd_by")
+    return join_per_key(requests.read(), logged, ["token_id"], "left")
 
 
 def latest_downloads(raw: DataFrame, resource: str) -> DataFrame:
@@ -60,3 +75,7 @@ def latest_downloads(raw: DataFrame, resource: str) -> DataFrame:
 def reload_staging(staging: SnapshotTable, pages: DataFrame, entity: Entity, tags: TagRule = "single") -> DataFrame:
     """Replace everything in staging by the documents of the pages, and return it as stored."""
     return staging.overwrite(flatten(pages, entity, tags=tags))
+
+
+def _clock(now: datetime | None) -> Column:
+    return in_utc(F.current_timestamp()) if now is None else timestamp_literal(now)

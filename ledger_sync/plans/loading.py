@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from ledger_sync.entities import Entity
 from ledger_sync.functions.casts import timestamp_literal
 from ledger_sync.operators.audit import UpdaterRule
-from ledger_sync.operators.keyed import join_per_key, union_all
+from ledger_sync.operators.keyed import all_set, join_per_key, union_all
 from ledger_sync.operators.merge import Changes, plan_changes
 from ledger_sync.operators.pages import TagRule, name_fields, select_imports
+from ledger_sync.operators.runs import number_download_runs
 from ledger_sync.operators.validate import accepted_rows, check_pages, check_rows, type_rows
 from ledger_sync.schemas import RAW_LOG
 from ledger_sync.session import materialize, temporary_tables
 from ledger_sync.sources.ledger import Ledger
+from ledger_sync.sources.store import Write
 
 OnError = Literal["stop", "skip_page"]
 
+_PAGE = [name for name in RAW_LOG if name != "response_json"]
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -36,7 +40,7 @@ class LoadOptions:
 
 def plan_merge(ledger: Ledger, rows: DataFrame, options: LoadOptions) -> Changes:
     """What accepted, typed rows do to a stored ledger."""
-    return plan_changes(ledger.read(), rows, ledger.entity, options.actor, options.upd_by)
+    return plan_changes(ledger.read(), rows, ledger.entity, options.actor, options.upd_by, ledger.last_id())
 
 
 @temporary_tables()
@@ -48,7 +52,6 @@ def merge_staged(ledger: Ledger, staged: DataFrame, options: LoadOptions = LoadO
     ledger.apply(changes, ledger.refused_rows.writing(refused), version=version)
 
 
-@temporary_tables()
 def load_pages(
     ledger: Ledger, raw: DataFrame, options: LoadOptions = LoadOptions(), on_error: OnError = "stop"
 ) -> None:
@@ -56,9 +59,18 @@ def load_pages(
 
     A page with a refused document is bad, even if a later page replaces that document. With ``"stop"`` its
     account halts before it and ``ledger.progress`` names it as ``stop_import_id``; other accounts go on. With
-    ``"skip_page"`` it goes to ``ledger.quarantined_pages``. Ledger, progress and quarantine change in one
-    commit, so however often the job fails or is repeated, no page counts twice.
+    ``"skip_page"`` it goes to ``ledger.quarantined_pages``, and the pages that earlier loads passed over are
+    recovered too. Ledger, progress and quarantine change in one commit, so however often the job fails or is
+    repeated, no page counts twice.
     """
+    load_new_pages(ledger, raw, options, on_error)
+    if on_error == "skip_page":
+        recover_pages(ledger, raw, options)
+
+
+@temporary_tables()
+def load_new_pages(ledger: Ledger, raw: DataFrame, options: LoadOptions, on_error: OnError, *together: Write) -> None:
+    """Merge the pages beyond each account's progress, in one commit with the other writes."""
     if on_error not in ("stop", "skip_page"):
         raise ValueError(f"on_error must be 'stop' or 'skip_page', not {on_error!r}")
     version = ledger.store.next_version()
@@ -73,11 +85,71 @@ def load_pages(
         rows = join_per_key(rows, stops, ["account"], "left").where("nvl(import_id < stop_import_id, true)")
         records = [ledger.progress.writing(advance_progress(ledger.progress.read(), rows, stops))]
     else:
-        records = [
-            ledger.progress.writing(advance_progress(ledger.progress.read(), rows)),
-            ledger.quarantined_pages.writing(bad.withColumnRenamed("bad_fields", "failed_fields")),
-        ]
-    ledger.apply(plan_merge(ledger, rows.where("pos IS NOT NULL"), options), *records, version=version)
+        records = [ledger.progress.writing(advance_progress(ledger.progress.read(), rows)), _quarantining(ledger, rows)]
+    ledger.apply(plan_merge(ledger, rows.where("pos IS NOT NULL"), options), *records, *together, version=version)
+
+
+@temporary_tables()
+def load_by_runs(ledger: Ledger, raw: DataFrame, options: LoadOptions = LoadOptions()) -> None:
+    """Merge the unseen pages as one load per download would have: each run stops at its first bad page.
+
+    That page and the rest of its run go to ``ledger.passed_over``, and the merged ones to ``ledger.page_states``.
+    """
+    version = ledger.store.next_version()
+    pages = _unseen_pages(ledger, raw)
+    if pages is None:
+        return
+    rows = materialize(_typed_rows_or_bad_page(pages, ledger.entity, options.tags))
+    heads = rows.where("nvl(pos, 0) = 0").select(*_PAGE, "bad_fields")
+    runs, run = materialize(number_download_runs(heads)), ["account", "run_no"]
+    stops = runs.where("bad_fields IS NOT NULL").groupBy(*run).agg(F.min("import_id").alias("stop_import_id"))
+    passed = materialize(join_per_key(runs, stops, run).where("import_id >= stop_import_id"))
+
+    merged = rows.join(passed, "import_id", "left_anti")
+    changes = plan_merge(ledger, merged.where("pos IS NOT NULL"), options)
+    ledger.apply(
+        changes,
+        ledger.progress.writing(advance_progress(ledger.progress.read(), heads)),
+        ledger.passed_over.writing(union_all([ledger.passed_over.read(), passed])),
+        ledger.page_states.writing(_page_states(merged.withColumn("outdated", F.lit(False)), changes, "merged")),
+        version=version,
+    )
+
+
+@temporary_tables()
+def recover_pages(ledger: Ledger, raw: DataFrame, options: LoadOptions = LoadOptions()) -> None:
+    """Settle the pages in ``ledger.passed_over``: quarantine the bad ones, and merge the good ones after all.
+
+    A document is skipped as superseded if a later page has already merged its key, so no newer value is overwritten.
+    ``raw`` must hold those later pages too. What became of each page goes to ``ledger.page_states``.
+    """
+    version, entity, pending = ledger.store.next_version(), ledger.entity, ledger.passed_over.read()
+    if (first := pending.agg(F.min("import_id")).first()[0]) is None:
+        return
+    seen = _with_progress(select_imports(raw, entity.resource, first), ledger.progress.read()).where("seen")
+    marks = pending.select("import_id", F.lit(True).alias("pending"))
+    rows = materialize(_typed_rows_or_bad_page(seen, entity, options.tags).join(marks, "import_id", "left"))
+
+    merged = rows.where("pending IS NULL").where(all_set(entity.key))
+    newest = merged.groupBy(*entity.key).agg(F.max("import_id").alias("merged_at"))
+    late = join_per_key(rows.where("pending"), newest, entity.key, "left")
+    late = materialize(late.withColumn("outdated", F.expr("nvl(merged_at > import_id, false)")))
+    changes = plan_merge(ledger, late.where("pos IS NOT NULL AND NOT outdated"), options)
+    ledger.apply(
+        changes,
+        ledger.passed_over.writing(pending.join(late, "import_id", "left_anti")),
+        ledger.page_states.writing(_page_states(late, changes, "recovered")),
+        _quarantining(ledger, late),
+        version=version,
+    )
+
+
+def passed_over_pages(ledger: Ledger, raw: DataFrame, merged: DataFrame) -> DataFrame:
+    """The pages that are passed over once ``merged`` have advanced the progress: the known ones and those it buries."""
+    unseen = _with_progress(select_imports(raw, ledger.entity.resource), ledger.progress.read()).where("NOT seen")
+    furthest = merged.groupBy("account").agg(F.max("import_id").alias("last_import_id"))
+    buried = _with_progress(unseen, furthest).where("seen").join(merged, "import_id", "left_anti")
+    return union_all([ledger.passed_over.read(), buried])
 
 
 def stopped_accounts(ledger: Ledger) -> DataFrame:
@@ -103,6 +175,32 @@ def advance_progress(progress: DataFrame, done: DataFrame, stops: DataFrame | No
     return furthest.withColumn("stop_import_id", F.expr("if(stop_import_id <= last_import_id, NULL, stop_import_id)"))
 
 
+def _with_progress(pages: DataFrame, progress: DataFrame) -> DataFrame:
+    """Add ``seen``: whether a page lies within its account's progress."""
+    marked = join_per_key(pages, progress.select("account", "last_import_id"), ["account"], "left")
+    return marked.withColumn("seen", F.expr("nvl(import_id <= last_import_id, false)")).drop("last_import_id")
+
+
+def _quarantining(ledger: Ledger, rows: DataFrame) -> Write:
+    bad = rows.where("bad_fields IS NOT NULL").withColumnRenamed("bad_fields", "failed_fields")
+    return ledger.quarantined_pages.writing(bad)
+
+
+def _page_states(rows: DataFrame, changes: Changes, state: str) -> DataFrame:
+    """Each page's state, and what its documents did. One that neither added a row nor was ``outdated`` updated one."""
+    inserted = changes.inserts.groupBy(F.col("first.import_id").alias("import_id")).count()
+    pages = rows.groupBy("import_id", "account", "resource", "bad_fields").agg(
+        F.count("pos").alias("documents"), F.count_if("outdated").alias("superseded")
+    )
+    return pages.join(inserted, "import_id", "left").withColumns(
+        {
+            "state": F.nvl2("bad_fields", F.lit("quarantined"), F.lit(state)),
+            "inserted": F.zeroifnull("count"),
+            "updated": F.expr("documents - superseded - zeroifnull(count)"),
+        }
+    )
+
+
 def _unseen_pages(ledger: Ledger, raw: DataFrame) -> DataFrame | None:
     """The pages beyond each account's progress, or None if the ledger is up to date.
 
@@ -111,9 +209,7 @@ def _unseen_pages(ledger: Ledger, raw: DataFrame) -> DataFrame | None:
     resource = ledger.entity.resource
     if not ledger.progress.exists():
         return select_imports(raw, resource)
-    progress = ledger.progress.read().select("account", "last_import_id")
-    marked = join_per_key(select_imports(raw, resource), progress, ["account"], "left")
-    unseen = marked.where("last_import_id IS NULL OR import_id > last_import_id").drop("last_import_id")
+    unseen = _with_progress(select_imports(raw, resource), ledger.progress.read()).where("NOT seen")
     first = unseen.agg(F.min("import_id")).first()[0]
     return None if first is None else select_imports(unseen, resource, first)
 
@@ -124,9 +220,8 @@ def _typed_rows_or_bad_page(pages: DataFrame, entity: Entity, tags: TagRule) ->
     A good page gives its typed documents. Any other gives one row with a null ``pos``, which for a bad page
     also holds the body and the ``bad_fields``.
     """
-    page = [name for name in RAW_LOG if name != "response_json"]
     split = check_pages(pages, entity, tags=tags).selectExpr(
-        *page,
+        *_PAGE,
         "failed_fields AS bad_fields",
         "nvl2(failed_fields, response_json, NULL) AS response_json",
         "nvl2(failed_fields, NULL, content) AS documents",

@@ -4,22 +4,28 @@ Each function starts from the tables in ``data_dir``, which it only reads. What
 else to a new folder under ``spark.checkpoint.dir``.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import ENTITIES, EXPENSES, INVOICES, RESOURCES, Entity
+from ledger_sync.functions.casts import timestamp_literal
 from ledger_sync.operators.keyed import union_all
 from ledger_sync.operators.lines import line_items
+from ledger_sync.operators.tokens import with_newest_token
 from ledger_sync.operators.validate import type_rows
 from ledger_sync.plans import backfill, download, history, housekeeping, landing, loading, preview, repair
 from ledger_sync.plans.loading import LoadOptions
-from ledger_sync.quality.reconcile import vanished_documents
+from ledger_sync.quality.reconcile import withdrawn_ids
 from ledger_sync.schemas import ARRIVAL
-from ledger_sync.session import materialize, run_together
+from ledger_sync.session import materialize, run_together, temporary_path, temporary_tables
+from ledger_sync.sources import service
 from ledger_sync.sources.ledger import Ledger
-from ledger_sync.sources.service import DEFAULT_PAGES, RecordedService, download_pages
+from ledger_sync.sources.service import DEFAULT_PAGES, RecordedService
+from ledger_sync.sources.store import SnapshotTable
 from ledger_sync.sources.tables import Tables
 from ledger_sync.sources.warehouse import Warehouse
 
@@ -67,11 +73,35 @@ def sync_all(
     return download.sync_everything(warehouse, feed, tables.token_responses(), now, LoadOptions(actor))
 
 
+def download_pages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    accounts: DataFrame | None = None,
+    pages: int = DEFAULT_PAGES,
+    now: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Land every account's recorded pages without merging them, and report how far each resource got."""
+    tables, warehouse = _open(spark, data_dir, out_dir)
+    accounts = tables.accounts() if accounts is None else accounts
+    recorded = RecordedService(tables.recorded_pages(), valid_tokens=with_newest_token(accounts, tables.token_log()))
+    return download.download(warehouse, download.Feed(recorded, accounts, pages), now=now)
+
+
+def refresh_tokens(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = LOAD_TIME, actor: str = LOADER
+) -> DataFrame:
+    """Ask the recorded token endpoint for a token for each account, log the replies, and report the outcomes."""
+    tables, warehouse = _open(spark, data_dir, out_dir)
+    endpoint = RecordedService(token_replies=tables.recorded_token_replies())
+    return landing.refresh_tokens(warehouse.token_log, endpoint, tables.credentials(), actor, now)
+
+
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page that the accounts request, with the size and digest of its body."""
     tables = Tables(spark, data_dir)
-    service = RecordedService(tables.recorded_pages())
-    pages = union_all(download_pages(service, tables.accounts(), resource) for resource in RESOURCES)
+    recorded = RecordedService(tables.recorded_pages())
+    pages = union_all(service.download_pages(recorded, tables.accounts(), resource) for resource in RESOURCES)
     return pages.select("account", "resource", "page", "http_status", "ok", *_fingerprint("body"))
 
 
@@ -96,6 +126,7 @@ def select_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("import_id", "imported_at", "account", "resource", "page", *_fingerprint("response_json"))
 
 
+@temporary_tables()
 def stage_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expense staging after its old rows were replaced by each account's latest download."""
     tables, warehouse = _open(spark, data_dir, out_dir)
@@ -151,6 +182,22 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _replay(spark, data_dir, warehouse.root, INVOICES, "resumer")
 
 
+def recover_passed_over_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, actor: str = LOADER
+) -> DataFrame:
+    """Load the raw log run by run, recover the pages that the stops passed over, and say what became of each page."""
+    tables, warehouse = _open(spark, data_dir, out_dir)
+
+    def load_and_recover(entity: Entity) -> DataFrame:
+        loading.load_by_runs(warehouse.ledger(entity), tables.raw_log(), LoadOptions(actor))
+        # The recovery opens the ledger anew, and so knows only what is stored.
+        ledger = warehouse.ledger(entity)
+        loading.recover_pages(ledger, tables.raw_log(), LoadOptions(actor))
+        return ledger.page_states.read()
+
+    return union_all(run_together(spark, *(partial(load_and_recover, entity) for entity in ENTITIES)))
+
+
 def rebuild_as_of(
     spark: SparkSession,
     data_dir: str,
@@ -194,19 +241,22 @@ def ledger_layout(
     return period(invoices, "your_name", "client").union(period(expenses, "NULL", "supplier"))
 
 
+@temporary_tables()
 def repair_refused_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair the refused invoice rows where possible, store both kinds, and say what still fails."""
     tables, warehouse = _open(spark, data_dir, out_dir)
     attempts = repair.attempt_repairs(tables.staging(INVOICES), INVOICES)
-    warehouse.save(
+    verdict = ["variable_symbol", "issued_on", "subtotal", "failed_fields AS still_failing", "NOT refused AS repaired"]
+    stored = warehouse.save(
         "invoice_repairs",
         repaired=repair.repaired_rows(attempts, INVOICES),
         quarantine=repair.unrepaired_rows(attempts, INVOICES),
+        verdicts=type_rows(attempts, INVOICES).selectExpr(*ARRIVAL, *verdict),
     )
-    verdict = ["failed_fields AS still_failing", "NOT refused AS repaired"]
-    return type_rows(attempts, INVOICES).selectExpr(*ARRIVAL, "variable_symbol", "issued_on", "subtotal", *verdict)
+    return stored["verdicts"]
 
 
+@temporary_tables()
 def backfill_tags(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = LOAD_TIME, actor: str = "backfill"
 ) -> DataFrame:
@@ -215,8 +265,10 @@ def backfill_tags(
     ledger = warehouse.ledger(INVOICES)
     version = ledger.store.next_version()
     restored = materialize(backfill.restore_tags(ledger.read(), tables.raw_log(), INVOICES, now, actor))
-    ledger.overwrite(restored, version=version)
-    return restored.select("invoice_id", "tags", "upd_dt", "upd_by", "outcome")
+    changes = restored.select("invoice_id", "tags", "upd_dt", "upd_by", "outcome")
+    outcomes = SnapshotTable(ledger.store, "tag_backfill", dict(changes.dtypes))
+    ledger.overwrite(restored, outcomes.writing(changes), version=version)
+    return outcomes.read()
 
 
 def backfill_currency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,22 +297,26 @@ def invoice_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse.save("invoice_history", versions=versions)["versions"]
 
 
+@temporary_tables()
 def ledger_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move doubled invoice rows to an archive, and map every id to the one that survives."""
     _, warehouse = _open(spark, data_dir, out_dir)
     marked = housekeeping.remove_duplicates(warehouse.ledger(INVOICES))
-    return marked.select("invoice_id", "kept_id", "group_size", "removed")
+    return warehouse.save("ledger_dedupe", ids=marked.select("invoice_id", "kept_id", "group_size", "removed"))["ids"]
 
 
+@temporary_tables()
 def retire_vanished_expenses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = LOAD_TIME, actor: str = "cleanup"
 ) -> DataFrame:
     """Soft-delete the expenses that the service no longer lists, store the ledger, and give each row's marks."""
     tables, warehouse = _open(spark, data_dir, out_dir)
-    vanished = vanished_documents(tables.raw_log(), tables.recorded_pages(), [EXPENSES.resource])
-    return housekeeping.retire(warehouse.ledger(EXPENSES), vanished, "vanished", now, actor).drop(*EXPENSES.payload)
+    vanished = withdrawn_ids(tables.raw_log(), tables.recorded_pages(), EXPENSES.resource)
+    marked = housekeeping.retire(warehouse.ledger(EXPENSES), vanished, "vanished", now, actor)
+    return warehouse.save("expense_retirement", marks=marked.drop(*EXPENSES.payload))["marks"]
 
 
+@temporary_tables()
 def raw_log_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw log with each unchanged body only once, and say what every kept body stands for."""
     tables, warehouse = _open(spark, data_dir, out_dir)
@@ -269,14 +325,42 @@ def raw_log_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored["bodies"].drop("response_json", "imported_at", "stretch_no")
 
 
+def ledger_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep: int = 2,
+    batch_ends: Sequence[datetime] = (datetime(2025, 4, 1), datetime(2025, 5, 1)),
+    actor: str = LOADER,
+) -> DataFrame:
+    """Merge staging into the invoice ledger in several batches, compact it, and give the versions that are kept.
+
+    A batch reaches to the last import that has a row from before its end. The versions are read back once the
+    uncompacted store, which this job made, is gone.
+    """
+    tables, warehouse = _open(spark, data_dir, out_dir)
+    staged, import_id = tables.staging(INVOICES), F.col("import_id")
+    last_ids = (F.max(F.when(F.col("imported_at") < timestamp_literal(end), import_id)) for end in batch_ends)
+    with temporary_tables():
+        ledger = Warehouse.continuing(tables, temporary_path(spark, "history")).ledger(INVOICES)
+        ledger.overwrite(ledger.read())
+        for last in staged.agg(*last_ids, F.max(import_id)).first():
+            in_batch = F.lit(False) if last is None else import_id <= last
+            loading.merge_staged(ledger, staged.where(in_batch), LoadOptions(actor))
+            staged = staged.where(~in_batch)
+        compacted = housekeeping.compact_ledger(ledger, warehouse.ledger(INVOICES).store, keep)
+    versions = compacted.store.versions()
+    return union_all(compacted.as_of(version).read().selectExpr(f"{version} AS version", "*") for version in versions)
+
+
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Tables, Warehouse]:
     tables = Tables(spark, data_dir)
     return tables, Warehouse.continuing(tables, out_dir)
 
 
 def _recorded_feed(tables: Tables, accounts: DataFrame | None = None, pages: int = DEFAULT_PAGES) -> download.Feed:
-    service = RecordedService(tables.recorded_pages())
-    return download.Feed(service, tables.accounts() if accounts is None else accounts, pages)
+    recorded = RecordedService(tables.recorded_pages())
+    return download.Feed(recorded, tables.accounts() if accounts is None else accounts, pages)
 
 
 def _merge(spark: SparkSession, data_dir: str, out_dir: str | None, entity: Entity, actor: str) -> DataFrame:

@@ -13,14 +13,13 @@ from ledger_sync.operators import pages
 from ledger_sync.operators.current import DOCUMENT
 from ledger_sync.operators.keyed import all_set, join_per_key, union_all
 from ledger_sync.operators.lines import line_items
-from ledger_sync.operators.sequences import id_block, number_runs, with_previous
+from ledger_sync.operators.runs import number_download_runs
+from ledger_sync.operators.sequences import with_previous
 from ledger_sync.operators.validate import type_rows
 from ledger_sync.session import checkpoint
 
 # The service never puts more documents on a page.
 FULL_PAGE = 40
-# The same page landing again within this time is a retry, not a new download.
-RETRY_WINDOW = "interval 600 seconds"
 
 LOSS_REASONS = ("many_tags", "not_scalar", "too_long", "bad_id")
 
@@ -51,21 +50,11 @@ def audit_pages(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def download_runs(raw: DataFrame) -> DataFrame:
-    """The downloads behind the raw log, with their ``missing_pages`` and whether the page limit cut them off.
-
-    A new run starts where an account's page numbers fall, or where a page repeats too late to be a retry.
-    """
-
-    def starts_run(previous: Column, current: Column) -> Column:
-        pause = F.abs(current.imported_at - previous.imported_at)
-        return (current.page < previous.page) | ((current.page == previous.page) & (pause > F.expr(RETRY_WINDOW)))
-
+    """The downloads behind the raw log, with their ``missing_pages`` and whether the page limit cut them off."""
     feed = ["account", "resource"]
     documents = F.coalesce(J.array_length(F.col("parsed")), F.isnotnull("parsed").cast("int"))
     sized = pages.parse_pages(raw).select(*feed, "import_id", "imported_at", "page", documents.alias("documents"))
-    runs = number_runs(
-        checkpoint(sized), feed, ["import_id"], id_block("import_id"), ["page", "imported_at"], starts_run
-    )
+    runs = number_download_runs(checkpoint(sized))
     figures = {
         "started_at": F.min("imported_at"),
         "ended_at": F.max("imported_at"),

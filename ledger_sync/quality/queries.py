@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_sync.entities import ENTITIES, EXPENSES, INVOICES
 from ledger_sync.operators.keyed import per_resource, union_all
 from ledger_sync.quality import feed, ledgers, reconcile, staging
-from ledger_sync.sources.files import spread
 from ledger_sync.sources.tables import Tables
 
 
@@ -63,7 +62,7 @@ def supplier_bank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill, width and variety of all staged fields."""
     tables = Tables(spark, data_dir)
-    return per_resource(lambda entity: staging.field_profile(spread(tables.staging(entity)), entity))
+    return per_resource(lambda entity: staging.field_profile(tables.staging(entity), entity))
 
 
 def approx_distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,10 @@ TOKEN_RESPONSES: Schema = {
     "app_user": "string",
 }
 
+TOKEN_REPLIES: Schema = {"reply_id": "bigint", "auth_header": "string", "http_status": "int", "body": "string"}
+
+TOKEN_REQUESTS: Schema = {"account": "string", "outcome": "string", "http_status": "int", "token_id": "bigint"}
+
 TOKEN_LOG: Schema = {
     "token_id": "bigint",
     "token": "string",
@@ -58,6 +62,19 @@ AUDIT: Schema = {"upd_dt": "timestamp_ntz", "upd_by": "string", "crtd_dt": "time
 
 LOAD_PROGRESS: Schema = {"account": "string", "last_import_id": "bigint", "stop_import_id": "bigint"}
 
+# Pages that lie behind their account's progress although they are neither merged nor quarantined.
+PASSED_OVER_PAGES: Schema = {"import_id": "bigint", "account": "string"}
+
+PAGE_STATES: Schema = {
+    "import_id": "bigint",
+    "account": "string",
+    "resource": "string",
+    "state": "string",
+    "inserted": "bigint",
+    "updated": "bigint",
+    "superseded": "bigint",
+}
+
 QUARANTINED_PAGES: Schema = {**RAW_LOG, "failed_fields": "string"}
 
 RUN_REPORT: Schema = {

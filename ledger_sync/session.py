@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A page can be over 100 KB, and a scan holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Pages compress about fifteenfold, so even a small split holds enough parsing for a task of its own.
+    "spark.sql.files.openCostInBytes": "256k",
     # One load compiles more classes than the default cache holds, so every streaming batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression costs more than planning the query.
@@ -52,14 +54,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledger-sync-"))
+        if not folder:
+            folder = Path(tempfile.mkdtemp(prefix="ledger-sync-")).as_uri()
+            files.remove_on_exit(spark, folder)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -68,6 +73,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, which an enclosing :func:`temporary_tables` block removes again."""
+    path = scratch_path(spark, label)
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append((spark, path))
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -82,18 +95,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     :func:`temporary_tables` block, or else when the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    if (temporary := _temporary_paths.get()) is not None:
-        temporary.append((spark, path))
+    path = temporary_path(spark, "table")
     rows.write.parquet(path)
-    if temporary is None:
+    if _temporary_paths.get() is None:
         files.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """After a block or a decorated job, remove the tables that :func:`materialize` created in it, and no others."""
+    """After a block or a decorated job, remove the intermediate tables that it created, and no others."""
     created = []
     outer = _temporary_paths.set(created)
     try:

@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_sync.schemas import Schema, ddl
 
-# Spark gives a task at least this much of a file, however well it is compressed.
-_SMALLEST_SPLIT = 4 << 20
-
 
 def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[str], **options: str) -> DataFrame:
     """The given files or folders under a declared schema. Without any, an empty table with that schema."""
@@ -20,34 +17,30 @@ def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[str], **op
     return spark.read.schema(ddl(schema)).options(**options).parquet(*paths)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if its files are too few and too small to occupy half of them.
-
-    Pages compress about fifteenfold, so one small split can hold seconds of parsing.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    room = cores * _SMALLEST_SPLIT // 2
-    for file in files:
-        system, location = locate(spark, spark._jvm.java.net.URI(file))
-        room -= system.getFileStatus(location).getLen()
-        if room <= 0:
-            return rows
-    return rows.repartition(cores)
+def read_stream(spark: SparkSession, schema: Schema, path: str) -> DataFrame:
+    """A file or folder as a stream. Spark takes a single file only if a pattern names it."""
+    parent, _, name = path.rpartition("/")
+    return spark.readStream.schema(ddl(schema)).parquet(f"{parent}/{{{name}}}")
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
+    """The paths that match a pattern. They leave the JVM as one text, which is far quicker than one by one."""
     system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    if not paths:
+        return []
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
-    system.mkdirs(location)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -1,10 +1,11 @@
 """A stored ledger: one folder per issue month, with each file sorted by merge key.
 
 A read of a period opens only its months, a lookup skips row groups and pages by their key range, and a merge
-rewrites only the months that it touches. The newest folder of a month is that month's content.
+rewrites only the months that it touches.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,14 @@ from ledger_sync.entities import Entity
 from ledger_sync.operators.keyed import union_all
 from ledger_sync.operators.merge import Changes
 from ledger_sync.sources import files
-from ledger_sync.sources.store import LogTable, SnapshotTable, Store, Write
+from ledger_sync.sources.store import LogTable, PartitionedTable, SnapshotTable, Store, Table, Write
+
+_ISSUED_MONTH = "coalesce(date_format(issued_on, 'yyyy-MM'), 'none')"
 
 
 def issued_month() -> Column:
     """The month of ``issued_on``, such as ``2025-03``, or ``none``."""
-    return F.expr("coalesce(date_format(issued_on, 'yyyy-MM'), 'none')")
+    return F.expr(_ISSUED_MONTH)
 
 
 class Ledger:
@@ -33,30 +36,31 @@ class Ledger:
         self.store = store
         self.entity = entity
         self.opening = opening
+        self.months = PartitionedTable(store, "ledger", entity.ledger_schema, entity.key, "issued_month", _ISSUED_MONTH)
         self.progress = SnapshotTable(store, "progress", schemas.LOAD_PROGRESS)
+        self.passed_over = SnapshotTable(store, "passed_over", schemas.PASSED_OVER_PAGES)
         self.run_report = SnapshotTable(store, "run_report", schemas.RUN_REPORT)
+        self.page_states = LogTable(store, "page_states", schemas.PAGE_STATES)
         self.quarantined_pages = LogTable(store, "quarantined_pages", schemas.QUARANTINED_PAGES)
         self.refused_rows = LogTable(store, "refused_rows", {**entity.staging_schema, "failed_fields": "string"})
         self.archive = LogTable(store, "archive", {**entity.ledger_schema, "kept_id": "bigint"})
-        self._scanned_folders: list[str] | None = None
-        self._scan: DataFrame | None = None
+
+    def side_tables(self) -> list[Table]:
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
+    def as_of(self, version: int) -> "Ledger":
+        """The ledger and its tables as an earlier version left them, for reading."""
+        return Ledger(replace(self.store, as_of=version), self.entity, self.opening)
 
     def read(self) -> DataFrame:
         return self._rows(self.read_with_layout())
 
     def read_with_layout(self) -> DataFrame:
         """The ledger with each row's ``issued_month`` and the ``version`` that last wrote that month."""
-        spark, schema = self.store.spark, self.entity.ledger_schema
-        if self.opening and not self._is_stored():
-            rows = files.read_parquet(spark, schema, [self.opening])
+        if self.opening and not self.months.exists():
+            rows = files.read_parquet(self.store.spark, self.entity.ledger_schema, [self.opening])
             return rows.withColumns({"version": F.lit(None).cast("bigint"), "issued_month": issued_month()})
-        layout = {**schema, "version": "bigint", "table": "string", "issued_month": "string"}
-        folders = sorted(self.month_folders().values())
-        # A published folder never changes, so its files need not be listed again.
-        if folders != self._scanned_folders:
-            self._scan = files.read_parquet(spark, layout, folders, basePath=self.store.root).drop("table")
-            self._scanned_folders = folders
-        return self._scan
+        return self.months.read_with_layout()
 
     def read_period(self, first: date, last: date) -> DataFrame:
         """The rows issued from ``first`` to ``last``, both included."""
@@ -72,16 +76,23 @@ class Ledger:
 
     def month_folders(self) -> dict[str, str]:
         """The folder that holds each month now. Older folders of a month are no longer read."""
-        return {_month_of(path): path for path in self.store.find("table=ledger/issued_month=*")}
+        return self.months.folders()
+
+    def last_id(self) -> int | None:
+        """The last surrogate id that a merge gave out, if one has since the ledger was last replaced."""
+        return self.store.note("ids").get("last")
+
+    def noting_last_id(self, last_id: int | None) -> Write:
+        return self.store.noting("ids", {"last": last_id})
 
     def overwrite(self, rows: DataFrame, *together: Write, version: int | None = None) -> None:
         """Replace the whole ledger, in one commit with the other writes."""
-        self.store.commit(self._writing(rows, self.month_folders()), *together, version=version)
+        self.store.commit(self.months.writing(rows), self.noting_last_id(None), *together, version=version)
 
     def apply(self, changes: Changes, *together: Write, version: int) -> None:
         """Store a merge, in one commit with the other writes. Months that it does not touch keep their files."""
         dates = union_all(rows.select("issued_on") for rows in (changes.overwritten, changes.updates, changes.inserts))
-        self.rewrite_months(dates, changes.applied_to, *together, version=version)
+        self.rewrite_months(dates, changes.applied_to, self.noting_last_id(changes.last_id), *together, version=version)
 
     def rewrite_months(
         self, dates: DataFrame, change: Callable[[DataFrame], DataFrame], *together: Write, version: int
@@ -90,36 +101,9 @@ class Ledger:
 
         ``dates`` must hold the ``issued_on`` of every row that changes, both before and after.
         """
-        if not self._is_stored():
-            self.overwrite(change(self.read()), *together, version=version)
-            return
-        # One short row per calendar month at most.
-        touched = [month for (month,) in dates.select(issued_month()).distinct().collect()]
-        affected = self._rows(self.read_with_layout().where(F.col("issued_month").isin(touched)))
-        self.store.commit(self._writing(change(affected), touched), *together, version=version)
-
-    def _is_stored(self) -> bool:
-        return bool(self.store.find("table=ledger"))
+        touched = self.months.parts_of(dates) if self.months.exists() else None
+        affected = self.read() if touched is None else self.months.read(touched)
+        self.store.commit(self.months.writing(change(affected), touched), *together, version=version)
 
     def _rows(self, stored: DataFrame) -> DataFrame:
         return stored.selectExpr(*self.entity.ledger_schema)
-
-    def _writing(self, rows: DataFrame, replaced_months: Collection[str]) -> Write:
-        spark = self.store.spark
-        # Unlike a repartition by month, a rebalance splits a large month over many tasks.
-        by_month = self._rows(rows).withColumn("issued_month", issued_month()).hint("rebalance", "issued_month")
-        ordered = by_month.sortWithinPartitions("issued_month", *self.entity.key)
-
-        def write(folder: str) -> None:
-            path = f"{folder}/table=ledger"
-            ordered.write.partitionBy("issued_month").parquet(path)
-            if replaced_months:
-                written = {_month_of(month) for month in files.glob(spark, f"{path}/issued_month=*")}
-                for emptied in set(replaced_months) - written:
-                    files.make_folder(spark, f"{path}/issued_month={emptied}")
-
-        return write
-
-
-def _month_of(folder: str) -> str:
-    return folder.rpartition("=")[2]

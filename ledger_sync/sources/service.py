@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_sync.operators.keyed import join_per_key
+from ledger_sync.operators.keyed import join_per_key, last_per_key
+from ledger_sync.session import ship_package
 
 DEFAULT_PAGES = 3
 DEFAULT_USER_AGENT = "ledger-sync"
@@ -36,6 +37,9 @@ class Service(Protocol):
     def fetch_pages(self, wanted: DataFrame, resource: str, pause: float) -> DataFrame:
         """Responses for pages 1 to ``last_page`` of each ``(account, last_page, headers)``, ``pause`` seconds apart."""
 
+    def fetch_tokens(self, requests: DataFrame) -> DataFrame:
+        """The ``account``, ``http_status`` and ``body`` of the reply to each of the :func:`token_requests`."""
+
 
 def is_success() -> Column:
     """Whether ``http_status`` is 2xx. A null status, which means a broken connection, is not."""
@@ -67,16 +71,40 @@ def download_pages(
     return responses.withColumns({"ok": is_success(), "body": F.when(is_success(), F.col("body"))})
 
 
+def token_requests(credentials: DataFrame) -> DataFrame:
+    """The ``headers`` and ``payload`` of the POST for each ``(account, client_id, client_secret, user_agent)``."""
+    secret = F.expr(r"replace(base64(concat(client_id, ':', client_secret)), '\r\n')")
+    headers = F.map_concat(_headers("Basic", secret), F.expr("map('Content-Type', 'application/json')"))
+    return credentials.select("account", headers.alias("headers"), F.lit(TOKEN_GRANT).alias("payload"))
+
+
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from a table, without pausing. A page that was not recorded gives no row."""
+    """Answers requests from tables, without pausing.
 
-    pages: DataFrame
+    A page that is not in ``pages`` gives no row. With ``valid_tokens``, one ``token`` per ``account``, a request with
+    any other bearer gets status 401. So does a token request whose ``Authorization`` is not in ``token_replies``.
+    """
+
+    pages: DataFrame | None = None
+    valid_tokens: DataFrame | None = None
+    token_replies: DataFrame | None = None
 
     def fetch_pages(self, wanted: DataFrame, resource: str, pause: float) -> DataFrame:
+        allowed = F.lit(True)
+        if self.valid_tokens is not None:
+            wanted = wanted.join(self.valid_tokens.select("account", "token"), "account", "left")
+            allowed = F.expr("headers['Authorization'] = 'Bearer ' || token")
         recorded = self.pages.where(F.col("resource") == resource)
-        listed = join_per_key(recorded, wanted.select("account", "last_page"), ["account"])
-        return listed.where("page BETWEEN 1 AND last_page").drop("last_page")
+        listed = join_per_key(recorded, wanted.select("account", "last_page", allowed.alias("allowed")), ["account"])
+        answer = {"http_status": F.expr("if(allowed, http_status, 401)"), "body": F.expr("if(allowed, body, NULL)")}
+        return listed.where("page BETWEEN 1 AND last_page").withColumns(answer).drop("last_page", "allowed")
+
+    def fetch_tokens(self, requests: DataFrame) -> DataFrame:
+        replies = last_per_key(self.token_replies, ["auth_header"], ["reply_id"], ["reply_id", "http_status", "body"])
+        asked = requests.selectExpr("account", "headers['Authorization'] AS auth_header")
+        answered = join_per_key(asked, replies, ["auth_header"], "left")
+        return answered.selectExpr("account", "nvl2(reply_id, http_status, 401) AS http_status", "body")
 
 
 @dataclass(frozen=True)
@@ -108,18 +136,12 @@ class HttpService:
         )
         return self._exchange(requests, pause)
 
-    def fetch_tokens(self, credentials: DataFrame) -> DataFrame:
-        """The token endpoint's response for each ``(account, client_id, client_secret, user_agent)``."""
-        secret = F.expr(r"replace(base64(concat(client_id, ':', client_secret)), '\r\n')")
-        requests = credentials.repartition(self.parallelism, "account").select(
-            F.lit(self.token_address).alias("url"),
-            "account",
-            _headers("Basic", secret),
-            F.lit(TOKEN_GRANT).alias("payload"),
-        )
-        return self._exchange(requests, pause=0.0)
+    def fetch_tokens(self, requests: DataFrame) -> DataFrame:
+        lanes = requests.repartition(self.parallelism, "account").withColumn("url", F.lit(self.token_address))
+        return self._exchange(lanes, pause=0.0)
 
     def _exchange(self, requests: DataFrame, pause: float) -> DataFrame:
+        ship_package(requests.sparkSession)
         schema = requests.drop(*_OUTGOING).schema.add("http_status", "integer").add("body", "string")
         return requests.mapInArrow(lambda batches: self._answer(batches, pause), schema)
 
@@ -141,21 +163,24 @@ class HttpService:
 
     def _send(self, url: str, headers: dict[str, str], payload: str | None) -> tuple[int | None, str | None]:
         authorization = headers.pop("Authorization")
-        if payload:
-            headers["Content-Type"] = "application/json"
         request = urllib.request.Request(f"{self.base_url.rstrip('/')}/{url}", payload and payload.encode(), headers)
         if authorization:
             request.add_unredirected_header("Authorization", authorization)
         try:
-            with self.opener(request, timeout=self.timeout) as response:
+            with self._open(request) as response:
+                failed = isinstance(response, urllib.error.HTTPError)
                 # A ``file:`` address, such as a folder of exported pages, has no status of its own.
-                return response.status or 200, response.read().decode("utf-8")
-        except urllib.error.HTTPError as error:
-            with error:
-                return error.code, None
+                return response.status or 200, response.read().decode("utf-8", "replace" if failed else "strict")
         except (OSError, ValueError, http.client.HTTPException):
             return None, None
 
+    def _open(self, request: urllib.request.Request):
+        """The reply, whatever its status."""
+        try:
+            return self.opener(request, timeout=self.timeout)
+        except urllib.error.HTTPError as error:
+            return error
+
 
 def _headers(scheme: str, credential: Column) -> Column:
     headers = {

@@ -10,13 +10,15 @@ then renames it to ``version=<n>``, so readers see all of its tables or none, an
 Like Spark's streaming checkpoints, this needs one writer per root and a file system with atomic renames.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledger_sync.schemas import Schema, ddl
 from ledger_sync.session import run_together
@@ -36,10 +38,11 @@ def version_of(path: str) -> int:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of tables that change together."""
+    """A folder of tables that change together. With ``as_of``, the versions after that one are hidden."""
 
     spark: SparkSession
     root: str
+    as_of: int | None = None
 
     def versions(self) -> list[int]:
         return [version_of(path) for path in self.find("")]
@@ -50,22 +53,27 @@ class Store:
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a pattern within any version, oldest first."""
-        return sorted(files.glob(self.spark, f"{self.root}/version=*/{pattern}"), key=version_of)
+        paths = sorted(files.glob(self.spark, f"{self.root}/version=*/{pattern}"), key=version_of)
+        return [path for path in paths if self.as_of is None or version_of(path) <= self.as_of]
 
-    def commit(self, *writes: Write, version: int | None = None) -> None:
-        """Run the writes and publish them as one version, by default the next."""
-        self.publish(self.prepare(*writes), version)
+    def newest(self, name: str) -> str | None:
+        """The file or folder of this name in the last version that has one. Earlier versions are not opened."""
+        paths = (f"{version}/{name}" for version in reversed(self.find("")))
+        return next((path for path in paths if files.exists(self.spark, path)), None)
+
+    def note(self, name: str) -> dict:
+        """The few values last committed under a name, if any."""
+        path = self.newest(f"_{name}.json")
+        return json.loads(files.read_bytes(self.spark, path)) if path else {}
 
-    def prepare(self, *writes: Write) -> str:
-        """Run the writes side by side into a new hidden folder, and return it."""
+    def noting(self, name: str, values: dict) -> Write:
+        return lambda folder: files.write_bytes(self.spark, f"{folder}/_{name}.json", json.dumps(values).encode())
+
+    def commit(self, *writes: Write, version: int | None = None) -> None:
+        """Run the writes side by side in a hidden folder, and publish them as one version, by default the next."""
         pending = f"{self.root}/_pending-{uuid.uuid4().hex}"
         run_together(self.spark, *(partial(write, pending) for write in writes))
-        return pending
-
-    def publish(self, pending: str, version: int | None = None) -> None:
-        if version is None:
-            version = self.next_version()
-        files.rename(self.spark, pending, f"{self.root}/version={version}")
+        files.rename(self.spark, pending, f"{self.root}/version={self.next_version() if version is None else version}")
 
 
 @dataclass(frozen=True)
@@ -84,37 +92,100 @@ class Table:
             writer = writer.option("parquet.block.size", PAGE_ROW_GROUP_BYTES)
         return lambda folder: writer.parquet(f"{folder}/table={self.name}")
 
-    def _paths(self) -> list[str]:
-        return ([self.opening] if self.opening else []) + self.store.find(f"table={self.name}")
+    def exists(self) -> bool:
+        return bool(self._newest())
+
+    def _newest(self) -> list[str]:
+        path = self.store.newest(f"table={self.name}") or self.opening
+        return [path] if path else []
 
 
 class LogTable(Table):
     """A table that only grows: every version adds rows."""
 
     def read(self) -> DataFrame:
-        return files.read_parquet(self.store.spark, self.schema, self._paths())
+        paths = ([self.opening] if self.opening else []) + self.store.find(f"table={self.name}")
+        return files.read_parquet(self.store.spark, self.schema, paths)
 
     def read_stream(self) -> DataFrame:
-        """The appended rows as a stream, without the opening rows. A batch holds whole appends."""
+        """The opening rows and the appended ones as a stream. A batch holds whole appends."""
         reader = self.store.spark.readStream.schema(ddl(self.schema))
-        return reader.parquet(f"{self.store.root}/version=*/table={self.name}")
+        appended = reader.parquet(f"{self.store.root}/version=*/table={self.name}")
+        if self.opening:
+            return appended.union(files.read_stream(self.store.spark, self.schema, self.opening))
+        return appended
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
         self.store.commit(self.writing(rows), version=version)
-        return files.read_parquet(self.store.spark, self.schema, self._paths()[-1:])
+        return files.read_parquet(self.store.spark, self.schema, self._newest())
 
 
 class SnapshotTable(Table):
     """A table that is replaced whole: only the newest version counts."""
 
-    def exists(self) -> bool:
-        return bool(self._paths())
-
     def read(self) -> DataFrame:
-        return files.read_parquet(self.store.spark, self.schema, self._paths()[-1:])
+        return files.read_parquet(self.store.spark, self.schema, self._newest())
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return the table as stored."""
         self.store.commit(self.writing(rows))
         return self.read()
+
+
+class PartitionedTable:
+    """A table in one folder per value of ``column``, which the SQL ``rule`` derives, with files sorted by ``key``.
+
+    A version replaces only the parts that it touches, and notes which versions hold the others. So a read opens
+    one folder per part, however long the history is. The rule must give a bounded number of plain values.
+    """
+
+    def __init__(self, store: Store, name: str, schema: Schema, key: Sequence[str], column: str, rule: str):
+        self.store, self.name, self.schema, self.key = store, name, schema, key
+        self.column, self.part = column, F.expr(rule).cast("string")
+        self._scanned_folders: list[str] | None = None
+        self._scan: DataFrame | None = None
+
+    def exists(self) -> bool:
+        return self.store.newest(f"table={self.name}") is not None
+
+    def folders(self) -> dict[str, str]:
+        """The folder that holds each part now."""
+        newest = self.store.newest(f"table={self.name}")
+        if newest is None:
+            return {}
+        version, root = version_of(newest), self.store.root
+        written = {path.rpartition("=")[2]: version for path in files.glob(self.store.spark, f"{newest}/*=*")}
+        parts = Store(self.store.spark, root, version).note(f"{self.name}_parts") | written
+        return {part: f"{root}/version={held}/table={self.name}/{self.column}={part}" for part, held in parts.items()}
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        rows = self.read_with_layout()
+        return (rows if parts is None else rows.where(F.col(self.column).isin(list(parts)))).selectExpr(*self.schema)
+
+    def read_with_layout(self) -> DataFrame:
+        """The rows, each with its part and the ``version`` that last wrote it."""
+        folders = sorted(self.folders().values())
+        # A published folder never changes, so its files need not be listed again.
+        if folders != self._scanned_folders:
+            layout = {**self.schema, "version": "bigint", "table": "string", self.column: "string"}
+            self._scan = files.read_parquet(self.store.spark, layout, folders, basePath=self.store.root).drop("table")
+            self._scanned_folders = folders
+        return self._scan
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
+    def writing(self, rows: DataFrame, replaced: Collection[str] | None = None) -> Write:
+        """The write of ``rows`` in place of the ``replaced`` parts, by default of all."""
+        before = {} if replaced is None else self.folders()
+        kept = {part: version_of(folder) for part, folder in before.items() if part not in replaced}
+        # Unlike a repartition, a rebalance splits a large part over many tasks.
+        parted = rows.selectExpr(*self.schema).withColumn(self.column, self.part).hint("rebalance", self.column)
+        writer = parted.sortWithinPartitions(self.column, *self.key).write.partitionBy(self.column)
+
+        def write(folder: str) -> None:
+            writer.parquet(f"{folder}/table={self.name}")
+            self.store.noting(f"{self.name}_parts", kept)(folder)
+
+        return write

@@ -6,7 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_sync import schemas
 from ledger_sync.entities import Entity
-from ledger_sync.sources.files import read_parquet, spread
+from ledger_sync.sources.files import read_parquet, read_stream
+
+
+@dataclass(frozen=True)
+class ParquetTable:
+    """A Parquet file or folder under a declared schema."""
+
+    spark: SparkSession
+    path: str
+    schema: schemas.Schema
+
+    def read(self) -> DataFrame:
+        return read_parquet(self.spark, self.schema, [self.path])
+
+    def read_stream(self) -> DataFrame:
+        return read_stream(self.spark, self.schema, self.path)
 
 
 @dataclass(frozen=True)
@@ -17,16 +32,19 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def table(self, name: str, schema: schemas.Schema) -> ParquetTable:
+        return ParquetTable(self.spark, self.path(name), schema)
+
     def accounts(self) -> DataFrame:
         """Each account's download settings."""
         return self._read("api_accounts", schemas.ACCOUNTS)
 
     def recorded_pages(self) -> DataFrame:
         """What the service answered for each page address."""
-        return spread(self._read("api_pages", schemas.PAGE_RESPONSES))
+        return self._read("api_pages", schemas.PAGE_RESPONSES)
 
     def raw_log(self) -> DataFrame:
-        return spread(self._read("raw_imports", schemas.RAW_LOG))
+        return self._read("raw_imports", schemas.RAW_LOG)
 
     def staging(self, entity: Entity) -> DataFrame:
         return self._read(f"{entity.name}_staging", entity.staging_schema)
@@ -38,8 +56,16 @@ class Tables:
         """Replies of the token endpoint that are not logged yet."""
         return self._read("token_responses", schemas.TOKEN_RESPONSES)
 
+    def credentials(self) -> DataFrame:
+        """What each account asks for tokens with."""
+        return self._read("api_credentials", schemas.CREDENTIALS)
+
+    def recorded_token_replies(self) -> DataFrame:
+        """What the token endpoint answered for each ``Authorization`` header."""
+        return self._read("token_endpoint", schemas.TOKEN_REPLIES)
+
     def token_log(self) -> DataFrame:
         return self._read("token_log", schemas.TOKEN_LOG)
 
     def _read(self, name: str, schema: schemas.Schema) -> DataFrame:
-        return read_parquet(self.spark, schema, [self.path(name)])
+        return self.table(name, schema).read()

@@ -1,7 +1,7 @@
 """Following invoices through the snapshots that repeated downloads stage.
 
-What is known of each invoice lies in a table that only grows. A batch looks up just its own invoices there and
-appends what it learned, so the state is never rewritten and no invoice is ever forgotten.
+What is known of each invoice is one row in a table that is split by ranges of ids. Downloads carry recent invoices,
+so a batch reads and rewrites only a few ranges, and no invoice is ever forgotten.
 """
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ledger_sync.functions import money
 from ledger_sync.operators.current import DOCUMENT, identified
-from ledger_sync.operators.keyed import join_per_key, last_per_key, look_up, union_all
+from ledger_sync.operators.keyed import join_per_key, last_per_key, union_all
 from ledger_sync.operators.sequences import id_block, number_runs
 from ledger_sync.reports.receivables import currency_code, outstanding_amount
 from ledger_sync.schemas import AMOUNT, ARRIVAL, ORIGIN, Schema
 from ledger_sync.session import materialize
-from ledger_sync.sources.store import LogTable, SnapshotTable, Store, Write
+from ledger_sync.sources.store import LogTable, PartitionedTable, SnapshotTable, Store, Write
 from ledger_sync.streaming.job import CommittingJob
 
 STATUS_EVENTS: Schema = {
@@ -27,6 +27,15 @@ STATUS_EVENTS: Schema = {
     "imported_at": "timestamp_ntz",
 }
 
+INVOICE_STATUSES: Schema = {
+    "account": "string",
+    "id_source": "bigint",
+    "import_id": "bigint",
+    "pos": "int",
+    "status": "string",
+    "event_no": "int",
+}
+
 INVOICE_BALANCES: Schema = {
     "account": "string",
     "id_source": "bigint",
@@ -49,12 +58,13 @@ RECEIVABLE_TOTALS: Schema = {
 class StatusEvents(CommittingJob):
     """Appends an event for each invoice's first status and for every change of it, steps back included.
 
-    Batches must come in order of ``import_id``.
+    Batches must come in arrival order. A row at or before the last one seen of its invoice is a repeat, and ignored.
     """
 
     def __init__(self, store: Store):
         super().__init__(store)
         self.events = LogTable(store, "events", STATUS_EVENTS)
+        self.statuses = _per_invoice(store, "statuses", INVOICE_STATUSES)
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.select(*ORIGIN, "id", "status")
@@ -63,22 +73,20 @@ class StatusEvents(CommittingJob):
         return identified(stream.where("status IS NOT NULL")).drop("id")
 
     def writes(self, batch: DataFrame) -> list[Write]:
-        rows = materialize(batch.distinct())
-        earlier = look_up(self.events.read(), rows.select(*DOCUMENT).distinct())
-        last = materialize(last_per_key(earlier, DOCUMENT, ["event_no"], ["event_no", "new_status", "import_id"]))
-
-        # The last known status goes in front of the batch's rows, with a null position, and opens run 1.
-        seeded = union_all([last.selectExpr(*DOCUMENT, "import_id", "new_status AS status"), rows])
-        runs = number_runs(seeded, DOCUMENT, ARRIVAL, id_block("import_id"), ["status"])
-        changes = runs.where("pos IS NOT NULL AND status IS DISTINCT FROM previous.status")
-        events = join_per_key(changes, last.select(*DOCUMENT, "event_no"), DOCUMENT, "left").withColumns(
-            {
-                "event_no": F.expr("int(run_no + coalesce(event_no - 1, 0))"),
-                "old_status": F.col("previous.status"),
-                "new_status": F.col("status"),
-            }
-        )
-        return [self.events.writing(events)]
+        ranges = self.statuses.parts_of(batch)
+        known = self.statuses.read(ranges)
+        last = known.select(*DOCUMENT, F.struct(*ARRIVAL).alias("last_seen"), F.struct("*").alias("last"))
+        rows = join_per_key(batch.distinct(), last, DOCUMENT, "left")
+        rows = materialize(rows.where(F.isnull("last") | (F.struct(*ARRIVAL) > F.col("last_seen"))))
+
+        # The batch's first run of an invoice is no event if it carries on the last known status.
+        runs = number_runs(rows, DOCUMENT, ARRIVAL, id_block("import_id"), ["status"])
+        runs = materialize(runs.withColumn("old_status", F.coalesce("previous.status", "last.status")))
+        carried_on = runs.where("previous IS NULL AND status = old_status").select(*DOCUMENT, F.lit(1).alias("carried"))
+        event_no = F.expr("int(zeroifnull(last.event_no) + run_no - zeroifnull(carried))")
+        numbered = join_per_key(runs, carried_on, DOCUMENT, "left").withColumn("event_no", event_no)
+        events = numbered.where("status IS DISTINCT FROM old_status").withColumnRenamed("status", "new_status")
+        return [self.events.writing(events), self.statuses.writing(_newest_rows(known, numbered), ranges)]
 
 
 class OpenReceivables(CommittingJob):
@@ -86,7 +94,7 @@ class OpenReceivables(CommittingJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.balances = LogTable(store, "balances", INVOICE_BALANCES)
+        self.balances = _per_invoice(store, "balances", INVOICE_BALANCES)
         self.totals = SnapshotTable(store, "totals", RECEIVABLE_TOTALS)
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -104,7 +112,9 @@ class OpenReceivables(CommittingJob):
     def writes(self, batch: DataFrame) -> list[Write]:
         columns = [name for name in INVOICE_BALANCES if name not in DOCUMENT]
         arrived = materialize(last_per_key(batch, DOCUMENT, ARRIVAL, columns))
-        earlier = look_up(self.balances.read(), arrived.select(*DOCUMENT))
+        ranges = self.balances.parts_of(arrived)
+        known = self.balances.read(ranges)
+        earlier = known.join(arrived, list(DOCUMENT), "left_semi")
 
         balance = F.struct(*columns)
         moves = (
@@ -122,4 +132,15 @@ class OpenReceivables(CommittingJob):
             .groupBy("account", "currency")
             .agg(*(money.total(name).alias(name) for name in ("invoices", "remaining", "overdue_remaining")))
         )
-        return [self.balances.writing(arrived), self.totals.writing(totals.where("invoices > 0"))]
+        balances = self.balances.writing(_newest_rows(known, arrived), ranges)
+        return [balances, self.totals.writing(totals.where("invoices > 0"))]
+
+
+def _per_invoice(store: Store, name: str, schema: Schema) -> PartitionedTable:
+    """A table of at most 1,024 parts, to which ranges of 16 million ids are dealt in turn."""
+    return PartitionedTable(store, name, schema, DOCUMENT, "id_range", "pmod(shiftright(id_source, 24), 1024)")
+
+
+def _newest_rows(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    values = [name for name in known.columns if name not in DOCUMENT]
+    return last_per_key(union_all([known, arrived]), DOCUMENT, ARRIVAL, values)

@@ -1,21 +1,36 @@
-"""What the streaming jobs share: a checkpoint beside their tables, and one commit per batch."""
+"""What the streaming jobs share: bounded steps, each committed together with how far it got."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledger_sync.functions.json_values import allow_repeated_keys
-from ledger_sync.session import run_together, temporary_tables
-from ledger_sync.sources.store import LogTable, Store, Write
+from ledger_sync.session import temporary_path, temporary_tables
+from ledger_sync.sources.store import Store, Write
+
+
+class Source(Protocol):
+    def read(self) -> DataFrame:
+        """The rows that the table has now."""
+
+    def read_stream(self) -> DataFrame:
+        """The same rows as a stream."""
 
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and output live in one store."""
+    """A streaming query whose progress and output live in one store.
 
-    output_mode = "append"
+    Rows take effect in steps of rising ``order`` and of about ``step_rows`` rows at most, so a failure loses one step.
+    Rows that are equal in ``order`` are never parted.
+    """
+
+    order = "import_id"
+    step_rows = 1_000_000
 
     def __init__(self, store: Store):
         self.store = store
@@ -25,66 +40,75 @@ class StreamJob(ABC):
         return rows
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs inside the streaming plan."""
+        """The part of the job that runs inside the streaming plan. It keeps the ``order`` column."""
         return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the effect of one prepared batch. After a failure, Spark delivers the same batch again."""
+    def commit(self, rows: DataFrame, progress: Write) -> None:
+        """Store the effect of one step's prepared rows, in one commit with the progress."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: every ``interval``, such as ``"5 minutes"``, or else once for what is there."""
-        allow_repeated_keys(self.store.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(self.relevant(stream))
-            .writeStream.foreachBatch(self._process_and_tidy)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, backlog: DataFrame, order: str, slices: int = 3) -> None:
-        """Work through a stored table in slices of rising ``order``, so that a failure loses one slice at most.
-
-        Each slice is appended to an inbox, a table that the job reads as a stream. The job runs until it has
-        seen the slice, stops, and starts again from its checkpoint for the next. Calling this again goes on
-        behind the rows that the inbox already has.
+        return self._writer(stream, self.process, f"{self.store.root}/checkpoint").trigger(**trigger).start()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one prepared batch. Spark delivers it again after a failure, and its stored steps are then skipped."""
+        done = self.store.note("batch")
+        through = done["through"] if done.get("id") == batch_id else None
+        for step, last in self._steps(batch, through, 1):
+            with temporary_tables():
+                self.commit(batch.where(step), self.store.noting("batch", {"id": batch_id, "through": last}))
+
+    def catch_up(self, source: Source, slices: int = 3) -> None:
+        """Work through a stored table where it lies, in at least so many batches if it has the rows for them.
+
+        Each batch streams one range of ``order`` from the table. The query then stops, and the next one starts from
+        what is stored. Calling this again goes on behind the last range, and fails if rows have appeared below it.
         """
-        backlog = self.relevant(backlog)
-        inbox = LogTable(Store(self.store.spark, f"{self.store.root}/inbox"), "rows", dict(backlog.dtypes))
-        if inbox.store.versions():
-            self.start(inbox.read_stream()).awaitTermination()
-            backlog = backlog.where(F.col(order) > inbox.read().agg(F.max(order)).first()[0])
-        lowest, highest = backlog.agg(F.min(order), F.max(order)).first()
-        if lowest is None:
+        backlog, order = self.relevant(source.read()), F.col(self.order)
+        done = self.store.note("backlog")
+        if done and backlog.where(order <= done["through"]).count() > done["rows"]:
+            raise ValueError(f"new rows lie at or below {self.order} {done['through']}, which is already processed")
+
+        def store(progress: Write, batch: DataFrame, _: int) -> None:
+            with temporary_tables():
+                self.commit(batch, progress)
+
+        for step, last in self._steps(backlog, done.get("through"), slices):
+            progress = self.store.noting("backlog", {"through": last, "rows": backlog.where(order <= last).count()})
+            with temporary_tables():
+                checkpoint = temporary_path(self.store.spark, "stream")
+                writer = self._writer(source.read_stream().where(step), partial(store, progress), checkpoint)
+                writer.trigger(availableNow=True).start().awaitTermination()
+
+    def _writer(self, stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str) -> DataStreamWriter:
+        allow_repeated_keys(self.store.spark)
+        writer = self.prepare(self.relevant(stream)).writeStream
+        return writer.foreachBatch(store).option("checkpointLocation", checkpoint)
+
+    def _steps(self, rows: DataFrame, through: int | None, at_least: int) -> Iterator[tuple[Column, int]]:
+        """Cut the rows beyond ``through`` into ranges of ``order``: each range's condition, and its last value."""
+        order = F.col(self.order)
+        beyond = F.lit(True) if through is None else order > through
+        count, highest = rows.where(beyond).agg(F.count(order), F.max(order)).first()
+        if not count:
             return
-        width = (highest - lowest) // slices + 1
-        writes = (
-            inbox.writing(backlog.where(F.col(order).between(first, min(first + width - 1, highest))))
-            for first in range(lowest, highest + 1, width)
-        )
-        for pending in run_together(self.store.spark, *(partial(inbox.store.prepare, write) for write in writes)):
-            inbox.store.publish(pending)
-            self.start(inbox.read_stream()).awaitTermination()
-
-    @temporary_tables()
-    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
-        """A stream runs for months, so a batch must not leave its intermediate tables behind."""
-        self.process(batch, batch_id)
+        steps = max(at_least, -(-count // self.step_rows))
+        quantiles = F.percentile_approx(order, [step / steps for step in range(1, steps)], 100 * steps)
+        cuts = rows.where(beyond).agg(quantiles).first()[0] if steps > 1 else []
+        for last in sorted({*cuts, highest}):
+            yield beyond & (order <= last), last
+            beyond = order > last
 
 
 class CommittingJob(StreamJob):
-    """A job that stores batch *n* as version *n*, which is how it recognises a batch that is delivered again."""
+    """A job whose step is a list of table writes."""
 
     @abstractmethod
     def writes(self, batch: DataFrame) -> list[Write]:
-        """The table writes for one prepared batch."""
+        """The table writes for one step's prepared rows."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.store.versions():
-            # Stateful operators only save their state if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.store.commit(*self.writes(batch), version=batch_id)
+    def commit(self, rows: DataFrame, progress: Write) -> None:
+        version = self.store.next_version()
+        self.store.commit(*self.writes(rows), progress, version=version)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from ledger_sync.operators.pages import select_imports
-from ledger_sync.plans.loading import LoadOptions, load_pages
+from ledger_sync.plans.loading import LoadOptions, load_new_pages
 from ledger_sync.sources.ledger import Ledger
+from ledger_sync.sources.store import Write
 from ledger_sync.streaming.job import StreamJob
 
 
@@ -23,5 +24,5 @@ class LedgerSync(StreamJob):
     def relevant(self, rows: DataFrame) -> DataFrame:
         return select_imports(rows, self.ledger.entity.resource)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        load_pages(self.ledger, batch, self.options, on_error="skip_page")
+    def commit(self, rows: DataFrame, progress: Write) -> None:
+        load_new_pages(self.ledger, rows, self.options, "skip_page", progress)

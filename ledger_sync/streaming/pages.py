@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ledger_sync import schemas
 from ledger_sync.entities import ENTITIES, Entity
 from ledger_sync.functions.casts import whole_hours
 from ledger_sync.functions.json_values import array_length
 from ledger_sync.operators.keyed import union_all
-from ledger_sync.operators.pages import explode_content, name_fields, parse_pages
+from ledger_sync.operators.pages import name_fields, parse_pages
 from ledger_sync.operators.validate import check_pages
-from ledger_sync.sources.store import LogTable, SnapshotTable, Store, Write
+from ledger_sync.sources.store import LogTable, PartitionedTable, Store, Write
 from ledger_sync.streaming.job import CommittingJob
 
 _QUARANTINE_REASON = "CASE WHEN elements IS NULL THEN 'not_array' WHEN failed_fields IS NOT NULL THEN 'refused' END"
@@ -41,11 +40,10 @@ class PageRouter(CommittingJob):
         self.seen = LogTable(store, "seen", {"import_id": "bigint", "resource": "string"})
 
     def writes(self, batch: DataFrame) -> list[Write]:
-        return [
-            *(table.writing(_staged_documents(batch, entity)) for entity, table in self.staging.items()),
-            self.quarantine.writing(union_all(_bad_pages(batch, entity) for entity in ENTITIES)),
-            self.seen.writing(batch),
-        ]
+        routed = union_all(self._routed(batch, entity) for entity in ENTITIES)
+        # One write fills all three tables, so that each page is parsed once.
+        writer = routed.write.mode("append").partitionBy("table")
+        return [writer.parquet, self.seen.writing(batch)]
 
     def outcomes(self) -> DataFrame:
         """Each page's ``destination`` and ``reason``, with the ``staged_rows`` that the stored tables hold for it."""
@@ -61,55 +59,49 @@ class PageRouter(CommittingJob):
             .selectExpr("import_id", "destination", "reason", "zeroifnull(count) AS staged_rows")
         )
 
+    def _routed(self, pages: DataFrame, entity: Entity) -> DataFrame:
+        """A row per document of a good page and one per bad page, with the ``table`` that it goes to."""
+        checked = check_pages(pages, entity, entity.fields).withColumn("reason", F.expr(_QUARANTINE_REASON))
+        split = checked.withColumns(
+            {
+                "content": F.expr("nvl2(reason, NULL, content)"),
+                "response_json": F.expr("nvl2(reason, response_json, NULL)"),
+                "table": F.nvl2("reason", F.lit(self.quarantine.name), F.lit(self.staging[entity].name)),
+            }
+        )
+        keep = [*self.quarantine.schema, "`table`"]
+        rows = split.selectExpr(*keep, "posexplode_outer(content) AS (pos, content)")
+        return name_fields(rows.where("pos IS NOT NULL OR reason IS NOT NULL"), entity, entity.fields, [*keep, "pos"])
+
 
 class FeedHealth(CommittingJob):
     """Counts pages, empty pages, broken replies and volume per resource and hour.
 
-    The state is one row per resource and hour, so all of it is stored after each batch.
+    The hours are stored by month, and a batch adds to the months that it has pages for.
     """
 
-    output_mode = "complete"
-    state_partitions = 4
-
     def __init__(self, store: Store):
         super().__init__(store)
-        self.hours = SnapshotTable(store, "hours", HOURLY_HEALTH)
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """A query keeps the shuffle partitions that it starts with, and writes a state file for each in every batch."""
-        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, self.state_partitions)
-        try:
-            return super().start(stream, interval)
-        finally:
-            settings.set(key, usual)
+        month = "date_format(hour_start, 'yyyy-MM')"
+        self.hours = PartitionedTable(store, "hours", HOURLY_HEALTH, ["resource", "hour_start"], "month", month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             parse_pages(stream)
-            .withColumn("elements", array_length(F.col("parsed")))
-            .groupBy("resource", whole_hours("imported_at").alias("hour_start"))
-            .agg(
-                F.expr("count(*) AS pages"),
-                F.expr("count_if(elements = 0) AS empty_pages"),
-                F.expr("count_if(elements IS NULL) AS broken_pages"),
-                F.expr("zeroifnull(sum(elements)) AS documents"),
-                F.expr("zeroifnull(sum(octet_length(response_json))) AS body_bytes"),
+            .withColumns({"elements": array_length(F.col("parsed")), "hour_start": whole_hours("imported_at")})
+            .selectExpr(
+                "import_id",
+                *self.hours.key,
+                "1L AS pages",
+                "if(elements = 0, 1L, 0L) AS empty_pages",
+                "nvl2(elements, 0L, 1L) AS broken_pages",
+                "zeroifnull(elements) AS documents",
+                "zeroifnull(octet_length(response_json)) AS body_bytes",
             )
         )
 
     def writes(self, batch: DataFrame) -> list[Write]:
-        return [self.hours.writing(batch)]
-
-
-def _staged_documents(pages: DataFrame, entity: Entity) -> DataFrame:
-    checked = check_pages(pages, entity, entity.fields)
-    good = checked.withColumn("content", F.expr(f"nvl2({_QUARANTINE_REASON}, NULL, content)"))
-    return name_fields(explode_content(good), entity, entity.fields, list(schemas.ORIGIN))
-
-
-def _bad_pages(pages: DataFrame, entity: Entity) -> DataFrame:
-    """A filter would be pushed below the parsing and repeat it for each check, so the reason is exploded instead."""
-    reason = F.explode(F.array_compact(F.array(F.expr(_QUARANTINE_REASON))))
-    return check_pages(pages, entity).withColumn("reason", reason)
+        months = self.hours.parts_of(batch)
+        sums = (F.sum(name).alias(name) for name in HOURLY_HEALTH if name not in self.hours.key)
+        hours = union_all([self.hours.read(months), batch]).groupBy(*self.hours.key).agg(*sums)
+        return [self.hours.writing(hours, months)]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_sync.entities import EXPENSES, INVOICES, Entity
 from ledger_sync.plans.loading import LoadOptions
+from ledger_sync.schemas import RAW_LOG, TOKEN_RESPONSES
 from ledger_sync.sources.tables import Tables
 from ledger_sync.sources.warehouse import Warehouse
 from ledger_sync.streaming.invoices import OpenReceivables, StatusEvents
@@ -33,7 +34,7 @@ def stream_route_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Where each raw page went, and how many rows it added to staging."""
     tables = Tables(spark, data_dir)
     job = PageRouter(Warehouse.continuing(tables, out_dir).store("page_router"))
-    job.catch_up(tables.raw_log(), "import_id")
+    job.catch_up(tables.table("raw_imports", RAW_LOG))
     return job.outcomes()
 
 
@@ -41,7 +42,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The volume, empty pages and broken replies of the feed by the hour."""
     tables = Tables(spark, data_dir)
     job = FeedHealth(Warehouse.continuing(tables, out_dir).store("feed_health"))
-    job.catch_up(tables.raw_log(), "import_id")
+    job.catch_up(tables.table("raw_imports", RAW_LOG))
     return job.hours.read()
 
 
@@ -49,7 +50,7 @@ def stream_latest_token(spark: SparkSession, data_dir: str, out_dir: str | None
     """Each account's newest token, and its failed refreshes."""
     tables = Tables(spark, data_dir)
     job = TokenTracker(Warehouse.continuing(tables, out_dir).store("token_tracker"))
-    job.catch_up(tables.token_responses(), "response_id")
+    job.catch_up(tables.table("token_responses", TOKEN_RESPONSES))
     return job.newest_tokens()
 
 
@@ -57,7 +58,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Every status event of the staged invoices."""
     tables = Tables(spark, data_dir)
     job = StatusEvents(Warehouse.continuing(tables, out_dir).store("status_events"))
-    job.catch_up(tables.staging(INVOICES), "import_id")
+    job.catch_up(tables.table("invoice_staging", INVOICES.staging_schema))
     return job.events.read()
 
 
@@ -65,11 +66,11 @@ def stream_open_receivables(spark: SparkSession, data_dir: str, out_dir: str | N
     """Each account's outstanding total per currency."""
     tables = Tables(spark, data_dir)
     job = OpenReceivables(Warehouse.continuing(tables, out_dir).store("open_receivables"))
-    job.catch_up(tables.staging(INVOICES), "import_id")
+    job.catch_up(tables.table("invoice_staging", INVOICES.staging_schema))
     return job.totals.read()
 
 
 def _sync_ledger(tables: Tables, out_dir: str | None, entity: Entity, actor: str) -> DataFrame:
     ledger = Warehouse.continuing(tables, out_dir).ledger(entity)
-    LedgerSync(ledger, LoadOptions(actor)).catch_up(tables.raw_log(), "import_id")
+    LedgerSync(ledger, LoadOptions(actor)).catch_up(tables.table("raw_imports", RAW_LOG))
     return ledger.read()

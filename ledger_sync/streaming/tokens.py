@@ -31,6 +31,8 @@ class TokenTracker(CommittingJob):
     success can fall between two failures, so the failures after the last success are kept one by one.
     """
 
+    order = "response_id"
+
     def __init__(self, store: Store):
         super().__init__(store)
         self.accounts = SnapshotTable(store, "accounts", ACCOUNT_TOKENS)
@@ -38,7 +40,8 @@ class TokenTracker(CommittingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         place = F.struct(whole_seconds("received_at").alias("received_at"), "response_id")
-        return stream.select("account", place.alias("place"), extract_token("body").alias("token")).selectExpr(
+        tokens = stream.select("account", "response_id", place.alias("place"), extract_token("body").alias("token"))
+        return tokens.selectExpr(
             "*", "nvl2(token, place, NULL) AS last_success", "1L AS responses", "nvl2(token, 0L, 1L) AS failures"
         )
 

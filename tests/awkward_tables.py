@@ -1,9 +1,10 @@
 """Made-up tables in which everything collides.
 
 Values come from tiny pools, so repeated keys, ties, nulls, cycles and broken bodies are the rule. Ids lie far
-apart, so every ordered scan crosses its block boundaries. The tokens and the corrupted bodies are invented.
+apart, so every ordered scan crosses its block boundaries. The secrets and corrupted bodies are invented.
 """
 
+import base64
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -18,6 +19,7 @@ AMOUNTS = ["100.00", "100", "-25.5", "0", "0.0000000001", "123456789012.34567890
 DAYS = ["2024-01-31", "2024-2-15", "2024-11-14", "2025-01-01", "2025-01-31", "2025-03-02", "2025-05-02", None]
 INSTANTS = ["2025-03-30T02:30:00.000+01:00", "2025-03-30T01:30:00Z", "2025-03-30T03:00:00+02:00", "soon", None]
 TAGS = [[], ["rent"], ["rent", "car"], ["x" * 60, "y" * 60], "solo", [None], [["deep", "er"]], [7, True, ""], None]
+SECRETS = ["plain", "a:b ", "ž" * 200, "", None]
 SPOILERS = [
     {"id": "1.5"},
     {"id": "x1"},
@@ -53,6 +55,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "expense_ledger": [draw.ledger_row(row_id) for row_id in draw.ids(30)],
         "token_responses": [draw.token_response(response_id) for response_id in draw.ids(60)],
         "token_log": [draw.token_entry(token_id) for token_id in draw.ids(25)],
+        "api_credentials": [
+            {"account": f"{account} {at}", "client_id": client, "client_secret": secret}
+            for account, client in zip(ACCOUNTS, ["app", "app", "other", "unknown", None])
+            for at, secret in enumerate(SECRETS)
+        ],
+        "token_endpoint": [draw.token_reply(reply_id) for reply_id in draw.ids(30)],
     }
 
 
@@ -161,6 +169,15 @@ class _Draw(random.Random):
             "app_user": self.choice(["ann", None]),
         }
 
+    def token_reply(self, reply_id: int) -> dict:
+        pair = f"{self.choice(['app', 'other'])}:{self.choice(SECRETS)}"
+        return {
+            "reply_id": reply_id,
+            "auth_header": f"Basic {base64.b64encode(pair.encode()).decode()}",
+            "http_status": self.choice([200, 200, 500, None]),
+            "body": self.token_response(reply_id)["body"],
+        }
+
     def token_entry(self, token_id: int) -> dict:
         return {
             "token_id": token_id,

@@ -25,6 +25,8 @@ TABLES = {
     "expense_ledger": EXPENSES.ledger_schema,
     "token_responses": schemas.TOKEN_RESPONSES,
     "token_log": schemas.TOKEN_LOG,
+    "api_credentials": schemas.CREDENTIALS,
+    "token_endpoint": schemas.TOKEN_REPLIES,
 }
 
 _ARROW_TYPES = {

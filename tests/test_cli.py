@@ -45,6 +45,21 @@ def test_downloaded_pages_can_be_followed_as_a_stream(warehouse, stored, recorde
     assert values(warehouse.ledger(INVOICES).read(), "id_source") == [1, 3]
 
 
+def test_a_download_with_failures_stores_its_report_and_fails(warehouse, stored, recorded, tables, capsys):
+    pq.write_table(arrow_table(schemas.ACCOUNTS, [("acme",), ("brno",)]), f"{tables}/api_accounts.parquet")
+    assert main(["download", *stored, *recorded]) == 1
+    assert "invoices: 1 no_token" in capsys.readouterr().err
+    report = warehouse.saved("download", "report")
+    assert values(report, "outcome", "pages_landed") == [("complete", 3), ("no_token", 0)]
+
+
+def test_a_compacted_ledger_keeps_its_progress(spark, warehouse, stored, recorded, tmp_path):
+    main(["sync", *stored, *recorded])
+    old, new = warehouse.ledger(INVOICES), Warehouse(spark, str(tmp_path / "compacted")).ledger(INVOICES)
+    assert main(["compact", "--resource", "invoices", "--ledger", old.store.root, "--out", new.store.root]) == 0
+    assert values(new.read()) == values(old.read()) and values(new.progress.read()) == [("acme", 1, 2)]
+
+
 def test_tokens_are_obtained_from_the_service(warehouse, tmp_path):
     (tmp_path / "oauth").mkdir()
     (tmp_path / "oauth" / "token").write_text('{"access_token":"made-up"}')

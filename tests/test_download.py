@@ -19,6 +19,7 @@ from ledger_sync import (
     sync,
     sync_everything,
 )
+from ledger_sync.plans.download import download
 from ledger_sync.plans.landing import land_pages, latest_downloads, log_tokens, reload_staging
 from ledger_sync.plans.loading import stopped_accounts
 from tests.support import JUNE, frame, page, raw_log, staged, values
@@ -139,6 +140,33 @@ def test_a_second_night_updates_and_a_replay_repeats_nothing(spark, warehouse):
     assert values(warehouse.staging(INVOICES).read(), "import_id") == [2, 2]
 
 
+def test_pages_that_a_later_night_overtakes_stay_pending_until_a_replay_settles_them(spark, warehouse):
+    log_tokens(warehouse.token_log, token_responses(spark, "acme"))
+    refused = response("acme", 1, [invoice(1, issued_on="soon")])
+    good = response("acme", 2, [invoice(2, number="only"), invoice(3, number="older")])
+    sync(warehouse, feed_of(spark, refused, good), INVOICES, JUNE)
+    sync(warehouse, feed_of(spark, response("acme", 1, [invoice(3, number="newer")])), INVOICES, JUNE)
+    ledger = warehouse.ledger(INVOICES)
+    assert values(ledger.passed_over.read(), "import_id") == [1, 2]
+
+    load_pages(ledger, warehouse.raw_log.read(), on_error="skip_page")
+    assert values(ledger.read(), "id_source", "num") == [(2, "only"), (3, "newer")]
+    assert values(ledger.quarantined_pages.read(), "import_id", "failed_fields") == [(1, "issued_on")]
+    assert [row[3:] for row in values(ledger.page_states.read())] == [("quarantined", 0, 0, 0), ("recovered", 1, 0, 1)]
+    assert values(ledger.passed_over.read()) == []
+
+
+def test_a_recorded_service_rejects_any_but_the_valid_token(spark, warehouse):
+    log_tokens(warehouse.token_log, token_responses(spark, "current", "expired"))
+    feed = feed_of(spark, response("current", 1, "[]"), response("expired", 1, "[]"))
+    valid = frame(spark, {"account": "string", "token": "string"}, [("current", "made-up"), ("expired", "newer")])
+    service = RecordedService(feed.service.recorded.pages, valid)
+    assert values(download(warehouse, Feed(service, feed.accounts), [INVOICES])) == [
+        ("current", "invoices", 1, "complete", None, None, 1, 2, 1, 1),
+        ("expired", "invoices", 2, "http_error", 1, 401, 0, 0, None, None),
+    ]
+
+
 def test_bodies_land_unchanged_and_ids_go_on(spark, warehouse):
     responses = [response("b", 1, None), response("a", 10, " [ ]\n"), response("a", 9, ""), response("a", 1, "x", None)]
     pages = frame(spark, schemas.PAGE_RESPONSES, responses)

@@ -3,7 +3,8 @@ from datetime import timedelta
 import pytest
 from pyspark import TaskContext
 
-from ledger_sync import INVOICES, LoadOptions, load_pages
+from ledger_sync import EXPENSES, INVOICES, LoadOptions, Tables, Warehouse, load_pages
+from ledger_sync.operators.validate import TOO_DEEP
 from ledger_sync.plans import loading
 from ledger_sync.plans.loading import rebuild, stopped_accounts
 from ledger_sync.sources import files
@@ -104,3 +105,29 @@ def test_a_rebuild_ends_before_its_moment_and_needs_an_empty_ledger(ledger, raw)
 def test_an_unknown_error_rule_is_rejected(ledger, raw):
     with pytest.raises(ValueError, match="on_error"):
         load_pages(ledger, raw, on_error="ignore")
+
+
+def test_a_page_too_deep_to_parse_is_quarantined_and_a_cut_off_one_is_not(spark, ledger):
+    def nested(depth: int) -> str:
+        return f'[{{"id": {depth}, "your_name": "A", "note": "]]", "lines": {"[" * depth}{"]" * depth}}}]'
+
+    raw = raw_log(spark, page(1, nested(1100)), page(2, nested(1100)[:-5]), page(3, nested(50)))
+    load_pages(ledger, raw, on_error="skip_page")
+    assert values(ledger.quarantined_pages.read(), "import_id", "failed_fields") == [(1, TOO_DEEP)]
+    assert values(ledger.read(), "id_source") == [50]
+
+
+@pytest.mark.parametrize("entity", [INVOICES, EXPENSES], ids=lambda entity: entity.name)
+def test_recovery_ends_with_the_rows_of_a_replay(spark, data_root, entity):
+    tables = Tables(spark, str(data_root / "sf0.01"))
+    recovered, replayed = (Warehouse.continuing(tables).ledger(entity) for _ in range(2))
+    loading.load_by_runs(recovered, tables.raw_log())
+    assert recovered.passed_over.read().count() > 0
+    for _ in range(2):
+        loading.recover_pages(recovered, tables.raw_log())
+    load_pages(replayed, tables.raw_log(), on_error="skip_page")
+
+    columns = [*entity.key, *entity.payload, *entity.local_columns]
+    assert values(recovered.read(), *columns) == values(replayed.read(), *columns)
+    assert values(recovered.quarantined_pages.read()) == values(replayed.quarantined_pages.read())
+    assert recovered.store.versions() == [0, 1]

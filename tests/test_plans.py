@@ -1,5 +1,8 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
+import re
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +12,13 @@ from ledger_sync.operators.merge import booked_dates, plan_changes
 from ledger_sync.operators.pages import flatten, select_imports
 from ledger_sync.operators.queries import last_write_wins, type_invoices
 from ledger_sync.operators.validate import accepted_rows, check_pages
+from ledger_sync.plans.landing import land_pages
 from ledger_sync.reports.queries import top_clients
 from ledger_sync.schemas import RAW_LOG
-from ledger_sync.sources.files import read_parquet, spread
-from tests.support import executed_plan
+from ledger_sync.sources.files import read_parquet
+from ledger_sync.sources.store import LogTable
+from ledger_sync.streaming.pages import PageRouter
+from tests.support import executed_plan, values
 
 
 @pytest.fixture
@@ -113,9 +119,22 @@ def test_a_hot_month_is_written_by_several_tasks(spark, warehouse, small_partiti
     assert len(ledger.read().inputFiles()) > 1
 
 
-def test_only_a_small_scan_is_spread(spark, raw, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(100 * cores, numPartitions=cores).write.parquet(str(tmp_path / "many files"))
-    many = spark.read.parquet(str(tmp_path / "many files"))
-    assert spread(many) is many
-    assert (spread(raw) is raw) == (cores == 1)
+def test_a_large_batch_shuffles_the_ledgers_keys_once(tables, small_partitions):
+    ledger = tables.ledger(INVOICES)
+    plan = executed_plan(booked_dates(ledger, accepted_rows(tables.staging(INVOICES), INVOICES).select(*INVOICES.key)))
+    assert plan[plan.index("SortMergeJoin") :].count("Exchange") == 2
+
+
+def test_landing_moves_bodies_once_into_files_of_consecutive_ids(tables, warehouse, small_partitions, monkeypatch):
+    appended, append = [], LogTable.append
+    monkeypatch.setattr(LogTable, "append", lambda log, rows, at: appended.append(rows) or append(log, rows, at))
+    landed = land_pages(warehouse.raw_log, tables.recorded_pages())
+    assert re.findall("Exchange|Join|ExistingRDD", executed_plan(appended[0])) == ["Exchange"]
+
+    ranges = values(landed.groupBy(F.input_file_name()).agg(F.min("import_id"), F.max("import_id")))
+    assert len(ranges) > 1 and all(earlier[2] + 1 == later[1] for earlier, later in pairwise(ranges))
+
+
+def test_the_router_parses_a_page_once(raw, warehouse):
+    plan = executed_plan(PageRouter(warehouse.store("router"))._routed(raw, INVOICES))
+    assert plan.count("parseJson(response_json") == 1 and "Exchange" not in plan

@@ -15,7 +15,7 @@ from itertools import pairwise
 import pytest
 from pyspark import TaskContext
 
-from ledger_sync import HttpService, refresh_tokens, schemas
+from ledger_sync import INVOICES, Feed, HttpService, refresh_tokens, schemas, sync
 from ledger_sync.sources.service import download_pages
 from tests.support import executed_plan, frame, values
 
@@ -62,6 +62,15 @@ def token_endpoint(request: urllib.request.Request, timeout: float) -> Reply:
     return Reply(f'{{"access_token":"for-{client}"}}'.encode())
 
 
+def whole_service(request: urllib.request.Request, timeout: float) -> Reply:
+    """Grants tokens, and lists one invoice per page to the bearer of the token for the client ``new``."""
+    if request.data:
+        return token_endpoint(request, timeout)
+    if request.get_header("Authorization") != "Bearer for-new":
+        raise urllib.error.HTTPError(request.full_url, 401, "denied", {}, io.BytesIO())
+    return Reply(json.dumps([{"id": int(request.full_url[-1]), "your_name": "Žluť"}]).encode())
+
+
 @pytest.fixture
 def accounts(spark):
     rows = [("a & b", 2, "books (it@example.invalid)", "own-token"), ("brno",), ("idle", 0)]
@@ -122,8 +131,19 @@ def test_bodies_arrive_whole_from_files(accounts, tmp_path):
 
 def test_tokens_are_obtained_and_logged_per_account(spark, warehouse):
     credentials = frame(spark, schemas.CREDENTIALS, [("brno", "b", "wrong"), ("acme", "a", "right" * 20)])
-    log = refresh_tokens(warehouse.token_log, HttpService(BASE_URL, 2, opener=token_endpoint), credentials, "ann")
-    assert values(log, "token_id", "account", "token", "crtd_by") == [
+    report = refresh_tokens(warehouse.token_log, HttpService(BASE_URL, 2, opener=token_endpoint), credentials, "ann")
+    assert values(report, "account", "outcome", "http_status") == [("acme", "ok", 200), ("brno", "null_token", 401)]
+    assert values(warehouse.token_log.read(), "token_id", "account", "token", "crtd_by") == [
         (1, "acme", "for-a", "ann"),
         (2, "brno", None, "ann"),
     ]
+
+
+def test_the_newest_token_reaches_the_service_and_its_reply_the_ledger(spark, warehouse):
+    service = HttpService(BASE_URL, 2, opener=whole_service)
+    for clients in (["old", "new"], ["new", "old"]):
+        rows = [(account, client, "right" * 20) for account, client in zip(["acme", "brno"], clients)]
+        refresh_tokens(warehouse.token_log, service, frame(spark, schemas.CREDENTIALS, rows))
+    report = sync(warehouse, Feed(service, frame(spark, schemas.ACCOUNTS, [("acme", 2), ("brno",)])), INVOICES)
+    assert values(report, "account", "outcome", "inserted") == [("acme", "complete", 2), ("brno", "http_error", 0)]
+    assert values(warehouse.ledger(INVOICES).read(), "id_source", "your_name") == [(1, "Žluť"), (2, "Žluť")]

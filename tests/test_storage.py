@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_sync import INVOICES, LoadOptions, Tables, Warehouse, merge_staged
+from ledger_sync import INVOICES, LoadOptions, Tables, Warehouse, compact_ledger, merge_staged
+from ledger_sync.cli import named_queries
 from ledger_sync.session import materialize, shared_folder, temporary_tables
 from ledger_sync.sources.files import glob, locate
 from ledger_sync.sources.store import LogTable, SnapshotTable, Store
@@ -108,6 +109,44 @@ def test_a_merge_rewrites_only_touched_months_and_can_empty_one(spark, ledger):
     ]
 
 
+def merge_one(spark, ledger, id_source: int, issued_on: str) -> None:
+    row = staged(id_source, id=id_source, your_name="A", issued_on=issued_on)
+    merge_staged(ledger, frame(spark, INVOICES.staging_schema, [row, staged(0, id=0, subtotal="-")]))
+
+
+def test_compaction_keeps_the_newest_versions_in_files_that_do_not_grow_with_history(spark, ledger, tmp_path):
+    sizes = []
+    for merges in (2, 3):
+        for _ in range(merges - 1):
+            merge_one(spark, ledger, 9, "2025-04-01")
+        merge_one(spark, ledger, 9, "2025-05-01")
+        compacted = compact_ledger(ledger, Store(spark, str(tmp_path / f"after {merges} more")), keep=2)
+        sizes.append(len(list(Path(compacted.store.root).rglob("*"))))
+    assert sizes[0] == sizes[1] and compacted.store.versions() == [4, 5]
+    assert all(values(compacted.as_of(version).read()) == values(ledger.as_of(version).read()) for version in (4, 5))
+    assert values(compacted.as_of(4).read()) != values(compacted.read())
+    assert compacted.refused_rows.read().count() == 5 and compacted.last_id() == 6
+    merge_one(spark, compacted, 10, "2025-01-01")
+    assert values(compacted.lookup(10, "A"), "invoice_id") == [7]
+
+
+def test_a_read_and_a_merge_open_no_old_versions(spark, ledger, monkeypatch):
+    merge_one(spark, ledger, 9, "2025-04-01")
+    patterns = []
+    monkeypatch.setattr("ledger_sync.sources.files.glob", lambda *asked: patterns.append(asked[1]) or glob(*asked))
+    monkeypatch.setattr("ledger_sync.operators.ids.largest_id", None)
+    merge_one(spark, ledger, 10, "2025-04-01")
+    assert values(ledger.read(), "invoice_id") == [1, 2, 3, 4, 5, 6, 7]
+    assert {pattern for pattern in patterns if "version=*" in pattern} == {f"{ledger.store.root}/version=*/"}
+
+
+@pytest.mark.parametrize("name", ["backfill_tags", "ledger_dedupe", "raw_log_compaction", "stream_latest_token"])
+def test_a_job_that_stores_its_result_leaves_no_intermediate_tables(spark, data_root, tmp_path, name):
+    before = set(glob(spark, f"{shared_folder(spark)}/{{table,stream}}-*"))
+    assert named_queries()[name](spark, str(data_root / "sf0.001"), str(tmp_path)).count() > 0
+    assert set(glob(spark, f"{shared_folder(spark)}/{{table,stream}}-*")) == before
+
+
 def test_overwriting_a_ledger_drops_the_months_that_it_no_longer_has(ledger):
     ledger.overwrite(ledger.read().where("invoice_id = 3"))
     assert values(ledger.read(), "invoice_id") == [3]

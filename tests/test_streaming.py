@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -60,8 +61,9 @@ def test_a_ledger_follows_the_raw_log_exactly_once_across_a_crash(spark, warehou
 def test_batches_are_merged_with_adaptive_execution(spark, warehouse, monkeypatch):
     job, seen = LedgerSync(warehouse.ledger(INVOICES)), []
     adaptive = "spark.sql.adaptive.enabled"
-    monkeypatch.setattr(job, "process", lambda batch, _: seen.append(batch.sparkSession.conf.get(adaptive)))
-    job.catch_up(raw_log(spark, page(1, "[]")), "import_id")
+    monkeypatch.setattr(job, "commit", lambda batch, _: seen.append(batch.sparkSession.conf.get(adaptive)))
+    warehouse.raw_log.append(raw_log(spark, page(1, "[]")))
+    job.catch_up(warehouse.raw_log)
     assert seen == ["true"]
 
 
@@ -78,13 +80,40 @@ def test_hourly_counts_survive_a_crash_and_take_late_pages(spark, warehouse):
     ]
 
 
-def test_catching_up_again_takes_only_the_new_rows(spark, warehouse):
-    job = FeedHealth(warehouse.store("health"))
-    raw = raw_log(spark, *(page(at, "[]") for at in (1, 2, 50, 51)))
-    job.catch_up(raw.where("import_id <= 50"), "import_id", slices=2)
-    assert job.store.versions() == [0, 1]
-    job.catch_up(raw, "import_id")
+def test_catching_up_copies_nothing_takes_only_new_rows_and_notices_stragglers(spark, warehouse):
+    job, log = FeedHealth(warehouse.store("health")), warehouse.raw_log
+    log.append(raw_log(spark, *(page(at, "[]") for at in (1, 2, 50))))
+    job.catch_up(log, slices=2)
+    assert sorted(path.name for path in Path(job.store.root).iterdir()) == ["version=0", "version=1"]
+    log.append(raw_log(spark, page(51, "[]")))
+    job.catch_up(log)
     assert values(job.hours.read(), "pages") == [4]
+    log.append(raw_log(spark, page(3, "[]")))
+    with pytest.raises(ValueError, match="already processed"):
+        job.catch_up(log)
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_a_large_backlog_goes_in_bounded_steps_that_survive_a_crash(spark, warehouse, monkeypatch, live):
+    job, log, sizes = FeedHealth(warehouse.store("health")), warehouse.raw_log, []
+    log.append(raw_log(spark, *(page(at**3, "[]") | {"imported_at": JUNE} for at in range(40))))
+    commit = job.commit
+
+    def commit_and_crash_once(rows, progress):
+        commit(rows, progress)
+        sizes.append(rows.count())
+        if len(sizes) == 2:
+            raise OSError("lost the connection")
+
+    def run():
+        return job.start(log.read_stream()).awaitTermination() if live else job.catch_up(log, slices=1)
+
+    monkeypatch.setattr(job, "step_rows", 10)
+    monkeypatch.setattr(job, "commit", commit_and_crash_once)
+    with pytest.raises(StreamingQueryException, match="lost the connection"):
+        run()
+    run()
+    assert sizes == [10] * 4 and values(job.hours.read(), "pages") == [40]
 
 
 def test_pages_are_routed_once_with_all_their_fields(spark, warehouse):
@@ -129,6 +158,14 @@ def test_status_events_go_on_across_batches_that_cut_a_page(spark, warehouse):
     ]
 
 
+def test_a_repeated_row_in_a_later_batch_makes_no_event_and_the_state_stays_one_row(spark, warehouse):
+    job = StatusEvents(warehouse.store("events"))
+    first, second, third = (staged(1, pos, id=7, status=status) for pos, status in enumerate(["open", "paid", "paid"]))
+    deliver(spark, job, INVOICES.staging_schema, [first, second], [first], [third], [first, second])
+    assert values(job.events.read(), "event_no", "new_status") == [(1, "open"), (2, "paid")]
+    assert values(job.statuses.read(), "pos", "status", "event_no") == [(2, "paid", 2)]
+
+
 def test_a_replaced_version_is_taken_back_and_an_older_one_changes_nothing(spark, warehouse):
     def version(import_id, id_source, status, currency):
         return staged(import_id, id=id_source, status=status, currency=currency, remaining_amount="10.5")
@@ -139,3 +176,4 @@ def test_a_replaced_version_is_taken_back_and_an_older_one_changes_nothing(spark
     deliver(spark, job, INVOICES.staging_schema, first, second)
     owed = Decimal("10.5")
     assert values(job.totals.read()) == [("acme", "USD", 1, owed, owed), ("acme", "unknown", 1, owed, 0)]
+    assert values(job.balances.read(), "id_source", "import_id") == [(1, 5), (2, 6), (3, 4)]
