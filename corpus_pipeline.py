@@ -18,9 +18,10 @@ from ledger_sync.sources import files
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and empty texts among it. Repeated rows share their fate.
 
-    It learns from the folder's ``labels``. If they cover none of the documents, nothing can be shown to be good.
+    It learns from the folder's own ``documents`` and ``labels``. Without any labels, nothing can be shown to be good.
     """
-    classifier = quality.QualityClassifier.fit(docs, QUALITY.training_labels(spark, sf_dir))
+    labelled = corpus.read(spark, sf_dir, "documents")
+    classifier = quality.QualityClassifier.fit(labelled, QUALITY.training_labels(spark, sf_dir))
     return quality.keep_good(docs, classifier, QUALITY.threshold)
 
 
