@@ -47,10 +47,20 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(table) if (table.count() if rows is None else rows) <= BROADCAST_ROWS else table
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks on texts. It sets Spark's limit on Arrow batches to ``BATCH_BYTES``.
+
+    Each task holds several batches outside the JVM's heap, and by default each of them could take 64 MB.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces of about ``BATCH_BYTES`` of ``text``."""
+    """Cut batches between rows into near-equal pieces of about ``BATCH_BYTES`` of ``text``."""
     for batch in batches:
-        piece = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // BATCH_BYTES
+        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        piece = offsets[:-1] * round(offsets[-1] / BATCH_BYTES) // (offsets[-1] + 1)
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
@@ -58,7 +68,7 @@ def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def map_texts(rows: DataFrame, function: Callable[[pa.Array], dict[str, pa.Array]], schema: str) -> DataFrame:
     """Replace ``text`` with the columns that ``function`` gives for a batch of texts, which ``schema`` lists."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     kept = {name: dtype for name, dtype in rows.dtypes if name != "text"}
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync.llm import corpus, range_coder
 from ledger_sync.llm.pretokens import Encoder, TokenizerFile, encoder_for
-from ledger_sync.session import materialize, ship_package
+from ledger_sync.session import materialize
 
 _MAGIC = b"TOK1"
 _ENVELOPE = struct.Struct("<4sI")
@@ -77,7 +77,7 @@ def write_token_files(
     repeated rows are each written. Other columns are ignored, and an empty table gives a folder without blocks.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    corpus.prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +109,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     A damaged block fails the job with :class:`CorruptBlock`.
     """
-    ship_package(spark)
+    corpus.prepare_tasks(spark)
     blocks = read_blocks(spark, path).select("start", "block")
     return blocks.mapInArrow(_decode_blocks, "doc_id long, start long, n_tokens long, ids binary")
 

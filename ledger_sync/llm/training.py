@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_sync.llm import corpus
 from ledger_sync.llm.shingles import shingle_sets
-from ledger_sync.session import materialize, ship_package, temporary_tables
+from ledger_sync.session import materialize, temporary_tables
 
 FOLDS = 4
 
@@ -114,7 +114,7 @@ class Calibration:
 
 def score_column(spark: SparkSession, classifier: Classifier) -> Column:
     """The classifier's score of the whole ``text``. The model's size is fixed by its parameters, so it is broadcast."""
-    ship_package(spark)
+    corpus.prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(classifier)
 
     @F.arrow_udf("double")
