@@ -10,8 +10,8 @@ into trees in a way that keeps every similar pair together:
 3. A large tree is cut into subtrees of bounded size. A task traverses one subtree against itself or against one
    other, a *tile*, so no group of documents is ever held whole.
 
-To find components, each subtree is traversed alone first. Only the sets that this leaves outside their tree's largest
-component then meet the other subtrees, so a huge group of near copies costs about as much as it has members.
+To find components, each set first meets only its own subtree of its largest tree. After that, a tree is traversed
+only for the sets that are outside its largest component, so a huge group of near copies moves about once.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -64,15 +64,15 @@ class Similarity:
         return -(-size * self.percent // 100)
 
     def _witnesses(self, size: int) -> int:
-        """Longer prefixes share more shingles by chance, and so are extended to demand more."""
-        return 1 + self._least_overlap(size) // 24
+        """Prefixes are extended in proportion, so that a few shared sentences do not make a long text a candidate."""
+        return 1 + self._least_overlap(size) // 6
 
 
 @dataclass(frozen=True)
 class SubtreeBound:
     """The mean number of sets, and of their shingles, up to which a tree is not cut. It never changes a result."""
 
-    sets: int = 256
+    sets: int = 96
     shingles: int = 400_000
 
 
@@ -167,15 +167,19 @@ class JaccardJoin:
         return sets.sortWithinPartitions("digest").withColumn("set_id", F.monotonically_increasing_id())
 
     def _deal_into_trees(self) -> DataFrame:
+        """A row per set and tree that it joins.
+
+        Linked sets still meet if each ignores fewer than half of the shingles that they must share. So a set stays out
+        of the trees that it has least in common with, which are those that chance alone would put it in.
+        """
         postings = self._sets.select("set_id", "size", "least_shared", F.explode("prefix").alias("shingle"))
         names = postings.groupBy("shingle").agg(F.min("set_id").alias("tree"), F.count("*").alias("holders"))
         shared = join_per_key(postings, names.where("holders > 1"), ["shingle"])
-        dealt = shared.groupBy("set_id", "size", "least_shared").agg(
-            F.count("*").alias("shared"), F.collect_set("tree").alias("trees")
-        )
-        return dealt.where("shared >= least_shared").selectExpr(
-            "set_id", "size", "set_id AS label", "explode(trees) AS tree"
-        )
+        dealt = shared.groupBy("set_id", "size", "least_shared", "tree").count()
+        own = Window.partitionBy("set_id")
+        so_far = F.sum("count").over(own.orderBy("count", F.desc("tree")))
+        needed = (F.sum("count").over(own) >= F.col("least_shared")) & (2 * so_far >= F.col("least_shared"))
+        return dealt.withColumn("needed", needed).where("needed").selectExpr("set_id", "size", "set_id label", "tree")
 
     def _groups(self) -> DataFrame:
         """Per ``digest`` that may have company, its component's first row, ``keeper``, and its number of rows."""
@@ -186,21 +190,39 @@ class JaccardJoin:
     def _labels(self) -> DataFrame:
         """A ``label`` per ``set_id`` that is the same throughout a component."""
         subtrees = self._subtrees(F.lit(True)).alias("subtrees")
-        trees = self._members.groupBy("tree").agg(subtrees, F.count("*").alias("n"))
-        members = materialize(join_per_key(self._members, trees.where("n > 1"), ["tree"]))
-        home = F.pmod(F.xxhash64("tree", "set_id"), "subtrees")
-        envoy = (home > 0) & (F.pmod(F.xxhash64("set_id", "tree"), "n") < _ENVOYS * F.col("subtrees"))
-        visited = F.when(envoy, F.array(home, F.shiftright(home, 2))).otherwise(F.array(home))
-        tiles = members.withColumn("low", F.explode(visited)).withColumns({"high": F.col("low"), "side": F.lit(False)})
+        trees = self._members.groupBy("tree").agg(subtrees, F.count("*").alias("n")).where("n > 1")
+        homes = join_per_key(self._members, trees, ["tree"]).groupBy("set_id", "label")
+        homes = homes.agg(F.max(F.struct("n", "tree", "subtrees")).alias("largest"))
+        homes = materialize(homes.select("set_id", "label", "largest.*"))
+        own = F.pmod(F.xxhash64("tree", "set_id"), "subtrees")
+        envoy = (own > 0) & (F.pmod(F.xxhash64("set_id", "tree"), "n") < _ENVOYS * F.col("subtrees"))
+        visited = F.when(envoy, F.array(own, F.shiftright(own, 1))).otherwise(F.array(own))
+        tiles = homes.withColumn("low", F.explode(visited)).withColumns({"high": F.col("low"), "side": F.lit(False)})
         labels = self._relabel(self._sets.selectExpr("set_id", "set_id AS label"), tiles)
 
-        cut = join_per_key(members.where("subtrees > 1").select("tree", "set_id", "size"), labels, ["set_id"])
-        shares = cut.groupBy("tree", "label").agg(F.sum("size").alias("share")).groupBy("tree")
-        split = shares.agg(F.expr("max(struct(share, label)).label AS largest"), F.count("*").alias("labels"))
-        unsettled = materialize(join_per_key(cut, split.where("labels > 1"), ["tree"]))
-        if unsettled.isEmpty():
-            return labels
-        return self._relabel(labels, self._tiles(unsettled.withColumn("stray", F.expr("label != largest"))))
+        unsettled = materialize(self._unsettled(labels.join(homes.drop("label"), "set_id")))
+        return labels if unsettled.isEmpty() else self._relabel(labels, self._tiles(unsettled))
+
+    def _unsettled(self, homes: DataFrame) -> DataFrame:
+        """The members of the trees that may still hold a link between two labels, and which of them are ``stray``.
+
+        A tree whose members all have the same largest tree is covered by that one, which is done unless it was cut.
+        """
+        homes = homes.selectExpr("set_id", "label", "tree AS largest_tree", "subtrees")
+        members = join_per_key(self._members.drop("label"), homes, ["set_id"])
+        shares = members.groupBy("tree", "label").agg(
+            F.sum("size").alias("share"),
+            F.min("largest_tree").alias("first"),
+            F.max("largest_tree").alias("last"),
+            F.expr("any(largest_tree = tree AND subtrees > 1) AS cut"),
+        )
+        trees = shares.groupBy("tree").agg(
+            F.expr("max(struct(share, label)).label AS commonest"),
+            F.expr("count(*) > 1 AND (min(first) < max(last) OR any(cut)) AS open"),
+        )
+        return join_per_key(members, trees.where("open"), ["tree"]).selectExpr(
+            "tree", "set_id", "size", "label", "label != commonest AS stray"
+        )
 
     def _relabel(self, labels: DataFrame, tiles: DataFrame) -> DataFrame:
         merged = connected_components(materialize(self._traverse(tiles, spanning=True)))
@@ -227,8 +249,8 @@ class JaccardJoin:
 
     def _traverse(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """The links that the tiles hold between labels, or only as many of them as connect the same labels."""
-        shingles = self._sets.select("set_id", "shingles")
-        loaded = tiles.join(shingles, "set_id").select(*_TILE, "side", "label", "shingles")
+        tiles = corpus.broadcast_if_small(materialize(tiles.select(*_TILE, "side", "label", "set_id")))
+        loaded = tiles.join(self._sets, "set_id").select(*_TILE, "side", "label", "shingles")
         traverse = partial(_traverse_tiles, self._similarity.percent, spanning)
         in_order = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE)
         return in_order.mapInArrow(traverse, "node long, other long" + ("" if spanning else ", overlap long"))
