@@ -62,8 +62,8 @@ def _numbered(placed: DataFrame, column: str, sizes: dict[int, int], last_id: in
 def _deal_into_ranges(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
     """One range per shuffle partition, with bounds from a sample of fixed size, in which each row finds its own."""
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = rows.select(*order)
-    sample = keys.orderBy(F.xxhash64(*order)).limit(ranges * _SAMPLE_PER_RANGE)
+    keys, draw, wanted = rows.select(*order), F.xxhash64(*order), ranges * _SAMPLE_PER_RANGE
+    sample = keys.where(draw % max(keys.count() // wanted, 1) == 0).orderBy(draw).limit(wanted)
     ordered = F.sort_array(F.collect_list(F.struct(*order)))
     evenly_spaced = F.filter(ordered, lambda _, place: (place > 0) & (place % _SAMPLE_PER_RANGE == 0))
     bounds = F.from_json(F.lit(sample.agg(F.to_json(evenly_spaced)).first()[0]), f"array<{keys.schema.simpleString()}>")

@@ -76,7 +76,8 @@ class StreamJob(ABC):
                 self.commit(batch, progress)
 
         for step, last in self._steps(backlog, done.get("through"), slices):
-            progress = self.store.noting("backlog", {"through": last, "rows": backlog.where(order <= last).count()})
+            done = {"through": last, "rows": done.get("rows", 0) + backlog.where(step).count()}
+            progress = self.store.noting("backlog", done)
             with temporary_tables():
                 checkpoint = temporary_path(self.store.spark, "stream")
                 writer = self._writer(source.read_stream().where(step), partial(store, progress), checkpoint)
