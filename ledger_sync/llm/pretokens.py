@@ -9,7 +9,6 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
-from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -22,9 +21,8 @@ from tokenizers import Tokenizer
 
 from ledger_sync.llm.corpus import offsets_of, python_values
 
-# A worker's cache has two generations of at most this many pre-tokens, each of at most this many characters.
-CACHE_ENTRIES = 340_000
-LONGEST_CACHED = 48
+# A worker's cache drops its least recently used half when it outgrows this.
+CACHE_BYTES = 48 << 20
 
 # The steps of word-level BPE files, which fold case and drop white space.
 _WORD_NORMALIZERS = [
@@ -70,44 +68,54 @@ class Pretokens:
 
 
 class Encoder(ABC):
-    """A tokenizer behind a bounded cache. Ids are packed as unsigned 32-bit integers."""
+    """A tokenizer behind a bounded cache, which is kept in arrays as that takes a fifth of a dictionary's memory."""
 
     boundary: re.Pattern | None = None
 
     def __init__(self) -> None:
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._cached, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._idle_batches = np.empty(0, np.int32)
 
     def pretokens(self, texts: pa.Array) -> Pretokens:
         pieces = self._cut(texts)
         coded = pieces.flatten().dictionary_encode()
         return Pretokens(coded.dictionary, coded.indices.to_numpy(), offsets_of(pieces.value_lengths().to_numpy()))
 
-    def packed_ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each pre-token. One that was not used for a whole generation leaves the cache."""
-        found = list(map(self._recent.get, pieces))
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            piece = pieces[index]
-            found[index] = ids = self._older.get(piece) or array("I", self._encode(piece)).tobytes()
-            if len(piece) <= LONGEST_CACHED:
-                if len(self._recent) >= CACHE_ENTRIES:
-                    self._older, self._recent = self._recent, {}
-                self._recent[piece] = ids
-        return found
-
-    def lengths(self, pieces: list[str]) -> np.ndarray:
-        return _id_counts(self.packed_ids(pieces))
+    def ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct pre-tokens. Only those that the cache lacks go to the tokenizer."""
+        wanted_at = pc.index_in(self._cached, value_set=pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
+        new = pieces.filter(places < 0)
+        places[places < 0] = np.arange(len(new)) + len(self._cached)
+
+        self._ids = pa.concat_arrays([self._ids, pa.array(map(self._encode, python_values(new)), self._ids.type)])
+        self._cached = pa.concat_arrays([self._cached, new.cast(pa.string())])
+        self._idle_batches = np.pad(self._idle_batches + 1, (0, len(new)))
+        self._idle_batches[places] = 0
+        ids = self._ids.take(places)
+        if self.cache_bytes() > CACHE_BYTES:
+            self._evict()
+        return ids
+
+    def lengths(self, pieces: pa.Array) -> np.ndarray:
+        return self.ids_of(pieces).value_lengths().to_numpy().astype(np.int64)
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text in them."""
         pretokens = self.pretokens(texts)
-        packed = self.packed_ids(python_values(pretokens.distinct))
-        pool, pool_lengths = np.frombuffer(b"".join(packed), np.uint32), _id_counts(packed)
-        lengths = pool_lengths[pretokens.indices]
-        starts = offsets_of(lengths)
-        places = np.repeat(offsets_of(pool_lengths)[pretokens.indices] - starts[:-1], lengths)
-        places += np.arange(len(places))
-        return pool[places], starts[pretokens.offsets]
+        ids = self.ids_of(pretokens.distinct).take(pretokens.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[pretokens.offsets]
+
+    def cache_bytes(self) -> int:
+        return self._cached.nbytes + self._ids.nbytes
+
+    def _evict(self) -> None:
+        sizes = pc.binary_length(self._cached).to_numpy() + 4 * self._ids.value_lengths().to_numpy() + 8
+        recent_first = np.argsort(self._idle_batches, kind="stable")
+        kept = recent_first[np.cumsum(sizes[recent_first]) <= CACHE_BYTES // 2]
+        self._cached, self._ids = self._cached.take(kept), self._ids.take(kept)
+        self._idle_batches = self._idle_batches[kept]
 
     def _cut(self, texts: pa.Array) -> pa.ListArray:
         pieces = [self.boundary.split(text) if self.boundary else [text] for text in python_values(texts)]
@@ -131,9 +139,9 @@ class _JsonEncoder(Encoder):
 
 
 class _WordEncoder(_JsonEncoder):
-    """Word-level BPE. Latin-1 words are in normal form already, and so can go straight to the BPE model."""
+    """Word-level BPE. A Latin-1 word is in normal form and holds no added token, so it goes straight to the model."""
 
-    _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([-.,;:!?#$%&*()\"]*)")
 
     def __init__(self, content: bytes) -> None:
         super().__init__(content)
@@ -170,14 +178,11 @@ def encoder_for(tokenizer: TokenizerFile) -> Encoder:
     if tokenizer.suffix == ".model":
         return _PieceEncoder(tokenizer.content)
     spec = json.loads(tokenizer.content)
-    normalizer, pretokenizer = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}
-    if any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in spec["added_tokens"]):
+    normalizer, pretokenizer, added = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}, spec["added_tokens"]
+    if any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added):
         return _JsonEncoder(tokenizer.content)
-    if normalizer.get("normalizers") == _WORD_NORMALIZERS and pretokenizer.get("pretokenizers") == _WORD_PRETOKENIZERS:
+    steps = normalizer.get("normalizers"), pretokenizer.get("pretokenizers")
+    if steps == (_WORD_NORMALIZERS, _WORD_PRETOKENIZERS) and all("<" in token["content"] for token in added):
         return _WordEncoder(tokenizer.content)
     keeps_spaces = not normalizer and pretokenizer == _BYTE_PRETOKENIZER
     return _JsonEncoder(tokenizer.content, re.compile(r"(?<=\S)(?= )") if keeps_spaces else None)
-
-
-def _id_counts(packed: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(len, packed), np.int64, len(packed)) // 4

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledger_sync.llm import corpus
-from ledger_sync.llm.pretokens import LONGEST_CACHED, TokenizerFile, encoder_for
-from ledger_sync.session import ship_package
+from ledger_sync.llm.pretokens import TokenizerFile, encoder_for
 
 # So many tasks each propose the frequent pre-tokens of one batch of texts.
 _SCOUTS = 8
+_LONGEST_ENTRY = 48
 
 
 class LengthTable:
@@ -60,7 +60,7 @@ def frequent_lengths(docs: DataFrame, tokenizer: TokenizerFile, entries: int = 1
     A few tasks each count one batch of texts and send back at most ``entries`` pre-tokens with their lengths.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    corpus.prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +68,10 @@ def frequent_lengths(docs: DataFrame, tokenizer: TokenizerFile, entries: int = 1
         for batch in islice(corpus.bounded_batches(batches), 1):
             pretokens = encoder.pretokens(batch["text"])
             uses = np.bincount(pretokens.indices)
-            useful = np.flatnonzero((uses > 1) & (pc.utf8_length(pretokens.distinct).to_numpy() <= LONGEST_CACHED))
+            useful = np.flatnonzero((uses > 1) & (pc.utf8_length(pretokens.distinct).to_numpy() <= _LONGEST_ENTRY))
             best = useful[np.argsort(-uses[useful], kind="stable")[:entries]]
             pieces = pretokens.distinct.take(best)
-            lengths = encoder.lengths(corpus.python_values(pieces))
+            lengths = encoder.lengths(pieces)
             yield pa.record_batch({"piece": pieces, "length": lengths, "uses": uses[best]})
 
     scouts = corpus.texts(docs).select("text").coalesce(_SCOUTS)
@@ -98,7 +98,7 @@ def count_tokens(
         pretokens = encoder.pretokens(texts)
         lengths = frequent.look_up(pretokens.distinct)
         misses = np.flatnonzero(lengths < 0)
-        lengths[misses] = encoder.lengths(corpus.python_values(pretokens.distinct.take(misses)))
+        lengths[misses] = encoder.lengths(pretokens.distinct.take(misses))
         tokens = np.diff(corpus.offsets_of(lengths[pretokens.indices])[pretokens.offsets])
         return {"n_bytes": pc.binary_length(texts).cast(pa.int64()), "n_tokens": pa.array(tokens)}
 
