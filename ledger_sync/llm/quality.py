@@ -8,7 +8,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
-from ledger_sync.llm.training import Calibration, Sample, SampleBound, labelled_sample, score_column
+from ledger_sync.llm.training import Calibration, Sample, SampleBound, fit_on_sample, score_column
 
 _LEVEL = 3
 
@@ -69,7 +69,10 @@ class QualityClassifier:
         Label 1 is good. Each text is calibrated on with dictionaries that have not seen it. With labels of one class
         texts like them get that class, and with no labels every text scores 0.5.
         """
-        sample = labelled_sample(docs, labels, bound)
+        return fit_on_sample(docs, labels, bound, lambda sample: cls.from_sample(sample, dictionary_bytes))
+
+    @classmethod
+    def from_sample(cls, sample: Sample, dictionary_bytes: int) -> "QualityClassifier":
         train = partial(Dictionaries.train, sample, dictionary_bytes)
         measures = sample.cross_fit(lambda known, texts: train(known).measure(texts))
         return cls(train(sample.whole()), Calibration.fit(np.reshape(measures, (-1, 2)), sample.labels))

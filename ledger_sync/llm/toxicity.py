@@ -20,7 +20,7 @@ from xxhash import xxh32_digest, xxh64_digest
 
 from ledger_sync.llm.compression import MatchMeter
 from ledger_sync.llm.corpus import offsets_of, python_values
-from ledger_sync.llm.training import Calibration, Sample, SampleBound, labelled_sample
+from ledger_sync.llm.training import Calibration, Sample, SampleBound, fit_on_sample
 
 WINDOW_WORDS = 12
 
@@ -94,7 +94,7 @@ class ToxicityClassifier:
         Label 1 is toxic. The windows' thresholds and the score are calibrated with dictionaries that have not seen the
         text. With labels of one class every text gets that class, and with no labels every text scores 0.5.
         """
-        return cls.from_sample(labelled_sample(docs, labels, bound), dictionary_bytes)
+        return fit_on_sample(docs, labels, bound, lambda sample: cls.from_sample(sample, dictionary_bytes))
 
     @classmethod
     def from_sample(cls, sample: Sample, dictionary_bytes: int) -> "ToxicityClassifier":

@@ -1,6 +1,7 @@
 """What the compression classifiers share: a bounded labelled sample, cross-fitting and logistic calibration."""
 
-from collections.abc import Callable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -50,12 +51,17 @@ class Sample:
 
 
 @temporary_tables()
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sample:
-    """Whole texts with their ``label``, 0 or 1, taken in a fixed random order as far as the bound allows.
+def fit_on_sample[Model](
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, fit: Callable[[Sample], Model]
+) -> Model:
+    """Fit a model to whole texts and their ``label``, 0 or 1, taken in a fixed random order within the bound.
+
+    The fit runs in a task, and only the model comes back.
 
     Null labels, ids with conflicting labels and labels without a document are left out. So are near copies of an
     earlier text, which would make a text look familiar to the folds that are meant not to have seen it.
     """
+    corpus.prepare_tasks(docs.sparkSession)
     known = labels.where(F.col("label").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     known = known.agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
     texts, order = corpus.texts(docs), F.xxhash64("doc_id")
@@ -67,18 +73,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
     sizes = rows.select("order", "size").distinct().orderBy("order").limit(bound.rows).toArrow()
     fitting = sizes["order"].to_numpy()[np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= bound.text_bytes]
     taken = rows.where(F.col("order") <= int(fitting[-1]) if len(fitting) else F.lit(False))
-    table = taken.select("order", "text", "label").distinct().toArrow().sort_by("order")
-    fresh = np.fromiter(_unlike_earlier(table), bool)
-    return Sample(table["text"].to_numpy()[fresh], table["label"].to_numpy()[fresh].astype(int))
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(fit(_without_near_copies(batches)))]})
+
+    sample = taken.select("order", "text", "label").distinct().repartition(1).sortWithinPartitions("order")
+    fitted = sample.mapInArrow(fit_in_task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(_without_near_copies([]))
 
 
-def _unlike_earlier(table: pa.Table) -> Iterator[bool]:
-    seen = set()
-    for batch in corpus.bounded_batches(table.to_batches()):
-        for shingles in shingle_sets(batch["text"]):
+def _without_near_copies(batches: Iterable[pa.RecordBatch]) -> Sample:
+    seen, texts, labels = set(), [], []
+    for batch in corpus.bounded_batches(batches):
+        for shingles, text, label in zip(shingle_sets(batch["text"]), batch["text"], batch["label"]):
             sketch = shingles[:_SKETCH_SIZE].tolist()
-            yield 2 * len(seen.intersection(sketch)) < max(len(sketch), 1)
+            if 2 * len(seen.intersection(sketch)) < max(len(sketch), 1):
+                texts.append(text.as_py())
+                labels.append(label.as_py())
             seen.update(sketch)
+    return Sample(np.array(texts, object), np.array(labels, int))
 
 
 @dataclass(frozen=True)

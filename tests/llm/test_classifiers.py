@@ -7,7 +7,7 @@ import pytest
 from ledger_sync.llm import corpus, queries
 from ledger_sync.llm.quality import QualityClassifier, keep_good
 from ledger_sync.llm.toxicity import ToxicityClassifier
-from ledger_sync.llm.training import Calibration, SampleBound, classify, labelled_sample
+from ledger_sync.llm.training import Calibration, SampleBound, classify, fit_on_sample
 from tests.llm.support import ODD_ROWS, documents, edited, labels, prose
 from tests.support import bag
 
@@ -27,6 +27,10 @@ def insulting(seed: int, words: int = 120) -> str:
     return " ".join(text)
 
 
+def labelled_sample(docs, known, bound: SampleBound):
+    return fit_on_sample(docs, known, bound, lambda sample: sample)
+
+
 def fitted(spark, kind, marked, label: int):
     rows = [(seed, marked(seed) if seed % 5 == 0 else prose(seed)) for seed in range(100, 400)]
     known = labels(spark, [(seed, label if seed % 5 == 0 else 1 - label) for seed, _ in rows])
