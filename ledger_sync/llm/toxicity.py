@@ -6,6 +6,7 @@ apart, and the ordinary one takes the words of ordinary texts that could be mist
 or clearly toxic, if the first makes it shorter than the second by one of two calibrated numbers of bytes.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,17 +17,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from xxhash import xxh32_digest, xxh64_digest
+from xxhash import xxh3_128_digest, xxh32_digest
 
+from ledger_sync.llm import corpus
 from ledger_sync.llm.compression import MatchMeter
 from ledger_sync.llm.corpus import offsets_of, python_values
-from ledger_sync.llm.training import Calibration, Sample, SampleBound, fit_on_sample
+from ledger_sync.llm.training import Calibration, Sample, SampleBound, fit_on_sample, score_column
 
 WINDOW_WORDS = 12
 
 _TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_WORD = re.compile(rf"[^\s{re.escape(string.punctuation)}]+", re.ASCII)
 _MIN_MATCH = 7
-_THRESHOLDS = list(combinations(range(2, 16, 2), 2))
+_THRESHOLDS = list(combinations(range(6, 20, 2), 2))
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "saved_bytes": pa.int64(), "passage": pa.string()})
 
 # Forms of a word share a stem of this many bytes, which speaks for those that are too rare to speak for themselves.
 _STEM_BYTES = 6
@@ -92,7 +96,8 @@ class ToxicityClassifier:
         """Learn from a sample, within ``bound``, of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
         Label 1 is toxic. The windows' thresholds and the score are calibrated with dictionaries that have not seen the
-        text. With labels of one class every text gets that class, and with no labels every text scores 0.5.
+        text, such that a suspect window never lowers a score. With labels of one class every text gets that class, and
+        with no labels every text scores 0.5.
         """
         return fit_on_sample(docs, labels, bound, lambda sample: cls.from_sample(sample, dictionary_bytes))
 
@@ -100,7 +105,7 @@ class ToxicityClassifier:
     def from_sample(cls, sample: Sample, dictionary_bytes: int) -> "ToxicityClassifier":
         trainer = _Trainer(sample, dictionary_bytes)
         gains = sample.cross_fit(lambda known, texts: trainer.train(known).gains(texts))
-        curves = {limits: Calibration.fit(_measures(gains, limits), sample.labels) for limits in _THRESHOLDS}
+        curves = {limits: _calibrate(_measures(gains, limits), sample.labels) for limits in _THRESHOLDS}
         thresholds = min(curves, key=lambda limits: curves[limits].loss)
         return cls(trainer.train(sample.whole()), thresholds, curves[thresholds])
 
@@ -111,9 +116,49 @@ class ToxicityClassifier:
 
     def toxic_windows(self, text: str) -> list[str]:
         """The windows that count against a text, in lower case and without punctuation."""
-        words, (gains,) = _words(text), self.dictionaries.gains([text])
-        starts = np.flatnonzero(gains >= min(self.thresholds)) * WINDOW_WORDS
-        return [b" ".join(words[start : start + WINDOW_WORDS]).decode() for start in starts]
+        return [b" ".join(_words(passage)).decode() for *_, passage in self.spans([text])[0]]
+
+    def spans(self, texts: Sequence[str]) -> list[list[tuple[int, int, int, str]]]:
+        """For each text, the start, end, gain and wording of the windows that count against it."""
+        gains = self.dictionaries.gains(texts)
+        return [_spans(text, own, min(self.thresholds)) for text, own in zip(texts, gains)]
+
+
+def find_toxic_spans(docs: DataFrame, classifier: ToxicityClassifier) -> DataFrame:
+    """A row per window that counts against a text, for review or redaction.
+
+    The columns are ``doc_id``, ``start`` and ``end`` in code points, the ``saved_bytes`` and the ``passage`` as it is
+    written. Whole texts are searched, and null or empty ones give no rows. Repeated rows each give their spans, null
+    ids are carried, other columns are ignored, and an empty table gives no rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+
+    def locate(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"spans": pa.array(shared.value.spans(python_values(texts)), pa.list_(_SPAN))}
+
+    schema = "spans array<struct<start: long, end: long, saved_bytes: long, passage: string>>"
+    located = corpus.map_texts(corpus.texts(docs).select("doc_id", "text"), locate, schema)
+    return located.selectExpr("doc_id", "inline(spans)")
+
+
+def drop_toxic(docs: DataFrame, classifier: ToxicityClassifier, threshold: float) -> DataFrame:
+    """The rows, repeats and null or empty texts too, that score below ``threshold``, with all their columns."""
+    return docs.where(score_column(docs.sparkSession, classifier) < threshold)
+
+
+def _spans(text: str, gains: np.ndarray, least_gain: int) -> list[tuple[int, int, int, str]]:
+    suspects = np.flatnonzero(gains >= least_gain).tolist()
+    words, spans = [word.span() for word in _WORD.finditer(text)] if suspects else [], []
+    for window in suspects:
+        own = words[window * WINDOW_WORDS : (window + 1) * WINDOW_WORDS]
+        start, end = own[0][0], own[-1][1]
+        spans.append((start, end, int(gains[window]), text[start:end]))
+    return spans
+
+
+def _calibrate(measures: np.ndarray, labels: np.ndarray) -> Calibration:
+    """All measures but the first, the length, are evidence. If any lowered the score, it could hide toxic words."""
+    return Calibration.fit_rising(measures, labels, np.arange(measures.shape[1]) > 0)
 
 
 def _measures(gains: Sequence[np.ndarray], thresholds: tuple[int, int]) -> np.ndarray:
@@ -143,7 +188,7 @@ def _framed(word: bytes) -> bytes:
 
     Between plain spaces, a short insult would save no more bytes than a common ending does by chance.
     """
-    return xxh64_digest(word) + xxh32_digest(word[:_STEM_BYTES]) + word
+    return xxh3_128_digest(word) + xxh32_digest(word[:_STEM_BYTES]) + word
 
 
 def _windows(text: str) -> list[bytes]:

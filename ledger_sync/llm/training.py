@@ -121,6 +121,17 @@ class Calibration:
             weights = min((weights - step / 4**halvings for halvings in range(4)), key=loss)
         return cls(weights[0], weights[1:] / scale, loss(weights))
 
+    @classmethod
+    def fit_rising(cls, features: np.ndarray, labels: np.ndarray, rising: Sequence[bool]) -> "Calibration":
+        """A curve that never falls with the ``rising`` features. Those that it would fall with are left out in turn."""
+        used = np.ones(features.shape[1], bool)
+        while True:
+            curve = cls.fit(features * used, labels)
+            effects = curve.slopes * np.linalg.norm(features, axis=0) * rising
+            if effects.min() >= 0:
+                return curve
+            used[effects.argmin()] = False
+
     def __call__(self, features: np.ndarray) -> np.ndarray:
         return _logistic(self.intercept + (features * self.slopes).sum(axis=1))
 

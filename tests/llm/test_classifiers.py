@@ -6,10 +6,10 @@ import pytest
 
 from ledger_sync.llm import corpus, queries
 from ledger_sync.llm.quality import QualityClassifier, keep_good
-from ledger_sync.llm.toxicity import ToxicityClassifier
+from ledger_sync.llm.toxicity import ToxicityClassifier, drop_toxic, find_toxic_spans
 from ledger_sync.llm.training import Calibration, SampleBound, classify, fit_on_sample
-from tests.llm.support import ODD_ROWS, documents, edited, labels, prose
-from tests.support import bag
+from tests.llm.support import ODD_ROWS, documents, edited, labels, prose, with_clashing_columns
+from tests.support import bag, values
 
 # These insults are made up for the test, and so is the junk below.
 INSULTS = ["grobnik", "zwurf", "quaddle", "blorft"]
@@ -68,6 +68,23 @@ def test_a_toxic_end_of_a_long_text_is_found_and_shown(toxicity):
     assert len(windows) > 10 and all(set(window.split()) & set(INSULTS) for window in windows)
 
 
+def test_toxic_spans_point_into_the_text_as_written(spark, toxicity, no_docs):
+    text = f"İ 😀\u00a0x, {prose(1, 30)} -- GROBNIK! {prose(2, 40)}\n(zwurf)"
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (20, text), (20, text), (None, text)]))
+    spans = find_toxic_spans(docs, toxicity).collect()
+    assert all(span.passage == text[span.start : span.end] for span in spans)
+    found = [(span.doc_id, "GROBNIK" in span.passage, span.end == len(text) - 1) for span in spans]
+    assert bag(found) == bag((doc_id, first, not first) for doc_id in (20, 20, None) for first in (True, False))
+    assert find_toxic_spans(no_docs, toxicity).collect() == []
+
+
+def test_only_toxic_rows_are_dropped(spark, toxicity, no_docs):
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, insulting(1)), (None, insulting(2))]))
+    kept = drop_toxic(docs, toxicity, 0.5)
+    assert kept.columns == docs.columns and bag(values(kept, "doc_id", "text", "source")) == bag(ODD_ROWS)
+    assert drop_toxic(no_docs, toxicity, 0.5).collect() == []
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_rows_are_scored_by_their_text_alone(request, odd_docs, no_docs, name):
     classifier = request.getfixturevalue(name)
@@ -115,6 +132,13 @@ def test_calibration_recovers_true_probabilities():
     assert np.abs(curve(measures) - truth).max() < 0.03
 
 
+def test_evidence_never_lowers_a_rising_curve():
+    measures = np.random.default_rng(0).normal(size=(2000, 3))
+    marked = (measures @ [-1, 2, -1] > 0).astype(int)
+    assert np.sign(Calibration.fit(measures, marked).slopes).tolist() == [-1, 1, -1]
+    assert np.sign(Calibration.fit_rising(measures, marked, [False, True, True]).slopes).tolist() == [-1, 1, 0]
+
+
 @pytest.mark.parametrize(
     "query, column, folds, fold", [(queries.quality_scores, "quality", 4, 2), (queries.toxicity_scores, "toxic", 5, 0)]
 )
