@@ -10,12 +10,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_sync.llm import corpus
 from ledger_sync.llm.cuckoo import CuckooFilter, LiveKeys
-from ledger_sync.operators.keyed import join_per_key
+from ledger_sync.operators.keyed import join_per_key, last_per_key
 from ledger_sync.session import materialize, ship_package
 from ledger_sync.sources.files import read_parquet
 
@@ -138,9 +138,26 @@ def find_copies(docs: DataFrame) -> DataFrame:
     return DigestIndex.empty(docs.sparkSession, docs.count()).insert(docs).groups()
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows that :func:`find_copies` keeps, with all their columns. Of repeated rows, only one stays."""
+    key = ["doc_id", "text_sha256"]
+    grouped = find_copies(docs).where("group_size > 1").groupBy(*key)
+    fates = materialize(grouped.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats")))
+    leaving = corpus.broadcast_if_small(fates.where("repeats > 1 OR NOT kept"))
+    repeated = corpus.broadcast_if_small(fates.where("repeats > 1 AND kept"))
+
+    length = F.length(corpus.text_or_empty()).alias("length")
+    rows = corpus.boxed(docs, length, F.sha2(_content(), 256).alias("text_sha256"))
+    once = last_per_key(join_per_key(rows, repeated, key, "left_semi"), key, ["length", "text_hash"], ["row"])
+    return join_per_key(rows, leaving, key, "left_anti").select("row").union(once.select("row")).select("row.*")
+
+
+def _content() -> Column:
+    return F.regexp_replace(corpus.text_or_empty(), WHITE_SPACE, "")
+
+
 def _digested(docs: DataFrame) -> DataFrame:
-    content = F.regexp_replace("text", WHITE_SPACE, "")
-    rows = corpus.texts(docs).select("doc_id", F.length("text").alias("length"), content.alias("content"))
+    rows = corpus.texts(docs).select("doc_id", F.length("text").alias("length"), _content().alias("content"))
     rows = rows.withColumn("text_sha256", F.sha2("content", 256))
     return rows.withColumn("key", F.conv(F.substring("text_sha256", 1, 16), 16, -10).cast("long"))
 

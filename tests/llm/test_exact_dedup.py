@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from ledger_sync.llm import duckdb_sql, exact_dedup, queries
 from ledger_sync.llm.cuckoo import CuckooFilter, LiveKeys
-from ledger_sync.llm.exact_dedup import DigestIndex, find_copies
-from tests.llm.support import documents
+from ledger_sync.llm.exact_dedup import DigestIndex, drop_copies, find_copies
+from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support import bag, values
 
 
@@ -61,6 +61,15 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert find_copies(no_docs).collect() == []
 
 
+def test_dropping_copies_leaves_one_whole_row_of_each_text(spark, no_docs):
+    longer = (30, "x  y", "b")
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (29, "xy", "a"), (30, "x y", "a"), longer]))
+    kept = drop_copies(docs)
+    expected = {row for row in ODD_ROWS if row[1] and row[0] != 6} | {longer}
+    assert kept.columns == docs.columns and bag(values(kept, "doc_id", "text", "source")) == bag(expected)
+    assert drop_copies(no_docs).collect() == []
+
+
 def test_texts_that_share_a_key_are_told_apart_by_their_content(spark, monkeypatch):
     digested = exact_dedup._digested
     monkeypatch.setattr(exact_dedup, "_digested", lambda docs: digested(docs).withColumn("key", F.col("key") % 3))
