@@ -31,7 +31,7 @@ WIDTHS = (1, 3, 5, 7, 9, 11, 19, 27, 39)
 
 @dataclass(frozen=True)
 class Search:
-    """``index_rows`` bounds a broadcast: a larger index is searched in parts of that size, each in its own scan."""
+    """``index_rows`` bounds a broadcast: a larger index is searched in parts of that size, one after the other."""
 
     threshold: float = 0.75
     shingle_words: int = 5
@@ -54,7 +54,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")))
     candidates = _candidates(docs.select(*corpus.row_key(), _words().alias("words")), items, search)
 
-    passages = join_per_key(candidates.distinct(), _weighted_shingles(items, search.shingle_words), ["item"])
+    passages = join_per_key(candidates, _weighted_shingles(items, search.shingle_words), ["item"])
     passages = passages.withColumn("words", F.split("passage", " "))
     held = F.array_intersect(F.map_keys("weights"), _shingles(search.shingle_words))
     weight = F.aggregate(held, F.lit(0).cast("long"), lambda total, shingle: total + F.col("weights")[shingle])
@@ -154,7 +154,10 @@ class _BitCounter:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """The item-sized ``passage`` around each window whose fingerprint is within the radius of one of an ``item``."""
+    """The item-sized ``passage`` around each window whose fingerprint is within the radius of one of an ``item``.
+
+    The matches of each part of the index are stored before the next is sent out, so only one is held at a time.
+    """
     items = items.withColumn("widths", _item_widths(search))
     widths = sorted(width for (width,) in items.select(F.explode("widths")).distinct().collect()) or [WIDTHS[0]]
     index = materialize(_item_index(items, widths, search.radius))
@@ -164,15 +167,15 @@ def _candidates(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     probes = fingerprints(docs, widths).withColumn("probe", F.expr(f"explode(array({keys}))"))
     own_print = f"CASE width {' '.join(f'WHEN {width} THEN print_{width}' for width in widths)} END"
     near = F.expr(f"probe = key AND bit_count(print ^ {own_print}) <= {search.radius}")
-    matches = union_all(
-        probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)), near)
-        for part in range(parts)
-    )
     first_word = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
     passage = F.array_join(F.slice("words", first_word + 1, "length"), " ")
-    return matches.where("position + width <= size(words)").select(
-        *corpus.ROW_KEY, "item", first_word.alias("first_word"), passage.alias("passage")
-    )
+
+    def matches(part: int) -> DataFrame:
+        own = index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
+        found = probes.join(F.broadcast(own), near).where("position + width <= size(words)")
+        return found.select(*corpus.ROW_KEY, "item", first_word.alias("first_word"), passage.alias("passage"))
+
+    return union_all(materialize(matches(part).distinct()) for part in range(parts))
 
 
 def _item_widths(search: Search) -> Column:

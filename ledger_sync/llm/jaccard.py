@@ -91,8 +91,9 @@ class JaccardJoin:
         describe = partial(_describe, similarity)
         columns = "n_shingles long, digest binary, prefix_length long, least_shared long, repeats array<int>"
         self._rows = materialize(corpus.map_texts(corpus.texts(docs), describe, columns))
-        self._commonness = self._count_repeats()
-        self._sets = materialize(self._sets_with_company())
+        commonness = self._count_repeats()
+        self._sets = materialize(self._sets_with_company(commonness))
+        commonness.destroy()
         self._members = materialize(self._deal_into_trees())
 
     def components(self) -> DataFrame:
@@ -144,9 +145,9 @@ class JaccardJoin:
         commonness[table["slot"].to_numpy()] = table["level"].to_numpy()
         return self._docs.sparkSession.sparkContext.broadcast(commonness)
 
-    def _sets_with_company(self) -> DataFrame:
+    def _sets_with_company(self, commonness: Broadcast) -> DataFrame:
         """One row for each distinct set whose prefix shares enough with other prefixes to have a link."""
-        texts, prefixes = corpus.texts(self._docs), partial(_prefixes, self._similarity, self._commonness)
+        texts, prefixes = corpus.texts(self._docs), partial(_prefixes, self._similarity, commonness)
         postings = corpus.map_texts(texts.select("doc_id", "text"), prefixes, "prefix array<long>")
         holders = postings.select("doc_id", F.explode("prefix").alias("shingle")).groupBy("shingle")
         holders = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))

@@ -44,6 +44,19 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     return leaks
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plan of each table that the search stores on its way."""
+    plans, materialize = [], decontamination.materialize
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    return plans
+
+
 def test_fingerprints_are_bitwise_majorities_in_code_that_can_be_compiled(spark):
     words, hashes = hashed_words(spark, [(1, prose(1, 60))])
     windows = decontamination.fingerprints(words, WIDTHS).drop("words")
@@ -67,7 +80,7 @@ def test_every_fingerprint_within_the_radius_is_a_candidate(spark, radius):
 
 
 @pytest.mark.parametrize("search", [Search(), Search(index_rows=4000)])
-def test_leaks_match_brute_force_over_all_windows(spark, search):
+def test_leaks_match_brute_force_over_all_windows(spark, search, stored_plans):
     items = [(length, prose(length, length)) for length in (5, 8, 13, 14, 20, 31, 45, 59, 200)]
     items += [(number, f"{prose(999, 12)} {prose(number, 20)}") for number in (300, 301, 302)]
     passages = [edited(text, edits, edits) for _, text in items for edits in range(4)]
@@ -81,6 +94,7 @@ def test_leaks_match_brute_force_over_all_windows(spark, search):
     expected = brute_force(docs, items)
     assert bag(values(found, "doc_id", "item_id", "similarity")) == bag(expected)
     assert sum(similarity < 1 for *_, similarity in expected) > 10
+    assert max(plan.count("BroadcastExchange") for plan in stored_plans) == 1
 
 
 def test_odd_rows_against_odd_items(spark, odd_docs):
@@ -101,10 +115,10 @@ def test_empty_tables(spark, no_docs):
     assert values(flag_contaminated(documents(spark, [(1, prose(1))]), benchmark(spark, [])), "contaminated") == [False]
 
 
-def test_the_leaks_in_the_samples_are_found_without_python(spark, samples, sample_texts):
+def test_the_leaks_in_the_samples_are_found_without_python(spark, samples, sample_texts, stored_plans):
     items = [" ".join(words_of(text)) for text in pq.read_table(f"{samples}/benchmark.parquet")["text"].to_pylist()]
     texts = {doc_id: f" {' '.join(words_of(text))} " for doc_id, text in sample_texts.items()}
     flags = queries.benchmark_leaks(spark, samples)
-    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", executed_plan(flags))
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", executed_plan(flags) + "".join(stored_plans))
     expected = {doc_id: any(f" {item} " in text for item in items) for doc_id, text in texts.items()}
     assert {row.doc_id: row.contaminated for row in flags.collect()} == expected and any(expected.values())
