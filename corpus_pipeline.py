@@ -14,6 +14,9 @@ from ledger_sync.llm.queries import QUALITY, SHARDS
 from ledger_sync.session import build_session, scratch_path, temporary_tables
 from ledger_sync.sources import files
 
+# A task cannot read less than a row group, and a stage spends seconds of work on every megabyte of text.
+ROW_GROUP_BYTES = 2 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and empty texts among it. Repeated rows share their fate.
@@ -67,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         with temporary_tables():
-            stage(spark, docs, sf_dir).write.parquet(path)
+            stage(spark, docs, sf_dir).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         files.remove_on_exit(spark, path)
         docs = spark.read.parquet(path)
     return docs
