@@ -40,6 +40,7 @@ _SLOTS = 1 << 22
 _ENVOYS = 12
 
 _TILE = ["tree", "low", "high"]
+_CLASS_ID = "nvl2(first, first.doc_id, doc_id) AS class_id"
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ class JaccardJoin:
 
         There can be as many links as pairs of near copies. :meth:`classes` tells which documents share a set.
         """
-        pairs = self._traverse(self._tiles(self._members.withColumn("stray", F.lit(True))), spanning=False).distinct()
+        pairs = self._linked_sets()
         for end in ("node", "other"):
             named = self._sets.selectExpr(f"set_id AS {end}", f"first.doc_id AS {end}_id", f"size AS {end}_size")
             pairs = join_per_key(pairs, named, [end])
@@ -135,7 +136,23 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, and ``class_id``, the smallest id with the same set of shingles."""
         rows = join_per_key(self._rows, self._sets.select("digest", "first"), ["digest"], "left")
-        return rows.selectExpr("doc_id", "nvl2(first, first.doc_id, doc_id) AS class_id")
+        return rows.selectExpr("doc_id", _CLASS_ID)
+
+    def link_counts(self) -> DataFrame:
+        """The rows of :meth:`classes` with ``n_links``, the number of other rows that each links with.
+
+        Rows with the same set are counted without pairing them. Different sets are paired as in :meth:`links`.
+        """
+        ends = self._linked_sets().selectExpr("stack(2, node, other, other, node) AS (set_id, partner)")
+        partners = join_per_key(ends, self._sets.selectExpr("set_id AS partner", "copies"), ["partner"])
+        linked = partners.groupBy("set_id").agg(F.sum("copies").alias("linked"))
+        sets = join_per_key(self._sets.select("set_id", "digest", "first", "copies"), linked, ["set_id"], "left")
+        rows = join_per_key(self._rows, sets, ["digest"], "left")
+        return rows.selectExpr("doc_id", _CLASS_ID, "zeroifnull(copies - 1) + zeroifnull(linked) AS n_links")
+
+    def _linked_sets(self) -> DataFrame:
+        """Each pair of linked sets once, as ``node`` and ``other``, with their ``overlap``."""
+        return self._traverse(self._tiles(self._members.withColumn("stray", F.lit(True))), spanning=False).distinct()
 
     def _count_repeats(self) -> Broadcast:
         """A byte per slot that grows with its shingles' repeats. Any order is exact; this one makes trees small."""

@@ -8,7 +8,7 @@ import pytest
 
 from ledger_sync.llm import corpus, duckdb_sql, queries, signature_tree
 from ledger_sync.llm.jaccard import JaccardJoin, Similarity, SubtreeBound
-from tests.llm.support import ODD_ROWS, documents, edited, prose
+from tests.llm.support import ODD_ROWS, documents, edited, prose, with_clashing_columns
 from tests.support import bag, values
 
 
@@ -83,6 +83,15 @@ def test_components_and_links_match_brute_force(spark, similarity, bound):
     assert bag(join.links().collect()) == bag(links)
 
 
+def test_link_counts_match_brute_force_over_all_rows(spark):
+    rows = [*ODD_ROWS, *((doc_id + 100, text) for doc_id, text in families().items())]
+    sets = [shingles(row[1]) for row in rows]
+    linked = [sum(4 * len(ours & theirs) >= 3 * len(ours | theirs) > 0 for theirs in sets) for ours in sets]
+    counts = JaccardJoin(with_clashing_columns(documents(spark, rows))).link_counts()
+    assert counts.columns == ["doc_id", "class_id", "n_links"]
+    assert bag(values(counts, "doc_id", "n_links")) == bag((row[0], max(n - 1, 0)) for row, n in zip(rows, linked))
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     docs = documents(spark, [(1, prose(1, 304)), (2, prose(1, 404)), (3, prose(3, 303)), (4, prose(3, 404))])
     assert values(JaccardJoin(docs).components()) == [(1, 300, 1, 2), (2, 400, 1, 2), (3, 299, 3, 1), (4, 400, 4, 1)]
@@ -105,7 +114,7 @@ def test_odd_rows_without_any_broadcast(odd_docs, monkeypatch, configure):
 
 def test_an_empty_table_has_no_components(no_docs):
     join = JaccardJoin(no_docs)
-    assert join.components().collect() == join.links().collect() == []
+    assert join.components().collect() == join.links().collect() == join.link_counts().collect() == []
 
 
 def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
