@@ -10,6 +10,7 @@ from ledger_sync.functions.json_values import array_length
 from ledger_sync.operators.keyed import union_all
 from ledger_sync.operators.pages import name_fields, parse_pages
 from ledger_sync.operators.validate import check_pages
+from ledger_sync.session import materialize
 from ledger_sync.sources.store import LogTable, PartitionedTable, Store, Write
 from ledger_sync.streaming.job import CommittingJob
 
@@ -101,7 +102,11 @@ class FeedHealth(CommittingJob):
         )
 
     def writes(self, batch: DataFrame) -> list[Write]:
-        months = self.hours.parts_of(batch)
+        # Every action on a batch parses its pages again, so it is first reduced to its hours.
+        added = materialize(self._totals(batch))
+        months = self.hours.parts_of(added)
+        return [self.hours.writing(self._totals(union_all([self.hours.read(months), added])), months)]
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in HOURLY_HEALTH if name not in self.hours.key)
-        hours = union_all([self.hours.read(months), batch]).groupBy(*self.hours.key).agg(*sums)
-        return [self.hours.writing(hours, months)]
+        return rows.groupBy(*self.hours.key).agg(*sums)

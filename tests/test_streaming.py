@@ -80,6 +80,19 @@ def test_hourly_counts_survive_a_crash_and_take_late_pages(spark, warehouse):
     ]
 
 
+def test_hourly_counts_compute_each_page_once(spark, warehouse):
+    job, computed = FeedHealth(warehouse.store("health")), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    pages = job.prepare(raw_log(spark, page(1, "[1,2]"), page(2, "[]"), page(60_000, None)))
+    job.commit(pages.mapInArrow(counting, pages.schema), job.store.noting("batch", {}))
+    assert values(job.hours.read(), "pages") == [1, 2] and computed.value == 3
+
+
 def test_catching_up_copies_nothing_takes_only_new_rows_and_notices_stragglers(spark, warehouse):
     job, log = FeedHealth(warehouse.store("health")), warehouse.raw_log
     log.append(raw_log(spark, *(page(at, "[]") for at in (1, 2, 50))))
