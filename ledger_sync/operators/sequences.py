invoice_history: shuffle ordinary invoices only once

Symptom: invoice_history shuffled about four times the size of the staging table it reads.
Evidence: On 0.041 GB of input it wrote and read 172 MB in 8 exchanges. Every invoice was cut into blocks in case it was a hot key, so the block summaries were as large as the rows, and each later step shuffled them by another key.
Fix: Count the rows by hash bucket to find the hot keys, and cut only those into blocks. All other rows are partitioned by key once; dropping copies, numbering versions and finding valid_to share that shuffle, without a join or a broadcast.
Effect: at 1 GB of input CPU 430 -> 289 s, shuffle 1.86 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 222 -> 151 MB; at 6 GB of input CPU 1089 -> 570 s, shuffle 11.50 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.99 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 294 -> 336 MB; with hot keys, at 1 GB of input CPU 436 -> 320 s, shuffle 1.87 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 222 -> 151 MB.

@@ -3,6 +3,9 @@
 A window partitioned by key alone sorts a hot key in a single task. Here the order is cut into blocks: windows
 run within a key's block, and a second window over one row per block carries the result across the cuts.
 ``block`` must never fall as ``order`` rises, and keys must not be null. The rows are read twice.
+
+The carry only pays off for a hot key: one with few rows has nearly as many blocks as rows, and they are all
+shuffled again. :func:`split_hot_keys` tells the two kinds apart.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from ledger_sync.operators.ids import assign_ids
 
 BLOCK_BITS = 12
+_BUCKETS_PER_PARTITION = 16
 
 
 def id_block(column: str) -> Column:
@@ -20,6 +24,22 @@ def id_block(column: str) -> Column:
     return F.shiftright(column, BLOCK_BITS)
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into ``(ordinary, hot)``: those of keys that one task can scan whole, and those that need blocks.
+
+    The ordinary rows come partitioned by key, so all further steps within a key share that one shuffle.
+
+    The rows are counted right away, by hash bucket of their keys, and one count per bucket is collected. A bucket's
+    keys are hot if it holds more than a block and more than twice the average, which is an eighth of a partition.
+    """
+    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), buckets)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(1 << BLOCK_BITS, 2 * sum(sizes.values()) / buckets)
+    hot = bucket.isin([index for index, size in sizes.items() if size > limit])
+    return rows.where(~hot).repartition(*keys), rows.where(hot)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column
 ) -> DataFrame:
@@ -56,26 +76,33 @@ def number_runs(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     values: Sequence[str],
     breaks: Callable[[Column, Column], Column] = lambda previous, current: previous != current,
 ) -> DataFrame:
     """Cut each key's rows into runs, and add ``run_no`` from 1 and the ``previous`` row's ``values``.
 
     ``breaks`` gets the values of two neighbouring rows as structs and says whether a new run starts at the
-    second. By default any change does, with null equal to null.
+    second. By default any change does, with null equal to null. Without a ``block``, each key is scanned whole.
     """
     within, across = _windows(keys, order)
     so_far = (Window.unboundedPreceding, Window.currentRow)
     value, previous, carried = F.col("_value"), F.col("previous"), F.col("_carried")
 
-    local = (
-        rows.withColumns({"_block": block, "_value": F.struct(*values)})
-        .withColumn("previous", F.lag(value).over(within))
-        .withColumn(
-            "_breaks", F.count_if(previous.isNotNull() & breaks(previous, value)).over(within.rowsBetween(*so_far))
+    def count_breaks(scanned: DataFrame, window: WindowSpec) -> DataFrame:
+        return (
+            scanned.withColumn("_value", F.struct(*values))
+            .withColumn("previous", F.lag(value).over(window))
+            .withColumn(
+                "_breaks", F.count_if(previous.isNotNull() & breaks(previous, value)).over(window.rowsBetween(*so_far))
+            )
         )
-    )
+
+    if block is None:
+        whole = count_breaks(rows, Window.partitionBy(*keys).orderBy(*order))
+        return whole.withColumn("run_no", F.col("_breaks") + 1).drop("_value", "_breaks")
+
+    local = count_breaks(rows.withColumn("_block", block), within)
     edges = {"_head": F.first(value).over(within.rowsBetween(*so_far)), "_followed": F.lead(F.lit(True)).over(within)}
     last_rows = local.withColumns(edges).where("_followed IS NULL")
     blocks = last_rows.selectExpr(*keys, "_block", "_head", "_value AS _tail", "_breaks AS _inner_breaks")

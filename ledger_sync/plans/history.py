@@ -1,11 +1,11 @@
 """The versions of each document that the upsert overwrites, as a slowly changing dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import Entity
 from ledger_sync.operators.keyed import all_set
-from ledger_sync.operators.sequences import id_block, number_runs
+from ledger_sync.operators.sequences import id_block, number_runs, split_hot_keys
 from ledger_sync.operators.validate import accepted_rows
 from ledger_sync.schemas import ARRIVAL
 from ledger_sync.session import checkpoint
@@ -18,14 +18,31 @@ def version_history(staged: DataFrame, entity: Entity) -> DataFrame:
     values. ``sightings`` counts the downloads that carried it.
     """
     key = list(entity.key)
-    rows = checkpoint(accepted_rows(staged, entity, (*ARRIVAL, "imported_at")).where(all_set(key)).distinct())
-    runs = number_runs(rows, key, ARRIVAL, id_block("import_id"), entity.payload)
-    versions = checkpoint(
-        runs.groupBy(*key, F.col("run_no").cast("int").alias("version"), *entity.payload).agg(
-            F.min_by("imported_at", F.struct(*ARRIVAL)).alias("valid_from"), F.count("*").alias("sightings")
-        )
-    )
-    successors = versions.selectExpr(*key, "version - 1 AS version", "valid_from AS valid_to")
-    return versions.join(successors, [*key, "version"], "left").select(
-        *key, "version", *entity.payload, "valid_from", "valid_to", "sightings"
+    rows = checkpoint(accepted_rows(staged, entity, (*ARRIVAL, "imported_at")).where(all_set(key)))
+    ordinary, hot = split_hot_keys(rows, key)
+    versions = _ordinary_history(ordinary, entity).unionByName(_hot_history(hot, entity))
+    return versions.select(*key, "version", *entity.payload, "valid_from", "valid_to", "sightings")
+
+
+def _ordinary_history(rows: DataFrame, entity: Entity) -> DataFrame:
+    """For rows that are partitioned by key, which no step here shuffles again."""
+    per_key = Window.partitionBy(*entity.key)
+    # Copies tie in the sort that the runs need anyway. ``distinct`` would hold the rows in hash tables as well.
+    by_all_columns = per_key.orderBy(*ARRIVAL, "imported_at", *entity.payload)
+    is_copy = F.row_number().over(by_all_columns) > F.rank().over(by_all_columns)
+    versions = _versions(rows.withColumn("_copy", is_copy).where("NOT _copy"), entity, block=None)
+    return versions.withColumn("valid_to", F.lead("valid_from").over(per_key.orderBy("version")))
+
+
+def _hot_history(rows: DataFrame, entity: Entity) -> DataFrame:
+    """No step here brings all the rows or versions of a key into one task."""
+    versions = checkpoint(_versions(rows.distinct(), entity, id_block("import_id")))
+    successors = versions.selectExpr(*entity.key, "version - 1 AS version", "valid_from AS valid_to")
+    return versions.join(successors, [*entity.key, "version"], "left")
+
+
+def _versions(sightings: DataFrame, entity: Entity, block: Column | None) -> DataFrame:
+    runs = number_runs(sightings, entity.key, ARRIVAL, block, entity.payload)
+    return runs.groupBy(*entity.key, F.col("run_no").cast("int").alias("version"), *entity.payload).agg(
+        F.min_by("imported_at", F.struct(*ARRIVAL)).alias("valid_from"), F.count("*").alias("sightings")
     )
