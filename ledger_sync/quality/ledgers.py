issuer_renames: drop single-name invoices after the first shuffle

Symptom: issuer_renames shuffled about five times the size of the ledger it reads.
Evidence: On 0.011 GB of input it wrote 55 MB and read 69 MB. Every booking went through four shuffles, the first of them read twice, although only invoices with several names can give a step.
Fix: Partition the ledger once by id_source, find each name's first booking there, and pass only invoices with several names on to the ordered scan. Hot ids are set apart first, so they are still reduced before the shuffle and cut into blocks. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 182 -> 132 s, shuffle 0.59 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 144 -> 102 MB; at 6 GB of input CPU 325 -> 246 s, shuffle 3.53 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.44 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 172 -> 163 s, shuffle 0.57 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 144 -> 102 MB.

@@ -1,14 +1,15 @@
 """Checks of the ledgers, which have no constraints of their own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_sync.entities import INVOICES, Entity
 from ledger_sync.functions import money
 from ledger_sync.operators.current import current_entries
 from ledger_sync.operators.keyed import all_set, join_per_key
-from ledger_sync.operators.sequences import id_block, with_neighbour, with_previous
+from ledger_sync.operators.sequences import id_block, split_hot_keys, with_neighbour, with_previous
 from ledger_sync.schemas import AUDIT
+from ledger_sync.session import checkpoint
 
 
 def integrity_problems(ledger: DataFrame, entity: Entity) -> DataFrame:
@@ -39,7 +40,15 @@ def issuer_renames(invoices: DataFrame) -> DataFrame:
     the new name was ``first_seen``.
     """
     booking = F.struct("invoice_id", "your_name", "subtotal", "crtd_dt")
-    bookings = invoices.where(all_set(INVOICES.key)).groupBy(*INVOICES.key).agg(F.min(booking).alias("booking"))
+
+    def first_bookings(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*INVOICES.key).agg(F.min(booking).alias("booking"))
+
+    ordinary, hot = split_hot_keys(invoices.where(all_set(INVOICES.key)), ["id_source"])
+    # An invoice with a single name has no step, so it stays out of the ordered scan and its shuffles.
+    names = F.count("*").over(Window.partitionBy("id_source"))
+    renamed = first_bookings(ordinary).withColumn("_names", names).where("_names > 1").drop("_names")
+    bookings = checkpoint(renamed.unionByName(first_bookings(hot)))
     order = "booking.invoice_id"
     steps = with_previous(bookings, ["id_source"], [order], id_block(order), F.col("booking"))
     return (

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_sync import EXPENSES, INVOICES, Tables
-from ledger_sync.operators.sequences import split_hot_keys
+from ledger_sync.operators.sequences import split_hot_keys, with_previous
 from ledger_sync.plans.duckdb_sql import INVOICE_HISTORY
 from ledger_sync.plans.history import version_history
+from ledger_sync.quality.duckdb_sql import ISSUER_RENAMES
+from ledger_sync.quality.ledgers import issuer_renames
 from tests.support import JUNE, bag, executed_plan, frame, run_sql, staged, values, write_tables
 
 
@@ -17,6 +19,10 @@ def minute(number: int) -> datetime:
     return JUNE + timedelta(minutes=number)
 
 
+def booking(row_id: int, id_source: int | None, your_name: str | None, **columns) -> dict:
+    return {"invoice_id": row_id, "id_source": id_source, "your_name": your_name, **columns}
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_hot_key_is_set_apart_and_the_others_are_dealt_evenly(spark, configure, hot_key):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -68,3 +74,37 @@ def test_the_history_keeps_null_values_and_ignores_copies_and_null_keys(spark, e
     history = version_history(frame(spark, entity.staging_schema, rows * copies), entity)
     expected = [(1, None, None, minute(2), 2), (2, "", minute(2), minute(1), 2), (3, None, minute(1), None, 3)]
     assert values(history, "version", "num", "valid_from", "valid_to", "sightings") == (expected if copies else [])
+
+
+def test_renames_shuffle_the_ledger_once_and_scan_only_the_renamed_invoices(spark, monkeypatch):
+    rows = [*(booking(at, at % 25, "A") for at in range(50)), booking(9000, 3, "B")]
+    ledger, scanned = frame(spark, INVOICES.ledger_schema, rows), []
+    monkeypatch.setattr(type(ledger), "checkpoint", lambda rows: rows)
+    monkeypatch.setattr(
+        "ledger_sync.quality.ledgers.with_previous", lambda *given: scanned.append(given[0]) or with_previous(*given)
+    )
+    assert values(issuer_renames(ledger)) == [("A", "B", 1, 0, None)]
+    assert values(scanned[0], "id_source", "your_name") == [(3, "A"), (3, "B")]
+    assert executed_plan(scanned[0]).count("Exchange") == 1
+
+
+def test_renames_of_a_hot_key_are_followed_across_blocks(spark, tmp_path):
+    pick = random.Random(1).choice
+    ledger = [booking(3 * at, 1, f"Name {at % 5000}", subtotal=at, crtd_dt=minute(at)) for at in range(6000)]
+    ledger += [booking(9 * at + 1, 2 + at % 900, f"Name {pick(range(3))}", subtotal=at) for at in range(2000)]
+    folder = write_tables(tmp_path, invoice_ledger=ledger)
+    renames = issuer_renames(Tables(spark, folder).ledger(INVOICES))
+    assert bag(renames.collect()) == bag(run_sql(folder, ISSUER_RENAMES)[1])
+
+
+@pytest.mark.parametrize("copies", [0, 2, 1000])
+def test_renames_keep_null_values_and_ignore_copies_and_null_keys(spark, copies):
+    ledger = [
+        *(booking(1, 1, "A"), booking(2, 1, None, subtotal=7), booking(3, 1, "A", subtotal=8)),
+        *(booking(9000, 1, "", subtotal=5), booking(9001, 1, "A"), booking(9002, 1, "a", crtd_dt=JUNE)),
+        *(booking(4, None, "A"), booking(5, None, "B")),
+        *(booking(6, 2, "A"), booking(7, 2, "A")),
+        *(booking(8, 3, "", subtotal=-2), booking(9, 3, "a")),
+    ]
+    renames = issuer_renames(frame(spark, INVOICES.ledger_schema, ledger * copies))
+    assert values(renames) == ([("", "a", 2, 3, JUNE), ("A", "", 1, 0, None)] if copies else [])
